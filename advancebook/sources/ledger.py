@@ -1,0 +1,42 @@
+"""Appending feed records exactly once, however often and however late they are delivered.
+
+No watermark can bound the delay, so the ids seen so far are not kept in memory or stream state but
+looked up in the table itself. A redelivered record is an exact copy with the same booking time, so
+only the days that the new records were booked on need to be read.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from advancebook.functions.dates import utc_day
+from advancebook.schemas import FeedSpec
+from advancebook.sources.stored import StoredTable
+
+
+def append_unseen(
+    table: StoredTable, records: DataFrame, feed: FeedSpec, write_id: int | str | None = None
+) -> DataFrame:
+    """Append one copy of each record whose id the table lacks, and return those as stored.
+
+    The rows gain ``recorded_day`` and are sorted by it, so that Parquet statistics skip the rest.
+    """
+    delivered = records.withColumn("recorded_day", utc_day("recorded_at"))
+    unseen = delivered.distinct()
+    if table.exists():
+        same_days = F.col("recorded_day").isin(distinct_dates(delivered, "recorded_day"))
+        seen = table.read().where(same_days).select(feed.id_column)
+        unseen = unseen.join(seen, feed.id_column, "left_anti")
+    return table.append(unseen.sortWithinPartitions("recorded_day"), write_id)
+
+
+def without_feed_stamp(rows: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Rows that came from no feed, with nulls in the columns that ``append_unseen`` looks at."""
+    types = {feed.id_column: "bigint", "recorded_at": "timestamp", "recorded_day": "date"}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+
+
+def distinct_dates(rows: DataFrame, column: str) -> list[date]:
+    """The dates in a column; the calendar bounds their number, whatever the number of rows."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
