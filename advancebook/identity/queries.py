@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advancebook.identity import networks, register
-from advancebook.schemas import CLIENT_FEED
+from advancebook.identity import linkage, networks, register
+from advancebook.schemas import CLIENT_FEED, CLIENTS
 from advancebook.sources.folder import DataFolder
 
 
@@ -31,6 +31,13 @@ def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.client_identity_clusters(data.clients, data.disbursements)
 
 
+def client_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between rows of the register and the client feed that may be one person."""
+    data = DataFolder(spark, data_dir)
+    incoming = data.read(CLIENT_FEED).distinct().select(CLIENTS.columns)
+    return linkage.link_client_records(data.clients.union(incoming))
+
+
 def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies grouped by shared borrowers, with the exposure to each group."""
     return networks.company_networks(DataFolder(spark, data_dir).disbursements)

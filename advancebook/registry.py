@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("plans", "reports", "quality", "identity", "streaming")
+PACKAGES = ("plans", "reports", "quality", "identity", "models", "streaming")
 
 
 def queries_of(package: str) -> dict[str, Query]:
