@@ -29,6 +29,8 @@ OMISSIONS = (*({field} for field in NAME_FIELDS), {"middle_name", "maternal"})
 OUTCOMES = ("equal", "typo", "missing", "changed")
 # The odds, before comparing them, that two rows with one id are one person.
 SAME_ID_ODDS = 1000
+# One person may hold this many ids; further bearers of a name must be namesakes.
+PLAUSIBLE_IDS = 4
 # The ways to mistype one character: replace it, insert a letter beside it, or drop it.
 TYPOS_PER_CHARACTER = 52
 # Evidence is binned at this step, in natural log units, for estimating the prior.
@@ -45,8 +47,7 @@ def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataF
     are returned; ``differences`` says what differs between their two records.
     """
     records, persons = _records(rows)
-    rates = _outcome_rates(records)
-    evidence = sum(F.log(_likelihood_ratio(field, rates[field], persons)) for field in CLIENT_TEXTS)
+    evidence = _evidence(_outcome_rates(records), persons)
     same_id = F.coalesce(F.col("a.client_id") == F.col("b.client_id"), F.lit(False))
     differences = [
         F.when(F.col(field) != "equal", F.concat(F.lit(f"{field} "), field))
@@ -80,21 +81,25 @@ def _records(rows: DataFrame) -> tuple[DataFrame, int]:
         F.trim(F.regexp_replace(normalize(field), r"[^\p{L}\p{N}]+", " ")).alias(field)
         for field in CLIENT_TEXTS
     ]
-    person = F.coalesce("client_id", F.xxhash64(*CLIENT_TEXTS))
-    distinct = materialize(rows.groupBy("client_id", *texts).count().withColumn("person", person))
+    derived = {
+        "person": F.coalesce("client_id", F.xxhash64(*CLIENT_TEXTS)),
+        "name": F.concat_ws("|", *NAME_FIELDS),
+    }
+    fields = ["name", *CLIENT_TEXTS]
+    distinct = materialize(rows.groupBy("client_id", *texts).count().withColumns(derived))
     bearers = materialize(
-        distinct.unpivot("person", list(CLIENT_TEXTS), "field", "value")
+        distinct.unpivot("person", fields, "field", "value")
         .groupBy("field", "value")
         .agg(F.count_distinct("person").alias("persons"))
     )
-    counted = distinct.withColumn("name", F.concat_ws("|", *NAME_FIELDS))
-    for field in CLIENT_TEXTS:
+    counted = distinct
+    for field in fields:
         of_field = bearers.where(F.col("field") == field).select("value", "persons")
         counted = spread_join(
             counted, of_field.toDF(field, f"{field}_persons"), field, "left", keys_like=distinct
         )
-    counts = [f"{field}_persons" for field in CLIENT_TEXTS]
-    record = F.struct("client_id", "name", *CLIENT_TEXTS, *counts).alias("record")
+    counts = [f"{field}_persons" for field in fields]
+    record = F.struct("client_id", *fields, *counts).alias("record")
     records = materialize(counted.select("client_id", "name", "city", "count", record))
     return records, max(distinct.select("person").distinct().count(), 1)
 
@@ -185,6 +190,19 @@ def _outcome_rates(records: DataFrame) -> dict[str, dict[str, float]]:
     }
 
 
+def _evidence(rates: dict[str, dict[str, float]], persons: int) -> Column:
+    """The log of how much likelier two records are for one person than for two strangers.
+
+    Fields count as independent, but a whole name that many persons bear proves correspondingly
+    little, however rare its parts make it look.
+    """
+    ratios = {field: _likelihood_ratio(field, rates[field], persons) for field in CLIENT_TEXTS}
+    by_parts = math.prod(ratios[field] for field in NAME_FIELDS)
+    bearers = F.greatest("a.name_persons", "b.name_persons", F.lit(PLAUSIBLE_IDS))
+    name_ratio = 1 / (1 / by_parts + (bearers - PLAUSIBLE_IDS) / persons)
+    return F.log(name_ratio * ratios["city"])
+
+
 def _likelihood_ratio(field: str, rates: dict[str, float], persons: int) -> Column:
     """How much likelier a field's two values are for one person than for two strangers."""
     a, b = F.col("a"), F.col("b")

@@ -118,13 +118,7 @@ class RiskModel:
                 lost_flag().cast("double").alias("label"),
             )
         )
-        spark = examples.sparkSession
-        is_history = F.col("day") < examples.agg(F.percentile("day", HISTORY_SHARE)).first()[0]
-        earlier = TrackRecords.write(examples.where(is_history), scratch_path(spark, "records"))
-        later = earlier.with_features(examples.where(~is_history)).select("features", "label")
-        learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
-        regression = learner.fit(later.union(_one_of_each_outcome(spark)))
-
+        regression = _fit(examples)
         records = TrackRecords.write(examples, f"{path}/records")
         regression.save(f"{path}/regression")
         return cls(regression, records)
@@ -142,7 +136,16 @@ class RiskModel:
         return scored.select(*disbursements.columns, vector_to_array("probability")[1].alias("risk"))
 
 
-def _one_of_each_outcome(spark: SparkSession) -> DataFrame:
-    """Two neutral examples as a weak prior, so that a fit exists even if one outcome never occurs."""
-    neutral = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES)))
-    return spark.range(2, numPartitions=1).select(neutral, F.col("id").cast("double"))
+def _fit(examples: DataFrame) -> LogisticRegressionModel:
+    """Fit on the latest examples. With too little to learn from, every row gets the base rate."""
+    spark = examples.sparkSession
+    is_history = F.col("day") < examples.agg(F.percentile("day", HISTORY_SHARE)).first()[0]
+    needed = [is_history, ~is_history & (F.col("label") == 0), ~is_history & (F.col("label") == 1)]
+    if all(examples.agg(*map(F.bool_or, needed)).first()):
+        earlier = TrackRecords.write(examples.where(is_history), scratch_path(spark, "records"))
+        fitted = earlier.with_features(examples.where(~is_history))
+    else:
+        one_of_each = spark.range(2).select(F.col("id").cast("double"))
+        no_features = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES)))
+        fitted = examples.select("label").union(one_of_each).withColumn("features", no_features)
+    return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5).fit(fitted)

@@ -69,17 +69,17 @@ def export_file(
     rest = rows.select(F.lit(1).alias("part"), style.record(rows).alias("line"))
     records = first.union(rest).repartition(1).sortWithinPartitions("part", "line").select("line")
     with OwnFolder(spark, f"{path}.draft") as draft:
-        spans_lines = _write_text(records, f"{draft}/text")
+        spans_lines = _write_text(records, f"{draft}/text", maxRecordsPerFile=0)
         (part,) = (name for name in Location(spark, f"{draft}/text").names() if name[0] not in "._")
         Location(spark, f"{draft}/text/{part}").move_to(target)
     return _read_back(records, path, spans_lines).withColumn("is_header", F.col("line") == header)
 
 
-def _write_text(records: DataFrame, path: str) -> bool:
+def _write_text(records: DataFrame, path: str, **options) -> bool:
     """Write the records, and tell whether a line feed in a value spread one over several lines."""
     seen = Observation()
     observed = records.observe(seen, F.count_if(F.col("line").contains("\n")).alias("spanning"))
-    observed.write.mode("errorifexists").text(path, compression="none", lineSep="\n")
+    observed.write.options(**options).text(path, compression="none", lineSep="\n")
     return seen.get["spanning"] > 0
 
 

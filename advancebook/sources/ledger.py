@@ -5,8 +5,6 @@ looked up in the table itself. A redelivered record is an exact copy with the sa
 only the days that the new records were booked on need to be read.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +23,7 @@ def append_unseen(
     delivered = records.withColumn("recorded_day", utc_day("recorded_at"))
     unseen = delivered.distinct()
     if table.exists():
-        same_days = F.col("recorded_day").isin(distinct_dates(delivered, "recorded_day"))
-        seen = table.read().where(same_days).select(feed.id_column)
+        seen = table.read().where(on_dates_of(delivered, "recorded_day")).select(feed.id_column)
         unseen = unseen.join(seen, feed.id_column, "left_anti")
     return table.append(unseen.sortWithinPartitions("recorded_day"), write_id)
 
@@ -37,6 +34,11 @@ def without_feed_stamp(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates in a column; the calendar bounds their number, whatever the number of rows."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def on_dates_of(rows: DataFrame, column: str) -> Column:
+    """Whether a date column has one of the values that it has in ``rows``.
+
+    The dates are listed in the condition, so that it reaches the Parquet reader. The calendar
+    bounds their number, whatever the number of rows.
+    """
+    dates = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    return F.col(column).isin([F.lit(text).cast("date") for (text,) in dates])

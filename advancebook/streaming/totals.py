@@ -10,7 +10,7 @@ from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import company_names
 from advancebook.reports.companies import monthly_commissions
 from advancebook.schemas import DISBURSEMENT_FEED
-from advancebook.sources.ledger import append_unseen, distinct_dates
+from advancebook.sources.ledger import append_unseen, on_dates_of
 from advancebook.sources.stored import StoredTable
 from advancebook.streaming.job import StreamJob
 
@@ -91,8 +91,9 @@ def _add_to_totals(
     """Add one row of increments per key to a keyed table, and return the rows that changed."""
     if totals.exists():
         key = list(totals.key)
-        in_periods = totals.read().where(F.col(period).isin(distinct_dates(increments, period)))
-        sums = [F.sum(name).alias(name) for name in increments.columns if name not in key]
+        in_periods = totals.read().where(on_dates_of(increments, period))
+        figures = increments.drop(*key).dtypes
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in figures]
         touched = in_periods.join(increments, key, "left_semi")
-        increments = increments.unionByName(touched).groupBy(key).agg(*sums).to(increments.schema)
+        increments = increments.unionByName(touched).groupBy(key).agg(*sums)
     return totals.append(increments, batch_id)
