@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from advancebook.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
-DAY_MONTH_YEAR = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
+DAY_MONTH_YEAR = r"\A *\d\d?/\d\d?/(?!0000)\d\d\d\d *\z"
 
 
 def parse_date(text: ColumnOrName) -> Column:

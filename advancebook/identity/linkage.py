@@ -2,12 +2,8 @@
 
 The model follows Fellegi and Sunter, "A Theory for Record Linkage" (1969), and needs no labels.
 Rows that share an id show how often one person's fields are mistyped, left blank or changed. The
-frequency of each value shows how easily two strangers agree on it. The share of persons who hold
-several ids is then found by expectation-maximization.
-
-Records with the same name and city look alike to the model, so they are not compared pairwise: the
-first stands for them all, and the others are linked to it. That keeps the number of links in
-proportion to the number of records, however common a name is.
+frequency of each value shows how easily two strangers agree on it. How common it is for a person to
+hold several ids is then found by expectation-maximization.
 """
 
 import math
@@ -17,15 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.text import normalize
-from advancebook.operators.grouping import union_all
+from advancebook.identity.candidates import NAME_FIELDS, candidate_pairs, full_name
 from advancebook.operators.joins import spread_join
-from advancebook.operators.typos import one_edit_pairs
 from advancebook.schemas import CLIENT_TEXTS
 from advancebook.sources.scratch import materialize
 
-NAME_FIELDS = ("first_name", "middle_name", "paternal", "maternal")
-# The parts of a name that another row of the same person may lack.
-OMISSIONS = (*({field} for field in NAME_FIELDS), {"middle_name", "maternal"})
 OUTCOMES = ("equal", "typo", "missing", "changed")
 # The odds, before comparing them, that two rows with one id are one person.
 SAME_ID_ODDS = 1000
@@ -37,124 +29,83 @@ TYPOS_PER_CHARACTER = 52
 EVIDENCE_STEP = 0.1
 PRIOR_ITERATIONS = 100
 
+_COUNTED = ("name", *CLIENT_TEXTS)
+
 
 def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataFrame:
     """Links between the distinct records among client rows, each with its ``probability``.
 
     A record is a client id, a name (its four parts joined by ``|``) and a city, all normalized.
-    Links are proposed for a shared id, and for names that are equal, one typing error apart or
-    equal but for omitted parts, in the same city or another. Those that reach ``min_probability``
-    are returned; ``differences`` says what differs between their two records.
+    Of the pairs that ``candidate_pairs`` proposes, those that reach ``min_probability`` are
+    returned. ``differences`` says what differs between the two records.
     """
-    records, persons = _records(rows)
-    evidence = _evidence(_outcome_rates(records), persons)
-    same_id = F.coalesce(F.col("a.client_id") == F.col("b.client_id"), F.lit(False))
-    differences = [
-        F.when(F.col(field) != "equal", F.concat(F.lit(f"{field} "), field))
-        for field in CLIENT_TEXTS
-    ]
+    records = _records(rows)
+    persons, repeated = records.agg(
+        F.greatest(F.count_distinct("person"), F.lit(1)), F.count_if(F.col("count") > 1)
+    ).first()
+    pairs = _compare(materialize(candidate_pairs(records)), records)
+    weighed = pairs.withColumn("evidence", _evidence(_outcome_rates(pairs, repeated), persons))
+    prior = F.when(F.col("same_id"), SAME_ID_ODDS).otherwise(_new_id_odds(weighed, persons))
+
     shown = [
         F.col(side)[column].alias(f"{column}_{side}")
         for side in "ab"
         for column in ("client_id", "name", "city")
     ]
-    links = materialize(
-        _compared(_candidates(records)).select(
-            *shown,
-            same_id.alias("same_id"),
-            F.concat_ws(", ", *differences).alias("differences"),
-            evidence.alias("evidence"),
-        )
-    )
-    prior = F.when(F.col("same_id"), SAME_ID_ODDS).otherwise(_new_id_odds(links, persons))
-    probability = 1 / (1 + F.exp(-F.col("evidence")) / prior)
-    scored = links.withColumn("probability", probability).drop("evidence")
-    return scored.where(F.col("probability") >= min_probability)
-
+    differences = [
+        F.when(F.col(field) != "equal", F.concat(F.lit(f"{field} "), field))
+        for field in CLIENT_TEXTS
+    ]
+    return weighed.select(
+        *shown,
+        "same_id",
+        F.concat_ws(", ", *differences).alias("differences"),
+        (1 / (1 + F.exp(-F.col("evidence")) / prior)).alias("probability"),
+    ).where(F.col("probability") >= min_probability)
 
-def _records(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct records, and the number of persons, taking each id for one person.
 
-    ``record`` holds a record's fields and, as ``<field>_persons``, how many persons share each.
-    """
+def _records(rows: DataFrame) -> DataFrame:
+    """The distinct records, each with its ``count`` of rows. Each id is taken for one ``person``."""
     texts = [
         F.trim(F.regexp_replace(normalize(field), r"[^\p{L}\p{N}]+", " ")).alias(field)
         for field in CLIENT_TEXTS
     ]
+    record_id = F.xxhash64("client_id", *CLIENT_TEXTS)
     derived = {
-        "person": F.coalesce("client_id", F.xxhash64(*CLIENT_TEXTS)),
-        "name": F.concat_ws("|", *NAME_FIELDS),
+        "record_id": record_id,
+        "person": F.coalesce("client_id", record_id),
+        "name": full_name(),
     }
-    fields = ["name", *CLIENT_TEXTS]
-    distinct = materialize(rows.groupBy("client_id", *texts).count().withColumns(derived))
-    bearers = materialize(
-        distinct.unpivot("person", fields, "field", "value")
-        .groupBy("field", "value")
-        .agg(F.count_distinct("person").alias("persons"))
-    )
-    counted = distinct
-    for field in fields:
-        of_field = bearers.where(F.col("field") == field).select("value", "persons")
-        counted = spread_join(
-            counted, of_field.toDF(field, f"{field}_persons"), field, "left", keys_like=distinct
-        )
-    counts = [f"{field}_persons" for field in fields]
-    record = F.struct("client_id", *fields, *counts).alias("record")
-    records = materialize(counted.select("client_id", "name", "city", "count", record))
-    return records, max(distinct.select("person").distinct().count(), 1)
-
-
-def _with_first_of(records: DataFrame, group: list[str]) -> DataFrame:
-    """Each record as ``b``, beside the first record of its group as ``a``."""
-    firsts = records.groupBy(group).agg(F.min("record").alias("a"))
-    return spread_join(records, firsts, group).withColumnRenamed("record", "b")
-
-
-def _candidates(records: DataFrame) -> DataFrame:
-    """The pairs of records ``a`` and ``b`` to score, each once."""
-    leaders = materialize(records.groupBy("name", "city").agg(F.min("record").alias("record")))
-    names = leaders.groupBy("name").agg(F.min("record").alias("a"), F.count("*").alias("cities"))
-    sought = _sought_names(leaders, names.select("name", "cities"))
-    pairs = [
-        _with_first_of(records, ["client_id"]),
-        _with_first_of(records, ["name", "city"]),
-        spread_join(sought, leaders.withColumnRenamed("record", "a"), ["name", "city"]),
-        spread_join(sought, names, "name"),
+    return materialize(rows.groupBy("client_id", *texts).count().withColumns(derived))
+
+
+def _describe(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``record`` of each id, whose ``bearers`` tells how many persons share each value."""
+    hashes = F.array(*(F.xxhash64(F.lit(field), field) for field in _COUNTED))
+    value = F.posexplode(hashes).alias("place", "value")
+    bearers = records.select("person", value).groupBy("value").agg(F.count_distinct("person"))
+    wanted = materialize(records.join(ids, "record_id"))
+    counts = [
+        F.max(F.when(F.col("place") == place, F.col("persons"))).alias(field)
+        for place, field in enumerate(_COUNTED)
     ]
     return (
-        union_all(found.select("a", "b") for found in pairs)
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        spread_join(wanted.select("record_id", value), bearers.toDF("value", "persons"), "value")
+        .groupBy("record_id")
+        .agg(F.struct(*counts).alias("bearers"))
+        .join(wanted, "record_id")
+        .select("record_id", F.struct("client_id", *_COUNTED, "bearers").alias("record"))
     )
 
 
-def _sought_names(leaders: DataFrame, names: DataFrame) -> DataFrame:
-    """Each leading record as ``b``, with its ``city`` and every ``name`` it should be compared to.
-
-    Of two names one typing error apart, the one found in fewer cities seeks the other.
-    """
-    record = F.col("record")
-
-    def without(omitted: set[str]) -> Column:
-        parts = (F.lit("") if field in omitted else record[field] for field in NAME_FIELDS)
-        return F.concat_ws("|", *parts)
-
-    variants = F.array_distinct(F.array(F.col("name"), *map(without, OMISSIONS)))
-    shortened = leaders.select(F.explode(variants).alias("name"), "city", record.alias("b"))
-
-    by_spread = [F.struct(F.col(side).cities.alias("n"), f"{side}.name") for side in "ab"]
-    typos = one_edit_pairs(names, "name").select(
-        F.least(*by_spread)["name"].alias("name"), F.greatest(*by_spread)["name"].alias("meant")
-    )
-    corrected = spread_join(leaders, typos, "name").select(
-        F.col("meant").alias("name"), "city", record.alias("b")
-    )
-    return materialize(shortened.union(corrected))
-
-
-def _compared(pairs: DataFrame) -> DataFrame:
-    """Add a column per field with the outcome of comparing it in ``a`` and ``b``."""
+def _compare(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """The records ``a`` and ``b`` of each pair, and a column per field with its outcome."""
+    ids = candidates.select(F.explode(F.array("a_id", "b_id")).alias("record_id")).distinct()
+    described = materialize(_describe(records, ids))
+    pairs = candidates
+    for side in "ab":
+        key = f"{side}_id"
+        pairs = spread_join(pairs, described.toDF(key, side), key, keys_like=candidates)
 
     def outcome(a: Column, b: Column) -> Column:
         return (
@@ -164,24 +115,24 @@ def _compared(pairs: DataFrame) -> DataFrame:
             .otherwise("changed")
         )
 
-    return pairs.withColumns(
-        {field: outcome(F.col("a")[field], F.col("b")[field]) for field in CLIENT_TEXTS}
-    )
+    same_id = F.coalesce(F.col("a.client_id") == F.col("b.client_id"), F.lit(False))
+    outcomes = {field: outcome(F.col("a")[field], F.col("b")[field]) for field in CLIENT_TEXTS}
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(ordered.withColumns({"same_id": same_id, **outcomes}))
 
 
-def _outcome_rates(records: DataFrame) -> dict[str, dict[str, float]]:
-    """Per field, how often each outcome occurs between an id's first record and its other rows.
+def _outcome_rates(pairs: DataFrame, repeated: int) -> dict[str, dict[str, float]]:
+    """Per field, how often each outcome occurs between the rows of one id.
 
-    Repeats of a record count once, so that one much-copied row cannot decide the rates.
+    Each of the ``repeated`` records counts as one equal pair, however many copies it has.
     """
-    is_other_row = (F.col("a") != F.col("b")) | (F.col("count") > 1)
     tally = (
-        _compared(_with_first_of(records, ["client_id"]).where(is_other_row))
+        pairs.where("same_id")
         .unpivot([], list(CLIENT_TEXTS), "field", "outcome")
         .groupBy("field", "outcome")
         .count()
     )
-    seen = {field: Counter(dict.fromkeys(OUTCOMES, 1)) for field in CLIENT_TEXTS}
+    seen = {field: Counter(OUTCOMES) + Counter(equal=repeated) for field in CLIENT_TEXTS}
     for field, outcome, count in tally.collect():
         seen[field][outcome] += count
     return {
@@ -198,7 +149,7 @@ def _evidence(rates: dict[str, dict[str, float]], persons: int) -> Column:
     """
     ratios = {field: _likelihood_ratio(field, rates[field], persons) for field in CLIENT_TEXTS}
     by_parts = math.prod(ratios[field] for field in NAME_FIELDS)
-    bearers = F.greatest("a.name_persons", "b.name_persons", F.lit(PLAUSIBLE_IDS))
+    bearers = F.greatest("a.bearers.name", "b.bearers.name", F.lit(PLAUSIBLE_IDS))
     name_ratio = 1 / (1 / by_parts + (bearers - PLAUSIBLE_IDS) / persons)
     return F.log(name_ratio * ratios["city"])
 
@@ -206,28 +157,30 @@ def _evidence(rates: dict[str, dict[str, float]], persons: int) -> Column:
 def _likelihood_ratio(field: str, rates: dict[str, float], persons: int) -> Column:
     """How much likelier a field's two values are for one person than for two strangers."""
     a, b = F.col("a"), F.col("b")
-    bearers_a, bearers_b = a[f"{field}_persons"], b[f"{field}_persons"]
-    commoner = F.greatest(bearers_a, bearers_b) / persons
-    rarer_elsewhere = (F.least(bearers_a, bearers_b) - 1) / persons
-    blank = F.when(a[field] == "", bearers_a).otherwise(bearers_b) / persons
+    commoner = F.greatest(a.bearers[field], b.bearers[field]) / persons
+    rarer_elsewhere = (F.least(a.bearers[field], b.bearers[field]) - 1) / persons
+    blank = F.when(a[field] == "", a.bearers[field]).otherwise(b.bearers[field]) / persons
     # A stranger has the rarer spelling as their real name, or by mistyping the commoner one too.
-    this_typo = rates["typo"] / (TYPOS_PER_CHARACTER * F.greatest(F.length(a[field]), F.lit(1)))
+    this_typo = rates["typo"] / TYPOS_PER_CHARACTER / F.greatest(F.length(a[field]), F.lit(1))
     outcome = F.col(field)
     return (
         F.when(outcome == "equal", rates["equal"] / commoner)
-        .when(outcome == "typo", this_typo / (rarer_elsewhere + commoner * this_typo))
-        .when(outcome == "missing", rates["missing"] / (2 * blank))
+        .when(outcome == "typo", 1 / (rarer_elsewhere / this_typo + commoner))
+        .when(outcome == "missing", rates["missing"] / 2 / blank)
         .otherwise(rates["changed"])
     )
 
 
-def _new_id_odds(links: DataFrame, persons: int) -> float:
-    """The odds that two records with different ids are one person, before comparing them."""
+def _new_id_odds(pairs: DataFrame, persons: int) -> float:
+    """The odds that two records with different ids are one person, before comparing them.
+
+    The iteration runs on a histogram of the evidence, a logarithm with a few thousand bins at most.
+    """
     binned = F.round(F.col("evidence") / EVIDENCE_STEP) * EVIDENCE_STEP
-    histogram = links.where(~F.col("same_id")).groupBy(binned).count().collect()
-    pairs = max(persons * (persons - 1) / 2, 1)
+    histogram = pairs.where(~F.col("same_id")).groupBy(binned).count().collect()
+    all_pairs = max(persons * (persons - 1) / 2, 1)
     odds = 1 / persons
     for _ in range(PRIOR_ITERATIONS):
         matches = sum(count / (1 + math.exp(-evidence) / odds) for evidence, count in histogram)
-        odds = (matches + 1) / pairs
+        odds = (matches + 1) / all_pairs
     return odds

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts, total
 from advancebook.functions.text import normalize
 from advancebook.operators.components import connected_components, link_through, with_component
 from advancebook.operators.rollups import blocked_clients, client_ids
@@ -37,7 +37,7 @@ def company_networks(disbursements: DataFrame) -> DataFrame:
         group_key(), "person_id", "amount"
     )
     networks = connected_components(link_through(advances, "group_key", ["person_id"]))
-    codes = advances.groupBy("group_key").agg(F.sum("amount").alias("amount"))
+    codes = advances.groupBy("group_key").agg(sum_amounts("amount").alias("amount"))
     figures = [F.count("*").alias("network_size"), total("amount").alias("network_amount")]
     return with_component(codes, "group_key", networks, *figures).select(
         "group_key", F.col("component").alias("network_key"), "network_size", "network_amount"

@@ -7,6 +7,7 @@ from advancebook.functions.money import or_zero
 from advancebook.functions.text import fold, normalize
 from advancebook.operators.joins import spread_join
 from advancebook.operators.rollups import blocked_clients
+from advancebook.operators.sizing import for_reuse
 from advancebook.operators.typos import one_edit_pairs
 from advancebook.schemas import CLIENT_TEXTS
 
@@ -52,9 +53,10 @@ def screen_incoming_clients(
     its own id's part in them.
     """
     registered = clients.where(F.col("client_id").isNotNull()).select("client_id", *_screened())
-    members = spread_join(
+    flagged = spread_join(
         registered.distinct(), blocked_clients(disbursements), "client_id", "left", registered
     )
+    members = for_reuse(flagged, source=clients)
     counts = members.groupBy(SCREENED_FIELDS).agg(
         F.count("*").alias("ids"), F.count("blocked").alias("blocked_ids")
     )

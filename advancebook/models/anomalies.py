@@ -6,13 +6,13 @@ Five departures are measured, each roughly in standard deviations:
   it is too small. A reversal is judged by its magnitude.
 * ``burst``: more of the person's advances within a few days than their pace explains.
 * ``isolation``: much further from the person's other advances than their pace explains.
-* ``calendar``: a day on which the company, or failing that the whole book, hardly pays out.
+* ``calendar``: a day on which the book, or a weekday on which the company, hardly pays out.
 
 A habit never includes the row that is judged against it, so one wild value cannot hide itself. A
 short history leans on the level above: the person on the company, the company on the book.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key
@@ -28,7 +28,7 @@ DEPARTURES = ("person_amount", "company_amount", "burst", "isolation", "calendar
 MEAN_WEIGHT = 1
 VARIANCE_WEIGHT = 5
 PACE_WEIGHT = 2
-CALENDAR_WEIGHT = 2000
+WEEKDAY_WEIGHT = 20
 # Added to amounts before their logarithm, so that a tiny amount cannot outrank a huge one.
 TRIFLING_AMOUNT = 100
 # The least variance of log amounts that a habit is given: a spread of about 10%.
@@ -54,28 +54,29 @@ def score_disbursements(disbursements: DataFrame) -> DataFrame:
     size = log_size(F.abs("amount") + TRIFLING_AMOUNT)
     rows = materialize(
         ensure_opened_date(disbursements).select(
-            *shown, group_key(), day.alias("day"), size.alias("size")
+            *shown, group_key(), day.alias("day"), _weekday(day), size.alias("size")
         )
     )
-    book_days = materialize(_daily_moments(rows))
+    book_days = materialize(_moments(rows, "day"))
     book = _book_habits(book_days)
-    judged = rows
-    for habits, key in (
-        (_company_habits(rows, book_days, book), "group_key"),
-        (_person_habits(rows), "person_id"),
+    judged = rows.join(F.broadcast(_book_calendar(book_days, book)), "day", "left")
+    for habits, keys in (
+        (_company_habits(rows), ["group_key", "weekday"]),
+        (_person_habits(rows), ["person_id", "day"]),
     ):
-        judged = spread_join(judged, habits, [key, "day"], "left", keys_like=rows)
+        judged = spread_join(judged, habits, keys, "left", keys_like=rows)
 
     company_mean, company_variance = _others("company", F.lit(book.mean), F.lit(book.variance))
     person_mean, person_variance = _others("person", company_mean, company_variance)
-    amounts = {
+    departures = {
         "person_amount": (F.col("size") - person_mean) / F.sqrt(person_variance),
         "company_amount": (F.col("size") - company_mean) / F.sqrt(company_variance),
+        "calendar": _calendar_departure(book),
     }
     strengths = [
         F.struct(F.abs(name).alias("strength"), F.lit(name).alias("name")) for name in DEPARTURES
     ]
-    return judged.withColumns(amounts).select(
+    return judged.withColumns(departures).select(
         *shown,
         *DEPARTURES,
         F.sqrt(sum(F.col(name) ** 2 for name in DEPARTURES)).alias("score"),
@@ -83,10 +84,17 @@ def score_disbursements(disbursements: DataFrame) -> DataFrame:
     )
 
 
-def _daily_moments(rows: DataFrame, *keys: str) -> DataFrame:
-    """Count, sum and sum of squares of the sizes per key and day. The calendar bounds a key's rows."""
+def _weekday(day: Column) -> Column:
+    return F.pmod(day, F.lit(7)).alias("weekday")
+
+
+def _moments(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count, sum and sum of squares of the sizes per key.
+
+    Windows run only over these rows, of which the calendar bounds a person's or company's number.
+    """
     moments = [F.count("*"), F.sum("size"), F.sum(F.col("size") * F.col("size"))]
-    return rows.groupBy(*keys, "day").agg(*moments).toDF(*keys, "day", *_MOMENTS)
+    return rows.groupBy(*keys).agg(*moments).toDF(*keys, *_MOMENTS)
 
 
 def _book_habits(book_days: DataFrame) -> Row:
@@ -101,24 +109,32 @@ def _book_habits(book_days: DataFrame) -> Row:
     ).first()
 
 
-def _company_habits(rows: DataFrame, book_days: DataFrame, book: Row) -> DataFrame:
-    """Per company and day: the ``company``'s moments and the ``calendar`` departure."""
-    company = Window.partitionBy("group_key")
-    shares = book_days.select("day", (F.col("advances") / book.advances).alias("book_share"))
-    others = F.sum("advances").over(company) - 1
-    day_share = shrunk_mean(F.col("advances") - 1, others, F.col("book_share"), CALENDAR_WEIGHT)
-    return (
-        _daily_moments(rows, "group_key")
-        .join(F.broadcast(shares), "day")
-        .select(
-            "group_key",
-            "day",
-            _moments_over(company).alias("company"),
-            _timing(F.log(book.usual_day / day_share)).alias("calendar"),
-        )
+def _book_calendar(book_days: DataFrame, book: Row) -> DataFrame:
+    """One row per calendar day: its ``day_share`` of the book, and its ``weekday_share``."""
+    share = F.col("advances") / book.advances
+    same_weekday = Window.partitionBy(_weekday(F.col("day")))
+    return book_days.select(
+        "day", share.alias("day_share"), F.sum(share).over(same_weekday).alias("weekday_share")
     )
 
 
+def _company_habits(rows: DataFrame) -> DataFrame:
+    """Per company and weekday: the ``company``'s moments, and its advances ``on_weekday``."""
+    return _moments(rows, "group_key", "weekday").select(
+        "group_key",
+        "weekday",
+        _moments_over(Window.partitionBy("group_key")).alias("company"),
+        F.col("advances").alias("on_weekday"),
+    )
+
+
+def _calendar_departure(book: Row) -> Column:
+    """How rare the day is, by the book's calendar tilted towards the company's own weekdays."""
+    usual = F.col("weekday_share")
+    own = shrunk_mean(F.col("on_weekday") - 1, F.col("company.advances") - 1, usual, WEEKDAY_WEIGHT)
+    return _timing(F.log(book.usual_day / (F.col("day_share") * own / usual)))
+
+
 def _person_habits(rows: DataFrame) -> DataFrame:
     """Per person and day: the ``person``'s moments and the ``burst`` and ``isolation`` departures.
 
@@ -129,7 +145,7 @@ def _person_habits(rows: DataFrame) -> DataFrame:
     before, after = day - F.lag(day).over(history), F.lead(day).over(history) - day
     around = history.rangeBetween(-BURST_REACH, BURST_REACH)
     days = (
-        _daily_moments(rows, "person_id")
+        _moments(rows, "person_id", "day")
         .withColumn("day", F.nullif(day, F.lit(_NO_DAY)))
         .withColumns(
             {
@@ -152,7 +168,7 @@ def _person_habits(rows: DataFrame) -> DataFrame:
     )
 
 
-def _moments_over(window: Window) -> Column:
+def _moments_over(window: WindowSpec) -> Column:
     return F.struct(*(F.sum(name).over(window).alias(name) for name in _MOMENTS))
 
 

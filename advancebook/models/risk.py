@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from advancebook.functions.money import or_zero
 from advancebook.functions.statistics import log_size, shrunk_mean
 from advancebook.operators.enrichment import only_dated
 from advancebook.operators.joins import spread_join
+from advancebook.operators.sizing import for_reuse
 from advancebook.sources.scratch import materialize, scratch_path
 
 # The share of the training rows, in date order, that only provides track records for the fit.
@@ -62,7 +63,7 @@ class TrackRecords:
         return cls(spark.read.parquet(f"{path}/companies"), spark.read.parquet(f"{path}/persons"))
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features`` to rows with a ``group_key``, ``person_id`` and ``size``."""
+        """Add the array ``features`` to rows with a ``group_key``, ``person_id`` and ``size``."""
         book = self.companies.agg(*(or_zero(F.sum(name)).alias(name) for name in _SUMS)).first()
         book_rate = (book.writeoffs + 1) / (book.advances + 2)
         book_size = book.sizes / max(book.advances, 1)
@@ -92,8 +93,8 @@ class TrackRecords:
             "is_new": person.isNull().cast("double"),
             "experience": F.log1p(or_zero(person.advances)),
         }
-        vector = array_to_vector(F.array(*(features[name] for name in FEATURES)))
-        return joined.select(*rows.columns, vector.alias("features"))
+        in_order = F.array(*(features[name] for name in FEATURES))
+        return joined.select(*rows.columns, in_order.alias("features"))
 
 
 @dataclass(frozen=True)
@@ -132,8 +133,10 @@ class RiskModel:
     def score(self, disbursements: DataFrame) -> DataFrame:
         """Add ``risk`` to rows with a ``group_code``, ``person_id`` and ``amount``."""
         rows = disbursements.withColumns({"group_key": group_key(), "size": log_size("amount")})
-        scored = self.regression.transform(self.records.with_features(rows))
-        return scored.select(*disbursements.columns, vector_to_array("probability")[1].alias("risk"))
+        weights = enumerate(self.regression.coefficients.toArray().tolist())
+        log_odds = sum(F.col("features")[place] * weight for place, weight in weights)
+        risk = 1 / (1 + F.exp(-log_odds - self.regression.intercept))
+        return self.records.with_features(rows).select(*disbursements.columns, risk.alias("risk"))
 
 
 def _fit(examples: DataFrame) -> LogisticRegressionModel:
@@ -146,6 +149,8 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
         fitted = earlier.with_features(examples.where(~is_history))
     else:
         one_of_each = spark.range(2).select(F.col("id").cast("double"))
-        no_features = array_to_vector(F.array_repeat(F.lit(0.0), len(FEATURES)))
+        no_features = F.array_repeat(F.lit(0.0), len(FEATURES))
         fitted = examples.select("label").union(one_of_each).withColumn("features", no_features)
-    return LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5).fit(fitted)
+    training = for_reuse(fitted.select("label", "features"), source=examples)
+    learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
+    return learner.fit(training.withColumn("features", array_to_vector(training.features)))

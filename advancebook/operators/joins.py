@@ -6,9 +6,10 @@ shuffle. Most joins here have an aggregate on one side, so they spread their hot
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advancebook.operators.sizing import is_small, small_bytes
 from advancebook.session import shuffle_partitions
 
 # A key is hot from this share of the rows on, so there are at most 200 hot keys.
@@ -16,6 +17,7 @@ HOT_SHARE = 0.005
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share, and cannot overload a task.
 MIN_SAMPLED_ROWS = 5
+COPIES_PER_PORTION = 100_000
 
 _SALT = "join_salt"
 
@@ -52,13 +54,41 @@ def spread_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def without_keys(groups: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join for aggregated rows: those that match no row of ``keys`` in its columns.
+
+    Spark may move a real anti join ahead of the aggregation, where it would shuffle all the raw
+    rows of a hot key to one task. It leaves an outer join in place.
+    """
+    marked = keys.withColumn("is_listed", F.lit(True))
+    joined = groups.join(marked, keys.columns, "left")
+    return joined.where(F.col("is_listed").isNull()).select(groups.columns)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, without that column.
+
+    This gives the result of a one-to-many join from a count per key. The copies are made after a
+    shuffle of bounded portions, so that all tasks share those of one row.
+    """
+    start = F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(COPIES_PER_PORTION)))
+    portions = rows.withColumn("portion_start", start)
+    size = F.least(F.col(times) - F.col("portion_start"), F.lit(COPIES_PER_PORTION))
+    return (
+        portions.withColumn(_SALT, scatter(portions))
+        .repartition(shuffle_partitions(rows.sparkSession), _SALT)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
+        .select(rows.drop(times).columns)
+    )
+
+
 def narrow_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop rows whose id is not in the one-column table ``ids``, if that takes no shuffle.
 
     Use it ahead of an aggregation whose result is joined to ``ids`` anyway. The ids are counted
     and broadcast only if they fit the session's threshold; otherwise all rows are returned.
     """
-    if is_small(rows) or ids.count() * 8 > _broadcast_threshold(rows.sparkSession):
+    if is_small(rows) or ids.count() * 8 > small_bytes(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(ids), ids.columns, "left_semi")
 
@@ -86,13 +116,3 @@ def scatter(rows: DataFrame) -> Column:
     order within the partition. A task that is run again thus sends every row to the same place.
     """
     return F.hash(F.spark_partition_id(), *rows.columns)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark puts the size of ``rows`` within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_threshold(rows.sparkSession)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

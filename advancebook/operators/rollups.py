@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key, is_lost
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts
 from advancebook.operators.joins import narrow_to, spread_join
 
 
@@ -15,8 +15,8 @@ def lending_totals() -> list[Column]:
     """Aggregates of disbursements: ``disbursements``, ``amount`` and ``writeoff_amount``."""
     return [
         F.count("*").alias("disbursements"),
-        total("amount").alias("amount"),
-        total("writeoff_amount").alias("writeoff_amount"),
+        sum_amounts("amount").alias("amount"),
+        sum_amounts("writeoff_amount").alias("writeoff_amount"),
     ]
 
 

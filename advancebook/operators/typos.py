@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advancebook.sources.scratch import materialize
 
+# The index is sorted in this many slices of its hashes, to find the few that occur twice.
+INDEX_SLICES = 2**16
+
 
 def one_edit_pairs(entries: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Pairs of entries whose texts differ by one inserted, deleted or replaced character.
@@ -20,22 +23,8 @@ def one_edit_pairs(entries: DataFrame, text: str, within: Sequence[str] = ()) ->
     one hash, however many texts share their ``within`` values. The shuffles carry ids and hashes
     only, and the texts are compared at the end to rule out hash collisions.
     """
-    numbered = materialize(
-        entries.hint("rebalance").withColumn("entry_id", F.monotonically_increasing_id())
-    )
-    length = F.length(text)
-    shortened = F.overlay(text, F.lit(""), "position", 1)
-    deletions = (
-        numbered.where(length > 0)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), length)))
-        .select("entry_id", "position", F.xxhash64(*within, shortened).alias("hash"))
-    )
-    wholes = numbered.select("entry_id", F.xxhash64(*within, text).alias("hash"))
-    # Spark takes the exploded side for as small as its source, and must not broadcast it.
-    replaced = _meet(deletions, deletions.hint("merge"), ["hash", "position"])
-    inserted = _meet(deletions, wholes.hint("shuffle_hash"), ["hash"])
-    found = replaced.union(inserted).distinct()
-
+    numbered = materialize(entries.withColumn("entry_id", F.monotonically_increasing_id()))
+    found = _index_matches(numbered, text, within)
     entry = F.struct(*entries.columns)
     for side in ("one", "other"):
         found = found.join(
@@ -52,13 +41,21 @@ def one_edit_pairs(entries: DataFrame, text: str, within: Sequence[str] = ()) ->
     )
 
 
-def _meet(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """The ids of different entries that share an index value, the smaller id first."""
-    return (
-        left.join(right.withColumnRenamed("entry_id", "partner_id"), on)
-        .where(F.col("entry_id") != F.col("partner_id"))
-        .select(
-            F.least("entry_id", "partner_id").alias("one_id"),
-            F.greatest("entry_id", "partner_id").alias("other_id"),
-        )
+def _index_matches(numbered: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
+    """``one_id`` and ``other_id`` of the entries that the index brings together, each pair once."""
+    # Position 0 stands for the whole text.
+    position = F.col("position")
+    variant = F.when(position > 0, F.overlay(text, F.lit(""), position, 1)).otherwise(F.col(text))
+    neighbours = Window.partitionBy(F.pmod("hash", F.lit(INDEX_SLICES))).orderBy("hash")
+    is_shared = F.col("hash").isin(F.lag("hash").over(neighbours), F.lead("hash").over(neighbours))
+    shared = materialize(
+        numbered.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(F.xxhash64(*within, variant).alias("hash"), "entry_id", "position")
+        .withColumn("is_shared", is_shared)
+        .where("is_shared")
+        .drop("is_shared")
     )
+    one, other = (shared.toDF("hash", f"{side}_id", f"{side}_at") for side in ("one", "other"))
+    replaced = (F.col("one_at") == F.col("other_at")) & (F.col("one_id") < F.col("other_id"))
+    inserted = (F.col("one_at") == 0) & (F.col("other_at") > 0)
+    return one.join(other, "hash").where(replaced | inserted).select("one_id", "other_id").distinct()

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.text import fold, key_name
-from advancebook.operators.joins import HOT_SHARE, hot_values, is_small, scatter
+from advancebook.operators.joins import HOT_SHARE, hot_values, scatter
 from advancebook.operators.rollups import client_copies, lending_totals, per_borrower
+from advancebook.operators.sizing import is_small
 from advancebook.schemas import MONEY_TOTAL
 from advancebook.session import shuffle_partitions
 from advancebook.sources.catalog import drop_table, table_location

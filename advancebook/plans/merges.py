@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.credit import BLOCKED, client_status, group_key, stored_writeoff_date
 from advancebook.functions.dates import month_start
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import enrich_disbursements, with_status
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
 from advancebook.operators.ranking import first_per_group
 from advancebook.operators.rollups import client_ids, credit_counts, per_borrower
+from advancebook.operators.sizing import for_reuse
 from advancebook.schemas import (
     ADVANCE_KEY,
     CLIENT_FEED,
@@ -42,8 +43,8 @@ def monthly_intake(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(month_start("opened_date").alias("opened_month")).agg(
         F.count("*").alias("disbursements"),
         F.count("feed_id").alias("appended"),
-        total("amount").alias("amount"),
-        total("commission").alias("commission"),
+        sum_amounts("amount").alias("amount"),
+        sum_amounts("commission").alias("commission"),
     )
 
 
@@ -97,11 +98,12 @@ def upsert_clients(table: StoredTable, feed: DataFrame, rejected: StoredTable) -
     applied = _stamp(F.max("recorded_at"), F.max("change_id"))
     known = stored.groupBy("client_id").agg(applied.alias("applied"))
     is_known = F.col("applied").isNotNull()
-    changes = (
+    changes = for_reuse(
         latest.join(known, "client_id", "left")
         .where(~is_known | (stamp > F.col("applied")))
         .withColumn("action", F.when(is_known, "updated").otherwise("inserted"))
-        .select(*CLIENTS.columns, "change_id", "recorded_at", "action")
+        .select(*CLIENTS.columns, "change_id", "recorded_at", "action"),
+        source=stored,
     )
     kept = spread_join(stored, changes.select("client_id"), "client_id", "left_anti")
     return table.replace(union_all([kept.withColumn("action", F.lit("kept")), changes]))

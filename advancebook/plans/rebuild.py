@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import (
     enrich_disbursements,
     with_clean_tax_id,
@@ -73,7 +73,7 @@ def control_totals(tables: dict[TableSpec, DataFrame]) -> DataFrame:
     """Rows per table and value of its derived column, with the money of the disbursements."""
     has_tax_id = F.col("tax_id_clean") != ""
     plain_fee = F.regexp_replace(F.col("commission").cast("string"), r"\.00$", "")
-    money = [total(name).alias(name) for name in ("amount", "writeoff_amount")]
+    money = [sum_amounts(name).alias(name) for name in ("amount", "writeoff_amount")]
 
     def totals(spec: TableSpec, segment: Column, *sums: Column) -> DataFrame:
         keys = [F.lit(spec.name).alias("table_name"), segment.alias("segment")]

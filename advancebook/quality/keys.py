@@ -7,7 +7,7 @@ from advancebook.functions.credit import clean_tax_id, group_key
 from advancebook.functions.money import or_zero
 from advancebook.functions.text import fold
 from advancebook.operators.grouping import union_all
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import spread_join, without_keys
 from advancebook.operators.rollups import client_ids, lending_totals, per_borrower
 from advancebook.schemas import CLIENT_TEXTS, MONEY_TOTAL
 
@@ -20,8 +20,7 @@ def orphan_keys(disbursements: DataFrame, clients: DataFrame, companies: DataFra
 
     def orphans(kind: str, key: Column, registered: DataFrame) -> DataFrame:
         used = disbursements.groupBy(key).agg(*lending_totals())
-        unknown = used.join(registered, registered.columns, "left_anti")
-        return unknown.withColumn("kind", F.lit(kind))
+        return without_keys(used, registered).withColumn("kind", F.lit(kind))
 
     persons = orphans("person", F.col("person_id"), client_ids(clients).toDF("person_id"))
     codes = orphans("company", group_key(), companies.select(group_key()).distinct())

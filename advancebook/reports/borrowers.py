@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advancebook.functions.dates import month_start, months_apart
-from advancebook.functions.money import percentage, total
+from advancebook.functions.money import percentage, sum_amounts, total
 from advancebook.operators.enrichment import only_dated
 from advancebook.operators.ranking import number_rows
 from advancebook.operators.rollups import lending_totals
@@ -18,7 +18,7 @@ from advancebook.schemas import MONEY_TOTAL
 def borrower_concentration(disbursements: DataFrame, bands: int = 100) -> DataFrame:
     """Lending and losses in exact bands of equally many persons, the largest borrowers first."""
     money = [total(name).alias(name) for name in ("amount", "writeoff_amount")]
-    persons = disbursements.groupBy("person_id").agg(*money)
+    persons = disbursements.groupBy("person_id").agg(*lending_totals()).drop("disbursements")
     band = F.expr(f"({bands} * position - 1) div row_count + 1").cast("int")
     so_far = Window.orderBy("band")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -38,7 +38,7 @@ def borrower_retention(disbursements: DataFrame) -> DataFrame:
     return (
         only_dated(disbursements)
         .groupBy("person_id", month_start("opened_date").alias("month"))
-        .agg(F.sum("amount").alias("amount"))
+        .agg(sum_amounts("amount").alias("amount"))
         .withColumn("cohort", first_month)
         .groupBy("cohort", months_apart("cohort", "month").alias("months_since"))
         .agg(F.count("*").alias("borrowers"), total("amount").alias("amount"))

@@ -5,16 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from advancebook.functions.columns import evaluated_once
 from advancebook.functions.credit import STANDARD_FEES, FeeSchedule, group_key, loss_percentage
 from advancebook.functions.dates import month_name, month_start
-from advancebook.functions.money import or_zero, total
+from advancebook.functions.money import or_zero, sum_amounts, total
 from advancebook.functions.text import fold
 from advancebook.operators.enrichment import ensure_commission, only_dated
 from advancebook.operators.grouping import union_all
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import spread_join, without_keys
 from advancebook.operators.ranking import top_per_group, with_shared_rank
 from advancebook.operators.rollups import company_names, lending_totals
 from advancebook.schemas import MONEY_TOTAL
+from advancebook.sources.scratch import materialize
 
 
 def top_companies_by_disbursements(
@@ -39,14 +41,15 @@ def monthly_top_companies(disbursements: DataFrame, companies: DataFrame, n: int
     """
     earned = (
         ensure_commission(disbursements)
-        .groupBy(group_key(), F.month("opened_date").alias("month_number"))
-        .agg(F.sum("commission").alias("commission"))
-        .where(F.col("group_key").isNotNull())
+        .groupBy("group_code", F.month("opened_date").alias("month_number"))
+        .agg(sum_amounts("commission").alias("commission"))
+        .withColumn("group_key", evaluated_once(fold("group_code")))
+        .drop("group_code")
     )
     registered = _join_entries(companies, earned).withColumn(
         "commission", F.col("commission") * F.col("copies")
     )
-    unregistered = earned.join(companies.select(group_key()).distinct(), "group_key", "left_anti")
+    unregistered = without_keys(earned, companies.select(group_key()).distinct())
     by_name = (
         union_all([registered, unregistered])
         .groupBy("month_number", "name_key")
@@ -69,7 +72,7 @@ def company_scorecard(disbursements: DataFrame, companies: DataFrame) -> DataFra
         .agg(
             *lending_totals(),
             F.count_distinct("person_id").alias("borrowers"),
-            total("commission").alias("commission"),
+            sum_amounts("commission").alias("commission"),
         )
     )
     net_result = (F.col("commission") - F.col("writeoff_amount")).cast(MONEY_TOTAL)
@@ -113,7 +116,7 @@ def monthly_commissions(disbursements: DataFrame) -> DataFrame:
     return (
         ensure_commission(only_dated(disbursements))
         .groupBy(group_key(), month_start("opened_date").alias("opened_month"))
-        .agg(total("commission").alias("commission"))
+        .agg(sum_amounts("commission").alias("commission"))
     )
 
 
@@ -123,8 +126,8 @@ def company_month_trend(disbursements: DataFrame) -> DataFrame:
     this_year = Window.partitionBy("group_key", F.year("opened_month")).orderBy("opened_month")
     follows_on = F.lag("opened_month").over(history) == F.add_months("opened_month", -1)
     previous = or_zero(F.when(follows_on, F.lag("commission").over(history)))
-    ranked = with_shared_rank(monthly_commissions(disbursements), "opened_month", "commission")
-    return ranked.select(
+    months = materialize(monthly_commissions(disbursements))
+    return with_shared_rank(months, "opened_month", "commission").select(
         "group_key",
         "opened_month",
         "commission",

@@ -12,6 +12,7 @@ from advancebook.operators.search import (
     run_searches,
     starts_with,
 )
+from advancebook.operators.sizing import for_reuse
 from advancebook.reports import borrowers, companies, estimates, losses, status, surnames
 from advancebook.schemas import CLIENT_TEXTS
 from advancebook.sources.folder import DataFolder
@@ -178,25 +179,29 @@ def top_maternal_per_paternal(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_clients_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by a whole surname, first name or city."""
     data = DataFolder(spark, data_dir)
-    return with_status(run_searches(data.clients, EXACT_SEARCHES), data.disbursements)
+    found = run_searches(data.clients, EXACT_SEARCHES)
+    return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_two_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by two fields at once."""
     data = DataFolder(spark, data_dir)
-    return with_status(run_searches(data.clients, TWO_FIELD_SEARCHES), data.disbursements)
+    found = run_searches(data.clients, TWO_FIELD_SEARCHES)
+    return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by the start of their city."""
     data = DataFolder(spark, data_dir)
-    return with_status(find_all(data.clients, CITY_PREFIX), data.disbursements)
+    found = find_all(data.clients, CITY_PREFIX)
+    return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by any part of their first name or city."""
     data = DataFolder(spark, data_dir)
-    return with_status(run_searches(data.clients, CONTAINS_SEARCHES), data.disbursements)
+    found = run_searches(data.clients, CONTAINS_SEARCHES)
+    return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_by_words(spark: SparkSession, data_dir: str) -> DataFrame:

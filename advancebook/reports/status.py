@@ -13,10 +13,9 @@ from advancebook.functions.credit import (
     loss_date,
 )
 from advancebook.functions.dates import month_start
-from advancebook.functions.money import or_zero, total
+from advancebook.functions.money import or_zero, sum_amounts, total
 from advancebook.functions.text import fold
 from advancebook.operators.enrichment import ensure_opened_date, only_dated
-from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
 from advancebook.operators.rollups import blocked_clients, client_copies, client_ids, per_borrower
 
@@ -39,8 +38,8 @@ def status_summary(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
         F.count("*").alias("advances"),
         F.count_if(F.col("amount") > 0).alias("payouts"),
         F.count_if(is_lost()).alias("writeoffs"),
-        F.sum("amount").alias("amount"),
-        F.sum("writeoff_amount").alias("writeoff_amount"),
+        sum_amounts("amount").alias("amount"),
+        sum_amounts("writeoff_amount").alias("writeoff_amount"),
     )
     copies = F.col("copies")
     return (
@@ -66,7 +65,7 @@ def status_matrix(clients: DataFrame, disbursements: DataFrame, companies: DataF
     """
     advances = disbursements.select(F.col("person_id").alias("client_id"), group_key(), "amount")
     accounts = advances.groupBy("client_id", "group_key").agg(
-        F.count("*").alias("advances"), F.sum("amount").alias("amount")
+        F.count("*").alias("advances"), sum_amounts("amount").alias("amount")
     )
     status = F.when(F.col("blocked"), BLOCKED).otherwise(ACTIVE)
     persons = (
@@ -146,7 +145,7 @@ def monthly_status_transitions(clients: DataFrame, disbursements: DataFrame) ->
     running totals of the moves, in a window over one row per calendar month.
     """
     months = (
-        union_all([_monthly_moves(clients, disbursements), _opening_months(clients, disbursements)])
+        _monthly_moves(clients, disbursements)
         .groupBy("month_start")
         .agg(
             *(
@@ -185,44 +184,38 @@ def monthly_status_transitions(clients: DataFrame, disbursements: DataFrame) ->
 
 
 def _status_changes(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
-    """Per client id, the day it was ``activated`` and the day it was ``blocked``, if ever."""
+    """Per client id: the days it was ``activated`` and ``blocked``, and its opening ``months``."""
     firsts = per_borrower(
         ensure_opened_date(disbursements),
         F.min("opened_date").alias("opened"),
         F.min(loss_date()).alias("blocked"),
+        F.collect_set(month_start("opened_date")).alias("months"),
     )
     opened, blocked = F.col("opened"), F.col("blocked")
     activated = F.when(blocked.isNull() | (opened < blocked), opened)
     return (
         client_ids(clients)
         .join(firsts, "client_id", "left")
-        .select("client_id", activated.alias("activated"), "blocked")
+        .select("client_id", activated.alias("activated"), "blocked", "months")
     )
 
 
 def _monthly_moves(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
-    """Each client's net moves by month; everyone is ``registered`` in the null month before all."""
+    """Each client's net moves by month, and a move that changes nothing for each opening month.
+
+    Everyone is ``registered`` in the null month, which comes before all others.
+    """
     activated, blocked = month_start("activated"), month_start("blocked")
     was_active = activated.isNotNull() & ~activated.eqNullSafe(blocked)
 
-    def move(name: str, month: Column, happened: Column) -> Column:
-        return F.when(happened, F.struct(month.alias("month_start"), F.lit(name).alias("move")))
-
-    moves = F.array(
-        move("registered", F.lit(None).cast("date"), F.lit(True)),
-        move("activated", activated, was_active),
-        move("blocked_active", blocked, blocked.isNotNull() & was_active),
-        move("blocked_inactive", blocked, blocked.isNotNull() & ~was_active),
-    )
-    return _status_changes(clients, disbursements).select(F.inline(moves))
-
+    def move(name: str, month: Column) -> Column:
+        return F.struct(month.alias("month_start"), F.lit(name).alias("move"))
 
-def _opening_months(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
-    """``month_start`` of every month in which a client opened an advance, with repeats."""
-    return (
-        only_dated(disbursements)
-        .select(F.col("person_id").alias("client_id"), month_start("opened_date").alias("month"))
-        .distinct()
-        .join(client_ids(clients), "client_id")
-        .select(F.col("month").alias("month_start"))
+    changes = F.array(
+        move("registered", F.lit(None).cast("date")),
+        F.when(was_active, move("activated", activated)),
+        F.when(blocked.isNotNull() & was_active, move("blocked_active", blocked)),
+        F.when(blocked.isNotNull() & ~was_active, move("blocked_inactive", blocked)),
     )
+    openings = F.transform(F.coalesce("months", F.array()), lambda month: move("borrowed", month))
+    return _status_changes(clients, disbursements).select(F.inline(F.concat(changes, openings)))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import is_lost, real_writeoff_date
-from advancebook.functions.money import or_zero
+from advancebook.functions.money import or_zero, sum_amounts
 from advancebook.functions.text import fold
 from advancebook.operators.grouping import sum_by_folded
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import repeat_rows, spread_join
 from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import (
     client_copies,
@@ -54,8 +54,9 @@ def either_surname_borrower_count(
 ) -> DataFrame:
     """The number of distinct borrowers with that paternal or that maternal surname."""
     cohort = find_any(clients, equals("paternal", paternal), equals("maternal", maternal))
-    borrowers = _borrower_of_each(cohort, disbursements).distinct()
-    return client_ids(cohort).join(borrowers, "client_id").agg(F.count("*").alias("borrowers"))
+    borrowers = disbursements_of(cohort, disbursements).select("person_id").distinct()
+    in_cohort = borrowers.toDF("client_id").join(client_ids(cohort), "client_id")
+    return in_cohort.agg(F.count("*").alias("borrowers"))
 
 
 def either_surname_borrower_detail(
@@ -64,7 +65,8 @@ def either_surname_borrower_detail(
     """Client rows with that paternal or that maternal surname, once per disbursement of theirs."""
     cohort = find_any(clients, equals("paternal", paternal), equals("maternal", maternal))
     shown = cohort.select("client_id", "maternal", "paternal")
-    return spread_join(_borrower_of_each(cohort, disbursements), shown, "client_id")
+    counted = join_borrowing(shown, disbursements, F.count("*").alias("advances"), how="inner")
+    return repeat_rows(counted, "advances")
 
 
 def surname_pair_uptake(
@@ -74,7 +76,7 @@ def surname_pair_uptake(
     cohort = find_all(clients, equals("paternal", paternal), equals("maternal", maternal))
     shown = cohort.select("client_id", "paternal", "maternal")
     return (
-        join_borrowing(shown, disbursements, F.sum("amount").alias("amount"))
+        join_borrowing(shown, disbursements, sum_amounts("amount").alias("amount"))
         .agg(
             F.min("paternal").alias("paternal"),
             F.min("maternal").alias("maternal"),
@@ -100,7 +102,7 @@ def top_maternal_per_paternal(
     """For each paternal surname, the ``n`` maternal surnames whose clients were paid the most."""
     surnames = ["paternal", "maternal"]
     rows = join_borrowing(
-        clients.select("client_id", *surnames), disbursements, F.sum("amount").alias("amount")
+        clients.select("client_id", *surnames), disbursements, sum_amounts("amount").alias("amount")
     )
     pairs = sum_by_folded(rows, surnames, {"amount": or_zero("amount")})
     return top_per_group(pairs, ["paternal_key"], [F.desc("amount"), "maternal_key"], n).select(
@@ -108,10 +110,6 @@ def top_maternal_per_paternal(
     )
 
 
-def _borrower_of_each(cohort: DataFrame, disbursements: DataFrame) -> DataFrame:
-    return disbursements_of(cohort, disbursements).select(F.col("person_id").alias("client_id"))
-
-
 def _default_marks(disbursements: DataFrame) -> DataFrame:
     defaulted = is_lost() | real_writeoff_date().isNotNull()
     return per_borrower(disbursements, F.count_if(defaulted).alias("defaults"))

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The ICU case tables take seconds to load in every JVM and change no folded letter.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Stream batches and iterations repeat their plans; keep the compiled code of all of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

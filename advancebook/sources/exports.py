@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from advancebook.sources.filesystem import Location, OwnFolder
+from advancebook.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,8 @@ QUOTED_CSV = ExportFormat()
 def export_folder(rows: DataFrame, path: str, style: ExportFormat = QUOTED_CSV) -> DataFrame:
     """Write a table of any size as a folder of files without headers; return each ``line``."""
     records = rows.select(style.record(rows).alias("line"))
-    return _read_back(records, path, spans_lines=_write_text(records, path))
+    records.write.text(path, compression="none", lineSep="\n")
+    return records
 
 
 def export_file(
@@ -64,27 +66,13 @@ def export_file(
     target = Location(spark, path)
     if target.exists():
         raise FileExistsError(path)
-    header = style.header(titles)
-    first = spark.range(1, numPartitions=1).select(F.lit(0).alias("part"), header.alias("line"))
-    rest = rows.select(F.lit(1).alias("part"), style.record(rows).alias("line"))
-    records = first.union(rest).repartition(1).sortWithinPartitions("part", "line").select("line")
+    header = spark.range(1, numPartitions=1).select(style.header(titles), F.lit(True))
+    body = rows.select(style.record(rows), F.lit(False))
+    records = materialize(header.union(body).toDF("line", "is_header"))
+    in_order = records.repartition(1).sortWithinPartitions(F.desc("is_header"), "line")
     with OwnFolder(spark, f"{path}.draft") as draft:
-        spans_lines = _write_text(records, f"{draft}/text", maxRecordsPerFile=0)
+        writer = in_order.select("line").write.option("maxRecordsPerFile", 0)
+        writer.text(f"{draft}/text", compression="none", lineSep="\n")
         (part,) = (name for name in Location(spark, f"{draft}/text").names() if name[0] not in "._")
         Location(spark, f"{draft}/text/{part}").move_to(target)
-    return _read_back(records, path, spans_lines).withColumn("is_header", F.col("line") == header)
-
-
-def _write_text(records: DataFrame, path: str, **options) -> bool:
-    """Write the records, and tell whether a line feed in a value spread one over several lines."""
-    seen = Observation()
-    observed = records.observe(seen, F.count_if(F.col("line").contains("\n")).alias("spanning"))
-    observed.write.options(**options).text(path, compression="none", lineSep="\n")
-    return seen.get["spanning"] > 0
-
-
-def _read_back(records: DataFrame, path: str, spans_lines: bool) -> DataFrame:
-    """The written records: from the files, unless their lines do not tell the records apart."""
-    if spans_lines:
-        return records
-    return records.sparkSession.read.text(path, lineSep="\n").toDF("line")
+    return records

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.dates import utc_day
+from advancebook.operators.joins import without_keys
 from advancebook.schemas import FeedSpec
 from advancebook.sources.stored import StoredTable
 
@@ -24,7 +25,7 @@ def append_unseen(
     unseen = delivered.distinct()
     if table.exists():
         seen = table.read().where(on_dates_of(delivered, "recorded_day")).select(feed.id_column)
-        unseen = unseen.join(seen, feed.id_column, "left_anti")
+        unseen = without_keys(unseen, seen)
     return table.append(unseen.sortWithinPartitions("recorded_day"), write_id)
 
 

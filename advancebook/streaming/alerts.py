@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key, is_lost
 from advancebook.functions.dates import SECONDS_PER_DAY
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
 from advancebook.schemas import ADVANCE_KEY, DISBURSEMENT_FEED, WRITEOFF_NOTICES, FeedSpec
@@ -28,7 +28,7 @@ class BlockedPersonAlerts(StreamJob):
             .groupBy("person_id")
             .agg(
                 F.count("*").alias("earlier_writeoffs"),
-                total("writeoff_amount").alias("earlier_loss"),
+                sum_amounts("writeoff_amount").alias("earlier_loss"),
             )
         )
         self.alerts = self.table(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import enrich_disbursements
 from advancebook.schemas import DISBURSEMENTS
 from advancebook.sources.delimited import parse_lines
@@ -41,8 +41,8 @@ class DisbursementLoader(StreamJob):
             F.count("*").alias("disbursements"),
             F.count_if(F.col("warnings") > 0).alias("warned"),
             F.count_if(F.col("opened_date").isNull()).alias("undated"),
-            total("amount").alias("amount"),
-            total("commission").alias("commission"),
+            sum_amounts("amount").alias("amount"),
+            sum_amounts("commission").alias("commission"),
         )
 
 

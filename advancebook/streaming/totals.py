@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key
-from advancebook.functions.money import total
+from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import ensure_opened_date
 from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import company_names
@@ -36,7 +36,7 @@ class DailyCompanyTotals(StreamJob):
             .groupBy("recorded_day", group_key())
             .agg(
                 F.count("*").alias("disbursements"),
-                total("amount").alias("amount"),
+                sum_amounts("amount").alias("amount"),
                 F.count_if(F.col("opened_date") < F.col("recorded_day")).alias("booked_late"),
             )
         )

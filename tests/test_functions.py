@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.credit import STANDARD_FEES, FeeSchedule, clean_tax_id
 from advancebook.functions.dates import month_name, months_apart, parse_date, utc_day
-from advancebook.functions.money import percentage
+from advancebook.functions.money import percentage, sum_amounts
 from advancebook.functions.text import ACCENTED_LETTERS, decode_windows_1252, fold, words
 from tests.awkward import ODD_DATES
 from tests.support import frame, moment, settings, tuples
@@ -68,6 +68,18 @@ def test_months_apart_ignores_days(spark):
     assert apply(spark, "date", days, lambda day: months_apart(since, day)) == [0, 1, -1]
 
 
+def test_sum_amounts_is_exact_beyond_64_bits_and_for_negative_amounts(spark):
+    largest = Decimal("9999999999999.99")
+    groups = {
+        "huge": [largest] * 20_000,
+        "negative": [-largest, Decimal("-0.01"), Decimal("10485.76"), Decimal("-10485.77")],
+        "null": [None],
+    }
+    rows = [(name, amount) for name, amounts in groups.items() for amount in amounts]
+    sums = frame(spark, "name string, a decimal(15,2)", rows).groupBy("name").agg(sum_amounts("a"))
+    assert dict(tuples(sums)) == {name: sum(filter(None, group)) for name, group in groups.items()}
+
+
 def test_percentage_is_rounded_only_once(spark):
     source = random.Random(3)
     cents = [(source.randint(-(10**9), 10**9), source.randint(1, 10**9)) for _ in range(20_000)]

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from advancebook.operators.components import connected_components, link_through
 from advancebook.operators.grouping import sum_by_folded
-from advancebook.operators.joins import hot_values, narrow_to, spread_join
+from advancebook.operators.joins import (
+    hot_values,
+    narrow_to,
+    repeat_rows,
+    spread_join,
+    without_keys,
+)
 from advancebook.operators.ranking import number_rows, top_per_group, with_shared_rank
 from advancebook.operators.sampling import sample_per_group
 from advancebook.operators.typos import one_edit_pairs
@@ -41,6 +47,21 @@ def test_spread_join_refuses_joins_that_copies_would_change(spark):
         spread_join(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_without_keys_stays_behind_the_aggregation(spark):
+    left = without_keys(skewed(spark).groupBy("key").count(), spark.range(1, 1000).toDF("key"))
+    plan = plan_of(left)
+    assert plan.index("Join") < plan.index("HashAggregate")
+    assert set(tuples(left)) == {(0, 10), (None, 10_000)}
+
+
+def test_repeat_rows_shares_the_copies_of_one_row_among_tasks(spark):
+    counts = {"one": 1, "portion": 100_000, "many": 2_000_001}
+    copies = repeat_rows(frame(spark, "name string, times bigint", counts.items()), "times")
+    assert dict(tuples(copies.groupBy(copies.columns).count())) == counts
+    per_task = copies.groupBy(F.spark_partition_id()).count()
+    assert max(count for _, count in tuples(per_task)) < 1_000_000
+
+
 def test_hot_values_include_null(spark):
     assert set(hot_values(skewed(spark), F.col("key"))) == {4, None}
 
