@@ -8,8 +8,11 @@ from advancebook.functions.money import or_zero
 
 
 def log_size(amount: ColumnOrName) -> Column:
-    """An amount's magnitude on a logarithmic scale, on which amounts are roughly normal."""
-    return F.log1p(F.abs(amount).cast("double"))
+    """An amount's magnitude on a logarithmic scale, on which amounts are roughly normal.
+
+    Sizes are multiples of 1/1024, whose sums do not depend on the order they are added in.
+    """
+    return F.rint(F.log1p(F.abs(amount).cast("double")) * 1024) / 1024
 
 
 def shrunk_mean(

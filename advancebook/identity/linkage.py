@@ -65,7 +65,7 @@ def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataF
 
 
 def _records(rows: DataFrame) -> DataFrame:
-    """The distinct records, each with its ``count`` of rows. Each id is taken for one ``person``."""
+    """The distinct records, each with its ``count`` of rows. An id is taken for one ``person``."""
     texts = [
         F.trim(F.regexp_replace(normalize(field), r"[^\p{L}\p{N}]+", " ")).alias(field)
         for field in CLIENT_TEXTS

@@ -56,7 +56,7 @@ def screen_incoming_clients(
     flagged = spread_join(
         registered.distinct(), blocked_clients(disbursements), "client_id", "left", registered
     )
-    members = for_reuse(flagged, source=clients)
+    members = for_reuse(flagged)
     counts = members.groupBy(SCREENED_FIELDS).agg(
         F.count("*").alias("ids"), F.count("blocked").alias("blocked_ids")
     )

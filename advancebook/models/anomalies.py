@@ -183,6 +183,7 @@ def _others(level: str, prior_mean: Column, prior_variance: Column) -> tuple[Col
     moments, size = F.col(level), F.col("size")
     count, sizes = moments.advances - 1, moments.sizes - size
     scatter = moments.squares - size * size - sizes * sizes / F.greatest(count, F.lit(1))
-    variance = shrunk_mean(scatter, F.greatest(count - 1, F.lit(0)), prior_variance, VARIANCE_WEIGHT)
+    degrees = F.greatest(count - 1, F.lit(0))
+    variance = shrunk_mean(scatter, degrees, prior_variance, VARIANCE_WEIGHT)
     mean = shrunk_mean(sizes, count, prior_mean, MEAN_WEIGHT)
     return mean, F.greatest(variance, F.lit(MIN_VARIANCE))

@@ -27,7 +27,7 @@ MAX_GROWTH = 2.0
 
 
 def forecast_company_volumes(disbursements: DataFrame, start: date, months: int = 3) -> DataFrame:
-    """``forecast`` and ``actual`` per company and month, for up to a year from the month of ``start``.
+    """``forecast`` and ``actual`` per company and month, for up to a year from ``start``.
 
     Companies with a disbursement in the year before are covered. Only ``actual`` depends on rows
     opened in or after the month of ``start``.
@@ -84,7 +84,7 @@ def _best_decay(counts: DataFrame, book: Mapping[int, int]) -> float:
         for share in shares
     ]
     totals = counts.withColumns(shares).agg(*errors).first()
-    return min(zip((error or 0 for error in totals), DECAYS))[1]
+    return min(zip((round(error or 0, 3) for error in totals), DECAYS))[1]
 
 
 def _book_forecast(book: Mapping[int, int], month: int) -> float:

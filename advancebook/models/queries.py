@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from advancebook.functions.credit import lost_flag
 from advancebook.models.anomalies import score_disbursements
 from advancebook.models.forecast import forecast_company_volumes
+from advancebook.models.provisions import loss_provisions
 from advancebook.models.risk import RiskModel
 from advancebook.models.segments import segment_borrowers
 from advancebook.models.severity import SeverityModel, loss_shares
@@ -36,8 +37,19 @@ def loss_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return SeverityModel.train(losses.where(is_training)).predict(losses.where(~is_training))
 
 
+def expected_loss_provisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected losses and provisions per company and month, after the models' training period."""
+    disbursements = DataFolder(spark, data_dir).disbursements
+    is_training = F.col("opened_date") < TRAINING_END
+    return loss_provisions(
+        only_dated(disbursements).where(~is_training),
+        RiskModel.train(disbursements, TRAINING_END, scratch_path(spark, "risk_model")),
+        SeverityModel.train(loss_shares(disbursements).where(is_training)),
+    )
+
+
 def borrower_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Borrowers in five segments, by how often and how much they borrow and how often it is lost."""
+    """Borrowers in five segments, by how often and how much they borrow, and their losses."""
     return segment_borrowers(DataFolder(spark, data_dir).disbursements)
 
 

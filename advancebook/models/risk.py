@@ -32,6 +32,7 @@ PERSON_RATE_WEIGHT = 30
 COMPANY_SIZE_WEIGHT = 10
 PERSON_SIZE_WEIGHT = 1
 
+WEIGHT_DIGITS = 6
 FEATURES = ("size", "size_above_habit", "company_risk", "person_risk", "is_new", "experience")
 
 _SUMS = ("advances", "writeoffs", "sizes")
@@ -133,9 +134,11 @@ class RiskModel:
     def score(self, disbursements: DataFrame) -> DataFrame:
         """Add ``risk`` to rows with a ``group_code``, ``person_id`` and ``amount``."""
         rows = disbursements.withColumns({"group_key": group_key(), "size": log_size("amount")})
-        weights = enumerate(self.regression.coefficients.toArray().tolist())
-        log_odds = sum(F.col("features")[place] * weight for place, weight in weights)
-        risk = 1 / (1 + F.exp(-log_odds - self.regression.intercept))
+        # The last digits of a fit depend on the order in which tasks finish.
+        weights = enumerate(self.regression.coefficients.toArray().round(WEIGHT_DIGITS).tolist())
+        intercept = round(self.regression.intercept, WEIGHT_DIGITS)
+        log_odds = intercept + sum(F.col("features")[place] * weight for place, weight in weights)
+        risk = 1 / (1 + F.exp(-log_odds))
         return self.records.with_features(rows).select(*disbursements.columns, risk.alias("risk"))
 
 
@@ -151,6 +154,6 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
         one_of_each = spark.range(2).select(F.col("id").cast("double"))
         no_features = F.array_repeat(F.lit(0.0), len(FEATURES))
         fitted = examples.select("label").union(one_of_each).withColumn("features", no_features)
-    training = for_reuse(fitted.select("label", "features"), source=examples)
+    training = for_reuse(fitted.select("label", "features"))
     learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
     return learner.fit(training.withColumn("features", array_to_vector(training.features)))

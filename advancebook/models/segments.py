@@ -18,7 +18,7 @@ MAX_STARTS = 5
 
 
 def segment_borrowers(disbursements: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Per person with a positive amount: how often and how much they borrow and lose, and a segment.
+    """Per person with a positive amount: their borrowing habits and their ``segment``.
 
     Persons are compared by the logarithms of their count and mean amount and by their write-off
     rate, each standardized. Segments are numbered from the rarest borrowers to the most frequent.

@@ -19,6 +19,12 @@ from advancebook.functions.dates import parse_date
 from advancebook.operators.rollups import credit_counts, join_borrowing
 
 
+def ensure_columns(rows: DataFrame, **types: str) -> DataFrame:
+    """Add those of the columns that ``rows`` lacks, as nulls of the given types."""
+    missing = [name for name in types if name not in rows.columns]
+    return rows.select("*", *(F.lit(None).cast(types[name]).alias(name) for name in missing))
+
+
 def with_dates(disbursements: DataFrame, no_writeoff: date = NO_WRITEOFF_DATE) -> DataFrame:
     """Set ``opened_date`` (null if invalid) and ``writeoff_date`` (``no_writeoff`` if invalid)."""
     return disbursements.withColumns(

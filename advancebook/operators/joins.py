@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancebook.operators.sizing import is_small, small_bytes
+from advancebook.operators.sizing import is_broadcast, reads_little, small_bytes
 from advancebook.session import shuffle_partitions
 
-# A key is hot from this share of the rows on, so there are at most 200 hot keys.
-HOT_SHARE = 0.005
+# A key is hot if it holds a whole partition's share of the rows. With more partitions than this,
+# it must hold one such share, which bounds the list of hot keys.
+MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share, and cannot overload a task.
 MIN_SAMPLED_ROWS = 5
@@ -31,8 +32,9 @@ def spread_join(
 ) -> DataFrame:
     """``rows.join(other, on, how)``, with the rows of hot keys spread over all partitions.
 
-    The rows of ``other`` with a hot key are copied to every partition. No spreading is needed, or
-    done, if either side is within the session's broadcast threshold.
+    The rows of ``other`` with a hot key are copied to every partition. Hot keys are found in a
+    sample, which affects only the balance and never the result. Nothing is spread if ``rows`` are
+    few or Spark broadcasts ``other`` anyway.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -42,13 +44,14 @@ def spread_join(
         raise ValueError(f"a {how} join cannot be spread")
     keys = [on] if isinstance(on, str) else list(on)
     sampled = rows if keys_like is None else keys_like
-    if is_small(sampled) or is_small(other):
+    if reads_little(sampled) or is_broadcast(other):
         return rows.join(other, keys, how)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_values(sampled, key_hash)
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot = hot_values(sampled, key_hash, partitions)
     if not hot:
         return rows.join(other, keys, how)
-    pieces = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    pieces = F.when(key_hash.isin(hot), partitions).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(scatter(rows), pieces))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
@@ -88,24 +91,25 @@ def narrow_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     Use it ahead of an aggregation whose result is joined to ``ids`` anyway. The ids are counted
     and broadcast only if they fit the session's threshold; otherwise all rows are returned.
     """
-    if is_small(rows) or ids.count() * 8 > small_bytes(rows.sparkSession):
+    if reads_little(rows) or ids.count() * 8 > small_bytes(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(ids), ids.columns, "left_semi")
 
 
-def hot_values(rows: DataFrame, value: Column, share: float = HOT_SHARE) -> list:
-    """The values, at most ``1 / share``, that hold ``share`` or more of a sample of the rows."""
+def hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
+    """The values that, in a sample of the rows, would each fill one of so many partitions."""
+    shares = min(partitions, MAX_HOT_KEYS)
     counts = (
         rows.select(value.alias("value"))
         .sample(fraction=SAMPLE_FRACTION, seed=0)
         .rollup("value")
         .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(int(1 / share) + 1)
+        .take(shares + 1)
     )
     if not counts:
         return []
-    least = max(share * counts[0].rows, MIN_SAMPLED_ROWS)
+    least = max(counts[0].rows / shares, MIN_SAMPLED_ROWS)
     return [entry.value for entry in counts[1:] if entry.rows >= least]
 
 

@@ -1,24 +1,57 @@
 """Size checks, so that the precautions for large tables cost small ones nothing.
 
-"Small" always means within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+"Small" always means within the session's ``spark.sql.autoBroadcastJoinThreshold``. The sizes are
+Spark's own planning statistics; no job is run for them.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+from advancebook.session import shuffle_partitions
 from advancebook.sources.scratch import materialize
 
+# Bounds for a table that is split into files or buckets; Spark allows no more buckets.
+BYTES_PER_PIECE = 256 * 1024**2
+MIN_PIECES = 8
+MAX_PIECES = 100_000
+
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def small_bytes(spark: SparkSession) -> int:
     """The size up to which a table is small; negative if the session broadcasts nothing."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate, which also decides its own broadcasts, makes ``rows`` small."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= small_bytes(rows.sparkSession)
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything that ``rows`` is computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(sources.apply(index)) for index in range(sources.size()))
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` is computed from is small."""
+    return input_bytes(rows) <= small_bytes(rows.sparkSession)
+
+
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` as small, and so broadcasts them in a join by itself."""
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= small_bytes(rows.sparkSession)
+
+
+def piece_count(rows: DataFrame) -> int:
+    """Into how many files or buckets to split a table; the shuffle width if its size is unknown."""
+    size = input_bytes(rows)
+    if size >= _UNKNOWN_SIZE:
+        return shuffle_partitions(rows.sparkSession)
+    return min(max(math.ceil(size / BYTES_PER_PIECE), MIN_PIECES), MAX_PIECES)
+
+
+def for_reuse(rows: DataFrame) -> DataFrame:
+    """``rows``, to be used several times: written once, unless computing them again is cheaper."""
+    return rows if reads_little(rows) else materialize(rows)
 
 
-def for_reuse(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """``rows``, to be used several times: written once, unless they or their ``source`` are small."""
-    return rows if is_small(rows if source is None else source) else materialize(rows)
+def _size(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -58,4 +58,5 @@ def _index_matches(numbered: DataFrame, text: str, within: Sequence[str]) -> Dat
     one, other = (shared.toDF("hash", f"{side}_id", f"{side}_at") for side in ("one", "other"))
     replaced = (F.col("one_at") == F.col("other_at")) & (F.col("one_id") < F.col("other_id"))
     inserted = (F.col("one_at") == 0) & (F.col("other_at") > 0)
-    return one.join(other, "hash").where(replaced | inserted).select("one_id", "other_id").distinct()
+    matches = one.join(other, "hash").where(replaced | inserted)
+    return matches.select("one_id", "other_id").distinct()

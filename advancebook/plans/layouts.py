@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.text import fold, key_name
-from advancebook.operators.joins import HOT_SHARE, hot_values, scatter
+from advancebook.operators.joins import hot_values, scatter
 from advancebook.operators.rollups import client_copies, lending_totals, per_borrower
-from advancebook.operators.sizing import is_small
+from advancebook.operators.sizing import piece_count, reads_little
 from advancebook.schemas import MONEY_TOTAL
-from advancebook.session import shuffle_partitions
 from advancebook.sources.catalog import drop_table, table_location
 from advancebook.sources.stored import StoredTable
 
@@ -28,7 +27,7 @@ def cluster_by_text(table: StoredTable, rows: DataFrame, columns: Sequence[str])
     keys = {key_name(column): fold(column) for column in columns}
     return table.replace(
         rows.withColumns({**keys, "tie_breaker": scatter(rows)})
-        .repartitionByRange(shuffle_partitions(table.spark), *keys, "tie_breaker")
+        .repartitionByRange(piece_count(rows), *keys, "tie_breaker")
         .drop("tie_breaker")
         .sortWithinPartitions(*keys)
     )
@@ -60,7 +59,7 @@ class PersonLayout:
         self, disbursements: DataFrame, clients: DataFrame, path: str, buckets: int | None = None
     ) -> None:
         """Store both tables whole under the unused ``path``, in place of an earlier layout."""
-        buckets = buckets or shuffle_partitions(self.spark)
+        buckets = buckets or piece_count(disbursements)
         tables = {
             DISBURSEMENTS_BY_PERSON: (disbursements, "person_id"),
             CLIENTS_BY_PERSON: (clients, "client_id"),
@@ -68,8 +67,8 @@ class PersonLayout:
         pooled_ids = {
             person
             for rows, key in tables.values()
-            if not is_small(rows)
-            for person in hot_values(rows, F.col(key), share=max(1 / buckets, HOT_SHARE))
+            if not reads_little(rows)
+            for person in hot_values(rows, F.col(key), buckets)
         }
         for table in tables:
             drop_table(self.spark, self._name(table))

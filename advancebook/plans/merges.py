@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from advancebook.functions.credit import BLOCKED, client_status, group_key, stored_writeoff_date
 from advancebook.functions.dates import month_start
 from advancebook.functions.money import sum_amounts
-from advancebook.operators.enrichment import enrich_disbursements, with_status
+from advancebook.operators.enrichment import enrich_disbursements, ensure_columns, with_status
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
 from advancebook.operators.ranking import first_per_group
@@ -24,13 +24,14 @@ from advancebook.schemas import (
     WRITEOFF_NOTICES,
     FeedSpec,
 )
-from advancebook.sources.ledger import append_unseen, without_feed_stamp
+from advancebook.sources.ledger import append_unseen
 from advancebook.sources.stored import StoredTable
 
 
 def store_history(table: StoredTable, disbursements: DataFrame) -> DataFrame:
     """Start the enriched table from the disbursements that precede the feed."""
-    return table.replace(without_feed_stamp(enrich_disbursements(disbursements), DISBURSEMENT_FEED))
+    feed_columns = {"feed_id": "bigint", "recorded_at": "timestamp", "recorded_day": "date"}
+    return table.replace(ensure_columns(enrich_disbursements(disbursements), **feed_columns))
 
 
 def append_disbursements(table: StoredTable, feed: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def merge_writeoff_notices(
     )
     latest = pending.groupBy(*ADVANCE_KEY).agg(F.max(notice).alias("notice"))
 
-    stored = _with_missing(table.read(), notice_id="bigint", noticed_at="timestamp")
+    stored = ensure_columns(table.read(), notice_id="bigint", noticed_at="timestamp")
     joined = spread_join(stored.withColumn("group_key", group_key()), latest, ADVANCE_KEY, "left")
     is_newer = _stamp("notice.noticed_at", "notice.notice_id") > _stamp("noticed_at", "notice_id")
     replaced = {name: F.col("notice")[name] for name in latest.schema["notice"].dataType.names}
@@ -76,7 +77,8 @@ def merge_writeoff_notices(
     )
 
     noticed = merged.where(F.col("notice_id").isNotNull()).withColumn("group_key", group_key())
-    leftover = spread_join(pending, noticed.select(*ADVANCE_KEY).distinct(), ADVANCE_KEY, "left_anti")
+    matched = noticed.select(*ADVANCE_KEY).distinct()
+    leftover = spread_join(pending, matched, ADVANCE_KEY, "left_anti")
     unmatched.replace(leftover.select(WRITEOFF_NOTICES.schema.names).distinct())
     return merged
 
@@ -91,7 +93,7 @@ def upsert_clients(table: StoredTable, feed: DataFrame, rejected: StoredTable) -
     has_id = F.col("client_id").isNotNull()
     rejected.replace(_with_earlier(feed.where(~has_id), rejected, CLIENT_FEED).distinct())
 
-    stored = _with_missing(table.read(), change_id="bigint", recorded_at="timestamp")
+    stored = ensure_columns(table.read(), change_id="bigint", recorded_at="timestamp")
     stamp = _stamp("recorded_at", "change_id")
     latest = first_per_group(feed.where(has_id), ["client_id"], [stamp.desc()])
     # An id that a record has set has exactly one row, so the two maxima belong together.
@@ -102,14 +104,15 @@ def upsert_clients(table: StoredTable, feed: DataFrame, rejected: StoredTable) -
         latest.join(known, "client_id", "left")
         .where(~is_known | (stamp > F.col("applied")))
         .withColumn("action", F.when(is_known, "updated").otherwise("inserted"))
-        .select(*CLIENTS.columns, "change_id", "recorded_at", "action"),
-        source=stored,
+        .select(*CLIENTS.columns, "change_id", "recorded_at", "action")
     )
     kept = spread_join(stored, changes.select("client_id"), "client_id", "left_anti")
     return table.replace(union_all([kept.withColumn("action", F.lit("kept")), changes]))
 
 
-def store_statuses(statuses: StoredTable, clients: DataFrame, disbursements: DataFrame) -> DataFrame:
+def store_statuses(
+    statuses: StoredTable, clients: DataFrame, disbursements: DataFrame
+) -> DataFrame:
     """Fill a table keyed by ``client_id`` with the status that the whole history gives each id."""
     return statuses.replace(with_status(client_ids(clients), disbursements))
 
@@ -136,12 +139,6 @@ def _stamp(time: Column | str, record_id: Column | str) -> Column:
     return F.named_struct(F.lit("time"), time, F.lit("id"), record_id)
 
 
-def _with_missing(rows: DataFrame, **types: str) -> DataFrame:
-    """Add those of the columns that ``rows`` lacks, as nulls of the given types."""
-    missing = [name for name in types if name not in rows.columns]
-    return rows.select("*", *(F.lit(None).cast(types[name]).alias(name) for name in missing))
-
-
 def _with_earlier(records: DataFrame, set_aside: StoredTable, feed: FeedSpec) -> DataFrame:
     records = records.select(feed.schema.names)
     return records.unionByName(set_aside.read()) if set_aside.exists() else records

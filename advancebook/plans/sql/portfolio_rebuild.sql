@@ -8,7 +8,8 @@ paid AS (
 ),
 registers AS (
     SELECT 'client_records' AS table_name,
-           CASE WHEN cells[1] IN (SELECT person FROM paid WHERE writeoff_amount > 0) THEN 'BLOQUEADO'
+           CASE WHEN cells[1] IN (SELECT person FROM paid WHERE writeoff_amount > 0)
+                THEN 'BLOQUEADO'
                 WHEN cells[1] IN (SELECT person FROM paid) THEN 'ACTIVO'
                 ELSE 'INACTIVO' END AS segment
     FROM loaded WHERE source = 'client_lines'

@@ -1,6 +1,6 @@
-"""Disbursements for an auditor: double bookings, contradictory write-offs and a random sample."""
+"""Disbursements for an auditor: double bookings, reversals, odd write-offs and a sample."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import (
@@ -13,6 +13,7 @@ from advancebook.functions.credit import (
 )
 from advancebook.operators.enrichment import ensure_opened_date, only_dated
 from advancebook.operators.grouping import label_rows
+from advancebook.operators.joins import narrow_to, spread_join
 from advancebook.operators.sampling import sample_per_group
 from advancebook.schemas import DISBURSEMENTS, MONEY_TOTAL
 
@@ -32,6 +33,38 @@ def repeated_disbursements(
     )
 
 
+def match_reversals(disbursements: DataFrame) -> DataFrame:
+    """Each day's reversals of an amount, with the last day up to then on which it was paid out.
+
+    A reversal is a dated, negative amount; it undoes an advance of the same company, person and
+    size. ``over_reversed`` marks where more such advances have been reversed than paid.
+    """
+    advance = ["group_key", "person_id", "size"]
+    amount, opened = F.col("amount"), F.col("opened_date")
+    keyed = disbursements.withColumns({"group_key": group_key(), "size": F.abs(amount)})
+    reversed_advances = keyed.where(amount < 0).select(advance).distinct()
+    nearby = narrow_to(keyed, keyed.where(amount < 0).select("person_id"))
+    so_far = Window.partitionBy(advance).orderBy(opened)
+    paid_date = F.max(F.when(F.col("payouts") > 0, opened)).over(so_far)
+    standing = F.sum(F.col("payouts") - F.col("reversals")).over(so_far)
+    return (
+        only_dated(spread_join(nearby, reversed_advances, advance, "left_semi"))
+        .groupBy(*advance, opened)
+        .agg(F.count_if(amount > 0).alias("payouts"), F.count_if(amount < 0).alias("reversals"))
+        .select(
+            "group_key",
+            "person_id",
+            F.col("size").alias("amount"),
+            opened.alias("reversed_date"),
+            "reversals",
+            paid_date.alias("paid_date"),
+            F.datediff(opened, paid_date).alias("days_after"),
+            (standing < 0).alias("over_reversed"),
+        )
+        .where(F.col("reversals") > 0)
+    )
+
+
 def writeoff_inconsistencies(disbursements: DataFrame) -> DataFrame:
     """A row per disbursement and ``problem`` with its write-off date and amount."""
     written_off_on = F.col("written_off_on")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advancebook.quality import bookings, keys, profile
-from advancebook.schemas import TABLES
+from advancebook.quality import bookings, keys, notices, profile
+from advancebook.schemas import DISBURSEMENT_FEED, TABLES, WRITEOFF_NOTICES
 from advancebook.sources.folder import DataFolder
 
 
@@ -41,6 +41,19 @@ def repeated_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.repeated_disbursements(DataFolder(spark, data_dir).disbursements)
 
 
+def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reversals with the advances they undo, flagging those that have none."""
+    return bookings.match_reversals(DataFolder(spark, data_dir).disbursements)
+
+
+def unmatched_writeoff_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices that a merge sets aside, each with the reason."""
+    data = DataFolder(spark, data_dir)
+    return notices.unmatched_notices(
+        data.read(WRITEOFF_NOTICES), data.disbursements, data.read(DISBURSEMENT_FEED)
+    )
+
+
 def writeoff_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disbursements whose write-off contradicts itself or the advance."""
     return bookings.writeoff_inconsistencies(DataFolder(spark, data_dir).disbursements)

@@ -6,9 +6,11 @@ WITH cells AS (
     SELECT 'client_records', * FROM (SELECT COLUMNS(*)::VARCHAR FROM client_records)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'companies', * FROM companies UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    SELECT 'companies', * FROM companies
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'issuers', * FROM issuers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    SELECT 'issuers', * FROM issuers
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 declared AS (
     SELECT 'disbursements' AS table_name, column_name, column_type FROM (DESCRIBE disbursements)

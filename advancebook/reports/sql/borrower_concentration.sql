@@ -11,4 +11,7 @@ bands AS (
     GROUP BY band
 )
 SELECT * EXCLUDE (so_far, overall), $pct(so_far, overall) AS cumulative_pct
-FROM (SELECT *, sum(amount) OVER (ORDER BY band) AS so_far, sum(amount) OVER () AS overall FROM bands)
+FROM (
+    SELECT *, sum(amount) OVER (ORDER BY band) AS so_far, sum(amount) OVER () AS overall
+    FROM bands
+)

@@ -6,7 +6,8 @@ WITH homes AS (
 ),
 levels AS (
     SELECT ['city_status', 'city', 'status', 'total'][grouping(city_key, status) + 1] AS level,
-           city_key, status, count(DISTINCT client_id) AS clients, count(person_id) AS disbursements,
+           city_key, status, count(DISTINCT client_id) AS clients,
+           count(person_id) AS disbursements,
            $total(amount) AS amount, $total(writeoff_amount) AS writeoff_amount
     FROM homes LEFT JOIN disbursements ON person_id = client_id
     GROUP BY CUBE (city_key, status)

@@ -29,12 +29,6 @@ def append_unseen(
     return table.append(unseen.sortWithinPartitions("recorded_day"), write_id)
 
 
-def without_feed_stamp(rows: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Rows that came from no feed, with nulls in the columns that ``append_unseen`` looks at."""
-    types = {feed.id_column: "bigint", "recorded_at": "timestamp", "recorded_day": "date"}
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-
-
 def on_dates_of(rows: DataFrame, column: str) -> Column:
     """Whether a date column has one of the values that it has in ``rows``.
 

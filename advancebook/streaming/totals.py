@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from advancebook.functions.credit import group_key
 from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import ensure_opened_date
+from advancebook.operators.joins import narrow_to
 from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import company_names
+from advancebook.operators.sizing import for_reuse
 from advancebook.reports.companies import monthly_commissions
 from advancebook.schemas import DISBURSEMENT_FEED
 from advancebook.sources.ledger import append_unseen, on_dates_of
@@ -52,7 +54,7 @@ class MonthlyTopCompanies(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, companies: DataFrame, n: int = 2):
         super().__init__(spark, folder)
-        self.names = company_names(companies)
+        self.companies = companies.withColumn("group_key", group_key())
         self.n = n
         self.records = self.table("records")
         self.totals = self.table("totals", key=["opened_month", "group_key"])
@@ -76,8 +78,9 @@ class MonthlyTopCompanies(StreamJob):
             .agg(F.max("commission").alias("commission"))
         )
         order = [F.desc("commission"), "group_key"]
-        leaders = top_per_group(contenders, ["opened_month"], order, self.n)
-        named = leaders.join(self.names, "group_key", "left")
+        leaders = for_reuse(top_per_group(contenders, ["opened_month"], order, self.n))
+        names = company_names(narrow_to(self.companies, leaders.select("group_key")))
+        named = leaders.join(names, "group_key", "left")
         self.ranking.replace(named.select(previous.columns), batch_id)
 
     def result(self) -> DataFrame:

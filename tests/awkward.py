@@ -11,6 +11,7 @@ from functools import cache
 from tests.support import advance, moment
 
 HOT_PERSON, HOT_CODE, HOT_CLIENT = 0, "G1", 7
+HOT_TEXTS = ("JUAN", None, "Ruiz", "González", "LEON")
 PERSONS = [*range(-2, 400), 2**40, 2**63 - 1, -(2**63)]
 CODES = [*(f"G{number}" for number in range(60)), "g1", "G1 ", "gé", "GE", "", " ", 'a"b,c', "𝄞"]
 ODD_DATES = [
@@ -111,7 +112,7 @@ class _Maker:
             self.pick([None, *SURNAMES]),
             self.pick(CITIES),
         )
-        return (client_id, *self.sometimes(1 / 3, ("JUAN", None, "Ruiz", "González", "LEON"), texts))
+        return (client_id, *self.sometimes(1 / 3, HOT_TEXTS, texts))
 
     def company(self):
         return (

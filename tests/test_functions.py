@@ -33,7 +33,8 @@ def test_fold_covers_all_58_accented_letters(spark):
 
 
 def test_words_are_runs_of_letters_and_digits(spark):
-    assert apply(spark, "string", ["D’León-2b, josé", "?"], words) == [["D", "LEON", "2B", "JOSE"], []]
+    found = {"D’León-2b, josé": ["D", "LEON", "2B", "JOSE"], "?": []}
+    assert apply(spark, "string", found, words) == list(found.values())
 
 
 def test_undefined_windows_1252_bytes_keep_their_number(spark):

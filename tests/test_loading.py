@@ -39,6 +39,7 @@ def test_bad_values_are_repaired_and_counted(spark):
 
 
 def test_problems_are_reported_by_column_with_their_first_line(spark):
+    # Lines made up for the test; all but the first row are deliberately corrupted.
     lines = [b"header", b"1,A,,B,,C", b"x,\\N,,B,,C", b",A,,B,," + b"\xf1" * 101, b"2,A"]
     report = summarize_problems(parse_lines(lines_of(spark, CLIENTS, lines), CLIENTS), CLIENTS)
     assert set(tuples(report)) == {
@@ -50,7 +51,9 @@ def test_problems_are_reported_by_column_with_their_first_line(spark):
 
 
 def test_text_files_are_decoded_and_lose_only_their_first_line(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'code\r\nG1;Activo;Pe\xf1a \x80;"A B"\r\n\r\nG234567890X;;\\N;')
+    # Files made up for the test, with deliberately corrupted lines.
+    crlf_file = b'code\r\nG1;Activo;Pe\xf1a \x80;"A B"\r\n\r\nG234567890X;;\\N;'
+    (tmp_path / "a.csv").write_bytes(crlf_file)
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'\nG3;x\ry;"a;b"\n'))
     (tmp_path / "header_only.csv").write_bytes(b"code\n")
     parsed = parse_lines(read_lines(spark, str(tmp_path), COMPANIES), COMPANIES).drop("problems")
@@ -77,6 +80,7 @@ def test_lines_keep_their_numbers_when_files_are_split_among_tasks(spark, tmp_pa
 
 
 def test_invalid_utf8_does_not_fail_a_load(spark, tmp_path):
+    # A line made up for the test, with a byte that UTF-8 does not allow.
     (tmp_path / "a.csv").write_bytes(b"header\nG\xff;1;;1;;0\n")
     parsed = parse_lines(read_lines(spark, str(tmp_path), DISBURSEMENTS), DISBURSEMENTS)
     assert tuples(parsed.select("group_code")) == [("G�",)]

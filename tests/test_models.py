@@ -42,7 +42,8 @@ def test_risk_ranks_and_calibrates_later_writeoffs(spark, sample_dir):
 def test_a_saved_risk_model_scores_alike_whatever_the_later_outcomes(spark, awkward_dir, tmp_path):
     paid = DataFolder(spark, awkward_dir).disbursements
     is_later = parse_date("opened_text") >= queries.TRAINING_END
-    flipped = paid.withColumn("writeoff_amount", F.when(is_later, 9).otherwise(paid.writeoff_amount))
+    all_lost_later = F.when(is_later, 9).otherwise(paid.writeoff_amount)
+    flipped = paid.withColumn("writeoff_amount", all_lost_later)
     RiskModel.train(paid, queries.TRAINING_END, str(tmp_path / "real"))
     models = [
         (RiskModel.load(spark, str(tmp_path / "real")), paid),
@@ -54,7 +55,7 @@ def test_a_saved_risk_model_scores_alike_whatever_the_later_outcomes(spark, awkw
         for model, rows in models
     )
     assert len(first) == paid.count() + 1 and first.risk.between(0, 1).all()
-    assert first.risk.values == pytest.approx(second.risk.values, abs=1e-9)
+    assert first.risk.equals(second.risk)
 
 
 @pytest.mark.parametrize("lost", [0, 50])
@@ -85,6 +86,18 @@ def test_severity_stays_a_share_with_little_or_no_training(spark):
     assert SeverityModel.train(losses.limit(0)).predict(extremes).first().predicted_share == 1
 
 
+def test_expected_losses_foretell_the_losses_of_mature_months(spark, sample_dir):
+    sql = """SELECT group_key, opened_month, count(*), $total(amount), $total(writeoff_amount)
+             FROM $advances WHERE amount > 0 AND opened_date >= DATE '2021-08-01' GROUP BY ALL"""
+    result = queries.expected_loss_provisions(spark, sample_dir).toArrow()
+    assert bag(result.select(range(5))) == bag(run_sql(sql, sample_dir))
+    rows = tuples(result)
+    assert all(provision == max(expected - lost, 0) for *_, lost, expected, provision in rows)
+    mature = [row for row in rows if row[1] < date(2021, 12, 1)]
+    lost, expected = (float(sum(row[column] for row in mature)) for column in (4, 5))
+    assert expected == pytest.approx(lost, rel=0.25)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_settled(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -158,6 +171,7 @@ def test_planted_anomalies_come_first_and_for_the_right_reason(spark):
 
 def test_every_odd_row_gets_a_finite_anomaly_score(spark, awkward_dir, as_if_large):
     scored = queries.unusual_disbursements(spark, awkward_dir).toArrow()
-    source = run_sql("SELECT group_code, person_id, opened_date, amount FROM $advances", awkward_dir)
+    sql = "SELECT group_code, person_id, opened_date, amount FROM $advances"
+    source = run_sql(sql, awkward_dir)
     assert bag(scored.select(source.schema.names)) == bag(source)
     assert np.isfinite(scored["score"].to_numpy()).all()

@@ -63,7 +63,7 @@ def test_repeat_rows_shares_the_copies_of_one_row_among_tasks(spark):
 
 
 def test_hot_values_include_null(spark):
-    assert set(hot_values(skewed(spark), F.col("key"))) == {4, None}
+    assert set(hot_values(skewed(spark), F.col("key"), partitions=8)) == {4, None}
 
 
 def test_narrow_to_broadcasts_only_ids_that_it_counted_as_few(spark):
@@ -136,7 +136,8 @@ def is_one_edit(a, b):
 def test_one_edit_pairs_finds_every_pair_once(spark, fixed_partitions):
     texts = ["".join(letters) for size in range(5) for letters in product("aé𝄞", repeat=size)]
     texts += ["x" * 700 + ending for ending in ("", "x", "y", "yz", "zy")]
-    entries = [(city, text) for city, step in (("A", 1), ("B", 3), (None, 4)) for text in texts[::step]]
+    steps = {"A": 1, "B": 3, None: 4}
+    entries = [(city, text) for city, step in steps.items() for text in texts[::step]]
     pairs = one_edit_pairs(frame(spark, "city string, name string", entries), "name", ["city"])
     expected = Counter(
         (city, *sorted((one, other)))

@@ -35,7 +35,8 @@ def test_the_surname_export_is_one_file_with_the_header_first(spark, tmp_path):
     target = tmp_path / "uptake.csv"
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
         publishing.export_surname_uptake(clients, paid, str(target))
-    content = '"Apellido_Paterno","Cantidad_personas","Pers c/disp"\n"Abad","1","0"\n"PEÑA","2","1"\n'
+    header = '"Apellido_Paterno","Cantidad_personas","Pers c/disp"\n'
+    content = header + '"Abad","1","0"\n"PEÑA","2","1"\n'
     with pytest.raises(FileExistsError):
         publishing.export_surname_uptake(clients.limit(0), paid, str(target))
     assert target.read_bytes() == content.encode()

@@ -9,6 +9,7 @@ from advancebook.functions.credit import FeeSchedule
 from advancebook.operators.enrichment import enrich_disbursements, with_status
 from advancebook.operators.grouping import distinct_texts
 from advancebook.operators.search import contains, equals, find_all, find_words, starts_with
+from advancebook.quality.bookings import match_reversals
 from advancebook.quality.profile import control_counts
 from advancebook.reports import borrowers, companies, losses, status, surnames
 from advancebook.schemas import CLIENT_TEXTS, CLIENTS, COMPANIES, DISBURSEMENTS
@@ -183,6 +184,18 @@ def test_moves_run_through_a_day_in_code_order(spark):
     assert moves == {"BA", "AB", "BC", "CD", "DA"}
 
 
+def test_a_reversal_undoes_the_latest_advance_up_to_its_day(spark):
+    bookings = [(1, 100), (3, 100), (3, -100), (5, -100), (6, -100), (7, 100), (2, -70)]
+    rows = [advance(opened=f"{day}/1/2021", amount=amount) for day, amount in bookings]
+    found = match_reversals(frame(spark, DISBURSEMENTS, rows)).orderBy("reversed_date")
+    assert tuples(found.select("amount", "days_after", "over_reversed")) == [
+        (70, None, True),
+        (100, 0, False),
+        (100, 2, False),
+        (100, 3, True),
+    ]
+
+
 def test_the_rolling_window_holds_30_days(spark):
     days = ["1/1/2021", "30/1/2021", "31/1/2021", "31/01/2021"]
     paid = frame(spark, DISBURSEMENTS, [advance(opened=day) for day in days])

@@ -23,8 +23,9 @@ def pairs(spark, *rows):
 def test_a_failed_update_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(100, numPartitions=4))
+    fails_on_the_last_row = F.assert_true(F.col("id") < 99, "stopped midway").isNull()
     with pytest.raises(Exception, match="stopped midway"):
-        table.update(lambda rows: rows.where(F.assert_true(rows.id < 99, "stopped midway").isNull()))
+        table.update(lambda rows: rows.where(fails_on_the_last_row))
     assert table.read().count() == 100
     assert table.update(lambda rows: rows.where("id < 10")).count() == 10
     assert [folder[-1] for folder in table.superseded_folders()] == ["1", "2"]
@@ -69,7 +70,8 @@ def test_an_unwritten_table_reads_as_empty_only_with_declared_columns(spark, tmp
 
 
 def test_partition_columns_keep_their_place_and_type(spark, tmp_path):
-    rows = frame(spark, "month date, id int", [(date(1, 1, 1), 1), (None, 2), (date(2021, 5, 1), 3)])
+    months = [(date(1, 1, 1), 1), (None, 2), (date(2021, 5, 1), 3)]
+    rows = frame(spark, "month date, id int", months)
     written = StoredTable(spark, str(tmp_path), partition_by=["month"]).replace(rows)
     assert written.dtypes == rows.dtypes and bag(written) == bag(rows)
 

@@ -1,4 +1,4 @@
-"""Streams end in the batch result, whatever the batches, and after a stop between any two writes."""
+"""Streams end in the batch result, whatever the batches, and after stops between their writes."""
 
 import pytest
 
@@ -10,7 +10,14 @@ from advancebook.streaming.loading import DisbursementLoader
 from advancebook.streaming.statuses import ClientStatuses
 from advancebook.streaming.totals import DailyCompanyTotals, MonthlyTopCompanies
 from tests.awkward import awkward_portfolio
-from tests.support import advance, assert_matches_sql, deliver, moment, stop_before_finishing, tuples
+from tests.support import (
+    advance,
+    assert_matches_sql,
+    deliver,
+    moment,
+    stop_before_finishing,
+    tuples,
+)
 
 
 @pytest.fixture
