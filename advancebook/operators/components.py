@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.operators.joins import spread_join
+from advancebook.operators.sizing import for_reuse
 from advancebook.sources.scratch import materialize
 
 
@@ -43,11 +44,9 @@ def with_component(
     nodes: DataFrame, node: str, components: DataFrame, *totals: Column
 ) -> DataFrame:
     """Add to one row per node its ``component`` and aggregates over that component's rows."""
-    members = nodes.join(components.withColumnRenamed("node", node), node, "left").withColumn(
-        "component", F.coalesce("component", node)
-    )
-    summaries = members.groupBy("component").agg(*totals)
-    return spread_join(members, summaries, "component", "left", keys_like=components)
+    labelled = nodes.join(components.withColumnRenamed("node", node), node, "left")
+    members = for_reuse(labelled.withColumn("component", F.coalesce("component", node)))
+    return spread_join(members, members.groupBy("component").agg(*totals), "component", "left")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key
-from advancebook.operators.joins import narrow_to, spread_join
+from advancebook.operators.grouping import union_all
+from advancebook.operators.joins import spread_join
 from advancebook.operators.sizing import for_reuse
 from advancebook.schemas import ADVANCE_KEY
 
@@ -20,15 +21,12 @@ def unmatched_notices(notices: DataFrame, disbursements: DataFrame, feed: DataFr
     """
     shown = ["notice_id", "group_code", "person_id", "opened_text", "amount", "writeoff_amount"]
     delivered = notices.select(*shown, group_key())
-    stored, arrived = (
-        narrow_to(rows, notices.select("person_id"))
-        .withColumn("group_key", group_key())
-        .select(*ADVANCE_KEY, F.lit(is_stored).alias("is_stored"))
-        for rows, is_stored in ((disbursements, True), (feed, False))
-    )
-    advances = for_reuse(
-        stored.union(arrived).groupBy(*ADVANCE_KEY).agg(F.max("is_stored").alias("is_stored"))
+    paid = union_all(
+        rows.withColumn("group_key", group_key()).select(*ADVANCE_KEY, is_stored.alias("is_stored"))
+        for rows, is_stored in ((disbursements, F.lit(True)), (feed, F.lit(False)))
     )
+    named = spread_join(paid, delivered.select(_OCCASION).distinct(), _OCCASION)
+    advances = for_reuse(named.groupBy(*ADVANCE_KEY).agg(F.max("is_stored").alias("is_stored")))
     occasions = advances.groupBy(_OCCASION).agg(F.count("*").alias("amounts"))
 
     judged = delivered.distinct()

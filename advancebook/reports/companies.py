@@ -140,12 +140,18 @@ def company_month_trend(disbursements: DataFrame) -> DataFrame:
 def company_moves(disbursements: DataFrame) -> DataFrame:
     """How often, and how many, borrowers went from one company to another.
 
-    A person's visits are ordered by day and code. A pooled id can have very many, so they are
-    first ordered within each day; only a day's first and last visit are then ordered across days.
+    Only the few persons with more than one code have their visits ordered, by day and code. A
+    pooled id can have very many, so they are first ordered within each day; only a day's first and
+    last visit are then ordered across days.
     """
+    coded = disbursements.where(F.col("group_code") != "").select(
+        "person_id", "opened_text", fold("group_code").alias("to_key")
+    )
+    has_moved = (F.min("to_key") != F.max("to_key")).alias("has_moved")
+    movers = coded.groupBy("person_id").agg(has_moved).where("has_moved")
     visits = (
-        only_dated(disbursements.where(F.col("group_code") != ""))
-        .select("person_id", "opened_date", fold("group_code").alias("to_key"))
+        only_dated(spread_join(coded, movers, "person_id"))
+        .select("person_id", "opened_date", "to_key")
         .distinct()
     )
     same_day = Window.partitionBy("person_id", "opened_date").orderBy("to_key")

@@ -36,4 +36,5 @@ def on_dates_of(rows: DataFrame, column: str) -> Column:
     bounds their number, whatever the number of rows.
     """
     dates = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-    return F.col(column).isin([F.lit(text).cast("date") for (text,) in dates])
+    listed = ", ".join(f"DATE '{text}'" for (text,) in dates if text)
+    return F.expr(f"`{column}` IN ({listed or 'NULL'})")

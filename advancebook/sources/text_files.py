@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advancebook.schemas import UTF_8, TableSpec
-from advancebook.sources.scratch import materialize
+from advancebook.sources.scratch import materialize, scratch_path
 
 _BLOCK = ["file_path", "block_start"]
 
@@ -20,18 +20,22 @@ def stream_text(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFra
     return _with_origin(reader.text(path, lineSep="\n"))
 
 
-def number_lines(text: DataFrame, spec: TableSpec, work_path: str | None = None) -> DataFrame:
+def number_lines(text: DataFrame, spec: TableSpec, work_folder: str | None = None) -> DataFrame:
     """Number freshly scanned lines from 1 within each file.
 
     A task reads a block of a file in order, so its lines get consecutive positions. Only the
     line counts of the blocks are accumulated; the lines themselves are never sorted.
     """
-    scanned = materialize(text.withColumn("position", F.monotonically_increasing_id()), work_path)
+    work = work_folder or scratch_path(text.sparkSession, "lines")
+    positioned = text.withColumn("position", F.monotonically_increasing_id())
+    scanned = materialize(positioned, f"{work}/scanned")
     blocks = scanned.groupBy(_BLOCK).agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = blocks.select(*_BLOCK, (last_line_no - F.col("last_position")).alias("shift"))
+    shift = (last_line_no - F.col("last_position")).alias("shift")
+    # Once written, the shifts have a known size, so Spark can broadcast them to the lines.
+    shifts = materialize(blocks.select(*_BLOCK, shift), f"{work}/shifts")
     # The text reader hands over the bytes of a line without decoding them.
     line = F.make_valid_utf8("value") if spec.charset == UTF_8 else F.col("value").cast("binary")
     return scanned.join(shifts, _BLOCK).select(

@@ -31,7 +31,7 @@ class DisbursementLoader(StreamJob):
             self.disbursements.append(_enriched_rows(batch), batch_id)
             return
         with OwnFolder(self.spark, f"{scratch_root(self.spark)}/lines") as work:
-            lines = number_lines(batch, DISBURSEMENTS, f"{work}/scanned")
+            lines = number_lines(batch, DISBURSEMENTS, work)
             self.disbursements.append(_enriched_rows(lines), batch_id)
 
     def result(self) -> DataFrame:
