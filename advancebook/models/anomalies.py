@@ -8,8 +8,8 @@ Five departures are measured, each roughly in standard deviations:
 * ``isolation``: much further from the person's other advances than their pace explains.
 * ``calendar``: a day on which the book, or a weekday on which the company, hardly pays out.
 
-A habit never includes the row that is judged against it, so one wild value cannot hide itself. A
-short history leans on the level above: the person on the company, the company on the book.
+An amount is left out of the habit that it is judged against, so one wild value cannot hide itself.
+A short history leans on the level above: the person on the company, the company on the book.
 """
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec

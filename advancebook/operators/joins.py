@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from advancebook.operators.sizing import is_broadcast, reads_little, small_bytes
 from advancebook.session import shuffle_partitions
 
-# A key is hot if it holds a whole partition's share of the rows. With more partitions than this,
-# it must hold one such share, which bounds the list of hot keys.
+# A key is hot if it holds a whole partition's share of the rows, and at least one in this many.
+# So there are never more hot keys than this.
 MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share, and cannot overload a task.
 MIN_SAMPLED_ROWS = 5
+# The most copies of one row that a task makes in one go.
 COPIES_PER_PORTION = 100_000
 
 _SALT = "join_salt"

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from advancebook.sources.scratch import materialize
 
-# The index is sorted in this many slices of its hashes, to find the few that occur twice.
-INDEX_SLICES = 2**16
-
 
 def one_edit_pairs(entries: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Pairs of entries whose texts differ by one inserted, deleted or replaced character.
@@ -19,9 +16,9 @@ def one_edit_pairs(entries: DataFrame, text: str, within: Sequence[str] = ()) ->
 
     Each text is indexed under the hashes of what is left when one character is deleted. Two texts
     that leave the same at the same position differ by a replacement; a text that is left of
-    another differs by an insertion. So only true pairs meet, at most an alphabet's worth under
-    one hash, however many texts share their ``within`` values. The shuffles carry ids and hashes
-    only, and the texts are compared at the end to rule out hash collisions.
+    another differs by an insertion. So only true pairs are ever formed, however many texts share
+    their ``within`` values. The index holds ids and hashes only, and the texts are compared at the
+    end to rule out hash collisions.
     """
     numbered = materialize(entries.withColumn("entry_id", F.monotonically_increasing_id()))
     found = _index_matches(numbered, text, within)
@@ -46,17 +43,15 @@ def _index_matches(numbered: DataFrame, text: str, within: Sequence[str]) -> Dat
     # Position 0 stands for the whole text.
     position = F.col("position")
     variant = F.when(position > 0, F.overlay(text, F.lit(""), position, 1)).otherwise(F.col(text))
-    neighbours = Window.partitionBy(F.pmod("hash", F.lit(INDEX_SLICES))).orderBy("hash")
-    is_shared = F.col("hash").isin(F.lag("hash").over(neighbours), F.lead("hash").over(neighbours))
     shared = materialize(
         numbered.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.xxhash64(*within, variant).alias("hash"), "entry_id", "position")
-        .withColumn("is_shared", is_shared)
-        .where("is_shared")
-        .drop("is_shared")
+        .select(F.xxhash64(*within, variant).alias("hash"), "position", "entry_id")
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("hash")))
+        .where(F.col("sharers") > 1)
+        .drop("sharers")
     )
-    one, other = (shared.toDF("hash", f"{side}_id", f"{side}_at") for side in ("one", "other"))
-    replaced = (F.col("one_at") == F.col("other_at")) & (F.col("one_id") < F.col("other_id"))
-    inserted = (F.col("one_at") == 0) & (F.col("other_at") > 0)
-    matches = one.join(other, "hash").where(replaced | inserted)
-    return matches.select("one_id", "other_id").distinct()
+    one, other = (shared.withColumnRenamed("entry_id", f"{side}_id") for side in ("one", "other"))
+    replaced = one.join(other, ["hash", "position"]).where(F.col("one_id") < F.col("other_id"))
+    inserted = one.where(position == 0).join(other.where(position > 0), "hash")
+    ids = ["one_id", "other_id"]
+    return replaced.select(ids).union(inserted.select(ids)).distinct()
