@@ -11,7 +11,7 @@ from advancebook.operators.joins import hot_values, scatter
 from advancebook.operators.rollups import client_copies, lending_totals, per_borrower
 from advancebook.operators.sizing import piece_count, reads_little
 from advancebook.schemas import MONEY_TOTAL
-from advancebook.sources.catalog import drop_table, table_location
+from advancebook.sources.catalog import drop_table, external_path, table_location
 from advancebook.sources.stored import StoredTable
 
 DISBURSEMENTS_BY_PERSON = "disbursements_by_person"
@@ -59,6 +59,7 @@ class PersonLayout:
         self, disbursements: DataFrame, clients: DataFrame, path: str, buckets: int | None = None
     ) -> None:
         """Store both tables whole under the unused ``path``, in place of an earlier layout."""
+        path = external_path(self.spark, path)
         buckets = buckets or piece_count(disbursements)
         tables = {
             DISBURSEMENTS_BY_PERSON: (disbursements, "person_id"),

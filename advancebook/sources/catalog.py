@@ -32,6 +32,11 @@ def working_database(spark: SparkSession) -> str:
     return name
 
 
+def external_path(spark: SparkSession, path: str) -> str:
+    """``path`` in full, since the catalog takes a relative one to lie in the database's folder."""
+    return str(Location(spark, path))
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a table's files."""
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
@@ -63,7 +68,7 @@ def register_table(table: StoredTable, name: str) -> None:
         raise ValueError(f"{table.path} must be written in one piece to be registered")
     spark = table.spark
     drop_table(spark, name)
-    spark.catalog.createTable(name, folders[0], source="parquet")
+    spark.catalog.createTable(name, external_path(spark, folders[0]), source="parquet")
     if table.partition_by:
         spark.catalog.recoverPartitions(name)
 

@@ -1,5 +1,7 @@
 """The layouts keep every row, and make joins and lookups cheap."""
 
+from os.path import relpath
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ def files_of(rows, columns):
 def laid_out(spark, data_dir, path, input_partitions=1):
     data, layout = DataFolder(spark, data_dir), PersonLayout(spark, working_database(spark))
     tables = (rows.repartition(input_partitions) for rows in (data.disbursements, data.clients))
-    layout.write(*tables, str(path))
+    layout.write(*tables, relpath(path))
+    assert len(list(path.iterdir())) == 2
     assert bag(layout.disbursements) == bag(data.disbursements)
     assert bag(layout.clients) == bag(data.clients)
     return data, layout

@@ -1,6 +1,7 @@
 """The full rebuild from text files, through a stop, a resume and a second run."""
 
 from collections import defaultdict
+from os.path import relpath
 
 import pytest
 
@@ -34,7 +35,8 @@ def write_text_files(data_dir, target):
 
 
 def test_a_stopped_rebuild_resumes_and_a_new_one_gives_the_same(spark, tiny_dir, tmp_path, capsys):
-    sources, output = write_text_files(tiny_dir, tmp_path / "in"), str(tmp_path / "out")
+    sources = relpath(write_text_files(tiny_dir, tmp_path / "the input"))
+    output = relpath(tmp_path / "the output")
 
     def stored(name):
         return StoredTable(spark, f"{output}/{name}")
@@ -60,5 +62,5 @@ def test_a_stopped_rebuild_resumes_and_a_new_one_gives_the_same(spark, tiny_dir,
     assert "with_tax_id" in capsys.readouterr().out
     assert not spark.catalog.tableExists("book.leftover")
     assert database_content() == first_content
-    exports = [file.read_text() for file in tmp_path.glob("out/exports/*/surname_uptake.csv")]
+    exports = [file.read_text() for file in tmp_path.glob("*/exports/*/surname_uptake.csv")]
     assert len(exports) == 2 and exports[0] == exports[1]
