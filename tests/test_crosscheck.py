@@ -1,43 +1,54 @@
 """Every query with an exact result equals its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from advancebook.crosscheck import crosscheck_sql
 from advancebook.registry import all_queries
 from tests.support import assert_matches_sql, plan_of, settings
 
+QUERIES = all_queries()
+EXACT = [name for name, query in QUERIES.items() if crosscheck_sql(query)]
 SORTED = {"monthly_top_companies", "status_summary", "status_matrix", "distinct_cities"}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
-exact_queries = pytest.mark.parametrize(
-    "query",
-    [query for query in all_queries().values() if crosscheck_sql(query)],
-    ids=lambda query: query.__name__,
-)
+# The data folders to check on. The awkward one is treated as large, in a distant time zone.
+SETTINGS_BY_FOLDER = {
+    "sample_dir": {},
+    "awkward_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Pacific/Apia",
+    },
+    "empty_dir": {},
+}
 
 
-@exact_queries
-def test_on_the_sample_portfolio(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    assert_matches_sql(result, query, sample_dir, ordered=query.__name__ in SORTED)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, QUERIES[name], data_dir, ordered=name in SORTED)
     plan = plan_of(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
-@exact_queries
-def test_on_odd_rows_and_hot_keys_in_a_distant_time_zone(spark, awkward_dir, as_if_large, query):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        result = query(spark, awkward_dir)
-        assert_matches_sql(result, query, awkward_dir, ordered=query.__name__ in SORTED)
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def outcomes(request, spark):
+    """The finished checks of the selected queries on one folder, run side by side to save time."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.name for item in request.session.items}
+    with settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(check, spark, name, data_dir)
+            for name in EXACT
+            if f"test_query_equals_its_sql[{request.param}-{name}]" in selected
+        }
 
 
-@exact_queries
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), query, empty_dir)
+@pytest.mark.parametrize("name", EXACT)
+def test_query_equals_its_sql(outcomes, name):
+    outcomes[name].result()
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, query in all_queries().items() if not crosscheck_sql(query)]
-)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).isEmpty()
+    assert QUERIES[name](spark, empty_dir).isEmpty()
