@@ -37,6 +37,7 @@ class FeeSchedule:
         return F.when(is_later, F.lit(self.after)).otherwise(F.lit(self.before)).cast(MONEY)
 
 
+# The lender's commission, and the day it was raised.
 STANDARD_FEES = FeeSchedule(changed_on=date(2021, 5, 15), before=Decimal(50), after=Decimal(75))
 
 

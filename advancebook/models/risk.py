@@ -20,7 +20,7 @@ from advancebook.functions.statistics import log_size, shrunk_mean
 from advancebook.operators.enrichment import only_dated
 from advancebook.operators.joins import spread_join
 from advancebook.operators.sizing import for_reuse
-from advancebook.sources.scratch import materialize, scratch_path
+from advancebook.sources.scratch import materialize
 
 # The share of the training rows, in date order, that only provides track records for the fit.
 HISTORY_SHARE = 0.7
@@ -32,7 +32,9 @@ PERSON_RATE_WEIGHT = 30
 COMPANY_SIZE_WEIGHT = 10
 PERSON_SIZE_WEIGHT = 1
 
+# Further digits of a fit depend on the order in which tasks finish, so scoring leaves them out.
 WEIGHT_DIGITS = 6
+
 FEATURES = ("size", "size_above_habit", "company_risk", "person_risk", "is_new", "experience")
 
 _SUMS = ("advances", "writeoffs", "sizes")
@@ -46,17 +48,19 @@ class TrackRecords:
     persons: DataFrame
 
     @classmethod
-    def write(cls, examples: DataFrame, path: str) -> "TrackRecords":
-        """Compute the records of ``examples`` and store them under ``path``."""
+    def of(cls, examples: DataFrame) -> "TrackRecords":
+        """The records that the training ``examples`` give."""
 
         def per(key: str) -> DataFrame:
             sums = [F.count("*"), F.sum("label"), F.sum("size")]
             return examples.groupBy(key).agg(*sums).toDF(key, *_SUMS)
 
-        return cls(
-            materialize(per("group_key"), f"{path}/companies"),
-            materialize(per("person_id"), f"{path}/persons"),
-        )
+        return cls(per("group_key"), per("person_id"))
+
+    def write(self, path: str) -> "TrackRecords":
+        """Store the records under ``path``, and return them as stored."""
+        companies = materialize(self.companies, f"{path}/companies")
+        return TrackRecords(companies, materialize(self.persons, f"{path}/persons"))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "TrackRecords":
@@ -121,7 +125,7 @@ class RiskModel:
             )
         )
         regression = _fit(examples)
-        records = TrackRecords.write(examples, f"{path}/records")
+        records = TrackRecords.of(examples).write(f"{path}/records")
         regression.save(f"{path}/regression")
         return cls(regression, records)
 
@@ -134,7 +138,6 @@ class RiskModel:
     def score(self, disbursements: DataFrame) -> DataFrame:
         """Add ``risk`` to rows with a ``group_code``, ``person_id`` and ``amount``."""
         rows = disbursements.withColumns({"group_key": group_key(), "size": log_size("amount")})
-        # The last digits of a fit depend on the order in which tasks finish.
         weights = enumerate(self.regression.coefficients.toArray().round(WEIGHT_DIGITS).tolist())
         intercept = round(self.regression.intercept, WEIGHT_DIGITS)
         log_odds = intercept + sum(F.col("features")[place] * weight for place, weight in weights)
@@ -148,7 +151,7 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
     is_history = F.col("day") < examples.agg(F.percentile("day", HISTORY_SHARE)).first()[0]
     needed = [is_history, ~is_history & (F.col("label") == 0), ~is_history & (F.col("label") == 1)]
     if all(examples.agg(*map(F.bool_or, needed)).first()):
-        earlier = TrackRecords.write(examples.where(is_history), scratch_path(spark, "records"))
+        earlier = TrackRecords.of(examples.where(is_history))
         fitted = earlier.with_features(examples.where(~is_history))
     else:
         one_of_each = spark.range(2).select(F.col("id").cast("double"))

@@ -13,6 +13,7 @@ from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import enrich_disbursements, ensure_columns, with_status
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
+from advancebook.operators.ledger import append_unseen
 from advancebook.operators.ranking import first_per_group
 from advancebook.operators.rollups import client_ids, credit_counts, per_borrower
 from advancebook.operators.sizing import for_reuse
@@ -24,7 +25,6 @@ from advancebook.schemas import (
     WRITEOFF_NOTICES,
     FeedSpec,
 )
-from advancebook.sources.ledger import append_unseen
 from advancebook.sources.stored import StoredTable
 
 

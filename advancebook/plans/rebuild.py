@@ -29,7 +29,7 @@ from advancebook.plans.publishing import export_surname_uptake
 from advancebook.quality.profile import control_counts
 from advancebook.reports import companies as company_reports
 from advancebook.reports import losses, status, surnames
-from advancebook.reports.queries import BOTH_SURNAMES, EITHER_SURNAME, FUNNEL_SURNAME
+from advancebook.reports.presets import BOTH_SURNAMES, EITHER_SURNAME, FUNNEL_SURNAME
 from advancebook.schemas import CLIENTS, COMPANIES, DISBURSEMENTS, ISSUERS, TABLES, TableSpec
 from advancebook.sources.catalog import register_table, reset_database
 from advancebook.sources.delimited import parse_lines

@@ -4,42 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from advancebook.operators.enrichment import with_status
 from advancebook.operators.grouping import distinct_texts
-from advancebook.operators.search import (
-    contains,
-    equals,
-    find_all,
-    find_words,
-    run_searches,
-    starts_with,
-)
+from advancebook.operators.search import find_all, find_words, run_searches
 from advancebook.operators.sizing import for_reuse
-from advancebook.reports import borrowers, companies, estimates, losses, status, surnames
+from advancebook.reports import borrowers, companies, estimates, losses, presets, status, surnames
 from advancebook.schemas import CLIENT_TEXTS
 from advancebook.sources.folder import DataFolder
 from advancebook.sources.stored import working_table
 
-# The surname cohorts and client lookups that the business follows.
-FUNNEL_SURNAME = "Martínez"
-EITHER_SURNAME = {"paternal": "Belmaran", "maternal": "Torvedo"}
-BOTH_SURNAMES = {"paternal": "Ruiz", "maternal": "GONZALEZ"}
-EXACT_SEARCHES = {
-    "common_surname": [equals("paternal", "Lopez")],
-    "compound_surname": [equals("paternal", "DE MARIA Y CAMPOS")],
-    "first_name": [equals("first_name", "JUAN")],
-    "city": [equals("city", "LEON")],
-}
-TWO_FIELD_SEARCHES = {
-    "name_and_surname": [equals("first_name", "MARIBEL"), equals("paternal", "PEREZ")],
-    "both_surnames": [equals("paternal", "RAMIREZ"), equals("maternal", "GONZALEZ")],
-    "surname_and_city": [equals("paternal", "JUAREZ"), equals("city", "PUEBLA")],
-}
-CONTAINS_SEARCHES = {
-    "first_name": [contains("first_name", "JUAN")],
-    "city": [contains("city", "LEON")],
-}
-CITY_PREFIX = starts_with("city", "LEON")
-SEARCH_WORDS = "JUAN LOPEZ LEON"
-
 
 def lowest_loss_disbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written-off disbursement with the smallest percentage loss."""
@@ -139,7 +110,7 @@ def monthly_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def surname_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients, borrowers and defaulters with one surname."""
     data = DataFolder(spark, data_dir)
-    return surnames.surname_funnel(data.clients, data.disbursements, FUNNEL_SURNAME)
+    return surnames.surname_funnel(data.clients, data.disbursements, presets.FUNNEL_SURNAME)
 
 
 def surname_funnel_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +123,7 @@ def either_surname_borrower_count(spark: SparkSession, data_dir: str) -> DataFra
     """The number of borrowers with one paternal or another maternal surname."""
     data = DataFolder(spark, data_dir)
     return surnames.either_surname_borrower_count(
-        data.clients, data.disbursements, **EITHER_SURNAME
+        data.clients, data.disbursements, **presets.EITHER_SURNAME
     )
 
 
@@ -160,14 +131,14 @@ def either_surname_borrower_detail(spark: SparkSession, data_dir: str) -> DataFr
     """A row per disbursement of the clients with one paternal or another maternal surname."""
     data = DataFolder(spark, data_dir)
     return surnames.either_surname_borrower_detail(
-        data.clients, data.disbursements, **EITHER_SURNAME
+        data.clients, data.disbursements, **presets.EITHER_SURNAME
     )
 
 
 def surname_pair_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients with both of two surnames, and how many of them received money."""
     data = DataFolder(spark, data_dir)
-    return surnames.surname_pair_uptake(data.clients, data.disbursements, **BOTH_SURNAMES)
+    return surnames.surname_pair_uptake(data.clients, data.disbursements, **presets.BOTH_SURNAMES)
 
 
 def top_maternal_per_paternal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,34 +150,35 @@ def top_maternal_per_paternal(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_clients_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by a whole surname, first name or city."""
     data = DataFolder(spark, data_dir)
-    found = run_searches(data.clients, EXACT_SEARCHES)
+    found = run_searches(data.clients, presets.EXACT_SEARCHES)
     return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_two_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by two fields at once."""
     data = DataFolder(spark, data_dir)
-    found = run_searches(data.clients, TWO_FIELD_SEARCHES)
+    found = run_searches(data.clients, presets.TWO_FIELD_SEARCHES)
     return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by the start of their city."""
     data = DataFolder(spark, data_dir)
-    found = find_all(data.clients, CITY_PREFIX)
+    found = find_all(data.clients, presets.CITY_PREFIX)
     return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by any part of their first name or city."""
     data = DataFolder(spark, data_dir)
-    found = run_searches(data.clients, CONTAINS_SEARCHES)
+    found = run_searches(data.clients, presets.CONTAINS_SEARCHES)
     return with_status(for_reuse(found), data.disbursements)
 
 
 def search_clients_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients with at least two of three words anywhere in their names and city."""
-    return find_words(DataFolder(spark, data_dir).clients, CLIENT_TEXTS, SEARCH_WORDS, at_least=2)
+    clients = DataFolder(spark, data_dir).clients
+    return find_words(clients, CLIENT_TEXTS, presets.SEARCH_WORDS, at_least=2)
 
 
 def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,12 @@ from advancebook.schemas import CLIENTS, COMPANIES, DISBURSEMENTS, FeedSpec, Tab
 from advancebook.sources.filesystem import Location
 from advancebook.sources.text_files import read_lines, stream_text
 
-# A stream works off a backlog in batches of about this size, so a restart repeats little.
-BYTES_PER_BATCH = 256 * 1024**3
+STREAM_OPTIONS = {
+    # A backlog is worked off in batches of about this size, so that a restart repeats little.
+    "maxBytesPerTrigger": str(256 * 1024**3),
+    # By default Spark ignores a file that arrives with a week-old modification time.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class DataFolder:
     def stream_lines(self, spec: TableSpec) -> DataFrame:
         """A delimited source as it arrives. Lines of text files are not numbered yet."""
         if self._has_text_files(spec):
-            return stream_text(self.spark, self._text_folder(spec), BYTES_PER_BATCH)
+            return stream_text(self.spark, self._text_folder(spec), **STREAM_OPTIONS)
         return self._stream_parquet(spec.lines_name, spec.lines_schema)
 
     def _parquet(self, name: str) -> str:
@@ -73,5 +77,4 @@ class DataFolder:
         if Location(self.spark, path).is_file():
             # The file source takes a folder or a pattern, so a single file becomes a pattern.
             path = f"{self.path}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.parquet(path)
+        return self.spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(path)

@@ -4,11 +4,10 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from advancebook.operators.ranking import first_per_group
 from advancebook.sources.filesystem import Location
 from advancebook.sources.scratch import scratch_path
 
@@ -68,7 +67,9 @@ class StoredTable:
             return self._before_first_write()
         rows = self._scan(manifest, manifest.versions)
         if self.key and len(manifest.versions) > 1:
-            rows = first_per_group(rows, self.key, [F.desc(_VERSION)])
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+            numbered = rows.withColumn("recency", F.row_number().over(newest_first))
+            rows = numbered.where(F.col("recency") == 1).drop("recency")
         return rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, write_id: int | str | None = None) -> DataFrame:

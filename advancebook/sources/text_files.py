@@ -14,10 +14,9 @@ def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return number_lines(_with_origin(spark.read.text(path, lineSep="\n")), spec)
 
 
-def stream_text(spark: SparkSession, path: str, bytes_per_batch: int) -> DataFrame:
+def stream_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The lines of files as they arrive in a folder; pass each batch to ``number_lines``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-    return _with_origin(reader.text(path, lineSep="\n"))
+    return _with_origin(spark.readStream.options(**options).text(path, lineSep="\n"))
 
 
 def number_lines(text: DataFrame, spec: TableSpec, work_folder: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from advancebook.functions.dates import SECONDS_PER_DAY
 from advancebook.functions.money import sum_amounts
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
+from advancebook.operators.ledger import append_unseen
 from advancebook.schemas import ADVANCE_KEY, DISBURSEMENT_FEED, WRITEOFF_NOTICES, FeedSpec
-from advancebook.sources.ledger import append_unseen
 from advancebook.sources.scratch import materialize
 from advancebook.sources.stored import StoredTable
 from advancebook.streaming.job import StreamJob

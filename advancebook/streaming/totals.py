@@ -7,12 +7,12 @@ from advancebook.functions.credit import group_key
 from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import ensure_opened_date
 from advancebook.operators.joins import narrow_to
+from advancebook.operators.ledger import append_unseen, on_dates_of
 from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import company_names
 from advancebook.operators.sizing import for_reuse
 from advancebook.reports.companies import monthly_commissions
 from advancebook.schemas import DISBURSEMENT_FEED
-from advancebook.sources.ledger import append_unseen, on_dates_of
 from advancebook.sources.stored import StoredTable
 from advancebook.streaming.job import StreamJob
 

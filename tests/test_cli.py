@@ -1,4 +1,6 @@
-"""The command line."""
+"""The command line and the list of queries."""
+
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,12 @@ def test_list_names_every_query(capsys):
     assert listed == set(all_queries())
 
 
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in catalogue
+
+
 def test_run_shows_or_writes_a_result(spark, tiny_dir, tmp_path, capsys):
     cli.main(["run", "status_summary", tiny_dir])
     assert "BLOQUEADO" in capsys.readouterr().out

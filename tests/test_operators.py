@@ -13,6 +13,7 @@ from advancebook.operators.joins import (
     hot_values,
     narrow_to,
     repeat_rows,
+    scatter,
     spread_join,
     without_keys,
 )
@@ -42,6 +43,15 @@ def test_spread_join_leaves_no_task_with_a_hot_key(spark, as_if_large, fixed_par
     assert max(per_task.values()) < 0.25 * 30_000
 
 
+def test_scatter_is_the_same_when_a_partition_is_read_in_another_order(spark):
+    rows = skewed(spark)
+    one_way, other_way = (
+        bag(rows.sortWithinPartitions(order).withColumn("salt", scatter(rows)))
+        for order in (F.asc("key"), F.desc("key"))
+    )
+    assert one_way == other_way
+
+
 def test_spread_join_refuses_joins_that_copies_would_change(spark):
     with pytest.raises(ValueError):
         spread_join(spark.range(1), spark.range(1), "id", "full")

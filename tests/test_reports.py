@@ -41,7 +41,7 @@ def clients(spark):
         (3, "ANA", None, "RUIZ", "González", "NUEVO LEON"),
         (3, "ANA", None, "RUIZ", "González", "NUEVO LEON"),
         (4, "Maribel", None, "Pérez", "Martínez", "PUEBLA"),
-        (5, "LUIS", None, "Durán", None, "CELAYA"),
+        (5, "LUIS", None, "Belmarán", None, "CELAYA"),
         (None, "EVA", None, "RUIZ", "GONZALEZ", "PUEBLA"),
     ]
     return frame(spark, CLIENTS, rows)
@@ -86,7 +86,7 @@ def test_a_loss_without_a_percentage_is_lowest_but_not_highest(clients, paid):
     assert tuples(losses.highest_loss_disbursements(paid, clients, k=3)) == [
         ("RUIZ", 100, 300, THIRD),
         ("Martínez", 250, 1000, 25),
-        ("Durán", 10, 0, None),
+        ("Belmarán", 10, 0, None),
     ]
 
 
@@ -129,21 +129,21 @@ def test_the_funnel_counts_a_writeoff_date_without_an_amount(clients, paid, surn
 
 
 def test_surname_cohorts(clients, paid):
-    either = {"paternal": "Duran", "maternal": "Alberto"}
+    either = {"paternal": "Belmaran", "maternal": "Torvedo"}
     assert tuples(surnames.either_surname_borrower_count(clients, paid, **either)) == [(1,)]
     detail = surnames.either_surname_borrower_detail(clients, paid, **either)
-    assert tuples(detail) == [(5, None, "Durán")]
+    assert tuples(detail) == [(5, None, "Belmarán")]
     pair = surnames.surname_pair_uptake(clients, paid, "Ruiz", "GONZALEZ")
     assert tuples(pair) == [("RUIZ", "GONZALEZ", 3, 2)]
     assert surnames.surname_pair_uptake(clients, paid, "Ruiz", "Ruiz").isEmpty()
     assert sorted(tuples(surnames.surname_uptake(clients, paid))) == [
-        ("Durán", 1, 1),
+        ("Belmarán", 1, 1),
         ("MARTINEZ", 2, 2),
         ("Pérez", 1, 0),
         ("RUIZ", 3, 2),
     ]
     assert sorted(tuples(surnames.top_maternal_per_paternal(clients, paid))) == [
-        ("Durán", None, 0, 1),
+        ("Belmarán", None, 0, 1),
         ("Martínez", "López", 1500, 1),
         ("Pérez", "Martínez", 0, 1),
         ("RUIZ", "GONZALEZ", 600, 1),

@@ -1,5 +1,8 @@
 """Streams end in the batch result, whatever the batches, and after stops between their writes."""
 
+import os
+import time
+
 import pytest
 
 from advancebook.schemas import DISBURSEMENT_FEED, DISBURSEMENTS, WRITEOFF_NOTICES
@@ -60,14 +63,15 @@ def test_loader(spark, static, inbox, job_dir):
     assert_matches_sql(result, queries.stream_load_disbursements, static.path)
 
 
-def test_loader_reads_arriving_text_files(spark, inbox, job_dir, tmp_path):
+def test_loader_reads_arriving_text_files_however_old(spark, inbox, job_dir, tmp_path):
     landing = tmp_path / "inbox" / DISBURSEMENTS.lines_name
     landing.mkdir(parents=True)
     job = DisbursementLoader(spark, job_dir)
     assert job.catch_up(inbox.stream_lines(DISBURSEMENTS)).isEmpty()
     files = {"a.csv": "h\r\nG1;1;15/5/2021;10;;0\r\nG1;1;15/5/2021;10;;0\r\n", "b.csv": "h\n\nG1;x"}
-    for name, content in files.items():
+    for days_old, (name, content) in zip((0, 30), files.items()):
         (landing / name).write_text(content)
+        os.utime(landing / name, (time.time() - days_old * 86_400,) * 2)
         result = job.catch_up(inbox.stream_lines(DISBURSEMENTS))
     assert sorted(tuples(result)) == [("a.csv", 2, 0, 0, 20, 150), ("b.csv", 1, 1, 1, 0, 50)]
 
