@@ -1,10 +1,11 @@
-"""The command line: rebuild the portfolio, list the queries, or run one."""
+"""The command line: rebuild or update the portfolio, list the queries, or run one."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
 from advancebook.plans.rebuild import rebuild_portfolio
+from advancebook.plans.update import update_portfolio
 from advancebook.registry import PACKAGES, all_queries, queries_of
 from advancebook.session import build_session
 
@@ -38,6 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--database", default="portfolio", help="database to drop and recreate")
     rebuild.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
     rebuild.set_defaults(command=_rebuild)
+
+    update = commands.add_parser("update", help="apply the feeds to the stored portfolio")
+    update.add_argument("data_dir", help="folder with the feeds and, for a first run, the tables")
+    update.add_argument("store_dir", help="folder in which the updated tables are kept")
+    update.set_defaults(command=_update)
     return parser
 
 
@@ -65,3 +71,8 @@ def _rebuild(arguments: argparse.Namespace) -> None:
         arguments.run_id,
     )
     totals.orderBy("table_name", "segment").show(truncate=False)
+
+
+def _update(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    update_portfolio(spark, arguments.data_dir, arguments.store_dir).show(truncate=False)

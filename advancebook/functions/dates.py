@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from advancebook.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
+# Nearly all dates have their leading zeros, and can be taken apart by position, which is faster.
+PADDED_DAY_MONTH_YEAR = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 DAY_MONTH_YEAR = r"\A *\d\d?/\d\d?/(?!0000)\d\d\d\d *\z"
 
 
@@ -14,12 +16,14 @@ def parse_date(text: ColumnOrName) -> Column:
 
     Leading zeros are optional, outer spaces are ignored and the year has four digits.
     """
-    trimmed = F.trim(text)
-    day = F.substring_index(trimmed, "/", 1)
-    month = F.substring_index(F.substring_index(trimmed, "/", 2), "/", -1)
-    year = F.substring_index(trimmed, "/", -1)
-    parsed = F.concat_ws("-", year, month, day).try_cast("date")
-    return F.when(as_column(text).rlike(DAY_MONTH_YEAR), parsed)
+    text = as_column(text)
+    by_position = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    by_slashes = F.concat_ws("-", F.reverse(F.split(F.trim(text), "/")))
+    return (
+        F.when(text.rlike(PADDED_DAY_MONTH_YEAR), by_position)
+        .when(text.rlike(DAY_MONTH_YEAR), by_slashes)
+        .try_cast("date")
+    )
 
 
 def month_start(day: ColumnOrName) -> Column:

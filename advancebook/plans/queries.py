@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.credit import DEFAULT_ISSUER_TYPE
 from advancebook.operators import enrichment
-from advancebook.plans import layouts, loading, merges, publishing, rebuild
+from advancebook.plans import layouts, loading, merges, publishing, rebuild, update
 from advancebook.schemas import (
     CLIENT_FEED,
     CLIENTS,
@@ -34,6 +34,11 @@ def portfolio_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild.rebuild_portfolio(spark, data_dir, output_dir, working_database(spark))
 
 
+def portfolio_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all three feeds to the stored tables; give the status summary that results."""
+    return update.update_portfolio(spark, data_dir, scratch_path(spark, "portfolio"))
+
+
 def load_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the disbursement files, repairing and flagging bad values."""
     return _load(DataFolder(spark, data_dir), DISBURSEMENTS)

@@ -1,4 +1,4 @@
-"""How persons borrow: concentration, retention and recent borrowing.
+"""How persons borrow: concentration, retention, recent borrowing and unbroken runs.
 
 A few pooled person ids hold a great many rows. Every window here therefore runs over rows that
 were first reduced to one per person and day or month, which the calendar bounds.
@@ -62,3 +62,25 @@ def rolling_borrowing(disbursements: DataFrame, days: int = 30) -> DataFrame:
             (F.col("day") - F.lag("day").over(history)).alias("days_since_previous"),
         )
     )
+
+
+def borrowing_sequences(disbursements: DataFrame, max_gap_days: int = 31) -> DataFrame:
+    """Each person's runs of advances without a longer pause; long runs show dependence on them."""
+    history = Window.partitionBy("person_id").orderBy("opened_date")
+    pause = F.datediff("opened_date", F.lag("opened_date").over(history))
+    return (
+        only_dated(disbursements)
+        .groupBy("person_id", "opened_date")
+        .agg(*lending_totals())
+        .withColumn("after_pause", pause > max_gap_days)
+        .withColumn("sequence", F.count_if("after_pause").over(history))
+        .groupBy("person_id", "sequence")
+        .agg(
+            F.min("opened_date").alias("first_date"),
+            F.max("opened_date").alias("last_date"),
+            F.sum("disbursements").alias("disbursements"),
+            total("amount").alias("amount"),
+            total("writeoff_amount").alias("writeoff_amount"),
+        )
+        .drop("sequence")
+    )

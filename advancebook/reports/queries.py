@@ -201,6 +201,11 @@ def rolling_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     return borrowers.rolling_borrowing(DataFolder(spark, data_dir).disbursements)
 
 
+def borrowing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's runs of advances with at most 31 days between one and the next."""
+    return borrowers.borrowing_sequences(DataFolder(spark, data_dir).disbursements)
+
+
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct borrowers by company and quarter, estimated from stored, combinable sketches."""
     sketches = estimates.borrower_sketches(DataFolder(spark, data_dir).disbursements)

@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
+from advancebook import cli
 from advancebook.operators.enrichment import enrich_disbursements, with_status
 from advancebook.operators.rollups import client_ids
 from advancebook.plans import merges, queries
+from advancebook.plans.update import update_portfolio
 from advancebook.schemas import (
     CLIENT_FEED,
     CLIENTS,
@@ -27,6 +29,7 @@ from tests.support import (
     moment,
     stop_before_finishing,
     tuples,
+    write_folder,
 )
 
 
@@ -117,3 +120,13 @@ def test_refreshed_statuses_equal_a_full_recomputation(spark, sample_dir):
     assert merges.refresh_statuses(statuses, feed).isEmpty()
     everything = data.disbursements.union(feed.select(DISBURSEMENTS.columns))
     assert bag(statuses.read()) == bag(with_status(client_ids(data.clients), everything))
+
+
+def test_updates_with_part_of_the_feeds_each_add_up_to_one(spark, awkward_dir, tmp_path, capsys):
+    tables, store = awkward_portfolio(), str(tmp_path / "store")
+    feeds = [feed.name for feed in (DISBURSEMENT_FEED, WRITEOFF_NOTICES, CLIENT_FEED)]
+    early, late = ({name: tables[name][start::2] for name in feeds} for start in (0, 1))
+    cli.main(["update", write_folder(tmp_path / "early", tables | early), store])
+    assert "BLOQUEADO" in capsys.readouterr().out
+    summary = update_portfolio(spark, write_folder(tmp_path / "late", late), store)
+    assert_matches_sql(summary, queries.portfolio_update, awkward_dir, ordered=True)
