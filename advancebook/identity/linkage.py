@@ -44,10 +44,19 @@ def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataF
         F.greatest(F.count_distinct("person"), F.lit(1)), F.count_if(F.col("count") > 1)
     ).first()
     pairs = _compare(materialize(candidate_pairs(records)), records)
-    weighed = pairs.withColumn("evidence", _evidence(_outcome_rates(pairs, repeated), persons))
-    prior = F.when(F.col("same_id"), SAME_ID_ODDS).otherwise(_new_id_odds(weighed, persons))
+    evidence = _evidence(_outcome_rates(pairs, repeated), persons)
+    links = materialize(pairs.select(*_link_columns(), evidence.alias("evidence")))
+    prior = F.when(F.col("same_id"), SAME_ID_ODDS).otherwise(_new_id_odds(links, persons))
+    return (
+        links.withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) / prior))
+        .where(F.col("probability") >= min_probability)
+        .drop("evidence")
+    )
+
 
-    shown = [
+def _link_columns() -> list[Column]:
+    """How a compared pair is shown."""
+    sides = [
         F.col(side)[column].alias(f"{column}_{side}")
         for side in "ab"
         for column in ("client_id", "name", "city")
@@ -56,12 +65,7 @@ def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataF
         F.when(F.col(field) != "equal", F.concat(F.lit(f"{field} "), field))
         for field in CLIENT_TEXTS
     ]
-    return weighed.select(
-        *shown,
-        "same_id",
-        F.concat_ws(", ", *differences).alias("differences"),
-        (1 / (1 + F.exp(-F.col("evidence")) / prior)).alias("probability"),
-    ).where(F.col("probability") >= min_probability)
+    return [*sides, F.col("same_id"), F.concat_ws(", ", *differences).alias("differences")]
 
 
 def _records(rows: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def _describe(records: DataFrame, ids: DataFrame) -> DataFrame:
     bearers = records.select("person", value).groupBy("value").agg(F.count_distinct("person"))
     wanted = materialize(records.join(ids, "record_id"))
     counts = [
-        F.max(F.when(F.col("place") == place, F.col("persons"))).alias(field)
+        F.max(F.when(F.col("place") == place, F.col("persons"))).cast("double").alias(field)
         for place, field in enumerate(_COUNTED)
     ]
     return (
@@ -147,27 +151,26 @@ def _evidence(rates: dict[str, dict[str, float]], persons: int) -> Column:
     Fields count as independent, but a whole name that many persons bear proves correspondingly
     little, however rare its parts make it look.
     """
-    ratios = {field: _likelihood_ratio(field, rates[field], persons) for field in CLIENT_TEXTS}
-    by_parts = math.prod(ratios[field] for field in NAME_FIELDS)
+    chances = {field: _coincidence(field, rates[field], persons) for field in CLIENT_TEXTS}
+    by_parts = math.prod(chances[field] for field in NAME_FIELDS)
     bearers = F.greatest("a.bearers.name", "b.bearers.name", F.lit(PLAUSIBLE_IDS))
-    name_ratio = 1 / (1 / by_parts + (bearers - PLAUSIBLE_IDS) / persons)
-    return F.log(name_ratio * ratios["city"])
+    as_namesakes = (bearers - PLAUSIBLE_IDS) * (1 / persons)
+    return -F.log((by_parts + as_namesakes) * chances["city"])
 
 
-def _likelihood_ratio(field: str, rates: dict[str, float], persons: int) -> Column:
-    """How much likelier a field's two values are for one person than for two strangers."""
-    a, b = F.col("a"), F.col("b")
-    commoner = F.greatest(a.bearers[field], b.bearers[field]) / persons
-    rarer_elsewhere = (F.least(a.bearers[field], b.bearers[field]) - 1) / persons
-    blank = F.when(a[field] == "", a.bearers[field]).otherwise(b.bearers[field]) / persons
+def _coincidence(field: str, rates: dict[str, float], persons: int) -> Column:
+    """How much likelier a field's two values are for two strangers than for one person."""
+    value, bearers = F.col("a")[field], [F.col(side).bearers[field] for side in "ab"]
+    commoner, rarer = F.greatest(*bearers), F.least(*bearers)
+    blank = F.when(value == "", bearers[0]).otherwise(bearers[1])
     # A stranger has the rarer spelling as their real name, or by mistyping the commoner one too.
-    this_typo = rates["typo"] / TYPOS_PER_CHARACTER / F.greatest(F.length(a[field]), F.lit(1))
+    real_names = (rarer - 1.0) * F.length(value) * (TYPOS_PER_CHARACTER / rates["typo"])
     outcome = F.col(field)
     return (
-        F.when(outcome == "equal", rates["equal"] / commoner)
-        .when(outcome == "typo", 1 / (rarer_elsewhere / this_typo + commoner))
-        .when(outcome == "missing", rates["missing"] / 2 / blank)
-        .otherwise(rates["changed"])
+        F.when(outcome == "equal", commoner * (1 / persons / rates["equal"]))
+        .when(outcome == "typo", (real_names + commoner) * (1 / persons))
+        .when(outcome == "missing", blank * (2 / persons / rates["missing"]))
+        .otherwise(1 / rates["changed"])
     )
 
 

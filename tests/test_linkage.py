@@ -1,4 +1,4 @@
-"""Record linkage on a population whose true identities are known. All persons are made up."""
+"""Record linkage where the true identities are known. All persons are made up."""
 
 import random
 import string
@@ -7,9 +7,10 @@ import pytest
 
 from advancebook.identity.linkage import link_client_records
 from advancebook.identity.queries import client_record_linkage
-from advancebook.schemas import CLIENTS
+from advancebook.schemas import CLIENT_FEED, CLIENTS
+from advancebook.sources.folder import DataFolder
 from tests.awkward import awkward_portfolio
-from tests.support import frame
+from tests.support import frame, tuples
 
 PERSONS, NEW_ID = 4000, 1_000_000
 CHANGES = {
@@ -57,3 +58,16 @@ def test_odd_rows_give_distinct_links_with_probabilities(spark, awkward_dir, as_
     links = client_record_linkage(spark, awkward_dir).toPandas()
     assert 0 < len(links) < 10 * len(awkward_portfolio()[CLIENTS.name])
     assert links.probability.between(0.01, 1).all() and not links.duplicated().any()
+
+
+def test_changed_rows_of_the_sample_are_linked_back_when_their_ids_are_hidden(spark, sample_dir):
+    data = DataFolder(spark, sample_dir)
+    known = tuples(data.clients)
+    changes = tuples(data.read(CLIENT_FEED).distinct().select(CLIENTS.columns))
+    returning = sorted({row[0] for row in changes} & {row[0] for row in known} - {None})
+    hidden = set(returning[::2])
+    disguised = [(-row[0], *row[1:]) if row[0] in hidden else row for row in changes]
+    links = link_client_records(frame(spark, CLIENTS, known + disguised)).toPandas()
+    likely = links[(links.client_id_a < 0) & (links.client_id_b > 0) & (links.probability > 0.5)]
+    right = likely[likely.client_id_a == -likely.client_id_b]
+    assert right.client_id_b.nunique() > 0.9 * len(hidden) and len(right) > 0.9 * len(likely)
