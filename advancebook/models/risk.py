@@ -19,7 +19,6 @@ from advancebook.functions.money import or_zero
 from advancebook.functions.statistics import log_size, shrunk_mean
 from advancebook.operators.enrichment import only_dated
 from advancebook.operators.joins import spread_join
-from advancebook.operators.sizing import for_reuse
 from advancebook.sources.scratch import materialize
 
 # The share of the training rows, in date order, that only provides track records for the fit.
@@ -157,6 +156,7 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
         one_of_each = spark.range(2).select(F.col("id").cast("double"))
         no_features = F.array_repeat(F.lit(0.0), len(FEATURES))
         fitted = examples.select("label").union(one_of_each).withColumn("features", no_features)
-    training = for_reuse(fitted.select("label", "features"))
+    # A fit evaluates its input several times, so the joins behind the features are run first.
+    training = materialize(fitted.select("label", "features"))
     learner = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)
     return learner.fit(training.withColumn("features", array_to_vector(training.features)))
