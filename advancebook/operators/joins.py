@@ -4,7 +4,8 @@ Adaptive execution splits a skewed partition only if both sides of a join come s
 shuffle. Most joins here have an aggregate on one side, so they spread their hot keys themselves.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ MAX_HOT_KEYS = 10_000
 SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share, and cannot overload a task.
 MIN_SAMPLED_ROWS = 5
+# Pieces are well below a partition in size, because several may land in the same one.
+PIECES_PER_PARTITION = 4
 # The most copies of one row that a task makes in one go.
 COPIES_PER_PORTION = 100_000
 
@@ -31,11 +34,11 @@ def spread_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """``rows.join(other, on, how)``, with the rows of hot keys spread over all partitions.
+    """``rows.join(other, on, how)``, with the rows of hot keys spread over many partitions.
 
-    The rows of ``other`` with a hot key are copied to every partition. Hot keys are found in a
-    sample, which affects only the balance and never the result. Nothing is spread if ``rows`` are
-    few or Spark broadcasts ``other`` anyway.
+    A hot key's rows are split into pieces, each of which gets a copy of the key's rows in
+    ``other``. Hot keys are found in a sample, which affects only the balance and never the result.
+    Nothing is spread if ``rows`` are few or Spark broadcasts ``other`` anyway.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -48,11 +51,10 @@ def spread_join(
     if reads_little(sampled) or is_broadcast(other):
         return rows.join(other, keys, how)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    partitions = shuffle_partitions(rows.sparkSession)
-    hot = hot_values(sampled, key_hash, partitions)
+    hot = hot_values(sampled, key_hash, shuffle_partitions(rows.sparkSession))
     if not hot:
         return rows.join(other, keys, how)
-    pieces = F.when(key_hash.isin(hot), partitions).otherwise(1)
+    pieces = pieces_of(key_hash, hot)
     salted = rows.withColumn(_SALT, F.pmod(scatter(rows), pieces))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
@@ -97,8 +99,12 @@ def narrow_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids), ids.columns, "left_semi")
 
 
-def hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
-    """The values that, in a sample of the rows, would each fill one of so many partitions."""
+def hot_values(rows: DataFrame, value: Column, partitions: int) -> dict[int, int]:
+    """The values that, in a sample of the rows, would each fill one of so many partitions.
+
+    Each comes with the number of pieces to split it into, a power of two in proportion to its
+    rows. All pieces together are thus only a few per partition. ``value`` must not be null.
+    """
     shares = min(partitions, MAX_HOT_KEYS)
     counts = (
         rows.select(value.alias("value"))
@@ -109,9 +115,23 @@ def hot_values(rows: DataFrame, value: Column, partitions: int) -> list:
         .take(shares + 1)
     )
     if not counts:
-        return []
-    least = max(counts[0].rows / shares, MIN_SAMPLED_ROWS)
-    return [entry.value for entry in counts[1:] if entry.rows >= least]
+        return {}
+    sampled = counts[0].rows
+    rows_per_piece = sampled / (partitions * PIECES_PER_PARTITION)
+    return {
+        entry.value: 2 ** math.ceil(math.log2(entry.rows / rows_per_piece))
+        for entry in counts[1:]
+        if entry.rows >= max(sampled / shares, MIN_SAMPLED_ROWS)
+    }
+
+
+def pieces_of(value: Column, hot: Mapping[int, int]) -> Column:
+    """The number of pieces that ``hot_values`` gave a value, or 1 if it is not hot."""
+    tiers = [
+        F.when(value.isin([key for key in hot if hot[key] == pieces]), pieces)
+        for pieces in sorted(set(hot.values()))
+    ]
+    return F.coalesce(*tiers, F.lit(1))
 
 
 def scatter(rows: DataFrame) -> Column:

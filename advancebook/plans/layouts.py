@@ -1,17 +1,18 @@
 """Table layouts that do the work of indexes: buckets for joins, sorted files for lookups."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.text import fold, key_name
-from advancebook.operators.joins import hot_values, scatter
+from advancebook.operators.joins import hot_values, pieces_of, scatter
 from advancebook.operators.rollups import client_copies, lending_totals, per_borrower
 from advancebook.operators.sizing import piece_count, reads_little
 from advancebook.schemas import MONEY_TOTAL
 from advancebook.sources.catalog import drop_table, external_path, table_location
+from advancebook.sources.filesystem import Location
 from advancebook.sources.stored import StoredTable
 
 DISBURSEMENTS_BY_PERSON = "disbursements_by_person"
@@ -65,16 +66,18 @@ class PersonLayout:
             DISBURSEMENTS_BY_PERSON: (disbursements, "person_id"),
             CLIENTS_BY_PERSON: (clients, "client_id"),
         }
-        pooled_ids = {
-            person
-            for rows, key in tables.values()
-            if not reads_little(rows)
-            for person in hot_values(rows, F.col(key), buckets)
+        if Location(self.spark, path).names():
+            raise FileExistsError(path)
+        hot = {
+            table: {} if reads_little(rows) else hot_values(rows, F.xxhash64(key), buckets)
+            for table, (rows, key) in tables.items()
         }
         for table in tables:
             drop_table(self.spark, self._name(table))
         for table, (rows, key) in tables.items():
-            writer = _one_task_per_bucket(rows, key, buckets, pooled_ids).write
+            is_pooled = F.xxhash64(key).isin(set().union(*hot.values()))
+            placed = _by_bucket(rows, key, buckets, hot[table])
+            writer = placed.withColumn("pooled", is_pooled.cast("int")).write
             writer.partitionBy("pooled").bucketBy(buckets, key).sortBy(key).saveAsTable(
                 self._name(table), format="parquet", path=f"{path}/{table}"
             )
@@ -115,13 +118,8 @@ def client_pair_totals(clients: DataFrame, disbursements: DataFrame) -> DataFram
     )
 
 
-def _one_task_per_bucket(rows: DataFrame, key: str, buckets: int, pooled_ids: set) -> DataFrame:
-    """Add ``pooled``, and send each bucket's ordinary rows to one task but pooled rows to all."""
-    is_listed = F.col(key).isin(pooled_ids - {None})
-    is_pooled = F.when(F.col(key).isNull(), None in pooled_ids).otherwise(is_listed)
-    task = F.pmod(F.when(is_pooled, scatter(rows)).otherwise(F.hash(key)), buckets)
-    return (
-        rows.withColumns({"pooled": is_pooled.cast("int"), "task": task})
-        .repartitionById(buckets, "task")
-        .drop("task")
-    )
+def _by_bucket(rows: DataFrame, key: str, buckets: int, hot: Mapping[int, int]) -> DataFrame:
+    """Send each bucket's rows to a task of its own, but share a hot id's among the next tasks."""
+    piece = F.pmod(scatter(rows), pieces_of(F.xxhash64(key), hot))
+    task = (F.pmod(F.hash(key), F.lit(buckets)) + piece) % buckets
+    return rows.withColumn("task", task).repartitionById(buckets, "task").drop("task")

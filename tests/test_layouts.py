@@ -26,6 +26,8 @@ def laid_out(spark, data_dir, path, input_partitions=1):
     tables = (rows.repartition(input_partitions) for rows in (data.disbursements, data.clients))
     layout.write(*tables, relpath(path))
     assert len(list(path.iterdir())) == 2
+    with pytest.raises(FileExistsError):
+        layout.write(data.disbursements, data.clients, str(path))
     assert bag(layout.disbursements) == bag(data.disbursements)
     assert bag(layout.clients) == bag(data.clients)
     return data, layout

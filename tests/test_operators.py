@@ -72,8 +72,9 @@ def test_repeat_rows_shares_the_copies_of_one_row_among_tasks(spark):
     assert max(count for _, count in tuples(per_task)) < 1_000_000
 
 
-def test_hot_values_include_null(spark):
-    assert set(hot_values(skewed(spark), F.col("key"), partitions=8)) == {4, None}
+def test_hot_values_get_pieces_in_proportion_to_their_rows(spark):
+    value = F.expr("CASE WHEN id < 80000 THEN -1 WHEN id < 90000 THEN -2 ELSE id END")
+    assert hot_values(spark.range(200_000), value, partitions=64) == {-1: 128, -2: 16}
 
 
 def test_narrow_to_broadcasts_only_ids_that_it_counted_as_few(spark):
