@@ -22,7 +22,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
 
     The speaker ``system`` keeps that role and is no participant, so a dialogue of system turns
     alone gives no row. A null speaker is ``unknown``, a null text is empty, and null ids form one
-    dialogue. Null turn numbers come first, ties are ordered by speaker and text, and an exactly
+    dialogue. Null turn numbers precede 0, ties are ordered by speaker and text, and an exactly
     repeated row counts once. Texts and names cannot forge the markers, as ``<|`` becomes ``< |``.
     Other columns are ignored.
 
@@ -67,18 +67,18 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
 
 
 def _with_segment(lines: DataFrame, max_turns: int) -> DataFrame:
-    blocked = lines.withColumn("block", F.call_function("div", F.col("turn"), F.lit(max_turns)))
+    block = F.call_function("div", F.coalesce("turn", F.lit(0)), F.lit(max_turns))
+    blocked = lines.withColumn("block", block)
     crowded = materialize(
-        blocked.groupBy("dialogue", F.struct("block").alias("stretch"))
+        blocked.groupBy("dialogue", "block")
         .agg(F.ceil(F.count("*") / max_turns).alias("parts"))
         .where(F.col("parts") > 2)
     )
-    keyed = blocked.withColumn("stretch", F.struct("block"))
     part = F.pmod(F.xxhash64("speaker", "text"), F.coalesce("parts", F.lit(1))).cast("int")
     own_turn = F.when(F.col("parts").isNotNull(), F.col("turn"))
-    return spread_join(keyed, crowded, ["dialogue", "stretch"], "left").select(
-        *lines.columns, F.struct("block", own_turn.alias("turn"), part.alias("part")).alias("segment")
-    )
+    segment = F.struct("block", own_turn.alias("turn"), part.alias("part")).alias("segment")
+    joined = spread_join(blocked, crowded, ["dialogue", "block"], "left")
+    return joined.select(*lines.columns, segment)
 
 
 def _render(script: Column, perspective: Column) -> Column:
