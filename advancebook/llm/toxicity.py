@@ -12,9 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from advancebook.llm.classifiers import labelled_sample, prior_logit, sigmoid
 from advancebook.sources.scratch import materialize
@@ -136,12 +138,18 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
     slots[buckets] = np.arange(len(buckets))
     shipped = examples.sparkSession.sparkContext.broadcast(slots)
 
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def features(text: bytes) -> SparseVector:
+    def as_vector(text: bytes) -> tuple:
         characters = _characters(text)
         found = shipped.value[np.concatenate(list(_ngrams(characters)))]
         present, counts = np.unique(found[found >= 0], return_counts=True)
-        values = counts * _rate_factor(characters) * ratios[present]
-        return SparseVector(len(ratios), present, values)
+        # How Spark stores a sparse vector: a kind of 0, the size, the indices and the values.
+        return 0, len(ratios), present, counts * _rate_factor(characters) * ratios[present]
 
-    return examples.select("label", features("text").alias("features"))
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [as_vector(text.as_py()) for text in batch["text"]]
+            features = pa.array(vectors, to_arrow_type(VectorUDT()))
+            yield pa.record_batch({"label": batch["label"], "features": features})
+
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return examples.mapInArrow(vectorize, schema)
