@@ -194,10 +194,10 @@ def _surplus(rows: DataFrame) -> DataFrame:
 
 def _segments(linkable: DataFrame, fragments: int) -> DataFrame:
     """Cut every document's ranks at pivots that give each fragment as many postings."""
-    shares = [number / fragments for number in range(1, fragments)]
+    shares = [number / fragments for number in range(fragments)]
     ranks = linkable.select(F.explode("ranks").alias("rank"))
     pivots = [int(pivot) for pivot in ranks.approxQuantile("rank", shares, 0.1 / fragments)]
-    bounds = [0, *pivots, 2**63]
+    bounds = [0, *pivots[1:], 2**63]
 
     def segment(low: int, high: int) -> Column:
         return F.filter("ranks", lambda rank: rank.between(low, high - 1))
@@ -223,7 +223,7 @@ def _probes(linkable: DataFrame, percent: int) -> DataFrame:
     left = (F.col("shared") - F.col("place")).cast("long")
     reach = F.floor(left * (100 + percent) / percent) - F.col("size")
     probes = prefixes.select("rank", "doc_id", "size", reach.alias("reach"))
-    centrality = F.struct((F.col("size") / F.col("reach")).alias("order"), "doc_id", "size", "reach")
+    centrality = F.struct(F.col("size") / F.col("reach"), "doc_id", "size", "reach")
     meeting_points = (
         probes.groupBy("rank")
         .agg(

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advancebook.functions.columns import evaluated_once
 from advancebook.llm.corpus import with_text
 from advancebook.llm.expressions import let, total_of
 from advancebook.llm.feistel import Feistel
@@ -55,8 +56,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
     def replaced(digits: Column) -> Column:
         size = F.size(digits)
-        inner = cipher.permute(F.slice(digits, 2, size - 2), F.array_repeat(F.lit(10), size), "card")
-        body = F.concat(F.slice(digits, 1, 1), inner)
+        inner, radices = F.slice(digits, 2, size - 2), F.array_repeat(F.lit(10), size - 2)
+        body = F.concat(F.slice(digits, 1, 1), cipher.permute(inner, radices, "card"))
         checked = let(body, lambda new: F.array_append(new, _luhn_digit(new)))
         is_valid = _luhn_digit(F.slice(digits, 1, size - 1)) == digits[size - 1]
         return F.when(is_valid, _refilled(value, checked))
@@ -200,7 +201,7 @@ def pseudonymize(documents: DataFrame, secret: str, restore: bool = False) -> Da
     # Every kind has a digit or an at sign, which is far cheaper to look for.
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_ANY_VALUE), 0))
     found = F.transform(F.coalesce(values, F.array()), lambda value: _replacement(value, cipher))
-    treated = documents.withColumn("pseudonyms", F.explode(F.array(let(found, outcome))))
+    treated = documents.withColumn("pseudonyms", evaluated_once(let(found, outcome)))
     return with_text(treated, F.col("pseudonyms")["text"]).withColumn(
         "pseudonyms", F.col("pseudonyms").dropFields("text")
     )

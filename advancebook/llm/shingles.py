@@ -64,13 +64,10 @@ def describe_sets(documents: DataFrame, width: int) -> DataFrame:
                 }
             )
 
-    sampled = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLING_INTERVAL)) == 0
-    return documents.select(
-        row_key("text").alias("key"), as_bytes("text"), sampled.alias("sampled")
-    ).mapInArrow(
-        describe,
-        "key struct<doc_id long, content long>, n_shingles long, set_id binary, shingles array<long>",
-    )
+    sampled = (F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLING_INTERVAL)) == 0).alias("sampled")
+    keyed = documents.select(row_key("text").alias("key"), as_bytes("text"), sampled)
+    columns = "n_shingles long, set_id binary, shingles array<long>"
+    return keyed.mapInArrow(describe, f"key struct<doc_id long, content long>, {columns}")
 
 
 @dataclass(frozen=True)
