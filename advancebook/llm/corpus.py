@@ -72,10 +72,17 @@ def with_lookup(rows: DataFrame, name: str, key: Column, table: DataFrame) -> Da
     """Set the struct column ``name`` to the row of ``table`` with this ``key``, or to null.
 
     ``table`` has one row per value of its column ``key``. Its other column names cannot clash with
-    those of ``rows``.
+    those of ``rows``. The key is computed first, so that a shuffle carries no text just for it.
     """
+    keyed = rows.withColumn(name, key)
     entries = lookup_table(table).select(F.struct("*").alias(name))
-    return rows.drop(name).join(entries, key == F.col(name)["key"], "left")
+    return keyed.join(entries, keyed[name] == entries[name]["key"], "left").drop(keyed[name])
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column has it."""
+    is_taken = name.lower() in map(str.lower, rows.columns)
+    return unused_name(rows, f"{name}_") if is_taken else name
 
 
 def with_text(documents: DataFrame, text: Column) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancebook.llm.corpus import lookup_table, row_key, with_lookup, with_text
+from advancebook.functions.columns import evaluated_once
+from advancebook.llm.corpus import lookup_table, row_key, unused_name, with_lookup, with_text
 from advancebook.llm.expressions import WORD, indices, let, or_empty, total_of, words_of
 from advancebook.operators.joins import spread_join
 from advancebook.sources.scratch import materialize
@@ -58,14 +59,12 @@ def assess_quality(
     """
     key = row_key(host, "text")
     removals = _removals(materialize(_line_postings(documents, key, host)), limits)
-    marked = with_lookup(documents, "assessment", key, removals)
-    result = _assessment(or_empty("text"), F.col("assessment")["lines"], limits)
-    # A generator is computed once, whatever filters on its output follow.
-    assessed = marked.withColumn("assessment", F.explode(F.array(result)))
-    remaining = F.coalesce(F.col("assessment")["text"], "text")
-    return with_text(assessed, remaining).withColumn(
-        "assessment", F.col("assessment").dropFields("text")
-    )
+    counts = evaluated_once(_text_counts(or_empty("text"), limits))
+    removal = unused_name(documents, "removal")
+    marked = with_lookup(documents.withColumn("assessment", counts), removal, key, removals)
+    lines = F.coalesce(F.col(removal)["lines"], F.array())
+    judged = marked.withColumn("assessment", _verdict(F.col("assessment"), lines["words"], limits))
+    return with_text(judged, _without_lines(F.col("text"), lines["number"])).drop(removal)
 
 
 def keep_good_documents(
@@ -77,25 +76,26 @@ def keep_good_documents(
 
 
 def _line_postings(documents: DataFrame, key: Column, host: str) -> DataFrame:
-    """Per document: its ``key``, ``host`` and the hashes of its ``lines``, null without a word."""
+    """Per document: its ``key``, ``host`` and, for all its ``lines``, a hash and the words."""
 
-    def line_hash(line: Column) -> Column:
-        return F.when(F.trim(line) != "", F.xxhash64(F.trim(line)))
+    def posting(line: Column, number: Column) -> Column:
+        words = F.size(F.array_remove(F.split(line, " "), ""))
+        hashed = F.xxhash64(F.trim(line))
+        return F.struct(number.alias("number"), hashed.alias("line"), words.alias("words"))
 
     spaced = F.regexp_replace(F.lower(or_empty("text")), r"[\t\x0B\f\r][^\S\n]*| [^\S\n]+", " ")
     lines = F.split(F.regexp_replace(spaced, r"\d+", "0"), "\n")
     return documents.select(
         key.alias("key"),
         F.xxhash64(host).alias("host"),
-        F.transform(lines, line_hash).alias("lines"),
+        F.transform(lines, posting).alias("lines"),
     )
 
 
 def _removals(postings: DataFrame, limits: QualityLimits) -> DataFrame:
-    """``key`` and the numbers of the ``lines`` to remove, for the documents that lose any."""
+    """``key`` and the ``lines`` to remove, for the documents that lose any."""
     content = F.col("key")["content"]
-    lines = postings.select("key", "host", F.posexplode("lines").alias("number", "line"))
-    lines = lines.where(F.col("line").isNotNull())
+    lines = postings.select("key", "host", F.inline("lines")).where(F.col("words") > 0)
     host_sizes = postings.groupBy("host").agg(F.count_distinct(content).alias("host_documents"))
     recurring = (
         lines.groupBy("host", "line")
@@ -108,12 +108,12 @@ def _removals(postings: DataFrame, limits: QualityLimits) -> DataFrame:
     return (
         lines.join(lookup_table(frequent.select("host", "line")), ["host", "line"], "left_semi")
         .groupBy("key")
-        .agg(F.collect_set("number").alias("lines"))
+        .agg(F.collect_set(F.struct("number", "words")).alias("lines"))
     )
 
 
-def _assessment(text: Column, removed_lines: Column, limits: QualityLimits) -> Column:
-    """The struct of ``assess_quality``, led by the remaining ``text`` if lines were removed."""
+def _text_counts(text: Column, limits: QualityLimits) -> Column:
+    """The part of the assessment that needs nothing but the text."""
 
     def measured(words: Column) -> Column:
         worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -126,36 +126,33 @@ def _assessment(text: Column, removed_lines: Column, limits: QualityLimits) -> C
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    def judged(counts: Column, cut: Column) -> Column:
-        words, removed = counts["n_words"], F.coalesce(cut["words"], F.lit(0)).cast("long")
-        failed = (words < limits.min_words) | (
-            100 * counts["n_repeat_words"] > limits.max_repeat_percent * words
-        )
-        left = words - removed
-        depleted = (removed > 0) & (
-            (left < limits.min_words_left) | (100 * left < limits.min_percent_left * words)
-        )
-        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        return F.struct(
-            cut["text"].alias("text"),
-            *(counts[name].alias(name) for name in names),
-            failed.alias("base_failed"),
-            F.coalesce(F.array_size(removed_lines), F.lit(0)).cast("long").alias("n_removed_lines"),
-            removed.alias("n_removed_words"),
-            (~failed & ~depleted).alias("kept"),
-        )
+    def judged(counts: Column) -> Column:
+        words, repeated = counts["n_words"], counts["n_repeat_words"]
+        failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
+        return counts.withField("base_failed", failed)
 
-    def without_removed(lines: Column) -> Column:
-        def joined(numbers: Column) -> Column:
-            return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    return let(let(words_of(text), measured), judged)
 
-        return F.struct(
-            joined(F.array_except(indices(F.size(lines)), removed_lines)).alias("text"),
-            F.size(words_of(joined(removed_lines))).alias("words"),
-        )
 
-    cut = F.when(removed_lines.isNotNull(), let(F.split(text, "\n"), without_removed))
-    return F.zip_with(F.array(let(words_of(text), measured)), F.array(cut), judged)[0]
+def _verdict(counts: Column, removed_line_words: Column, limits: QualityLimits) -> Column:
+    removed = total_of(removed_line_words)
+    left = counts["n_words"] - removed
+    is_depleted = (removed > 0) & (
+        (left < limits.min_words_left) | (100 * left < limits.min_percent_left * counts["n_words"])
+    )
+    return (
+        counts.withField("n_removed_lines", F.size(removed_line_words).cast("long"))
+        .withField("n_removed_words", removed)
+        .withField("kept", ~counts["base_failed"] & ~is_depleted)
+    )
+
+
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def others(lines: Column) -> Column:
+        kept = F.array_except(indices(F.size(lines)), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(F.size(numbers) > 0, let(F.split(text, "\n"), others)).otherwise(text)
 
 
 def _repeat_words(words: Column) -> Column:

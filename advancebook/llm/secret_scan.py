@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advancebook.functions.columns import evaluated_once
 from advancebook.llm.corpus import row_key, with_lookup, with_text
 from advancebook.llm.expressions import let, or_empty, running_maxima, running_totals
 from advancebook.llm.trigram_queries import ANY_TEXT, TrigramQuery, trigram_query
@@ -120,8 +121,7 @@ def find_secrets(
 
     found = F.transform(F.sort_array(F.concat(*map(verified, range(len(rules))))), named)
     marked = with_lookup(documents, "secrets", row_key("text"), candidates)
-    # A generator is computed once, whatever filters on its output follow.
-    return marked.withColumn("secrets", F.explode(F.array(found)))
+    return marked.withColumn("secrets", evaluated_once(found))
 
 
 def redact_secrets(
