@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancebook.llm.corpus import lookup_table, row_key, with_lookup
+from advancebook.llm.corpus import lookup_table, row_key, unused_name, with_lookup
 from advancebook.llm.expressions import indices, let, or_empty
 
 # Numbers and words; punctuation, symbols and white space play no part.
@@ -42,17 +42,21 @@ SENTENCE_OPENERS = """
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_tokens: int = 13,
+    output: str = "leaks",
 ) -> DataFrame:
-    """Set the struct column ``leaks``, which says what a document holds of the benchmark.
+    """Set the struct column ``output``, which says what a document holds of the benchmark.
 
     Its fields are ``contaminated``, the sorted ``item_ids``, ``matched_tokens`` (the most of any
     one item) and ``reparameterised`` (whether a slot of a matched item has another value).
 
     A null or empty text matches nothing, and neither does an item shorter than a window. Items
     with the same tokens count once, under their smallest id; a null id is not listed. Every row is
-    checked, also with a null or repeated id. Other columns pass through, but one named ``leaks``
-    is replaced.
+    checked, also with a null or repeated id. Other columns pass through, but one named like the
+    output is replaced.
 
     Args:
         documents: ``doc_id`` and ``text``.
@@ -77,10 +81,10 @@ def find_leaks(
             F.max("changed").alias("reparameterised"),
         )
     )
-    found = F.col("leaks")
+    found = F.col(output)
     defaults = {"item_ids": F.array(), "matched_tokens": F.lit(0), "reparameterised": F.lit(False)}
-    return with_lookup(documents, "leaks", row_key("text"), leaks).withColumn(
-        "leaks",
+    return with_lookup(documents, output, row_key("text"), leaks).withColumn(
+        output,
         F.struct(
             found.isNotNull().alias("contaminated"),
             *(F.coalesce(found[name], default).alias(name) for name, default in defaults.items()),
@@ -92,8 +96,9 @@ def drop_leaks(
     documents: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing."""
-    checked = find_leaks(documents, benchmark, window, min_tokens)
-    return checked.where(~F.col("leaks")["contaminated"]).drop("leaks")
+    output = unused_name(documents, "leaks")
+    checked = find_leaks(documents, benchmark, window, min_tokens, output)
+    return checked.where(~F.col(output)["contaminated"]).drop(output)
 
 
 def _with_template(text: Column, body: Callable[[Column, Column], Column]) -> Column:

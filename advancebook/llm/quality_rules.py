@@ -43,14 +43,17 @@ class QualityLimits:
 
 
 def assess_quality(
-    documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
+    documents: DataFrame,
+    host: str = "source",
+    limits: QualityLimits = QualityLimits(),
+    output: str = "assessment",
 ) -> DataFrame:
-    """Remove each host's frequent lines from ``text``, and set the struct column ``assessment``.
+    """Remove each host's frequent lines from ``text``, and set the struct column ``output``.
 
     Lines are equal if they differ only in case, white space and the value of numbers. Documents
     with the same text count once, so that copies are left to deduplication. A null text has no
     words and stays null, and null hosts form one host. Every row is assessed, also with a null or
-    repeated id. Other columns pass through, but one named ``assessment`` is replaced.
+    repeated id. Other columns pass through, but one named like the output is replaced.
 
     The struct describes the original text with ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in
@@ -61,9 +64,9 @@ def assess_quality(
     removals = _removals(materialize(_line_postings(documents, key, host)), limits)
     counts = evaluated_once(_text_counts(or_empty("text"), limits))
     removal = unused_name(documents, "removal")
-    marked = with_lookup(documents.withColumn("assessment", counts), removal, key, removals)
+    marked = with_lookup(documents.withColumn(output, counts), removal, key, removals)
     lines = F.coalesce(F.col(removal)["lines"], F.array())
-    judged = marked.withColumn("assessment", _verdict(F.col("assessment"), lines["words"], limits))
+    judged = marked.withColumn(output, _verdict(F.col(output), lines["words"], limits))
     return with_text(judged, _without_lines(F.col("text"), lines["number"])).drop(removal)
 
 
@@ -71,8 +74,8 @@ def keep_good_documents(
     documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
     """The documents that ``assess_quality`` keeps, without their frequent lines."""
-    assessed = assess_quality(documents, host, limits)
-    return assessed.where(F.col("assessment")["kept"]).drop("assessment")
+    output = unused_name(documents, "assessment")
+    return assess_quality(documents, host, limits, output).where(F.col(output)["kept"]).drop(output)
 
 
 def _line_postings(documents: DataFrame, key: Column, host: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.columns import evaluated_once
-from advancebook.llm.corpus import row_key, with_lookup, with_text
+from advancebook.llm.corpus import row_key, unused_name, with_lookup, with_text
 from advancebook.llm.expressions import let, or_empty, running_maxima, running_totals
 from advancebook.llm.trigram_queries import ANY_TEXT, TrigramQuery, trigram_query
 
@@ -84,13 +84,16 @@ def trigram_postings(documents: DataFrame, vocabulary: Collection[str] | None =
 
 
 def find_secrets(
-    documents: DataFrame, rules: Sequence[SecretRule] = RULES, postings: DataFrame | None = None
+    documents: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    postings: DataFrame | None = None,
+    output: str = "secrets",
 ) -> DataFrame:
-    """Set ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of every secret in ``text``.
+    """Set ``output``: the ``kind``, ``start`` and exclusive ``end`` of every secret in ``text``.
 
     Offsets count code points. Spans are ordered by start and then like the rules, and those of
     different rules may overlap. A null or empty text has none. Every row is scanned, also with a
-    null or repeated id. Other columns pass through, but one named ``secrets`` is replaced.
+    null or repeated id. Other columns pass through, but one named like the output is replaced.
 
     Args:
         postings: A stored ``trigram_postings`` index of these documents, if there is one.
@@ -113,15 +116,15 @@ def find_secrets(
         spans = _spans(or_empty("text"), rules[number], number)
         if queries[number] == ANY_TEXT:
             return spans
-        return F.when(F.col("secrets")["may_match"][number], spans).otherwise(F.array())
+        return F.when(F.col(output)["may_match"][number], spans).otherwise(F.array())
 
     def named(span: Column) -> Column:
         kind = F.lit([rule.kind for rule in rules])[span["rule"]]
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     found = F.transform(F.sort_array(F.concat(*map(verified, range(len(rules))))), named)
-    marked = with_lookup(documents, "secrets", row_key("text"), candidates)
-    return marked.withColumn("secrets", evaluated_once(found))
+    marked = with_lookup(documents, output, row_key("text"), candidates)
+    return marked.withColumn(output, evaluated_once(found))
 
 
 def redact_secrets(
@@ -131,7 +134,8 @@ def redact_secrets(
 
     Secrets that overlap or touch share one marker. A text without any stays as it is, even null.
     """
-    spans = F.col("secrets")
+    output = unused_name(documents, "secrets")
+    spans = F.col(output)
 
     def redacted(characters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
@@ -147,7 +151,7 @@ def redact_secrets(
 
     parts = F.array(F.split("text", "")), F.array(running_maxima(spans["end"]))
     text = F.when(F.size(spans) > 0, F.zip_with(*parts, redacted)[0]).otherwise(F.col("text"))
-    return with_text(find_secrets(documents, rules), text).drop("secrets")
+    return with_text(find_secrets(documents, rules, output=output), text).drop(output)
 
 
 def _satisfies(trigrams: Column, query: TrigramQuery | str) -> Column:

@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 
 
 def shingle_set(text, width=5):
@@ -39,7 +39,7 @@ def text_counts(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if seen[window] > 1 for k in range(3)})
+    repeated = len({i + k for i, three in enumerate(windows) if seen[three] > 1 for k in range(3)})
     return (
         len(words),
         sum(map(len, words)),
