@@ -1,52 +1,51 @@
 """The pairs of client records that are worth comparing.
 
-Records with the same name and city look alike to a linkage model, so they are not compared
-pairwise: one of them, their leader, stands for them all, and the others are paired with it. That
-keeps the number of pairs in proportion to the number of records, however common a name is.
+Every value is first replaced by its typo key: the commonest spelling within one typing error of
+it. Records then meet in a block for each choice of three or more of their five fields, so they are
+compared despite typos and up to two further differences, such as an omitted name and a move.
 
-Only ids and 64-bit hashes are shuffled.
+Values that very many records share tell nobody apart. Such a block is not compared but split, into
+the blocks on further fields. The records that agree in all five are each compared with one of
+them, which joins them in one entity if that agreement is evidence enough. The number of pairs thus
+stays in proportion to the number of records.
 """
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.operators.components import link_through
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
+from advancebook.operators.ranking import top_per_group
 from advancebook.operators.typos import one_edit_pairs
+from advancebook.schemas import CLIENT_TEXTS
 from advancebook.sources.scratch import materialize
 
 NAME_FIELDS = ("first_name", "middle_name", "paternal", "maternal")
-# The parts of a name that another row of the same person may lack.
-OMISSIONS = (*([field] for field in NAME_FIELDS), ["middle_name", "maternal"])
+MIN_SHARED_FIELDS = 3
+# With more records than this, a block is mostly namesakes and is split.
+MAX_BLOCK_RECORDS = 12
 
 
-def full_name(*omitted: str) -> Column:
-    """The parts of a record's name joined by ``|``, with the ``omitted`` ones left blank."""
-    return F.concat_ws("|", *(F.lit("") if field in omitted else field for field in NAME_FIELDS))
+def full_name() -> Column:
+    """The parts of a record's name joined by ``|``."""
+    return F.concat_ws("|", *NAME_FIELDS)
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Pairs ``a_id`` and ``b_id`` of a ``record_id`` each, every pair once.
 
-    Records are paired for sharing a ``client_id``, and for names that are equal, one typing error
-    apart or equal but for omitted parts. A leader is paired with the leader of each such name in
-    its own city, and with one record that stands for that name in all other cities.
+    Besides the blocks on fields, the records of one ``client_id`` form a block.
     """
-    keys = records.select(
-        "record_id", "client_id", F.xxhash64("name").alias("name"), F.xxhash64("city").alias("city")
-    )
-    leaders = keys.groupBy("name", "city").agg(F.min("record_id").alias("record_id"))
-    seekers = materialize(
-        spread_join(leaders, _related_names(records), "name", keys_like=keys).select(
-            F.col("sought").alias("name"), "city", F.col("record_id").alias("seeker"), "anchor"
-        )
-    )
+    keyed = materialize(_typo_keys(records))
+    exact = records.select("record_id", "client_id", F.xxhash64("name", "city").alias("texts"))
     pairs = [
-        link_through(keys, "record_id", ["client_id"]),
-        link_through(keys, "record_id", ["name", "city"]),
-        spread_join(seekers, leaders, ["name", "city"]).select("seeker", "record_id"),
-        seekers.select("seeker", "anchor"),
+        _pairs_in_small_blocks(keyed),
+        link_through(keyed, "record_id", list(CLIENT_TEXTS)),
+        link_through(exact, "record_id", ["texts"]),
+        link_through(exact, "record_id", ["client_id"]),
     ]
     return (
         union_all(found.toDF("one", "other") for found in pairs)
@@ -56,24 +55,36 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def _related_names(records: DataFrame) -> DataFrame:
-    """Hashes of a ``name`` and of an existing name it has ``sought``, and a record of the latter.
-
-    A name seeks itself if it has several records, and all its shorter forms. Of two names one
-    typing error apart, the one with fewer records seeks the other.
-    """
-    names = materialize(
-        records.groupBy("name", *NAME_FIELDS).agg(
-            F.count("*").alias("records"), F.min("record_id").alias("anchor")
+def _typo_keys(records: DataFrame) -> DataFrame:
+    """``record_id``, ``client_id`` and, under each field's name, the hash of its typo key."""
+    values = records.unpivot(["record_id", "client_id"], list(CLIENT_TEXTS), "field", "value")
+    spellings = values.where(F.col("value") != "").groupBy("field", "value").count()
+    typos = one_edit_pairs(spellings.select("count", "value", "field"), "value", within=["field"])
+    rarer, commoner = F.least("a", "b"), F.greatest("a", "b")
+    corrections = materialize(
+        typos.groupBy(rarer["field"].alias("field"), rarer["value"].alias("value")).agg(
+            F.max(commoner)["value"].alias("usual")
         )
     )
-    name = F.xxhash64("name").alias("name")
-    forms = F.array(*(F.xxhash64(full_name(*omitted)) for omitted in ((), *OMISSIONS)))
-    shorter = names.select(name, "records", F.explode(F.array_distinct(forms)).alias("sought"))
-    shorter = shorter.where((F.col("sought") != F.col("name")) | (F.col("records") > 1))
+    key = F.xxhash64("field", F.coalesce("usual", "value"))
+    return (
+        spread_join(values, corrections, ["field", "value"], "left")
+        .groupBy("record_id", "client_id")
+        .agg(*(F.max(F.when(F.col("field") == name, key)).alias(name) for name in CLIENT_TEXTS))
+    )
+
 
-    typos = one_edit_pairs(names.select("records", "name"), "name").select(
-        F.xxhash64(F.least("a", "b")["name"]), F.xxhash64(F.greatest("a", "b")["name"])
+def _pairs_in_small_blocks(keyed: DataFrame) -> DataFrame:
+    sizes = range(MIN_SHARED_FIELDS, len(CLIENT_TEXTS) + 1)
+    on_fields = (F.xxhash64(*names) for size in sizes for names in combinations(CLIENT_TEXTS, size))
+    on_id = F.xxhash64(F.coalesce("client_id", "record_id"))
+    members = keyed.select("record_id", F.explode(F.array(on_id, *on_fields)).alias("block"))
+    # One record beyond the bound shows that a block is large, without gathering all of it.
+    blocks = (
+        top_per_group(members, ["block"], ["record_id"], MAX_BLOCK_RECORDS + 1)
+        .groupBy("block")
+        .agg(F.collect_list("record_id").alias("ids"))
+        .where(F.size("ids").between(2, MAX_BLOCK_RECORDS))
     )
-    existing = names.select(name.alias("sought"), "anchor")
-    return spread_join(shorter.drop("records").union(typos), existing, "sought", keys_like=shorter)
+    pairs = blocks.select("ids", F.explode("ids").alias("one")).select("one", F.explode("ids"))
+    return pairs.where(F.col("one") < F.col("col"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.text import normalize
 from advancebook.identity.candidates import NAME_FIELDS, candidate_pairs, full_name
+from advancebook.operators.components import connected_components
 from advancebook.operators.joins import spread_join
 from advancebook.schemas import CLIENT_TEXTS
 from advancebook.sources.scratch import materialize
@@ -32,12 +33,16 @@ PRIOR_ITERATIONS = 100
 _COUNTED = ("name", *CLIENT_TEXTS)
 
 
-def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataFrame:
+def link_client_records(
+    rows: DataFrame, min_probability: float = 0.01, accept_from: float = 0.5
+) -> DataFrame:
     """Links between the distinct records among client rows, each with its ``probability``.
 
     A record is a client id, a name (its four parts joined by ``|``) and a city, all normalized.
     Of the pairs that ``candidate_pairs`` proposes, those that reach ``min_probability`` are
-    returned. ``differences`` says what differs between the two records.
+    returned. ``differences`` says what differs between the two records. ``entity_a`` and
+    ``entity_b`` identify their persons: all records that a chain of links of at least
+    ``accept_from`` connects have the same entity.
     """
     records = _records(rows)
     persons, repeated = records.agg(
@@ -47,11 +52,15 @@ def link_client_records(rows: DataFrame, min_probability: float = 0.01) -> DataF
     evidence = _evidence(_outcome_rates(pairs, repeated), persons)
     links = materialize(pairs.select(*_link_columns(), evidence.alias("evidence")))
     prior = F.when(F.col("same_id"), SAME_ID_ODDS).otherwise(_new_id_odds(links, persons))
-    return (
-        links.withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) / prior))
-        .where(F.col("probability") >= min_probability)
-        .drop("evidence")
-    )
+    scored = links.withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) / prior))
+    accepted = scored.where(F.col("probability") >= accept_from).select("record_a", "record_b")
+    entities = connected_components(accepted)
+    shown = scored.where(F.col("probability") >= min_probability)
+    for side in "ab":
+        record, entity = f"record_{side}", f"entity_{side}"
+        shown = spread_join(shown, entities.toDF(record, entity), record, "left", keys_like=links)
+        shown = shown.withColumn(entity, F.coalesce(entity, record)).drop(record)
+    return shown.drop("evidence")
 
 
 def _link_columns() -> list[Column]:
@@ -65,7 +74,8 @@ def _link_columns() -> list[Column]:
         F.when(F.col(field) != "equal", F.concat(F.lit(f"{field} "), field))
         for field in CLIENT_TEXTS
     ]
-    return [*sides, F.col("same_id"), F.concat_ws(", ", *differences).alias("differences")]
+    ids = [F.col(side)["record_id"].alias(f"record_{side}") for side in "ab"]
+    return [*ids, *sides, F.col("same_id"), F.concat_ws(", ", *differences).alias("differences")]
 
 
 def _records(rows: DataFrame) -> DataFrame:
@@ -98,7 +108,8 @@ def _describe(records: DataFrame, ids: DataFrame) -> DataFrame:
         .groupBy("record_id")
         .agg(F.struct(*counts).alias("bearers"))
         .join(wanted, "record_id")
-        .select("record_id", F.struct("client_id", *_COUNTED, "bearers").alias("record"))
+        .select("record_id", F.struct("client_id", *_COUNTED, "record_id", "bearers"))
+        .toDF("record_id", "record")
     )
 
 

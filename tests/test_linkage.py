@@ -13,17 +13,29 @@ from tests.awkward import awkward_portfolio
 from tests.support import frame, tuples
 
 PERSONS, NEW_ID = 4000, 1_000_000
+MOVER = ("XIMENA", "ITZEL", "QUINTANAR", "ZUBIETA")
+
+
+def mistyped(text):
+    return text[:3] + "0" + text[4:]
+
+
+THREE_CHANGES = "first_name typo, maternal missing, city changed"
 CHANGES = {
-    "none": lambda row: tuple(text.lower() for text in row),
-    "typo": lambda row: (*row[:2], row[2][:3] + "0" + row[2][4:], *row[3:]),
-    "omission": lambda row: (*row[:3], None, row[4]),
-    "move": lambda row: (*row[:4], "ELSEWHERE"),
+    "": lambda row: tuple(text.lower() for text in row),
+    "paternal typo": lambda row: (*row[:2], mistyped(row[2]), *row[3:]),
+    "maternal missing": lambda row: (*row[:3], None, row[4]),
+    "city changed": lambda row: (*row[:4], "ELSEWHERE"),
+    "middle_name missing, paternal typo": lambda row: (row[0], "", mistyped(row[2]), *row[3:]),
+    "first_name typo, middle_name typo": lambda row: (*map(mistyped, row[:2]), *row[2:]),
+    "middle_name missing, city changed": lambda row: (row[0], None, *row[2:4], "ELSEWHERE"),
+    THREE_CHANGES: lambda row: (mistyped(row[0]), *row[1:3], "", "ELSEWHERE"),
 }
 
 
 @pytest.fixture(scope="module")
 def links(spark):
-    """Links among persons of whom 400 come back under their id, and 400 others under a new one."""
+    """Links among persons of whom 800 come back under their id, and 800 others under a new one."""
     source = random.Random(8)
 
     def values(count):
@@ -33,9 +45,10 @@ def links(spark):
     persons = list(zip(values(200), values(200), values(900), values(900), values(40)))
     persons[-300:] = [("JUAN", "", "LOPEZ", "PEREZ", city) for *_, city in persons[-300:]]
     rows = [(number, *row) for number, row in enumerate(persons)]
-    for number, row in enumerate(persons[:800]):
+    for number, row in enumerate(persons[:1600]):
         change = list(CHANGES.values())[number % len(CHANGES)]
-        rows.append((number + NEW_ID * (number >= 400), *change(row)))
+        rows.append((number + NEW_ID * (number >= 800), *change(row)))
+    rows += [(-number, *MOVER, city) for number, city in enumerate(["TULA", "LEON", "TEPIC"], 1)]
     return link_client_records(frame(spark, CLIENTS, rows), min_probability=0).toPandas()
 
 
@@ -44,14 +57,25 @@ def test_returning_persons_are_found_under_their_new_ids(links):
     right = likely[likely.client_id_b - likely.client_id_a == NEW_ID]
     assert len(right) > 0.98 * len(likely)
     found = right.differences.value_counts()
-    assert set(found.index) == {"", "paternal typo", "maternal missing", "city changed"}
-    assert found.min() >= 95
+    assert set(found.index) == set(CHANGES) and found.drop(THREE_CHANGES).min() >= 95
+    assert (likely.entity_a == likely.entity_b).all()
+    assert right.entity_a.nunique() > 0.99 * len(right)
+
+
+def test_records_with_three_differences_are_still_compared(links):
+    compared = links[links.client_id_b - links.client_id_a == NEW_ID]
+    assert (compared.differences == THREE_CHANGES).sum() >= 95
+
+
+def test_a_person_in_three_cities_has_all_three_links_and_one_entity(links):
+    own = links[links.name_a == "|".join(MOVER)]
+    assert len(own) == 3 and len({*own.entity_a, *own.entity_b}) == 1
 
 
 def test_namesakes_with_a_common_name_are_neither_linked_nor_all_compared(links):
     namesakes = links[links.name_a == "JUAN||LOPEZ|PEREZ"]
-    assert len(namesakes) == 299
-    assert namesakes[namesakes.city_a != namesakes.city_b].probability.max() < 0.5
+    assert 0 < len(namesakes) < 3 * 300
+    assert (namesakes[namesakes.city_a != namesakes.city_b].probability < 0.5).all()
 
 
 def test_odd_rows_give_distinct_links_with_probabilities(spark, awkward_dir, as_if_large):
