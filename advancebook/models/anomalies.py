@@ -59,7 +59,7 @@ def score_disbursements(disbursements: DataFrame) -> DataFrame:
     )
     book_days = materialize(_moments(rows, "day"))
     book = _book_habits(book_days)
-    judged = rows.join(F.broadcast(_book_calendar(book_days, book)), "day", "left")
+    judged = rows.join(_book_calendar(book_days, book), "day", "left")
     for habits, keys in (
         (_company_habits(rows), ["group_key", "weekday"]),
         (_person_habits(rows), ["person_id", "day"]),

@@ -1,35 +1,77 @@
-"""Loss provisions: what the two loss models expect each company's advances to cost."""
+"""Loss provisions: what each company's open advances are still expected to cost."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancebook.functions.credit import group_key
+from advancebook.functions.credit import group_key, loss_date, lost_flag
 from advancebook.functions.dates import month_start
-from advancebook.functions.money import sum_amounts
+from advancebook.functions.money import or_zero, sum_amounts
 from advancebook.models.risk import RiskModel
 from advancebook.models.severity import SeverityModel
 from advancebook.operators.enrichment import only_dated
 from advancebook.operators.rollups import lending_totals
 from advancebook.operators.sizing import for_reuse
-from advancebook.schemas import MONEY, MONEY_TOTAL
+from advancebook.schemas import MONEY
+
+# A loss that came even later than this counts as having come then.
+MAX_LOSS_AGE_WEEKS = 156
+
+
+@dataclass(frozen=True)
+class LossTiming:
+    """For each age in whole weeks, the share of an advance's losses that come then or later."""
+
+    still_to_come: tuple[float, ...]
+
+    @classmethod
+    def train(cls, disbursements: DataFrame) -> "LossTiming":
+        """Learn from the dated losses of mature advances. Without any, nothing is ever released."""
+        age = F.least(_weeks_until(loss_date()), F.lit(MAX_LOSS_AGE_WEEKS))
+        losses = only_dated(disbursements).where(loss_date() >= F.col("opened_date"))
+        by_age = dict(losses.groupBy(age).count().collect()) or {MAX_LOSS_AGE_WEEKS: 1}
+        later = list(accumulate(by_age.get(weeks, 0) for weeks in range(max(by_age), -1, -1)))
+        return cls(tuple(count / later[-1] for count in reversed(later)))
+
+    def share_to_come(self, as_of: date) -> Column:
+        """That share for an advance with an ``opened_date`` on or before the day."""
+        return or_zero(F.get(F.lit(list(self.still_to_come)), _weeks_until(F.lit(as_of))))
 
 
 def loss_provisions(
-    disbursements: DataFrame, risk: RiskModel, severity: SeverityModel
+    disbursements: DataFrame,
+    risk: RiskModel,
+    severity: SeverityModel,
+    timing: LossTiming,
+    as_of: date,
 ) -> DataFrame:
     """``expected_loss`` and ``provision`` of the positive amounts, per company and opening month.
 
-    An advance is expected to lose its amount times its risk times its predicted share. The
-    provision is the part of that which has not been written off yet, and never negative.
+    Over its whole life, an advance is expected to lose its amount times its risk times its
+    predicted share. Its provision is the part of that which is still to come at its age, and
+    nothing once it is written off. Advances and write-offs dated after ``as_of`` are not known yet.
     """
-    advances = only_dated(disbursements.where(F.col("amount") > 0)).select(
-        "group_code", "person_id", "opened_date", "amount", "writeoff_amount"
+    is_known = lost_flag() & F.coalesce(loss_date() <= as_of, F.lit(True))
+    advances = only_dated(disbursements.where(F.col("amount") > 0))
+    advances = advances.where(F.col("opened_date") <= as_of).select(
+        *("group_code", "person_id", "opened_date", "amount"),
+        F.when(is_known, F.col("writeoff_amount")).alias("writeoff_amount"),
     )
-    expected = (F.col("amount") * F.col("risk") * F.col("predicted_share")).cast(MONEY)
-    outstanding = F.greatest(F.col("expected_loss") - F.col("writeoff_amount"), F.lit(0))
+    expected = F.col("amount") * F.col("risk") * F.col("predicted_share")
+    to_come = F.when(~lost_flag(), expected * timing.share_to_come(as_of))
     return (
         risk.score(for_reuse(severity.predict(advances)))
         .groupBy(group_key(), month_start("opened_date").alias("opened_month"))
-        .agg(*lending_totals(), sum_amounts(expected).alias("expected_loss"))
-        .withColumn("provision", outstanding.cast(MONEY_TOTAL))
+        .agg(
+            *lending_totals(),
+            sum_amounts(expected.cast(MONEY)).alias("expected_loss"),
+            sum_amounts(to_come.cast(MONEY)).alias("provision"),
+        )
     )
+
+
+def _weeks_until(day: Column) -> Column:
+    return F.floor(F.datediff(day, "opened_date") / 7).cast("int")

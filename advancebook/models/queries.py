@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from advancebook.functions.credit import lost_flag
 from advancebook.models.anomalies import score_disbursements
 from advancebook.models.forecast import forecast_company_volumes
-from advancebook.models.provisions import loss_provisions
+from advancebook.models.provisions import LossTiming, loss_provisions
 from advancebook.models.risk import RiskModel
 from advancebook.models.segments import segment_borrowers
 from advancebook.models.severity import SeverityModel, loss_shares
@@ -19,6 +19,7 @@ from advancebook.sources.scratch import scratch_path
 # The loss models learn from disbursements opened before this day and are applied to the rest.
 TRAINING_END = date(2021, 8, 1)
 FORECAST_START = date(2022, 1, 1)
+BALANCE_DATE = date(2022, 3, 31)
 
 
 def writeoff_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,8 @@ def expected_loss_provisions(spark: SparkSession, data_dir: str) -> DataFrame:
         only_dated(disbursements).where(~is_training),
         RiskModel.train(disbursements, TRAINING_END, scratch_path(spark, "risk_model")),
         SeverityModel.train(loss_shares(disbursements).where(is_training)),
+        LossTiming.train(only_dated(disbursements).where(is_training)),
+        BALANCE_DATE,
     )
 
 

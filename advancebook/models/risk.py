@@ -109,8 +109,14 @@ class RiskModel:
     records: TrackRecords
 
     @classmethod
-    def train(cls, disbursements: DataFrame, before: date, path: str) -> "RiskModel":
-        """Learn from the disbursements opened ``before`` a day; save under the unused ``path``."""
+    def train(
+        cls, disbursements: DataFrame, before: date, path: str, history_share: float = HISTORY_SHARE
+    ) -> "RiskModel":
+        """Learn from the disbursements opened ``before`` a day; save under the unused ``path``.
+
+        The earliest ``history_share`` of them give the track records with which the regression is
+        fitted on the rest.
+        """
         opened = F.col("opened_date")
         examples = materialize(
             only_dated(disbursements)
@@ -123,7 +129,7 @@ class RiskModel:
                 lost_flag().cast("double").alias("label"),
             )
         )
-        regression = _fit(examples)
+        regression = _fit(examples, history_share)
         records = TrackRecords.of(examples).write(f"{path}/records")
         regression.save(f"{path}/regression")
         return cls(regression, records)
@@ -144,10 +150,10 @@ class RiskModel:
         return self.records.with_features(rows).select(*disbursements.columns, risk.alias("risk"))
 
 
-def _fit(examples: DataFrame) -> LogisticRegressionModel:
+def _fit(examples: DataFrame, history_share: float) -> LogisticRegressionModel:
     """Fit on the latest examples. With too little to learn from, every row gets the base rate."""
     spark = examples.sparkSession
-    is_history = F.col("day") < examples.agg(F.percentile("day", HISTORY_SHARE)).first()[0]
+    is_history = F.col("day") < examples.agg(F.percentile("day", history_share)).first()[0]
     needed = [is_history, ~is_history & (F.col("label") == 0), ~is_history & (F.col("label") == 1)]
     if all(examples.agg(*map(F.bool_or, needed)).first()):
         earlier = TrackRecords.of(examples.where(is_history))

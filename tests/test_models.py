@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from advancebook.functions.dates import parse_date
 from advancebook.models import queries
 from advancebook.models.anomalies import score_disbursements
 from advancebook.models.forecast import forecast_company_volumes
+from advancebook.models.provisions import LossTiming, loss_provisions
 from advancebook.models.risk import RiskModel
 from advancebook.models.segments import segment_borrowers
 from advancebook.models.severity import SeverityModel, loss_shares
@@ -92,10 +94,34 @@ def test_expected_losses_foretell_the_losses_of_mature_months(spark, sample_dir)
     result = queries.expected_loss_provisions(spark, sample_dir).toArrow()
     assert bag(result.select(range(5))) == bag(run_sql(sql, sample_dir))
     rows = tuples(result)
-    assert all(provision == max(expected - lost, 0) for *_, lost, expected, provision in rows)
+    assert all(0 <= provision <= expected for *_, expected, provision in rows)
     mature = [row for row in rows if row[1] < date(2021, 12, 1)]
-    lost, expected = (float(sum(row[column] for row in mature)) for column in (4, 5))
-    assert expected == pytest.approx(lost, rel=0.25)
+    lost, expected, provided = (float(sum(row[column] for row in mature)) for column in (4, 5, 6))
+    assert expected == pytest.approx(lost, rel=0.25) and provided < 0.1 * expected
+
+
+def test_a_provision_is_the_expected_loss_that_is_still_to_come(spark):
+    losses = [advance(written_off=day, lost=5) for day in ("8/3/2021", "1/5/2021")]
+    timing = LossTiming.train(frame(spark, DISBURSEMENTS, [*losses, advance(lost=5)]))
+    risk = SimpleNamespace(score=lambda rows: rows.withColumn("risk", F.lit(0.2)))
+    severity = SimpleNamespace(predict=lambda rows: rows.withColumn("predicted_share", F.lit(0.5)))
+    rows = [
+        advance("NEW", opened="31/3/2022"),
+        advance("HALFWAY", opened="1/3/2022"),
+        advance("MATURE", opened="1/9/2021"),
+        advance("WRITTEN OFF", opened="30/3/2022", written_off="31/3/2022", lost=7),
+        advance("LOST LATER", opened="30/3/2022", written_off="1/4/2022", lost=7),
+        advance("OPENED LATER", opened="1/4/2022"),
+    ]
+    paid = frame(spark, DISBURSEMENTS, rows)
+    result = loss_provisions(paid, risk, severity, timing, as_of=date(2022, 3, 31))
+    assert set(tuples(result.select("group_key", "expected_loss", "provision"))) == {
+        ("NEW", 10, 10),
+        ("HALFWAY", 10, 5),
+        ("MATURE", 10, 0),
+        ("WRITTEN OFF", 10, 0),
+        ("LOST LATER", 10, 10),
+    }
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
@@ -158,13 +184,16 @@ def test_planted_anomalies_come_first_and_for_the_right_reason(spark):
 
     rows = [usual(person, week) for person in range(150) for week in range(person % 3, 45, 3)]
     rows += [usual(1, 20, factor=100), usual(2, 500), *[usual(3, 20, weekday=2)] * 9]
-    rows += [advance("G1", 4, "undated", 520)]
+    rows += [advance("G1", 4, "undated", 520), usual(5, 20, weekday=6)]
+    rows += [usual(999, week) for week in range(0, 45, 9)]
     scored = score_disbursements(frame(spark, DISBURSEMENTS, rows)).toPandas()
-    top = scored.nlargest(11, "score")
+    top = scored.nlargest(17, "score")
     assert set(zip(top.person_id, top.reason)) == {
         (1, "person_amount"),
         (2, "isolation"),
         (3, "burst"),
+        (5, "calendar"),
+        (999, "company_amount"),
     }
     assert scored[scored.opened_date.isna()].score.item() < scored.score.quantile(0.99)
 
