@@ -1,14 +1,23 @@
-"""The command line: rebuild or update the portfolio, list the queries, or run one."""
+"""The command line: rebuild, update or ask the portfolio, list the queries, or run one."""
 
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
+from pyspark.sql import DataFrame
+
+from advancebook.operators.search import contains, equals, starts_with
+from advancebook.plans.inquiry import inquire
 from advancebook.plans.rebuild import rebuild_portfolio
 from advancebook.plans.update import update_portfolio
 from advancebook.registry import PACKAGES, all_queries, queries_of
+from advancebook.reports.standard import ReportValues
+from advancebook.schemas import CLIENT_TEXTS
 from advancebook.session import build_session
 
+COMPARISONS = {"equals": equals, "starts_with": starts_with, "contains": contains}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
@@ -28,9 +37,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a query on a folder of tables")
     run.add_argument("query", choices=all_queries(), metavar="QUERY")
-    run.add_argument("data_dir", help="folder with the input tables")
-    run.add_argument("--output", help="write the result as Parquet to this unused path")
-    run.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    run.add_argument("data_dir", help="folder with the input tables, or of a portfolio")
+    _add_output_options(run)
     run.set_defaults(command=_run)
 
     rebuild = commands.add_parser("rebuild", help="rebuild everything from the delimited sources")
@@ -42,11 +50,50 @@ def _parser() -> argparse.ArgumentParser:
 
     update = commands.add_parser("update", help="apply the feeds to the stored portfolio")
     update.add_argument("data_dir", help="folder with the feeds and, for a first run, the tables")
-    update.add_argument("store_dir", help="folder in which the updated tables are kept")
+    update.add_argument("portfolio_dir", help="folder of the portfolio, as a rebuild wrote it")
+    update.add_argument("--database", default="portfolio", help="database to refresh")
     update.set_defaults(command=_update)
+
+    ask = commands.add_parser("inquire", help="look clients up in a portfolio, or run its reports")
+    ask.add_argument("portfolio_dir", help="folder of the portfolio")
+    for name in COMPARISONS:
+        ask.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=_column_and_text,
+            action="append",
+            default=[],
+            metavar="COLUMN=TEXT",
+            help="a condition that the clients must meet; give as many as you like",
+        )
+    ask.add_argument("--report", action="append", default=[], help="name of a report to run")
+    for name in ("surname", "paternal", "maternal"):
+        ask.add_argument(f"--{name}", help="surname for the cohort reports")
+    ask.add_argument("-k", type=int, help="length of the overall rankings")
+    ask.add_argument("-n", type=int, help="length of the rankings per month or surname")
+    _add_output_options(ask)
+    ask.set_defaults(command=_inquire)
     return parser
 
 
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write the result as Parquet to this unused path")
+    command.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+
+
+def _column_and_text(condition: str) -> tuple[str, str]:
+    column, sign, text = condition.partition("=")
+    if not sign or column not in CLIENT_TEXTS:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=TEXT with one of {CLIENT_TEXTS}")
+    return column, text
+
+
+def _deliver(result: DataFrame, path: str | None, rows: int) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show(rows, truncate=False)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     for package in PACKAGES:
         print(f"{package}:")
@@ -56,10 +103,7 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     result = all_queries()[arguments.query](build_session(arguments.master), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(arguments.rows, truncate=False)
+    _deliver(result, arguments.output, arguments.rows)
 
 
 def _rebuild(arguments: argparse.Namespace) -> None:
@@ -75,4 +119,20 @@ def _rebuild(arguments: argparse.Namespace) -> None:
 
 def _update(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
-    update_portfolio(spark, arguments.data_dir, arguments.store_dir).show(truncate=False)
+    folders = arguments.data_dir, arguments.portfolio_dir
+    update_portfolio(spark, *folders, arguments.database).show(truncate=False)
+
+
+def _inquire(arguments: argparse.Namespace) -> None:
+    given = vars(arguments)
+    criteria = [compare(*pair) for name, compare in COMPARISONS.items() for pair in given[name]]
+    answers = inquire(
+        build_session(arguments.master),
+        arguments.portfolio_dir,
+        {"clients": criteria} if criteria else None,
+        arguments.report,
+        ReportValues(**{field.name: given[field.name] for field in fields(ReportValues)}),
+    )
+    for name, answer in answers.items():
+        print(name)
+        _deliver(answer, arguments.output and f"{arguments.output}/{name}", arguments.rows)

@@ -1,5 +1,7 @@
 """Date parsing and calendar arithmetic that do not depend on the session's time zone."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +46,10 @@ def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 def utc_day(moment: ColumnOrName) -> Column:
     """The day of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+
+
+def is_one_of_dates(column: str, dates: Collection[str | None]) -> Column:
+    """Whether a date column has one of these values, as a condition that reaches the reader."""
+    listed = ", ".join(f"DATE '{text}'" for text in sorted(filter(None, dates)))
+    is_listed = F.expr(f"`{column}` IN ({listed or 'NULL'})")
+    return is_listed | F.col(column).isNull() if None in dates else is_listed

@@ -15,8 +15,9 @@ from advancebook.functions.credit import (
     client_status,
     stored_writeoff_date,
 )
-from advancebook.functions.dates import parse_date
-from advancebook.operators.rollups import credit_counts, join_borrowing
+from advancebook.functions.dates import month_start, parse_date
+from advancebook.functions.money import or_zero
+from advancebook.operators.rollups import credit_counts, join_borrowing, standing_totals
 
 
 def ensure_columns(rows: DataFrame, **types: str) -> DataFrame:
@@ -52,6 +53,13 @@ def ensure_opened_date(disbursements: DataFrame) -> DataFrame:
     return disbursements.withColumn("opened_date", parse_date("opened_text"))
 
 
+def with_opened_month(disbursements: DataFrame) -> DataFrame:
+    """Set ``opened_month``: the first day of the opening month, or null for an invalid date."""
+    is_stored = "opened_date" in disbursements.columns
+    opened = F.col("opened_date") if is_stored else parse_date("opened_text")
+    return disbursements.withColumn("opened_month", month_start(opened))
+
+
 def ensure_commission(disbursements: DataFrame) -> DataFrame:
     """Add ``opened_date`` and the standard ``commission`` unless they are already stored."""
     if "commission" in disbursements.columns:
@@ -75,6 +83,15 @@ def with_status(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
     )
 
 
+def with_standing(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
+    """Set every client row's ``status``, and its ``standing_totals`` as the struct ``lending``."""
+    unrated = clients.drop("status", "lending")
+    joined = join_borrowing(unrated, disbursements, *standing_totals())
+    totals = (or_zero(name).alias(name) for name in joined.drop(*unrated.columns).columns)
+    status = client_status("disbursements", "writeoffs").alias("status")
+    return joined.select(*unrated.columns, status, F.struct(*totals).alias("lending"))
+
+
 def with_clean_tax_id(companies: DataFrame) -> DataFrame:
     """Set ``tax_id_clean``."""
     return companies.withColumn("tax_id_clean", clean_tax_id("tax_id"))

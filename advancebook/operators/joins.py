@@ -33,6 +33,7 @@ def spread_join(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """``rows.join(other, on, how)``, with the rows of hot keys spread over many partitions.
 
@@ -43,6 +44,7 @@ def spread_join(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: A table to look for hot keys in, if computing ``rows`` for a sample is costly.
+        hot: What ``hot_keys`` found, so that several joins of one table share one sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
@@ -51,7 +53,8 @@ def spread_join(
     if reads_little(sampled) or is_broadcast(other):
         return rows.join(other, keys, how)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_values(sampled, key_hash, shuffle_partitions(rows.sparkSession))
+    if hot is None:
+        hot = hot_values(sampled, key_hash, shuffle_partitions(rows.sparkSession))
     if not hot:
         return rows.join(other, keys, how)
     pieces = pieces_of(key_hash, hot)
@@ -60,6 +63,14 @@ def spread_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
+    """The hot values of several key columns, from a single pass, for ``spread_join``."""
+    if reads_little(rows):
+        return {}
+    hashes = F.explode(F.array(*map(F.xxhash64, keys)))
+    return hot_values(rows, hashes, len(keys) * shuffle_partitions(rows.sparkSession))
+
+
 def without_keys(groups: DataFrame, keys: DataFrame) -> DataFrame:
     """An anti join for aggregated rows: those that match no row of ``keys`` in its columns.
 
@@ -91,10 +102,13 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 def narrow_to(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Drop rows whose id is not in the one-column table ``ids``, if that takes no shuffle.
 
-    Use it ahead of an aggregation whose result is joined to ``ids`` anyway. The ids are counted
+    Use it ahead of an aggregation whose result is joined to ``ids`` anyway. The ids are measured
     and broadcast only if they fit the session's threshold; otherwise all rows are returned.
     """
-    if reads_little(rows) or ids.count() * 8 > small_bytes(rows.sparkSession):
+    ((name, kind),) = ids.dtypes
+    text_bytes = F.octet_length(name) if kind == "string" else F.lit(0)
+    size = ids.agg(F.coalesce(F.sum(text_bytes + 8), F.lit(0)))
+    if reads_little(rows) or size.first()[0] > small_bytes(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(ids), ids.columns, "left_semi")
 
@@ -107,8 +121,8 @@ def hot_values(rows: DataFrame, value: Column, partitions: int) -> dict[int, int
     """
     shares = min(partitions, MAX_HOT_KEYS)
     counts = (
-        rows.select(value.alias("value"))
-        .sample(fraction=SAMPLE_FRACTION, seed=0)
+        rows.sample(fraction=SAMPLE_FRACTION, seed=0)
+        .select(value.alias("value"))
         .rollup("value")
         .agg(F.count("*").alias("rows"), F.grouping("value").alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))

@@ -1,40 +1,39 @@
 """Appending feed records exactly once, however often and however late they are delivered.
 
 No watermark can bound the delay, so the ids seen so far are not kept in memory or stream state but
-looked up in the table itself. A redelivered record is an exact copy with the same booking time, so
-only the days that the new records were booked on need to be read.
+in a ledger: a table split by the day of booking. A redelivered record is an exact copy with the
+same booking time, so only the days of the new records are read, however long the history is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.dates import utc_day
 from advancebook.operators.joins import without_keys
 from advancebook.schemas import FeedSpec
-from advancebook.sources.stored import StoredTable
+from advancebook.sources.stored import StoredTable, WriteId
+
+LEDGER_DAY = "recorded_day"
+
+
+def unseen_records(ledger: StoredTable, records: DataFrame, feed: FeedSpec) -> DataFrame:
+    """One copy of each record whose id the ledger lacks, with its ``recorded_day``."""
+    if ledger.partition_by != LEDGER_DAY:
+        raise ValueError(f"a ledger must be partitioned by {LEDGER_DAY}")
+    delivered = records.withColumn(LEDGER_DAY, utc_day("recorded_at"))
+    if not ledger.exists():
+        return delivered.distinct()
+    seen = ledger.read_partitions(dates_in(delivered, LEDGER_DAY)).select(feed.id_column)
+    return without_keys(delivered.distinct(), seen)
 
 
 def append_unseen(
-    table: StoredTable, records: DataFrame, feed: FeedSpec, write_id: int | str | None = None
+    ledger: StoredTable, records: DataFrame, feed: FeedSpec, write_id: WriteId = None
 ) -> DataFrame:
-    """Append one copy of each record whose id the table lacks, and return those as stored.
-
-    The rows gain ``recorded_day`` and are sorted by it, so that Parquet statistics skip the rest.
-    """
-    delivered = records.withColumn("recorded_day", utc_day("recorded_at"))
-    unseen = delivered.distinct()
-    if table.exists():
-        seen = table.read().where(on_dates_of(delivered, "recorded_day")).select(feed.id_column)
-        unseen = without_keys(unseen, seen)
-    return table.append(unseen.sortWithinPartitions("recorded_day"), write_id)
-
-
-def on_dates_of(rows: DataFrame, column: str) -> Column:
-    """Whether a date column has one of the values that it has in ``rows``.
-
-    The dates are listed in the condition, so that it reaches the Parquet reader. The calendar
-    bounds their number, whatever the number of rows.
-    """
-    dates = rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-    listed = ", ".join(f"DATE '{text}'" for (text,) in dates if text)
-    return F.expr(f"`{column}` IN ({listed or 'NULL'})")
+    """Append the ``unseen_records`` to the ledger, and return them as stored."""
+    return ledger.append(unseen_records(ledger, records, feed), write_id)
+
+
+def dates_in(rows: DataFrame, column: str) -> set[str | None]:
+    """The values of a date column as text. The calendar bounds their number."""
+    return {text for (text,) in rows.select(F.col(column).cast("string")).distinct().collect()}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from advancebook.functions.columns import ColumnOrName
@@ -28,6 +28,27 @@ def first_per_group(
     return top_per_group(rows, group, order, 1, "place_in_group").drop("place_in_group")
 
 
+def with_neighbour(
+    rows: DataFrame, name: str, value: Column, step: int, group: str, period: str, order: str
+) -> DataFrame:
+    """Add the ``value`` of the previous (``step`` -1) or next (1) row of the group, or null.
+
+    Rows follow ``period`` and then ``order``. A group can be very large, so its rows are first
+    ordered within each period; only a period's first and last row are then ordered across periods.
+    """
+    within = Window.partitionBy(group, period).orderBy(order)
+    has = {offset: F.lead(F.lit(True), offset, False).over(within) for offset in (-1, 1)}
+    across = Window.partitionBy(group, "inner_period").orderBy(period, order)
+    marked = rows.withColumns(
+        {
+            "near": F.when(has[step], F.struct(F.lead(value, step).over(within).alias("value"))),
+            "inner_period": F.when(has[-1] & has[1], F.struct(period)),
+        }
+    )
+    neighbour = F.when(F.col("near").isNull(), F.lead(value, step).over(across))
+    return marked.select(*rows.columns, neighbour.otherwise(F.col("near.value")).alias(name))
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Add every row's ``position`` from 1 in a total order, and the ``row_count`` of the table.
 

@@ -25,6 +25,15 @@ def credit_counts() -> list[Column]:
     return [F.count("*").alias("disbursements"), F.count_if(is_lost()).alias("writeoffs")]
 
 
+def standing_totals() -> list[Column]:
+    """``lending_totals``, and the numbers of positive amounts (``payouts``) and ``writeoffs``."""
+    return [
+        *lending_totals(),
+        F.count_if(F.col("amount") > 0).alias("payouts"),
+        F.count_if(is_lost()).alias("writeoffs"),
+    ]
+
+
 def per_borrower(disbursements: DataFrame, *measures: Column) -> DataFrame:
     """Aggregates per person, keyed as ``client_id`` for joining to the client register."""
     return disbursements.groupBy(F.col("person_id").alias("client_id")).agg(*measures)

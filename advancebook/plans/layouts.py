@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.text import fold, key_name
-from advancebook.operators.joins import hot_values, pieces_of, scatter
+from advancebook.operators.joins import hot_values, pieces_of, scatter, spread_join
 from advancebook.operators.rollups import client_copies, lending_totals, per_borrower
-from advancebook.operators.sizing import piece_count, reads_little
+from advancebook.operators.sizing import piece_count
 from advancebook.schemas import MONEY_TOTAL
 from advancebook.sources.catalog import drop_table, external_path, table_location
 from advancebook.sources.filesystem import Location
-from advancebook.sources.stored import StoredTable
+from advancebook.sources.stored import StoredTable, WriteId
 
 DISBURSEMENTS_BY_PERSON = "disbursements_by_person"
 CLIENTS_BY_PERSON = "clients_by_person"
 
 
-def cluster_by_text(table: StoredTable, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cluster_by_text(
+    table: StoredTable, rows: DataFrame, columns: Sequence[str], write_id: WriteId = None
+) -> DataFrame:
     """Store the rows in order of their folded ``columns``, which are added as ``<column>_key``.
 
     Each file holds one range of the keys, so a search for a value or prefix of the first column,
@@ -30,7 +32,8 @@ def cluster_by_text(table: StoredTable, rows: DataFrame, columns: Sequence[str])
         rows.withColumns({**keys, "tie_breaker": scatter(rows)})
         .repartitionByRange(piece_count(rows), *keys, "tie_breaker")
         .drop("tie_breaker")
-        .sortWithinPartitions(*keys)
+        .sortWithinPartitions(*keys),
+        write_id,
     )
 
 
@@ -38,9 +41,9 @@ def cluster_by_text(table: StoredTable, rows: DataFrame, columns: Sequence[str])
 class PersonLayout:
     """Disbursements and clients as two catalog tables, bucketed alike by person.
 
-    Joining or grouping them by person takes no shuffle. A bucket is read by one task, though, so
-    the few ids with more rows than a whole bucket should hold are kept in a partition of their
-    own, ``pooled = 1``, which ``per_person`` reads with as many tasks as it needs.
+    ``join`` and ``per_person`` take no shuffle for them. A bucket is read by one task, though, so
+    at every table size the few ids with more rows than a whole bucket should hold are kept in a
+    partition of their own, ``pooled = 1``, which any number of tasks read as plain files.
     """
 
     spark: SparkSession
@@ -49,12 +52,12 @@ class PersonLayout:
     @property
     def disbursements(self) -> DataFrame:
         """All stored disbursements."""
-        return self.spark.table(self._name(DISBURSEMENTS_BY_PERSON)).drop("pooled")
+        return self.per_person(lambda _, disbursements: disbursements)
 
     @property
     def clients(self) -> DataFrame:
         """All stored client rows."""
-        return self.spark.table(self._name(CLIENTS_BY_PERSON)).drop("pooled")
+        return self.per_person(lambda clients, _: clients)
 
     def write(
         self, disbursements: DataFrame, clients: DataFrame, path: str, buckets: int | None = None
@@ -69,7 +72,7 @@ class PersonLayout:
         if Location(self.spark, path).names():
             raise FileExistsError(path)
         hot = {
-            table: {} if reads_little(rows) else hot_values(rows, F.xxhash64(key), buckets)
+            table: hot_values(rows, F.xxhash64(key), buckets)
             for table, (rows, key) in tables.items()
         }
         for table in tables:
@@ -84,16 +87,31 @@ class PersonLayout:
 
     def per_person(self, compute: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """``compute(clients, disbursements)``, for a job whose rows each depend on one person."""
-        names = [self._name(CLIENTS_BY_PERSON), self._name(DISBURSEMENTS_BY_PERSON)]
-        bucketed = [self.spark.table(name) for name in names]
-        result = compute(*(rows.where("pooled = 0").drop("pooled") for rows in bucketed))
-        if not any(map(self._has_pooled_rows, names)):
-            return result
-        plain = [
-            self.spark.read.schema(rows.schema).parquet(table_location(self.spark, name))
-            for name, rows in zip(names, bucketed)
-        ]
-        return result.union(compute(*(rows.where("pooled = 1").drop("pooled") for rows in plain)))
+        result, pooled = compute(*self._bucketed()), self._pooled()
+        return result.union(compute(*pooled)) if pooled else result
+
+    def join(self) -> DataFrame:
+        """Every pair of a disbursement and a row of its client; only pooled ids are shuffled."""
+
+        def keyed(clients: DataFrame, disbursements: DataFrame) -> tuple[DataFrame, DataFrame]:
+            return disbursements, clients.withColumnRenamed("client_id", "person_id")
+
+        paid, registered = keyed(*self._bucketed())
+        result, pooled = paid.join(registered, "person_id"), self._pooled()
+        return result.union(spread_join(*keyed(*pooled), "person_id")) if pooled else result
+
+    def _bucketed(self) -> list[DataFrame]:
+        return [self.spark.table(name).where("pooled = 0").drop("pooled") for name in self._names()]
+
+    def _pooled(self) -> list[DataFrame]:
+        if not any(map(self._has_pooled_rows, self._names())):
+            return []
+        readers = {n: self.spark.read.schema(self.spark.table(n).schema) for n in self._names()}
+        plain = (reader.parquet(table_location(self.spark, n)) for n, reader in readers.items())
+        return [rows.where("pooled = 1").drop("pooled") for rows in plain]
+
+    def _names(self) -> list[str]:
+        return [self._name(CLIENTS_BY_PERSON), self._name(DISBURSEMENTS_BY_PERSON)]
 
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import BLOCKED, client_status, group_key, stored_writeoff_date
-from advancebook.functions.dates import month_start
 from advancebook.functions.money import sum_amounts
-from advancebook.operators.enrichment import enrich_disbursements, ensure_columns, with_status
+from advancebook.operators.enrichment import (
+    enrich_disbursements,
+    ensure_columns,
+    with_opened_month,
+    with_status,
+)
 from advancebook.operators.grouping import union_all
-from advancebook.operators.joins import spread_join
-from advancebook.operators.ledger import append_unseen
+from advancebook.operators.joins import narrow_to, spread_join
+from advancebook.operators.ledger import LEDGER_DAY, append_unseen, dates_in, unseen_records
 from advancebook.operators.ranking import first_per_group
 from advancebook.operators.rollups import client_ids, credit_counts, per_borrower
-from advancebook.operators.sizing import for_reuse
 from advancebook.schemas import (
     ADVANCE_KEY,
     CLIENT_FEED,
@@ -25,23 +28,54 @@ from advancebook.schemas import (
     WRITEOFF_NOTICES,
     FeedSpec,
 )
-from advancebook.sources.stored import StoredTable
+from advancebook.sources.scratch import materialize
+from advancebook.sources.stored import StoredTable, WriteId
+
+_NOTICE_COLUMNS = {"notice_id": "bigint", "noticed_at": "timestamp"}
+
+
+def store_history(
+    table: StoredTable, disbursements: DataFrame, write_id: WriteId = None
+) -> DataFrame:
+    """Start a ``disbursement_table`` from the rows that precede the feeds, and enrich them."""
+    enriched = with_opened_month(enrich_disbursements(disbursements))
+    rows = ensure_columns(enriched, feed_id="bigint", recorded_at="timestamp", **_NOTICE_COLUMNS)
+    if (ledger := feed_ledger(table)).exists():
+        ledger.update(lambda ids: ids.limit(0))
+    return table.replace(rows, write_id)
 
 
-def store_history(table: StoredTable, disbursements: DataFrame) -> DataFrame:
-    """Start the enriched table from the disbursements that precede the feed."""
-    feed_columns = {"feed_id": "bigint", "recorded_at": "timestamp", "recorded_day": "date"}
-    return table.replace(ensure_columns(enrich_disbursements(disbursements), **feed_columns))
+def feed_ledger(table: StoredTable) -> StoredTable:
+    """The ids and booking times of the feed records in a table of disbursements."""
+    return StoredTable(table.spark, f"{table.path}/feed_ids", partition_by=LEDGER_DAY)
 
 
 def append_disbursements(table: StoredTable, feed: DataFrame) -> DataFrame:
-    """Enrich and append the feed records that the table lacks, and return those."""
-    return append_unseen(table, enrich_disbursements(feed), DISBURSEMENT_FEED)
+    """Enrich and append the feed records that the table lacks, and return those.
+
+    They are told from the others by the table's ``feed_ledger``. That is filled from the table and
+    remembers up to which version, so a stop between the two writes loses nothing.
+    """
+    ledger = feed_ledger(table)
+
+    def update_ledger() -> None:
+        entered, latest = ledger.last_write_id() or 0, table.version()
+        if entered != latest:
+            fed = table.read_since(entered).where(F.col("feed_id").isNotNull())
+            append_unseen(ledger, fed.select("feed_id", "recorded_at"), DISBURSEMENT_FEED, latest)
+
+    update_ledger()
+    unseen = unseen_records(ledger, feed, DISBURSEMENT_FEED).drop(LEDGER_DAY)
+    fresh = materialize(with_opened_month(enrich_disbursements(unseen)))
+    if not fresh.isEmpty():
+        table.append(fresh)
+        update_ledger()
+    return fresh
 
 
 def monthly_intake(enriched: DataFrame) -> DataFrame:
     """Control totals of the enriched table per opening month, with the rows the feed added."""
-    return enriched.groupBy(month_start("opened_date").alias("opened_month")).agg(
+    return enriched.groupBy("opened_month").agg(
         F.count("*").alias("disbursements"),
         F.count("feed_id").alias("appended"),
         sum_amounts("amount").alias("amount"),
@@ -52,62 +86,79 @@ def monthly_intake(enriched: DataFrame) -> DataFrame:
 def merge_writeoff_notices(
     table: StoredTable, notices: DataFrame, unmatched: StoredTable
 ) -> DataFrame:
-    """Give each stored disbursement the write-off of its latest notice, and return the table.
+    """Give each row of a ``store_history`` table the write-off of its latest notice; return all.
 
-    The table gains ``notice_id`` and ``noticed_at``. Notices that match nothing are kept in
-    ``unmatched`` and tried again by the next merge, since their advance may still arrive.
+    Only the opening months that the notices name are read, and only those in which a notice is
+    newer than the row's ``notice_id`` and ``noticed_at`` are written. Notices that match nothing
+    are kept in ``unmatched`` and tried again by the next merge, since their advance may still come.
     """
     pending = _with_earlier(notices, unmatched, WRITEOFF_NOTICES)
-    pending = pending.withColumn("group_key", group_key())
+    pending = with_opened_month(pending).withColumn("group_key", group_key())
     notice = F.struct(
         F.col("recorded_at").alias("noticed_at"), "notice_id", "writeoff_text", "writeoff_amount"
     )
-    latest = pending.groupBy(*ADVANCE_KEY).agg(F.max(notice).alias("notice"))
-
-    stored = ensure_columns(table.read(), notice_id="bigint", noticed_at="timestamp")
-    joined = spread_join(stored.withColumn("group_key", group_key()), latest, ADVANCE_KEY, "left")
+    latest = materialize(pending.groupBy(*ADVANCE_KEY).agg(F.max(notice).alias("notice")))
     is_newer = _stamp("notice.noticed_at", "notice.notice_id") > _stamp("noticed_at", "notice_id")
-    replaced = {name: F.col("notice")[name] for name in latest.schema["notice"].dataType.names}
-    if "writeoff_date" in stored.columns:
-        replaced["writeoff_date"] = stored_writeoff_date("notice.writeoff_text")
-    merged = table.replace(
-        joined.withColumns(
-            {name: F.when(is_newer, new).otherwise(F.col(name)) for name, new in replaced.items()}
-        ).select(stored.columns)
+
+    def months_of(rows: DataFrame) -> DataFrame:
+        stored = table.read_partitions(dates_in(rows, "opened_month"))
+        return stored.withColumn("group_key", group_key())
+
+    named = narrow_to(months_of(pending), latest.select("person_id"))
+    matched = materialize(
+        spread_join(named, latest, ADVANCE_KEY)
+        .groupBy(*ADVANCE_KEY, "opened_month")
+        .agg(F.max(is_newer).alias("is_outdated"))
     )
+    if not matched.where("is_outdated").isEmpty():
+        replaced = {name: F.col("notice")[name] for name in latest.schema["notice"].dataType.names}
+        replaced["writeoff_date"] = stored_writeoff_date("notice.writeoff_text")
+        values = {key: F.when(is_newer, new).otherwise(F.col(key)) for key, new in replaced.items()}
+        joined = spread_join(months_of(matched.where("is_outdated")), latest, ADVANCE_KEY, "left")
+        table.replace_partitions(joined.withColumns(values).drop("group_key", "notice"))
 
-    noticed = merged.where(F.col("notice_id").isNotNull()).withColumn("group_key", group_key())
-    matched = noticed.select(*ADVANCE_KEY).distinct()
-    leftover = spread_join(pending, matched, ADVANCE_KEY, "left_anti")
-    unmatched.replace(leftover.select(WRITEOFF_NOTICES.schema.names).distinct())
-    return merged
+    leftover = spread_join(pending, matched.select(*ADVANCE_KEY), ADVANCE_KEY, "left_anti")
+    _set_aside(unmatched, leftover.select(WRITEOFF_NOTICES.schema.names))
+    return table.read()
 
 
 def upsert_clients(table: StoredTable, feed: DataFrame, rejected: StoredTable) -> DataFrame:
-    """Replace or add each client id's latest feed record, and return the table.
+    """Store the register ``with_changes`` of the feed, and return it."""
+    return table.update(lambda rows: with_changes(rows, client_changes(rows, feed, rejected)))
 
-    A record replaces all rows of its id by one. ``action`` tells what this run did with a row, and
-    ``change_id`` and ``recorded_at`` which record set it. Any other stored column, such as the
-    status, is null in a changed row. Records without an id are added to ``rejected``.
-    """
+
+def identified_records(feed: DataFrame, rejected: StoredTable) -> DataFrame:
+    """The client feed's records that have a client id; the others are added to ``rejected``."""
     has_id = F.col("client_id").isNotNull()
-    rejected.replace(_with_earlier(feed.where(~has_id), rejected, CLIENT_FEED).distinct())
+    _set_aside(rejected, _with_earlier(feed.where(~has_id), rejected, CLIENT_FEED))
+    return feed.where(has_id)
+
 
-    stored = ensure_columns(table.read(), change_id="bigint", recorded_at="timestamp")
+def client_changes(clients: DataFrame, feed: DataFrame, rejected: StoredTable) -> DataFrame:
+    """Each id's latest feed record with its ``action``, unless the register is as recent."""
     stamp = _stamp("recorded_at", "change_id")
-    latest = first_per_group(feed.where(has_id), ["client_id"], [stamp.desc()])
+    latest = first_per_group(identified_records(feed, rejected), ["client_id"], [stamp.desc()])
+    stored = ensure_columns(clients, change_id="bigint", recorded_at="timestamp")
     # An id that a record has set has exactly one row, so the two maxima belong together.
     applied = _stamp(F.max("recorded_at"), F.max("change_id"))
     known = stored.groupBy("client_id").agg(applied.alias("applied"))
     is_known = F.col("applied").isNotNull()
-    changes = for_reuse(
+    return materialize(
         latest.join(known, "client_id", "left")
         .where(~is_known | (stamp > F.col("applied")))
         .withColumn("action", F.when(is_known, "updated").otherwise("inserted"))
         .select(*CLIENTS.columns, "change_id", "recorded_at", "action")
     )
-    kept = spread_join(stored, changes.select("client_id"), "client_id", "left_anti")
-    return table.replace(union_all([kept.withColumn("action", F.lit("kept")), changes]))
+
+
+def with_changes(clients: DataFrame, changes: DataFrame) -> DataFrame:
+    """The register in which each of the ``client_changes`` replaces all rows of its id by one.
+
+    ``action`` tells what became of a row, and ``change_id`` and ``recorded_at`` which record set
+    it. Any other stored column, such as the status, is null in a changed row.
+    """
+    kept = spread_join(clients, changes.select("client_id"), "client_id", "left_anti")
+    return union_all([kept.withColumn("action", F.lit("kept")), changes])
 
 
 def store_statuses(
@@ -142,3 +193,13 @@ def _stamp(time: Column | str, record_id: Column | str) -> Column:
 def _with_earlier(records: DataFrame, set_aside: StoredTable, feed: FeedSpec) -> DataFrame:
     records = records.select(feed.schema.names)
     return records.unionByName(set_aside.read()) if set_aside.exists() else records
+
+
+def _set_aside(table: StoredTable, records: DataFrame) -> None:
+    """Make the distinct records the table's rows, unless they already are."""
+    if not table.exists():
+        table.replace(records.distinct())
+        return
+    wanted, stored = materialize(records.distinct()), table.read()
+    if wanted.count() != stored.count() or not wanted.subtract(stored).isEmpty():
+        table.replace(wanted)

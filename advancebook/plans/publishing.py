@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from advancebook.functions.credit import ACTIVE, BLOCKED, group_key
 from advancebook.functions.dates import month_start
 from advancebook.operators.enrichment import ensure_commission
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.operators.rollups import blocked_clients, company_names
 from advancebook.reports.surnames import surname_uptake
 from advancebook.schemas import DISBURSEMENTS
@@ -52,8 +52,9 @@ def disbursement_detail(
         .select(F.col("client_id").alias("person_id"), "city", status.alias("status"))
     )
     keyed = facts.withColumn("group_key", group_key())
-    named = spread_join(keyed, company_names(companies), "group_key", "left")
-    detail = spread_join(named, persons, "person_id", "left", keys_like=disbursements)
+    hot = hot_keys(keyed, "group_key", "person_id")
+    named = spread_join(keyed, company_names(companies), "group_key", "left", hot=hot)
+    detail = spread_join(named, persons, "person_id", "left", hot=hot)
     return detail.select(*facts.columns, "company_name", "city", "status")
 
 
@@ -61,5 +62,5 @@ def publish_disbursement_detail(
     disbursements: DataFrame, clients: DataFrame, companies: DataFrame, path: str
 ) -> DataFrame:
     """Replace the stored table at ``path`` by ``disbursement_detail``, split by opening month."""
-    table = StoredTable(disbursements.sparkSession, path, partition_by=["opened_month"])
+    table = StoredTable(disbursements.sparkSession, path, partition_by="opened_month")
     return table.replace(disbursement_detail(disbursements, clients, companies))

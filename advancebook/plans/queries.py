@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.credit import DEFAULT_ISSUER_TYPE
 from advancebook.operators import enrichment
-from advancebook.plans import layouts, loading, merges, publishing, rebuild, update
+from advancebook.plans import inquiry, layouts, loading, merges, publishing, rebuild, update
+from advancebook.plans.history import RegisterHistory
+from advancebook.reports.presets import USUAL_REQUESTS
 from advancebook.schemas import (
     CLIENT_FEED,
     CLIENTS,
@@ -24,19 +26,29 @@ from advancebook.schemas import (
 from advancebook.sources.catalog import add_text_column, recreate_table, working_database
 from advancebook.sources.delimited import parse_lines
 from advancebook.sources.folder import DataFolder
+from advancebook.sources.portfolio import Portfolio, disbursement_table
 from advancebook.sources.scratch import scratch_path
 from advancebook.sources.stored import working_copy, working_table
 
 
 def portfolio_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the database, reports and export from the delimited sources; give control totals."""
-    output_dir = scratch_path(spark, "portfolio")
-    return rebuild.rebuild_portfolio(spark, data_dir, output_dir, working_database(spark))
+    folder, database = scratch_path(spark, "portfolio"), working_database(spark, "rebuild")
+    return rebuild.rebuild_portfolio(spark, data_dir, folder, database)
 
 
 def portfolio_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all three feeds to the stored tables; give the status summary that results."""
-    return update.update_portfolio(spark, data_dir, scratch_path(spark, "portfolio"))
+    folder, database = scratch_path(spark, "portfolio"), working_database(spark, "update")
+    return update.update_portfolio(spark, data_dir, folder, database)
+
+
+def portfolio_inquiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and update a portfolio, then look clients up in its stored, indexed tables."""
+    folder = scratch_path(spark, "portfolio")
+    rebuild.load_portfolio(DataFolder(spark, data_dir), Portfolio(spark, folder), run_id="load")
+    update.update_portfolio(spark, data_dir, folder, working_database(spark, "inquiry"))
+    return inquiry.inquire(spark, folder, USUAL_REQUESTS)[inquiry.LOOKUPS]
 
 
 def load_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +105,7 @@ def update_client_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_issuer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a type column to the stored issuers, with a default for existing and later rows."""
-    name = f"{working_database(spark)}.{ISSUERS.name}"
+    name = f"{working_database(spark)}.typed_{ISSUERS.name}"
     recreate_table(DataFolder(spark, data_dir).read(ISSUERS), name)
     add_text_column(spark, name, "entity_type", DEFAULT_ISSUER_TYPE)
     return spark.table(name)
@@ -108,7 +120,7 @@ def append_new_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     feed = data.read(DISBURSEMENT_FEED)
     last_month = feed.agg(F.date_trunc("month", F.max("recorded_at"))).scalar()
-    table = working_table(spark, DISBURSEMENTS.name)
+    table = disbursement_table(spark, scratch_path(spark, DISBURSEMENTS.name))
     merges.store_history(table, data.disbursements)
     for arrived in (feed.where(F.col("recorded_at") < last_month), feed):
         merges.append_disbursements(table, arrived)
@@ -118,10 +130,10 @@ def append_new_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_writeoff_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later write-offs and their corrections into the stored disbursements."""
     data = DataFolder(spark, data_dir)
+    table = disbursement_table(spark, scratch_path(spark, DISBURSEMENTS.name))
+    merges.store_history(table, data.disbursements)
     merged = merges.merge_writeoff_notices(
-        working_copy(data.disbursements, DISBURSEMENTS.name),
-        data.read(WRITEOFF_NOTICES),
-        unmatched=working_table(spark, "unmatched_notices"),
+        table, data.read(WRITEOFF_NOTICES), unmatched=working_table(spark, "unmatched_notices")
     )
     return merged.select(*DISBURSEMENTS.columns, "notice_id")
 
@@ -137,6 +149,14 @@ def upsert_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.select(*CLIENTS.columns, "action")
 
 
+def client_register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of each client's name and city, with the time during which it held."""
+    data = DataFolder(spark, data_dir)
+    history = RegisterHistory(spark, scratch_path(spark, "register_history"))
+    history.start(data.clients)
+    return history.merge(data.read(CLIENT_FEED))
+
+
 def refresh_client_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored statuses up to date with the feed; give the clients that changed."""
     data = DataFolder(spark, data_dir)

@@ -1,47 +1,37 @@
 """The full rebuild: from the four delimited sources to a database, its reports and the export.
 
-Under the output folder it writes ``tables/<name>`` and ``reports/<name>`` as stored tables, and
+Under the output folder it writes the ``Portfolio``, ``reports/<name>`` as stored tables, and
 ``exports/<run id>/surname_uptake.csv``. Every write is all or nothing and carries the run's id.
 Starting again with the same id resumes after the finished steps; a new id rebuilds everything.
 """
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.money import sum_amounts
-from advancebook.operators.enrichment import (
-    enrich_disbursements,
-    with_clean_tax_id,
-    with_issuer_type,
-    with_status,
-)
+from advancebook.operators.enrichment import with_clean_tax_id, with_issuer_type
 from advancebook.operators.grouping import union_all
+from advancebook.plans.indexing import refresh_indexes, store_register
 from advancebook.plans.loading import warning_report
+from advancebook.plans.merges import store_history
 from advancebook.plans.publishing import export_surname_uptake
-from advancebook.quality.profile import control_counts
-from advancebook.reports import companies as company_reports
-from advancebook.reports import losses, status, surnames
-from advancebook.reports.presets import BOTH_SURNAMES, EITHER_SURNAME, FUNNEL_SURNAME
+from advancebook.reports.standard import standard_reports
 from advancebook.schemas import CLIENTS, COMPANIES, DISBURSEMENTS, ISSUERS, TABLES, TableSpec
-from advancebook.sources.catalog import register_table, reset_database
+from advancebook.session import side_by_side
 from advancebook.sources.delimited import parse_lines
 from advancebook.sources.filesystem import Location
 from advancebook.sources.folder import DataFolder
+from advancebook.sources.portfolio import Portfolio
 from advancebook.sources.stored import StoredTable
 
 logger = logging.getLogger(__name__)
 
-# Independent steps are submitted side by side, so that small ones fill the gaps of large ones.
-CONCURRENT_STEPS = 6
-
 
 def rebuild_portfolio(
     spark: SparkSession,
@@ -52,23 +42,48 @@ def rebuild_portfolio(
 ) -> DataFrame:
     """Load, enrich, report and export, and return the control totals of the written tables.
 
-    The database is dropped and recreated only once its new tables are written, so until then its
-    users keep seeing the previous build.
+    The database is emptied and filled again only once its new tables are written, so until then
+    its users keep seeing the previous build. Feed records that were applied to that build count as
+    new again.
     """
-    run = _Run(DataFolder(spark, input_dir), output_dir, run_id or uuid.uuid4().hex)
-    logger.info("rebuilding %s as run %s", output_dir, run.run_id)
-    tables = run.load_tables()
-    _side_by_side(
-        spark,
-        [
-            *(partial(run.store, f"reports/{name}", make) for name, make in _reports(tables)),
-            partial(run.export, tables),
-            partial(run.recreate_database, database),
-        ],
-    )
+    portfolio, run_id = Portfolio(spark, output_dir), run_id or uuid.uuid4().hex
+    logger.info("rebuilding %s as run %s", output_dir, run_id)
+    load_portfolio(DataFolder(spark, input_dir), portfolio, run_id)
+    tables = {spec: portfolio.table(spec.name).read() for spec in TABLES}
+    reports = {"warning_report": partial(warning_report, tables), **standard_reports(portfolio)}
+    run = _Run(portfolio, run_id)
+    steps = [partial(run.store_report, name, make) for name, make in reports.items()]
+    side_by_side(spark, [partial(run.open_database, database), run.export, *steps])
     return control_totals(tables)
 
 
+def load_portfolio(inputs: DataFolder, portfolio: Portfolio, run_id: str) -> None:
+    """Store the four enriched tables. Client statuses wait for the disbursements."""
+
+    def parsed(spec: TableSpec) -> DataFrame:
+        return parse_lines(inputs.lines(spec), spec)
+
+    def load(spec: TableSpec, store: Callable[[StoredTable, DataFrame], object]) -> None:
+        table = portfolio.table(spec.name)
+        if table.last_write_id() != run_id:
+            logger.info("loading %s", spec.name)
+            store(table, parsed(spec))
+
+    def load_lending() -> None:
+        load(DISBURSEMENTS, lambda table, rows: store_history(table, rows, run_id))
+        store_register(portfolio, parsed(CLIENTS), run_id)
+
+    def load_register(spec: TableSpec, enrich: Callable[[DataFrame], DataFrame]) -> None:
+        load(spec, lambda table, rows: table.replace(enrich(rows), run_id))
+
+    steps = [
+        load_lending,
+        partial(load_register, COMPANIES, with_clean_tax_id),
+        partial(load_register, ISSUERS, with_issuer_type),
+    ]
+    side_by_side(inputs.spark, steps)
+
+
 def control_totals(tables: dict[TableSpec, DataFrame]) -> DataFrame:
     """Rows per table and value of its derived column, with the money of the disbursements."""
     has_tax_id = F.col("tax_id_clean") != ""
@@ -91,83 +106,25 @@ def control_totals(tables: dict[TableSpec, DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Run:
-    """The steps of one run, each of which does nothing if the run has already finished it."""
+    """The later steps of one run, none of which writes again what the run has finished."""
 
-    inputs: DataFolder
-    output_dir: str
+    portfolio: Portfolio
     run_id: str
 
-    def load_tables(self) -> dict[TableSpec, DataFrame]:
-        """Store the four enriched tables. Client statuses wait for the disbursements."""
+    def open_database(self, database: str) -> None:
+        """Index the clients, empty the database and enter the tables."""
+        refresh_indexes(self.portfolio)
+        self.portfolio.enter_in_catalog(database, reset=True)
 
-        def load_lending() -> None:
-            disbursements = self._load(DISBURSEMENTS, enrich_disbursements)
-            self._load(CLIENTS, partial(with_status, disbursements=disbursements))
+    def store_report(self, name: str, make: Callable[[], DataFrame]) -> None:
+        """Store what ``make`` gives under ``reports``."""
+        table = StoredTable(self.portfolio.spark, f"{self.portfolio.path}/reports/{name}")
+        if table.last_write_id() != self.run_id:
+            logger.info("writing %s", name)
+            table.replace(make(), self.run_id)
 
-        steps = [
-            load_lending,
-            partial(self._load, COMPANIES, with_clean_tax_id),
-            partial(self._load, ISSUERS, with_issuer_type),
-        ]
-        _side_by_side(self.inputs.spark, steps)
-        return {spec: self._table(f"tables/{spec.name}").read() for spec in TABLES}
-
-    def store(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """Store what ``make`` gives as the table ``name``, and return it as stored."""
-        table = self._table(name)
-        if table.written_by(self.run_id):
-            logger.info("%s is already written", name)
-            return table.read()
-        logger.info("writing %s", name)
-        return table.replace(make(), self.run_id)
-
-    def export(self, tables: dict[TableSpec, DataFrame]) -> None:
+    def export(self) -> None:
         """Write the surname file."""
-        path = f"{self.output_dir}/exports/{self.run_id}/surname_uptake.csv"
-        if not Location(self.inputs.spark, path).exists():
-            export_surname_uptake(tables[CLIENTS], tables[DISBURSEMENTS], path)
-
-    def recreate_database(self, database: str) -> None:
-        """Drop and create the database, and enter the four tables."""
-        reset_database(self.inputs.spark, database)
-        for spec in TABLES:
-            register_table(self._table(f"tables/{spec.name}"), f"{database}.{spec.name}")
-
-    def _load(self, spec: TableSpec, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return self.store(
-            f"tables/{spec.name}", lambda: enrich(parse_lines(self.inputs.lines(spec), spec))
-        )
-
-    def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.inputs.spark, f"{self.output_dir}/{name}")
-
-
-def _reports(tables: dict[TableSpec, DataFrame]) -> Iterable[tuple[str, Callable[[], DataFrame]]]:
-    """The reports of a rebuild by name, each planned only when it is called."""
-    disbursements, clients, companies = tables[DISBURSEMENTS], tables[CLIENTS], tables[COMPANIES]
-    by_client = {"clients": clients, "disbursements": disbursements}
-    by_company = {"companies": companies, "disbursements": disbursements}
-    reports = [
-        partial(warning_report, tables),
-        partial(control_counts, companies=companies, **by_client),
-        partial(losses.lowest_loss_disbursements, disbursements),
-        partial(losses.highest_loss_disbursements, **by_client),
-        partial(losses.highest_loss_surnames, **by_client),
-        partial(company_reports.top_companies_by_disbursements, **by_company),
-        partial(company_reports.monthly_top_companies, **by_company),
-        partial(surnames.top_maternal_per_paternal, **by_client),
-        partial(surnames.surname_funnel, surname=FUNNEL_SURNAME, **by_client),
-        partial(surnames.either_surname_borrower_count, **EITHER_SURNAME, **by_client),
-        partial(surnames.surname_pair_uptake, **BOTH_SURNAMES, **by_client),
-        partial(status.status_summary, **by_client),
-        partial(status.status_matrix, companies=companies, **by_client),
-    ]
-    return [(report.func.__name__, report) for report in reports]
-
-
-def _side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
-    """Run the steps concurrently, wait for all of them, and raise the first failure."""
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+        path = f"{self.portfolio.path}/exports/{self.run_id}/surname_uptake.csv"
+        if not Location(self.portfolio.spark, path).exists():
+            export_surname_uptake(self.portfolio.clients, self.portfolio.disbursements, path)

@@ -1,51 +1,61 @@
 """The regular update: all three feeds applied to the stored portfolio, in the order they need."""
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advancebook.operators.enrichment import with_status
+from advancebook.operators.enrichment import with_clean_tax_id, with_issuer_type
 from advancebook.plans import merges
+from advancebook.plans.indexing import refresh_indexes, register_is_current, store_register
 from advancebook.reports.status import status_summary
 from advancebook.schemas import (
     CLIENT_FEED,
-    CLIENTS,
+    COMPANIES,
     DISBURSEMENT_FEED,
     DISBURSEMENTS,
+    ISSUERS,
     WRITEOFF_NOTICES,
 )
 from advancebook.sources.folder import DataFolder
-from advancebook.sources.stored import StoredTable
+from advancebook.sources.portfolio import Portfolio
 
 logger = logging.getLogger(__name__)
 
 
-def update_portfolio(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """Bring the tables under ``store_dir`` up to date with the feeds; return the status summary.
+def update_portfolio(
+    spark: SparkSession, data_dir: str, portfolio_dir: str, database: str = "portfolio"
+) -> DataFrame:
+    """Bring the portfolio up to date with the feeds in ``data_dir``; return the status summary.
 
-    The first run starts from the disbursements and clients in ``data_dir``; later runs read only
-    its feeds, which may repeat earlier records. New advances go in before the notices that may name
-    them. Statuses are then computed afresh, because a notice can also withdraw a write-off.
-    Records that cannot be applied are kept in ``unmatched_notices`` and ``rejected_clients``.
+    The portfolio is one that a rebuild wrote; an empty folder starts from the typed tables in
+    ``data_dir``. The feeds may repeat earlier records, and a run that finds nothing new writes no
+    rows. New advances go in before the notices that may name them. Statuses are then computed
+    afresh, because a notice can also withdraw a write-off. Records that cannot be applied are kept
+    in ``unmatched_notices`` and ``rejected_clients``. After a stop, simply run it again.
     """
-    data = DataFolder(spark, data_dir)
-
-    def table(name: str) -> StoredTable:
-        return StoredTable(spark, f"{store_dir}/{name}")
-
-    book, register = table(DISBURSEMENTS.name), table(CLIENTS.name)
+    data, portfolio = DataFolder(spark, data_dir), Portfolio(spark, portfolio_dir)
+    book = portfolio.table(DISBURSEMENTS.name)
     if not book.exists():
         merges.store_history(book, data.disbursements)
-    if not register.exists():
-        register.replace(data.clients)
+    for spec, enrich in ((COMPANIES, with_clean_tax_id), (ISSUERS, with_issuer_type)):
+        if not portfolio.table(spec.name).exists():
+            portfolio.table(spec.name).replace(enrich(data.read(spec)))
 
     logger.info("appending new disbursements")
     merges.append_disbursements(book, data.read(DISBURSEMENT_FEED))
     logger.info("merging write-off notices")
-    disbursements = merges.merge_writeoff_notices(
-        book, data.read(WRITEOFF_NOTICES), table("unmatched_notices")
+    merges.merge_writeoff_notices(
+        book, data.read(WRITEOFF_NOTICES), portfolio.table("unmatched_notices")
     )
     logger.info("upserting clients and their statuses")
-    merges.upsert_clients(register, data.read(CLIENT_FEED), table("rejected_clients"))
-    clients = register.update(lambda rows: with_status(rows, disbursements))
-    return status_summary(clients, disbursements)
+    clients = portfolio.clients if portfolio.exists() else data.clients
+    changes = merges.client_changes(
+        clients, data.read(CLIENT_FEED), portfolio.table("rejected_clients")
+    )
+    if not register_is_current(portfolio) or not changes.isEmpty():
+        changed = merges.with_changes(clients, changes).drop("action")
+        store_register(portfolio, changed, uuid.uuid4().hex)
+    refresh_indexes(portfolio)
+    portfolio.enter_in_catalog(database)
+    return status_summary(portfolio.clients, portfolio.disbursements)

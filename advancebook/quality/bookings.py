@@ -15,6 +15,7 @@ from advancebook.operators.enrichment import ensure_opened_date, only_dated
 from advancebook.operators.grouping import label_rows
 from advancebook.operators.joins import narrow_to, spread_join
 from advancebook.operators.sampling import sample_per_group
+from advancebook.operators.sizing import for_reuse
 from advancebook.schemas import DISBURSEMENTS, MONEY_TOTAL
 
 
@@ -36,20 +37,22 @@ def repeated_disbursements(
 def match_reversals(disbursements: DataFrame) -> DataFrame:
     """Each day's reversals of an amount, with the last day up to then on which it was paid out.
 
-    A reversal is a dated, negative amount; it undoes an advance of the same company, person and
-    size. ``over_reversed`` marks where more such advances have been reversed than paid.
+    A reversal is a negative amount; it undoes an advance of the same company, person and size.
+    ``over_reversed`` marks where more such advances have been reversed than paid. Rows without a
+    valid date get the benefit of the doubt: payouts count as the first, and reversals, which have
+    a null ``reversed_date``, as the last.
     """
     advance = ["group_key", "person_id", "size"]
     amount, opened = F.col("amount"), F.col("opened_date")
     keyed = disbursements.withColumns({"group_key": group_key(), "size": F.abs(amount)})
-    reversed_advances = keyed.where(amount < 0).select(advance).distinct()
-    nearby = narrow_to(keyed, keyed.where(amount < 0).select("person_id"))
-    so_far = Window.partitionBy(advance).orderBy(opened)
+    reversed_advances = for_reuse(keyed.where(amount < 0).select(advance).distinct())
+    nearby = narrow_to(keyed, reversed_advances.select("person_id"))
+    so_far = Window.partitionBy(advance).orderBy("is_last", opened.asc_nulls_first())
     paid_date = F.max(F.when(F.col("payouts") > 0, opened)).over(so_far)
     standing = F.sum(F.col("payouts") - F.col("reversals")).over(so_far)
     return (
-        only_dated(spread_join(nearby, reversed_advances, advance, "left_semi"))
-        .groupBy(*advance, opened)
+        ensure_opened_date(spread_join(nearby, reversed_advances, advance, "left_semi"))
+        .groupBy(*advance, opened, (opened.isNull() & (amount < 0)).alias("is_last"))
         .agg(F.count_if(amount > 0).alias("payouts"), F.count_if(amount < 0).alias("reversals"))
         .select(
             "group_key",

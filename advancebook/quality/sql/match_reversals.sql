@@ -1,14 +1,14 @@
-WITH dated AS (SELECT * FROM $advances WHERE opened_date IS NOT NULL),
-reversed AS (
+WITH reversed AS (
     SELECT group_key, person_id, -amount AS amount, opened_date AS reversed_date,
            count(*) AS reversals
-    FROM dated
-    WHERE dated.amount < 0
+    FROM $advances a
+    WHERE a.amount < 0
     GROUP BY ALL
 )
-SELECT r.*, max(opened_date) FILTER (dated.amount > 0) AS paid_date,
-       (reversed_date - paid_date)::INT AS days_after, sum(dated.amount) < 0 AS over_reversed
+SELECT r.*, max(opened_date) FILTER (a.amount > 0) AS paid_date,
+       (reversed_date - paid_date)::INT AS days_after, sum(a.amount) < 0 AS over_reversed
 FROM reversed r
-JOIN dated ON dated.group_key = r.group_key AND dated.person_id = r.person_id
-          AND abs(dated.amount) = r.amount AND opened_date <= reversed_date
+JOIN $advances a ON a.group_key = r.group_key AND a.person_id = r.person_id
+                AND abs(a.amount) = r.amount
+WHERE reversed_date IS NULL OR coalesce(opened_date <= reversed_date, a.amount > 0)
 GROUP BY r.group_key, r.person_id, r.amount, reversed_date, reversals

@@ -13,7 +13,7 @@ from advancebook.functions.text import fold
 from advancebook.operators.enrichment import ensure_commission, only_dated
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join, without_keys
-from advancebook.operators.ranking import top_per_group, with_shared_rank
+from advancebook.operators.ranking import top_per_group, with_neighbour, with_shared_rank
 from advancebook.operators.rollups import company_names, lending_totals
 from advancebook.schemas import MONEY_TOTAL
 from advancebook.sources.scratch import materialize
@@ -140,27 +140,20 @@ def company_month_trend(disbursements: DataFrame) -> DataFrame:
 def company_moves(disbursements: DataFrame) -> DataFrame:
     """How often, and how many, borrowers went from one company to another.
 
-    Only the few persons with more than one code have their visits ordered, by day and code. A
-    pooled id can have very many, so they are first ordered within each day; only a day's first and
-    last visit are then ordered across days.
+    Only the few persons with more than one code have their visits ordered, by day and code.
     """
     coded = disbursements.where(F.col("group_code") != "").select(
         "person_id", "opened_text", fold("group_code").alias("to_key")
     )
-    has_moved = (F.min("to_key") != F.max("to_key")).alias("has_moved")
-    movers = coded.groupBy("person_id").agg(has_moved).where("has_moved")
+    codes = coded.select("person_id", "to_key").distinct().groupBy("person_id").count()
     visits = (
-        only_dated(spread_join(coded, movers, "person_id"))
+        only_dated(spread_join(coded, codes.where(F.col("count") > 1), "person_id"))
         .select("person_id", "opened_date", "to_key")
         .distinct()
     )
-    same_day = Window.partitionBy("person_id", "opened_date").orderBy("to_key")
-    earlier, later = F.lag("to_key").over(same_day), F.lead("to_key").over(same_day)
-    inner_day = F.when(earlier.isNotNull() & later.isNotNull(), F.col("opened_date"))
-    across_days = Window.partitionBy("person_id", "inner_day").orderBy("opened_date", "to_key")
+    in_order = {"group": "person_id", "period": "opened_date", "order": "to_key"}
     return (
-        visits.withColumns({"earlier": earlier, "inner_day": inner_day})
-        .withColumn("from_key", F.coalesce("earlier", F.lag("to_key").over(across_days)))
+        with_neighbour(visits, "from_key", F.col("to_key"), -1, **in_order)
         .where(F.col("from_key") != F.col("to_key"))
         .groupBy("from_key", "to_key")
         .agg(F.count("*").alias("moves"), F.count_distinct("person_id").alias("persons"))

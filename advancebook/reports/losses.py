@@ -11,6 +11,7 @@ from advancebook.functions.text import fold
 from advancebook.operators.enrichment import only_dated, with_dates
 from advancebook.operators.grouping import cube_level, sum_by_folded
 from advancebook.operators.joins import spread_join
+from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import join_borrowing, lending_totals, per_borrower
 from advancebook.schemas import DISBURSEMENTS, MONEY_TOTAL
 
@@ -39,23 +40,21 @@ def lowest_loss_disbursements(disbursements: DataFrame, k: int = 1) -> DataFrame
 def highest_loss_disbursements(
     disbursements: DataFrame, clients: DataFrame, k: int = 1
 ) -> DataFrame:
-    """The ``k`` disbursements of known clients that lost the largest share of their amount.
+    """The ``k`` pairs of a disbursement and a row of its client with the largest share lost.
 
-    A client registered under several surnames is shown under the first in folded order.
+    A client with several rows gives as many pairs, of which no more than ``k`` can be needed.
     """
-    surname = F.struct(fold("paternal").alias("folded"), F.col("paternal").alias("spelled"))
-    surnames = clients.groupBy(F.col("client_id").alias("person_id")).agg(
-        F.min(surname).alias("surname")
+    rows = clients.select(
+        F.col("client_id").alias("person_id"), fold("paternal").alias("folded"), "paternal"
     )
+    surnames = top_per_group(rows, ["person_id"], ["folded", "paternal"], k)
     lost = disbursements.where(is_lost()).select("person_id", "writeoff_amount", "amount")
     return (
         spread_join(lost, surnames, "person_id")
         .withColumn("loss_pct", loss_percentage())
-        .orderBy(
-            F.desc("loss_pct"), "surname.folded", "writeoff_amount", "amount", "surname.spelled"
-        )
+        .orderBy(F.desc("loss_pct"), "folded", "writeoff_amount", "amount", "paternal")
         .limit(k)
-        .select(F.col("surname.spelled").alias("paternal"), "writeoff_amount", "amount", "loss_pct")
+        .select("paternal", "writeoff_amount", "amount", "loss_pct")
     )
 
 

@@ -1,4 +1,6 @@
-"""The surname cohorts and client lookups that the business follows."""
+"""The surname cohorts, client lookups and closes that the business follows."""
+
+from datetime import date
 
 from advancebook.operators.search import contains, equals, starts_with
 
@@ -22,3 +24,9 @@ CONTAINS_SEARCHES = {
 }
 CITY_PREFIX = starts_with("city", "LEON")
 SEARCH_WORDS = "JUAN LOPEZ LEON"
+USUAL_REQUESTS = {
+    "surname": [equals("paternal", "Ordúñiga")],
+    "name": [equals("first_name", "Juan"), equals("paternal", "Martínez")],
+    "city": [starts_with("city", "Puebla")],
+}
+CLOSES = (date(2022, 3, 31), date(2022, 4, 30), date(2022, 5, 31), date(2022, 6, 30))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advancebook.operators.enrichment import with_status
 from advancebook.operators.grouping import distinct_texts
-from advancebook.operators.search import find_all, find_words, run_searches
-from advancebook.operators.sizing import for_reuse
+from advancebook.operators.search import find_words
 from advancebook.reports import borrowers, companies, estimates, losses, presets, status, surnames
-from advancebook.schemas import CLIENT_TEXTS
+from advancebook.reports.closes import restatements
+from advancebook.reports.lookups import search_clients
+from advancebook.schemas import CLIENT_TEXTS, DISBURSEMENT_FEED, WRITEOFF_NOTICES
 from advancebook.sources.folder import DataFolder
 from advancebook.sources.stored import working_table
 
@@ -40,6 +40,13 @@ def vintage_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.vintage_loss_curves(DataFolder(spark, data_dir).disbursements)
 
 
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each opening month's totals as known at every close, and how late records restated them."""
+    data = DataFolder(spark, data_dir)
+    feeds = data.read(DISBURSEMENT_FEED), data.read(WRITEOFF_NOTICES)
+    return restatements(data.disbursements, *feeds, presets.CLOSES)
+
+
 def top_company_by_disbursements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company with the most disbursements."""
     data = DataFolder(spark, data_dir)
@@ -149,30 +156,23 @@ def top_maternal_per_paternal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_clients_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by a whole surname, first name or city."""
-    data = DataFolder(spark, data_dir)
-    found = run_searches(data.clients, presets.EXACT_SEARCHES)
-    return with_status(for_reuse(found), data.disbursements)
+    return search_clients(DataFolder(spark, data_dir), presets.EXACT_SEARCHES)
 
 
 def search_clients_two_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by two fields at once."""
-    data = DataFolder(spark, data_dir)
-    found = run_searches(data.clients, presets.TWO_FIELD_SEARCHES)
-    return with_status(for_reuse(found), data.disbursements)
+    return search_clients(DataFolder(spark, data_dir), presets.TWO_FIELD_SEARCHES)
 
 
 def search_clients_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by the start of their city."""
-    data = DataFolder(spark, data_dir)
-    found = find_all(data.clients, presets.CITY_PREFIX)
-    return with_status(for_reuse(found), data.disbursements)
+    found = search_clients(DataFolder(spark, data_dir), {"city": [presets.CITY_PREFIX]})
+    return found.drop("search")
 
 
 def search_clients_contains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients and their status, looked up by any part of their first name or city."""
-    data = DataFolder(spark, data_dir)
-    found = run_searches(data.clients, presets.CONTAINS_SEARCHES)
-    return with_status(for_reuse(found), data.disbursements)
+    return search_clients(DataFolder(spark, data_dir), presets.CONTAINS_SEARCHES)
 
 
 def search_clients_by_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from advancebook.functions.credit import (
     loss_date,
 )
 from advancebook.functions.dates import month_start
-from advancebook.functions.money import or_zero, sum_amounts, total
+from advancebook.functions.money import or_zero, total
 from advancebook.functions.text import fold
 from advancebook.operators.enrichment import ensure_opened_date, only_dated
-from advancebook.operators.joins import spread_join
-from advancebook.operators.rollups import blocked_clients, client_copies, client_ids, per_borrower
+from advancebook.operators.grouping import union_all
+from advancebook.operators.joins import hot_keys, spread_join
+from advancebook.operators.rollups import client_copies, client_ids, per_borrower, standing_totals
+from advancebook.operators.sizing import for_reuse
 
 
 def person_credit_flags(disbursements: DataFrame) -> DataFrame:
@@ -31,21 +33,18 @@ def person_credit_flags(disbursements: DataFrame) -> DataFrame:
 def status_summary(clients: DataFrame, disbursements: DataFrame) -> DataFrame:
     """Clients, payouts and write-offs per status, most clients first.
 
-    ``disbursements`` counts positive amounts only, while ``amount`` also nets out reversals.
+    ``disbursements`` counts positive amounts only, while ``amount`` also nets out reversals. If the
+    clients carry their stored totals, the disbursements are not read.
     """
-    borrowing = per_borrower(
-        disbursements,
-        F.count("*").alias("advances"),
-        F.count_if(F.col("amount") > 0).alias("payouts"),
-        F.count_if(is_lost()).alias("writeoffs"),
-        sum_amounts("amount").alias("amount"),
-        sum_amounts("writeoff_amount").alias("writeoff_amount"),
-    )
+    if "lending" in clients.columns:
+        persons = clients.groupBy("client_id", "lending").agg(F.count("*").alias("copies"))
+        persons = persons.select("client_id", "copies", "lending.*")
+    else:
+        borrowing = per_borrower(disbursements, *standing_totals())
+        persons = client_copies(clients).join(borrowing, "client_id", "left")
     copies = F.col("copies")
     return (
-        client_copies(clients)
-        .join(borrowing, "client_id", "left")
-        .groupBy(client_status("advances", "writeoffs").alias("status"))
+        persons.groupBy(client_status("disbursements", "writeoffs").alias("status"))
         .agg(
             F.count("client_id").alias("clients"),
             or_zero(F.sum(copies * F.col("payouts"))).alias("disbursements"),
@@ -61,30 +60,38 @@ def status_matrix(clients: DataFrame, disbursements: DataFrame, companies: DataF
     """Companies, clients, disbursements and amount per company status and client status.
 
     Only disbursements with a known client and company count. ``rank`` numbers the rows of each
-    client status in the order of their company statuses.
+    client status in the order of their company statuses. A stored client status is used as it is.
+
+    Companies and clients are counted apart, each from hash aggregates, so that only one row per
+    company is sorted to choose a spelling.
     """
-    advances = disbursements.select(F.col("person_id").alias("client_id"), group_key(), "amount")
-    accounts = advances.groupBy("client_id", "group_key").agg(
-        F.count("*").alias("advances"), sum_amounts("amount").alias("amount")
-    )
-    status = F.when(F.col("blocked"), BLOCKED).otherwise(ACTIVE)
-    persons = (
-        client_copies(clients)
-        .join(blocked_clients(disbursements), "client_id", "left")
-        .select("client_id", "copies", status.alias("status"))
+    accounts = for_reuse(
+        disbursements.groupBy(F.col("person_id").alias("client_id"), group_key()).agg(
+            *standing_totals()
+        )
     )
     standings = companies.groupBy(group_key(), fold("company_status").alias("status_key")).agg(
         F.min("company_status").alias("company_status"), F.count("*").alias("entries")
     )
-    for register, key in ((persons, "client_id"), (standings, "group_key")):
-        accounts = spread_join(accounts, register, key, keys_like=advances)
-    repeats = F.col("copies") * F.col("entries")
-    cells = accounts.groupBy("status_key", "status").agg(
+    hot = hot_keys(accounts, "client_id", "group_key")
+    rated = spread_join(accounts, _borrower_statuses(clients, accounts), "client_id", hot=hot)
+    per_company = rated.groupBy("group_key", "status").agg(
+        F.sum(F.col("copies") * F.col("disbursements")).alias("disbursements"),
+        total(F.col("copies") * F.col("amount")).alias("amount"),
+    )
+    cell = ["status_key", "status"]
+    clients_per_cell = (
+        spread_join(rated, standings.select("group_key", "status_key"), "group_key", hot=hot)
+        .groupBy(cell)
+        .agg(F.count_distinct("client_id").alias("clients"))
+    )
+    parts = union_all([per_company.join(standings, "group_key"), clients_per_cell])
+    cells = parts.groupBy(cell).agg(
         F.min("company_status").alias("company_status"),
-        F.count_distinct("group_key").alias("companies"),
-        F.count_distinct("client_id").alias("clients"),
-        F.sum(repeats * F.col("advances")).alias("disbursements"),
-        total(repeats * F.col("amount")).alias("amount"),
+        F.count("group_key").alias("companies"),
+        F.sum("clients").alias("clients"),
+        F.sum(F.col("entries") * F.col("disbursements")).alias("disbursements"),
+        total(F.col("entries") * F.col("amount")).alias("amount"),
     )
     rank = F.row_number().over(Window.partitionBy("status").orderBy("status_key"))
     figures = ["companies", "clients", "disbursements", "amount"]
@@ -95,6 +102,16 @@ def status_matrix(clients: DataFrame, disbursements: DataFrame, companies: DataF
     )
 
 
+def _borrower_statuses(clients: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per ``client_id``: its register rows as ``copies``, and its ``status`` if it has borrowed."""
+    if "status" in clients.columns:
+        return clients.groupBy("client_id", "status").agg(F.count("*").alias("copies"))
+    losses = accounts.where(F.col("writeoffs") > 0).groupBy("client_id").count()
+    status = F.when(F.col("count") > 0, BLOCKED).otherwise(ACTIVE).alias("status")
+    rated = client_copies(clients).join(losses, "client_id", "left")
+    return rated.select("client_id", "copies", status)
+
+
 def disbursements_after_block(disbursements: DataFrame) -> DataFrame:
     """Advances opened after their person's first dated loss, which should have blocked them."""
     blocks = (

@@ -3,8 +3,10 @@
 No job depends on them for its result, so any other session works too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,6 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Independent steps are submitted side by side, so that small ones fill the gaps of large ones.
+CONCURRENT_STEPS = 6
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,3 +47,11 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, which also sizes salts, buckets and clustered files."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
+    """Run the steps concurrently, wait for all of them, and raise the first failure."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

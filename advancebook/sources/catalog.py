@@ -1,34 +1,63 @@
 """Databases and tables in the Spark catalog, for people who query the portfolio with SQL.
 
-Dropping a database or a managed table makes Spark delete its folder. These functions therefore
-drop one only if that folder is empty or lies in the running application's own scratch space.
+Dropping a database or a managed table makes Spark delete its folder. The library's own tables are
+therefore external, so that it can always replace them, and files go only if the running
+application made them.
 """
 
-import uuid
+import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from advancebook.sources.filesystem import Location
+from advancebook.sources.filesystem import Location, OwnFolder
 from advancebook.sources.scratch import scratch_path, scratch_root
-from advancebook.sources.stored import StoredTable
+from advancebook.sources.stored import NULL_PARTITION, VERSION, StoredTable
 
+logger = logging.getLogger(__name__)
 
-def reset_database(spark: SparkSession, name: str) -> None:
-    """Drop the database, if there is one, and create it empty.
+_DATABASE_COMMENT = "Kept by advancebook"
 
-    The database's own folder is scratch space. Tables that are to last keep their files elsewhere
-    and are entered with ``register_table``.
+# The folders of the tables that this application has created, by their full path.
+_table_folders: dict[str, OwnFolder] = {}
+
+
+def reset_database(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    """Make ``name`` a database without the tables it had, in ``folder`` or else in scratch space.
+
+    Managed tables that people saved in a lasting database are their data, and stay. Someone else's
+    database that holds files is refused.
     """
+    location = _literal(external_path(spark, folder or scratch_path(spark, "db")))
     if spark.catalog.databaseExists(name):
-        _refuse_foreign_files(spark, name, spark.catalog.getDatabase(name).locationUri)
+        database = spark.catalog.getDatabase(name)
+        if database.description != _DATABASE_COMMENT:
+            _refuse_foreign_files(spark, name, database.locationUri)
+        tables = spark.sql(f"SHOW TABLES IN {_quoted(name)}").where("NOT isTemporary")
+        for table in tables.collect():
+            try:
+                drop_table(spark, f"{name}.{table.tableName}")
+            except PermissionError:
+                logger.info("keeping the managed table %s.%s", name, table.tableName)
+        if not _is_scratch(spark, database.locationUri):
+            spark.sql(f"ALTER DATABASE {_quoted(name)} SET LOCATION {location}")
+            return
         spark.sql(f"DROP DATABASE {_quoted(name)} CASCADE")
-    spark.sql(f"CREATE DATABASE {_quoted(name)} LOCATION {_literal(scratch_path(spark, 'db'))}")
+    spark.sql(f"CREATE DATABASE {_quoted(name)} COMMENT '{_DATABASE_COMMENT}' LOCATION {location}")
+
+
+def ensure_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create the database in ``folder`` unless the catalog has it."""
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} COMMENT '{_DATABASE_COMMENT}' "
+        f"LOCATION {_literal(external_path(spark, folder))}"
+    )
 
 
-def working_database(spark: SparkSession) -> str:
-    """Create a database with a new name for tables that end with the application."""
-    name = f"advancebook_{uuid.uuid4().hex}"
-    reset_database(spark, name)
+def working_database(spark: SparkSession, purpose: str = "tables") -> str:
+    """The application's one database for a purpose; its files end with the application."""
+    name = re.sub(r"\W", "_", f"advancebook_{spark.sparkContext.applicationId}_{purpose}").lower()
+    ensure_database(spark, name, scratch_path(spark, "db"))
     return name
 
 
@@ -44,33 +73,62 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop the table, if there is one; a managed table's data goes with it."""
+    """Drop the table, if there is one, with its data if this application created the table.
+
+    A managed table whose files lie outside the application's scratch space is refused.
+    """
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType == "MANAGED":
-        _refuse_foreign_files(spark, name, table_location(spark, name))
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "VIEW":
+        spark.sql(f"DROP VIEW {_quoted(name)}")
+        return
+    location = external_path(spark, table_location(spark, name))
+    if kind == "MANAGED":
+        _refuse_foreign_files(spark, name, location)
     spark.sql(f"DROP TABLE {_quoted(name)}")
+    if location in _table_folders:
+        _table_folders.pop(location).remove()
 
 
 def recreate_table(rows: DataFrame, name: str) -> DataFrame:
-    """Drop the table, create it with the types of ``rows``, fill it and return its content."""
+    """Drop the table, create it with the types of ``rows``, fill it and return its content.
+
+    It gets a new folder in that of its database, so nothing of an earlier load can show through.
+    """
     spark = rows.sparkSession
     drop_table(spark, name)
-    spark.catalog.createTable(name, source="parquet", schema=rows.schema)
+    database, _, table = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    described = spark.sql(f"DESCRIBE DATABASE {_quoted(database)}")
+    folder = OwnFolder(spark, f"{dict(described.collect())['Location']}/{table}")
+    _table_folders[str(folder)] = folder
+    spark.catalog.createTable(name, str(folder), source="parquet", schema=rows.schema)
     rows.write.insertInto(name)
     return spark.table(name)
 
 
 def register_table(table: StoredTable, name: str) -> None:
-    """Enter the current files of a stored table in the catalog, without copying them."""
-    folders = table.folders()
-    if len(folders) != 1:
+    """Enter the current files of a stored table in the catalog, without copying them.
+
+    A table in several folders is entered with each of them as a partition.
+    """
+    spark, folders = table.spark, table.folders()
+    if table.key and len(folders) > 1:
         raise ValueError(f"{table.path} must be written in one piece to be registered")
-    spark = table.spark
+    schema = table.read().schema.toNullable()
     drop_table(spark, name)
-    spark.catalog.createTable(name, external_path(spark, folders[0]), source="parquet")
-    if table.partition_by:
-        spark.catalog.recoverPartitions(name)
+    if len(folders) == 1 and not table.partition_by:
+        spark.catalog.createTable(name, external_path(spark, folders[0]), "parquet", schema)
+        return
+    spark.sql(
+        f"CREATE TABLE {_quoted(name)} ({schema.add(VERSION, 'long').toDDL()}) USING parquet "
+        f"PARTITIONED BY ({', '.join(filter(None, [VERSION, table.partition_by]))}) "
+        f"LOCATION {_literal(external_path(spark, table.path))}"
+    )
+    if folders:
+        partitions = (_partition(spark, table, folder) for folder in folders)
+        spark.sql(f"ALTER TABLE {_quoted(name)} ADD {' '.join(partitions)}")
 
 
 def add_text_column(spark: SparkSession, table: str, column: str, default: str) -> None:
@@ -85,9 +143,18 @@ def add_text_column(spark: SparkSession, table: str, column: str, default: str)
         )
 
 
+def _partition(spark: SparkSession, table: StoredTable, folder: str) -> str:
+    levels = (level.split("=") for level in folder.removeprefix(f"{table.path}/").split("/"))
+    values = (f"{key} = {'NULL' if v == NULL_PARTITION else _literal(v)}" for key, v in levels)
+    return f"PARTITION ({', '.join(values)}) LOCATION {_literal(external_path(spark, folder))}"
+
+
+def _is_scratch(spark: SparkSession, folder: str) -> bool:
+    return external_path(spark, folder).startswith(f"{scratch_root(spark)}/")
+
+
 def _refuse_foreign_files(spark: SparkSession, name: str, folder: str) -> None:
-    location = Location(spark, folder)
-    if not str(location).startswith(f"{scratch_root(spark)}/") and location.names():
+    if not _is_scratch(spark, folder) and Location(spark, folder).names():
         raise PermissionError(f"dropping {name} would delete files in {folder} from another run")
 
 

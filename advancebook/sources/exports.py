@@ -48,10 +48,15 @@ QUOTED_CSV = ExportFormat()
 
 
 def export_folder(rows: DataFrame, path: str, style: ExportFormat = QUOTED_CSV) -> DataFrame:
-    """Write a table of any size as a folder of files without headers; return each ``line``."""
+    """Write a table of any size as a folder of files without headers; return each ``line``.
+
+    The lines are read back from the files. Only if a value holds a line feed, so that the files
+    no longer tell where a record ends, are the records formatted again instead.
+    """
     records = rows.select(style.record(rows).alias("line"))
     records.write.text(path, compression="none", lineSep="\n")
-    return records
+    written = rows.sparkSession.read.text(path, lineSep="\n").toDF("line")
+    return written if written.count() == rows.count() else records
 
 
 def export_file(

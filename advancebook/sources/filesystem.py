@@ -1,9 +1,14 @@
 """The few file operations the jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The full paths of the folders that ``new_folder`` has seen this process make.
+_made_here: set[str] = set()
+
 
 class Location:
     """A file or folder on HDFS, an object store or the local disk."""
@@ -58,7 +63,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new folder with a unique name: the only kind of path that the library ever removes.
+    """A new folder with a unique name, which the library may therefore remove again.
 
     As a context manager it gives its path, and is removed at the end of the block.
     """
@@ -71,8 +76,29 @@ class OwnFolder(Location):
         return str(self)
 
     def __exit__(self, *error: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """For a block that writes the unused ``path``; the folder then counts as this process's own."""
+    location = Location(spark, path)
+    if location.exists():
+        raise FileExistsError(path)
+    yield path
+    _made_here.add(str(location))
+
+
+def remove_if_made_here(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that a ``new_folder`` block made, or one directly in it; leave all others."""
+    location = Location(spark, path)
+    is_own = not _made_here.isdisjoint([str(location), str(location).rpartition("/")[0]])
+    return is_own and location._fs.delete(location._path, True)

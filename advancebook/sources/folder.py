@@ -1,12 +1,14 @@
 """A folder of portfolio inputs, read as tables or as streams."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from advancebook.schemas import CLIENTS, COMPANIES, DISBURSEMENTS, FeedSpec, TableSpec
 from advancebook.sources.filesystem import Location
+from advancebook.sources.portfolio import Portfolio
 from advancebook.sources.text_files import read_lines, stream_text
 
 STREAM_OPTIONS = {
@@ -23,11 +25,19 @@ class DataFolder:
 
     A delimited source is either such a table of numbered lines (``client_lines.parquet``) or a
     folder with the text files themselves (``client_lines/``). Schemas are declared, not inferred.
+
+    The folder of a rebuilt portfolio serves as well; its current tables are then read.
     """
 
     spark: SparkSession
     path: str
 
+    @cached_property
+    def portfolio(self) -> Portfolio | None:
+        """The portfolio that is stored in this folder, if there is one."""
+        portfolio = Portfolio(self.spark, self.path)
+        return portfolio if portfolio.exists() else None
+
     @property
     def disbursements(self) -> DataFrame:
         """The cash advances."""
@@ -45,6 +55,8 @@ class DataFolder:
 
     def read(self, spec: TableSpec | FeedSpec) -> DataFrame:
         """All rows of a table or feed."""
+        if isinstance(spec, TableSpec) and self.portfolio:
+            return self.portfolio.table(spec.name).read().select(spec.columns)
         return self.spark.read.schema(spec.schema).parquet(self._parquet(spec.name))
 
     def stream(self, spec: TableSpec | FeedSpec) -> DataFrame:

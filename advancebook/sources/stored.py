@@ -1,30 +1,40 @@
 """Parquet tables that jobs can change safely, without a table format on the classpath."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from advancebook.sources.filesystem import Location
+from advancebook.functions.dates import is_one_of_dates
+from advancebook.sources.filesystem import Location, new_folder, remove_if_made_here
 from advancebook.sources.scratch import scratch_path
 
-_VERSION = "table_version"
+VERSION = "table_version"
+# The folder name that Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = "_manifest.json"
 
-# A keyed table is rewritten in one piece once reading it has to merge this many.
+# A keyed table, or a partition, is rewritten in one piece once reading it has to merge this many.
 MAX_UPSERT_PIECES = 32
 
+WriteId = int | str | None
+
 
 @dataclass(frozen=True)
 class _Manifest:
-    """What a finished write left: the versions that make up the table, and who wrote it."""
+    """What a finished write left: the subfolders that make up the table, and who wrote it."""
 
-    versions: list[int]
+    version: int
+    folders: list[str]
     schema: dict
-    write_id: int | str | None
+    write_id: WriteId
+
+    def since(self, version: int) -> list[str]:
+        return [folder for folder in self.folders if _version_of(folder) > version]
 
 
 @dataclass(frozen=True)
@@ -32,15 +42,16 @@ class StoredTable:
     """A folder in which every write adds a numbered subfolder and, last of all, a manifest.
 
     Readers follow the newest manifest, so a write that stops midway changes nothing, and a job
-    may read the table it is replacing. Nothing is ever overwritten or removed. There must be one
-    writer at a time.
+    may read the table it is replacing. Nothing is ever overwritten. There must be one writer at a
+    time.
 
     A write that repeats the ``write_id`` of the last finished write is skipped, which makes a
     replayed stream batch or a resumed run harmless.
 
     Attributes:
         key: If given, an appended row supersedes the stored row with the same key.
-        partition_by: Columns to split the files by.
+        partition_by: A date column to split the files by. Their number follows the size of a write.
+        sort_by: Columns to order every file by, so that filters on them skip most of it.
         initial: The table's rows until it is first written.
         columns: Names and types, in DDL, with which a table that has no rows yet reads as empty.
     """
@@ -48,7 +59,8 @@ class StoredTable:
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
+    sort_by: Sequence[str] = ()
     initial: DataFrame | None = None
     columns: str | None = None
 
@@ -56,99 +68,181 @@ class StoredTable:
         """Whether the table has been written or was given initial rows."""
         return self.initial is not None or self._manifest() is not None
 
-    def written_by(self, write_id: int | str) -> bool:
-        """Whether the last finished write carried this id."""
-        return _is_repeat(self._manifest(), write_id)
+    def version(self) -> int:
+        """The number of the last finished write, or 0."""
+        manifest = self._manifest()
+        return manifest.version if manifest else 0
+
+    def last_write_id(self) -> WriteId:
+        """The id that the last finished write carried."""
+        manifest = self._manifest()
+        return manifest and manifest.write_id
 
     def read(self) -> DataFrame:
         """The current rows; later writes do not change the returned DataFrame."""
         manifest = self._manifest()
         if manifest is None:
             return self._before_first_write()
-        rows = self._scan(manifest, manifest.versions)
-        if self.key and len(manifest.versions) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+        rows = self._scan(manifest, manifest.folders)
+        if self.key and len(manifest.folders) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION))
             numbered = rows.withColumn("recency", F.row_number().over(newest_first))
             rows = numbered.where(F.col("recency") == 1).drop("recency")
-        return rows.drop(_VERSION)
+        return rows.drop(VERSION)
 
-    def replace(self, rows: DataFrame, write_id: int | str | None = None) -> DataFrame:
+    def read_partitions(self, dates: Collection[str | None]) -> DataFrame:
+        """The rows of some partitions; the folders of the others are not even listed."""
+        manifest = self._manifest()
+        if manifest is None:
+            rows = self._before_first_write()
+        else:
+            rows = self._scan(manifest, [f for f in manifest.folders if _partition_of(f) in dates])
+        return rows.where(is_one_of_dates(self.partition_by, dates)).drop(VERSION)
+
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written, or written again, after that version."""
+        manifest = self._written()
+        return self._scan(manifest, manifest.since(version)).drop(VERSION)
+
+    def read_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of every current data file, and its partition."""
+        partition = f", {self.partition_by} date" if self.partition_by else ""
+        schema = StructType.fromDDL(f"path string, length long{partition}")
+        if not (folders := self.folders()):
+            return _no_rows(self.spark, schema)
+        files = self.spark.read.format("binaryFile").option("basePath", self.path).load(folders)
+        return files.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+    def replace(self, rows: DataFrame, write_id: WriteId = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         manifest = self._manifest()
         if not _is_repeat(manifest, write_id):
-            manifest = self._write(rows, [], write_id)
-        return self._scan(manifest, manifest.versions).drop(_VERSION)
+            manifest = self._finish(self._stage(self._balanced(rows)), [], write_id)
+        return self._scan(manifest, manifest.folders).drop(VERSION)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table by ``change`` of its current rows, and return them as stored."""
         return self.replace(change(self.read()))
 
-    def append(self, rows: DataFrame, write_id: int | str | None = None) -> DataFrame:
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        balance: bool = True,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace the partitions that occur in ``rows``; the files of the others stay as they are.
+
+        Args:
+            balance: Without it, every task of ``rows`` writes its own file.
+            check: Is given the rows as written, and may raise to keep them out of the table.
+        """
+        manifest = self._written()
+        rows = _conform(rows, manifest)
+        staged = self._stage(self._balanced(rows) if balance else rows)
+        if check:
+            check(self._scan(staged, staged.folders).drop(VERSION))
+        replaced = set(map(_partition_of, staged.folders))
+        kept = [folder for folder in manifest.folders if _partition_of(folder) not in replaced]
+        self._finish(staged, kept, None)
+
+    def append(self, rows: DataFrame, write_id: WriteId = None, balance: bool = True) -> DataFrame:
         """Add ``rows`` without rewriting the others, and return just them as stored."""
         manifest = self._manifest()
         if not _is_repeat(manifest, write_id):
-            if self._needs_rewrite(manifest):
-                manifest = self._write(self.read(), [], None)
-            if manifest is None:
-                manifest = self._write(rows, [], write_id)
-            else:
-                manifest = self._write(_conform(rows, manifest), manifest.versions, write_id)
-        return self._scan(manifest, manifest.versions[-1:]).drop(_VERSION)
+            kept = []
+            if self.exists():
+                manifest = self._folded()
+                rows, kept = _conform(rows, manifest), manifest.folders
+            staged = self._stage(self._balanced(rows) if balance else rows)
+            manifest = self._finish(staged, kept, write_id)
+        return self._scan(manifest, manifest.since(manifest.version - 1)).drop(VERSION)
 
     def folders(self) -> list[str]:
         """The subfolders that hold the current rows."""
         manifest = self._manifest()
-        return [self._folder(version) for version in manifest.versions] if manifest else []
+        return [f"{self.path}/{folder}" for folder in manifest.folders] if manifest else []
 
     def superseded_folders(self) -> list[str]:
         """Older subfolders that the table no longer uses, for the owner's retention policy."""
-        manifest = self._manifest()
-        if manifest is None:
-            return []
-        return [
-            self._folder(version)
-            for version in self._versions_on_disk()
-            if version < manifest.versions[-1] and version not in manifest.versions
-        ]
+        current, latest = set(self.folders()), self.version()
+        older = (self._folders_of(number) for number in self._versions_on_disk() if number < latest)
+        paths = (f"{self.path}/{folder}" for folders in older for folder in folders)
+        return [path for path in paths if path not in current]
+
+    def clear_superseded(self) -> list[str]:
+        """Remove the superseded folders that this application wrote, and return the others.
+
+        DataFrames that were read before those folders were superseded stop working.
+        """
+        return [f for f in self.superseded_folders() if not remove_if_made_here(self.spark, f)]
 
     def _before_first_write(self) -> DataFrame:
         if self.initial is not None:
             return self.initial
         if self.columns is not None:
-            return self.spark.range(0).to(StructType.fromDDL(self.columns))
+            return _no_rows(self.spark, StructType.fromDDL(self.columns))
         raise FileNotFoundError(f"no finished write in {self.path}")
 
-    def _needs_rewrite(self, manifest: _Manifest | None) -> bool:
-        if manifest is None:
-            return self.initial is not None
-        return bool(self.key) and len(manifest.versions) >= MAX_UPSERT_PIECES
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+    def _written(self) -> _Manifest:
+        """The manifest, after writing the initial rows if there is none yet."""
+        if self._manifest() is None:
+            self.replace(self._before_first_write())
+        return self._manifest()
+
+    def _folded(self) -> _Manifest:
+        """The manifest, after rewriting whatever has come to lie in too many pieces."""
+        manifest = self._written()
+        pieces = Counter(map(_partition_of, manifest.folders))
+        crowded = [partition for partition, count in pieces.items() if count >= MAX_UPSERT_PIECES]
+        if crowded and self.key:
+            self.replace(self.read())
+        elif crowded and self.partition_by:
+            self.replace_partitions(self.read_partitions(crowded))
+        return self._manifest() if crowded else manifest
 
     def _versions_on_disk(self) -> list[int]:
-        parts = (name.partition("=") for name in Location(self.spark, self.path).names())
-        return sorted(int(number) for prefix, _, number in parts if prefix == _VERSION)
+        names = Location(self.spark, self.path).names()
+        return sorted(_version_of(name) for name in names if name.startswith(f"{VERSION}="))
+
+    def _folders_of(self, version: int) -> list[str]:
+        folder = f"{VERSION}={version}"
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        partitions = [f"{folder}/{name}" for name in sorted(names) if "=" in name]
+        return partitions if partitions or self.partition_by else [folder]
+
+    def _manifest_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/{VERSION}={version}/{_MANIFEST}")
 
     def _manifest(self) -> _Manifest | None:
-        for version in reversed(self._versions_on_disk()):
-            file = Location(self.spark, f"{self._folder(version)}/{_MANIFEST}")
+        for file in map(self._manifest_file, reversed(self._versions_on_disk())):
             if file.exists():
                 return _Manifest(**json.loads(file.read_text()))
         return None
 
-    def _write(self, rows: DataFrame, kept: list[int], write_id: int | str | None) -> _Manifest:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
+    def _stage(self, rows: DataFrame) -> _Manifest:
+        """Write the files of a new version, which no reader sees yet."""
         version = max(self._versions_on_disk(), default=0) + 1
-        folder = self._folder(version)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        manifest = _Manifest([*kept, version], rows.schema.jsonValue(), write_id)
-        Location(self.spark, f"{folder}/{_MANIFEST}").write_text(json.dumps(asdict(manifest)))
+        partitioning = [self.partition_by] if self.partition_by else []
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*partitioning, *self.sort_by)
+        with new_folder(self.spark, f"{self.path}/{VERSION}={version}") as folder:
+            rows.write.partitionBy(*partitioning).parquet(folder)
+        return _Manifest(version, self._folders_of(version), rows.schema.jsonValue(), None)
+
+    def _finish(self, staged: _Manifest, kept: list[str], write_id: WriteId) -> _Manifest:
+        manifest = _Manifest(staged.version, [*kept, *staged.folders], staged.schema, write_id)
+        self._manifest_file(staged.version).write_text(json.dumps(asdict(manifest)))
         return manifest
 
-    def _scan(self, manifest: _Manifest, versions: list[int]) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema).add(_VERSION, "long")
+    def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema).add(VERSION, "long")
+        if not folders:
+            return _no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions)).select(schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
 
 def working_table(spark: SparkSession, label: str, **settings) -> StoredTable:
@@ -161,7 +255,20 @@ def working_copy(rows: DataFrame, label: str) -> StoredTable:
     return working_table(rows.sparkSession, label, initial=rows)
 
 
-def _is_repeat(manifest: _Manifest | None, write_id: int | str | None) -> bool:
+def _version_of(folder: str) -> int:
+    return int(folder.partition("/")[0].partition("=")[2])
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value == NULL_PARTITION else value
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def _is_repeat(manifest: _Manifest | None, write_id: WriteId) -> bool:
     return manifest is not None and write_id is not None and manifest.write_id == write_id
 
 

@@ -1,6 +1,6 @@
 """Alerts on new disbursements: paid to a blocked person, or written off soon after."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key, is_lost
@@ -8,7 +8,7 @@ from advancebook.functions.dates import SECONDS_PER_DAY
 from advancebook.functions.money import sum_amounts
 from advancebook.operators.grouping import union_all
 from advancebook.operators.joins import spread_join
-from advancebook.operators.ledger import append_unseen
+from advancebook.operators.ledger import LEDGER_DAY, append_unseen, dates_in
 from advancebook.schemas import ADVANCE_KEY, DISBURSEMENT_FEED, WRITEOFF_NOTICES, FeedSpec
 from advancebook.sources.scratch import materialize
 from advancebook.sources.stored import StoredTable
@@ -33,6 +33,7 @@ class BlockedPersonAlerts(StreamJob):
         )
         self.alerts = self.table(
             "alerts",
+            partition_by=LEDGER_DAY,
             columns="feed_id bigint, person_id bigint, group_code string, amount decimal(15,2), "
             "earlier_writeoffs bigint, earlier_loss decimal(25,2)",
         )
@@ -60,8 +61,8 @@ class EarlyWriteoffs(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 60):
         super().__init__(spark, folder)
         self.days = days
-        self.advances = self.table("advances")
-        self.notices = self.table("notices")
+        self.advances = self.table("advances", partition_by=LEDGER_DAY)
+        self.notices = self.table("notices", partition_by=LEDGER_DAY)
         self.matches = self.table(
             "matches",
             columns="feed_id bigint, notice_id bigint, person_id bigint, amount decimal(15,2), "
@@ -78,10 +79,10 @@ class EarlyWriteoffs(StreamJob):
         records = batch.withColumns({"group_key": group_key(), "batch_id": F.lit(batch_id)})
         new_advances = _admit(self.advances, records, DISBURSEMENT_FEED, batch_id)
         new_notices = _admit(self.notices, records, WRITEOFF_NOTICES, batch_id)
-        earlier_advances = self.advances.read().where(F.col("batch_id") < batch_id)
+        is_earlier = F.col("batch_id") < batch_id
         found = [
-            self._match(new_advances, self.notices.read().where(self._near(new_advances))),
-            self._match(earlier_advances.where(self._near(new_notices)), new_notices),
+            self._match(new_advances, self._near(self.notices, new_advances)),
+            self._match(self._near(self.advances, new_notices).where(is_earlier), new_notices),
         ]
         self.matches.append(union_all(found), batch_id)
 
@@ -89,11 +90,13 @@ class EarlyWriteoffs(StreamJob):
         """All matches so far."""
         return self.matches.read()
 
-    def _near(self, records: DataFrame) -> Column:
-        """Whether a row was booked within ``days`` of the period that ``records`` span."""
-        first = records.agg(F.date_sub(F.min("recorded_day"), self.days)).scalar()
-        last = records.agg(F.date_add(F.max("recorded_day"), self.days)).scalar()
-        return F.col("recorded_day").between(first, last)
+    def _near(self, ledger: StoredTable, records: DataFrame) -> DataFrame:
+        """The rows of a ledger that were booked within ``days`` of one of the records."""
+        day = F.col(LEDGER_DAY)
+        reach = F.explode(F.sequence(F.unix_date(day) - self.days, F.unix_date(day) + self.days))
+        near = records.select(day).distinct().select(reach.alias("number"))
+        days = near.select(F.date_from_unix_date("number").alias(LEDGER_DAY))
+        return ledger.read_partitions(dates_in(days, LEDGER_DAY))
 
     def _match(self, advances: DataFrame, notices: DataFrame) -> DataFrame:
         """Join on the advance and a stretch of time, so that far-apart records never meet."""

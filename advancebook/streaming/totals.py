@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key
+from advancebook.functions.dates import is_one_of_dates
 from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import ensure_opened_date
 from advancebook.operators.joins import narrow_to
-from advancebook.operators.ledger import append_unseen, on_dates_of
+from advancebook.operators.ledger import LEDGER_DAY, append_unseen, dates_in
 from advancebook.operators.ranking import top_per_group
 from advancebook.operators.rollups import company_names
 from advancebook.reports.companies import monthly_commissions
@@ -21,7 +22,7 @@ class DailyCompanyTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = self.table("records")
+        self.records = self.table("records", partition_by=LEDGER_DAY)
         self.totals = self.table(
             "totals",
             key=["recorded_day", "group_key"],
@@ -55,7 +56,7 @@ class MonthlyTopCompanies(StreamJob):
         super().__init__(spark, folder)
         self.companies = companies.withColumn("group_key", group_key())
         self.n = n
-        self.records = self.table("records")
+        self.records = self.table("records", partition_by=LEDGER_DAY)
         self.totals = self.table("totals", key=["opened_month", "group_key"])
         self.ranking = self.table(
             "ranking",
@@ -93,7 +94,7 @@ def _add_to_totals(
     """Add one row of increments per key to a keyed table, and return the rows that changed."""
     if totals.exists():
         key = list(totals.key)
-        in_periods = totals.read().where(on_dates_of(increments, period))
+        in_periods = totals.read().where(is_one_of_dates(period, dates_in(increments, period)))
         figures = increments.drop(*key).dtypes
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in figures]
         touched = in_periods.join(increments, key, "left_semi")

@@ -14,8 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from advancebook.crosscheck import crosscheck_sql, expand
+from advancebook.plans.merges import store_history
 from advancebook.schemas import CLIENT_FEED, DISBURSEMENT_FEED, TABLES, WRITEOFF_NOTICES
 from advancebook.sources.filesystem import Location
+from advancebook.sources.portfolio import disbursement_table
+from advancebook.sources.scratch import scratch_path
 
 SCHEMAS = {
     **{spec.name: spec.schema for spec in TABLES},
@@ -54,6 +57,14 @@ def frame(spark, layout, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def stored_book(disbursements):
+    """A new stored table that starts from these disbursements."""
+    spark = disbursements.sparkSession
+    table = disbursement_table(spark, scratch_path(spark, "book"))
+    store_history(table, disbursements)
+    return table
+
+
 def write_folder(path, tables):
     """Write a data folder; tables that are not given are empty."""
     Path(path).mkdir(parents=True, exist_ok=True)
@@ -85,6 +96,7 @@ def bag(result):
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(expand(sql)).to_arrow_table()

@@ -12,6 +12,7 @@ from advancebook.reports.status import status_summary
 from advancebook.sources.catalog import working_database
 from advancebook.sources.folder import DataFolder
 from advancebook.sources.stored import working_table
+from tests.awkward import HOT_PERSON
 from tests.support import bag, plan_of, tuples
 
 
@@ -35,8 +36,7 @@ def laid_out(spark, data_dir, path, input_partitions=1):
 
 def test_bucketed_tables_join_without_a_shuffle(spark, sample_dir, tmp_path, as_if_large):
     data, layout = laid_out(spark, sample_dir, tmp_path)
-    joined = layout.clients.join(layout.disbursements, F.col("client_id") == F.col("person_id"))
-    assert "Exchange" not in plan_of(joined)
+    assert "Exchange" not in plan_of(layout.join())
     assert "Exchange" not in plan_of(layout.per_person(client_pair_totals))
     assert len(layout.disbursements.inputFiles()) == 8
     summary = status_summary(layout.clients, layout.disbursements)
@@ -44,15 +44,22 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sample_dir, tmp_path, as_
     assert tuples(summary) == tuples(status_summary(data.clients, data.disbursements))
 
 
+@pytest.mark.parametrize("size", ["small", "large"])
 def test_a_pooled_id_is_neither_written_nor_read_by_one_task(
-    spark, awkward_dir, tmp_path, as_if_large
+    spark, awkward_dir, tmp_path, request, size, fixed_partitions
 ):
+    if size == "large":
+        request.getfixturevalue("as_if_large")
     data, layout = laid_out(spark, awkward_dir, tmp_path, input_partitions=16)
     sizes = [len(rows) for rows in files_of(layout.disbursements, ["person_id"])]
     assert max(sizes) < 0.25 * sum(sizes)
     totals = layout.per_person(client_pair_totals)
     assert "(pooled#" in plan_of(totals) and "Union" in plan_of(totals)
     assert bag(totals) == bag(client_pair_totals(data.clients, data.disbursements))
+    hot_pairs = totals.where(F.col("client_id") == HOT_PERSON).first().pairs
+    per_task = bag(layout.join().select("person_id", F.spark_partition_id()))
+    shares = [pairs for (person, _), pairs in per_task.items() if person == HOT_PERSON]
+    assert sum(shares) == hot_pairs and max(shares) < 0.6 * hot_pairs
 
 
 @pytest.mark.parametrize("columns", [["paternal"], ["first_name", "paternal"]])

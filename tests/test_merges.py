@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from advancebook import cli
-from advancebook.operators.enrichment import enrich_disbursements, with_status
+from advancebook.operators.enrichment import with_status
+from advancebook.operators.ledger import unseen_records
 from advancebook.operators.rollups import client_ids
 from advancebook.plans import merges, queries
+from advancebook.plans.history import RegisterHistory
 from advancebook.plans.update import update_portfolio
 from advancebook.schemas import (
     CLIENT_FEED,
@@ -27,7 +29,9 @@ from tests.support import (
     client,
     frame,
     moment,
+    plan_of,
     stop_before_finishing,
+    stored_book,
     tuples,
     write_folder,
 )
@@ -40,12 +44,13 @@ def runs_of(spark, feed):
 
 
 def test_appends_add_each_record_once_and_leave_the_history_alone(spark, awkward_dir):
-    table = working_table(spark, "enriched")
-    history = merges.store_history(table, DataFolder(spark, awkward_dir).disbursements)
+    table = stored_book(DataFolder(spark, awkward_dir).disbursements)
+    history = table.read()
     first, second, repeat = runs_of(spark, DISBURSEMENT_FEED)
     merges.append_disbursements(table, first)
-    with stop_before_finishing("enriched"), pytest.raises(SimulatedStop):
-        merges.append_disbursements(table, second)
+    for stopped in (table, merges.feed_ledger(table)):
+        with stop_before_finishing(stopped.path), pytest.raises(SimulatedStop):
+            merges.append_disbursements(table, second)
     merges.append_disbursements(table, second)
     assert merges.append_disbursements(table, repeat).isEmpty()
     result = merges.monthly_intake(table.read())
@@ -54,7 +59,7 @@ def test_appends_add_each_record_once_and_leave_the_history_alone(spark, awkward
 
 
 def test_an_older_notice_in_a_later_run_does_not_win(spark, awkward_dir):
-    table = working_copy(DataFolder(spark, awkward_dir).disbursements, "disbursements")
+    table = stored_book(DataFolder(spark, awkward_dir).disbursements)
     unmatched = working_table(spark, "unmatched")
     runs = runs_of(spark, WRITEOFF_NOTICES)
     with stop_before_finishing("unmatched"), pytest.raises(SimulatedStop):
@@ -66,10 +71,8 @@ def test_an_older_notice_in_a_later_run_does_not_win(spark, awkward_dir):
 
 
 def test_an_unmatched_notice_waits_for_its_advance(spark):
-    def enriched(*rows):
-        return enrich_disbursements(frame(spark, DISBURSEMENTS, rows))
-
-    table, unmatched = working_copy(enriched(advance()), "paid"), working_table(spark, "unmatched")
+    table = stored_book(frame(spark, DISBURSEMENTS, [advance()]))
+    unmatched = working_table(spark, "unmatched")
     early = (1, moment("2022-04-02"), *advance("g2", written_off="2/4/2022", lost=40))
     superseded = (2, moment("2022-04-02"), *advance(written_off="2/4/2022", lost=10))
     withdrawal = (3, moment("2022-04-02"), *advance(written_off=None))
@@ -77,7 +80,8 @@ def test_an_unmatched_notice_waits_for_its_advance(spark):
     merges.merge_writeoff_notices(table, notices, unmatched)
     assert tuples(unmatched.read()) == [early]
 
-    table.append(enriched(advance("G2")))
+    arrival = (1, moment("2022-04-03"), *advance("G2"))
+    merges.append_disbursements(table, frame(spark, DISBURSEMENT_FEED, [arrival]))
     merged = merges.merge_writeoff_notices(table, notices.limit(0), unmatched)
     assert unmatched.read().isEmpty()
     assert set(tuples(merged.select("notice_id", "writeoff_amount", "writeoff_date"))) == {
@@ -86,6 +90,57 @@ def test_an_unmatched_notice_waits_for_its_advance(spark):
     }
 
 
+def test_a_notice_rewrites_only_its_month_and_only_once(spark):
+    paid = [advance(opened=day) for day in ("1/1/2021", "1/2/2021", "undated")]
+    table, unmatched = stored_book(frame(spark, DISBURSEMENTS, paid)), working_table(spark, "left")
+    january, february, undated = table.folders()
+    notices = frame(spark, WRITEOFF_NOTICES, [(1, moment("2022-04-02"), *paid[2][:5], paid[2][3])])
+    merged = merges.merge_writeoff_notices(table, notices, unmatched)
+    assert bag(merged.select("writeoff_amount")) == {(None,): 2, (100,): 1}
+    assert table.folders()[:2] == [january, february] and table.superseded_folders() == [undated]
+    merges.merge_writeoff_notices(table, notices, unmatched)
+    assert (table.version(), unmatched.version()) == (2, 1)
+
+
+def test_an_append_reads_only_the_ledger_days_of_its_records(spark):
+    table = stored_book(frame(spark, DISBURSEMENTS, [advance()]))
+    records = [(day, moment(f"2022-04-0{day}"), *advance()) for day in (1, 2, 3)]
+    merges.append_disbursements(table, frame(spark, DISBURSEMENT_FEED, records))
+    batch = frame(spark, DISBURSEMENT_FEED, [records[1], (9, *records[1][1:])])
+    unseen = unseen_records(merges.feed_ledger(table), batch, DISBURSEMENT_FEED)
+    assert tuples(unseen.select("feed_id")) == [(9,)]
+    assert "PartitionFilters: [isnotnull(recorded_day" in plan_of(unseen)
+    assert ["recorded_day=2022-04-02" in file for file in unseen.inputFiles()] == [True]
+
+
+def test_the_register_history_is_the_same_in_parts_and_after_a_stop(spark, awkward_dir, tmp_path):
+    history = RegisterHistory(spark, str(tmp_path))
+    history.start(DataFolder(spark, awkward_dir).clients)
+    first, second, repeat = runs_of(spark, CLIENT_FEED)
+    history.merge(first)
+    with stop_before_finishing("versions"), pytest.raises(SimulatedStop):
+        history.merge(second)
+    assert_matches_sql(history.merge(repeat), queries.client_register_history, awkward_dir)
+    assert history.rejected.read().where("client_id IS NULL").count() > 0
+
+
+def test_a_late_record_turns_an_idle_one_into_a_change(spark, tmp_path):
+    april, may = moment("2022-04-01"), moment("2022-05-01")
+    history = RegisterHistory(spark, str(tmp_path))
+    history.start(frame(spark, CLIENTS, [client(1), client(1), client(None)]))
+
+    def after(*record):
+        versions = history.merge(frame(spark, CLIENT_FEED, [record]))
+        return set(tuples(versions.select("city", "change_id", "valid_from", "valid_to")))
+
+    assert after(1, may, *client(1)) == {("LEON", None, None, None)}
+    assert after(2, april, *client(1, city="León")) == {
+        ("LEON", None, None, april),
+        ("León", 2, april, may),
+        ("LEON", 1, may, None),
+    }
+
+
 def test_upserts_in_parts_equal_one_upsert(spark, awkward_dir):
     table = working_copy(DataFolder(spark, awkward_dir).clients, "clients")
     rejected = working_table(spark, "rejected")

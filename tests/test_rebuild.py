@@ -1,20 +1,27 @@
-"""The full rebuild from text files, through a stop, a resume and a second run."""
+"""The full rebuild from text files, through a stop, a resume, an update, inquiries and a rerun."""
 
 from collections import defaultdict
 from os.path import relpath
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from advancebook import cli
-from advancebook.plans.queries import load_warning_report, portfolio_rebuild
+from advancebook.plans.inquiry import inquire
+from advancebook.plans.queries import load_warning_report, portfolio_inquiry, portfolio_rebuild
 from advancebook.plans.rebuild import rebuild_portfolio
+from advancebook.plans.update import update_portfolio
+from advancebook.reports import queries
+from advancebook.reports.presets import USUAL_REQUESTS
 from advancebook.reports.status import status_summary
-from advancebook.schemas import TABLES
+from advancebook.schemas import CLIENTS, TABLES
 from advancebook.sources.stored import StoredTable
 from tests.support import (
     SimulatedStop,
     assert_matches_sql,
     bag,
+    plan_of,
     run_sql,
     stop_before_finishing,
     tuples,
@@ -42,7 +49,8 @@ def test_a_stopped_rebuild_resumes_and_a_new_one_gives_the_same(spark, tiny_dir,
         return StoredTable(spark, f"{output}/{name}")
 
     def database_content():
-        return [bag(spark.table(f"book.{spec.name}").drop("problems")) for spec in TABLES]
+        tables = (spark.table(f"book.{spec.name}") for spec in TABLES)
+        return [bag(rows.drop("problems", "lending", "table_version")) for rows in tables]
 
     with stop_before_finishing("tables/client_records"), pytest.raises(SimulatedStop):
         rebuild_portfolio(spark, sources, output, "book", run_id="first")
@@ -53,14 +61,52 @@ def test_a_stopped_rebuild_resumes_and_a_new_one_gives_the_same(spark, tiny_dir,
     assert stored("tables/disbursements").folders() == loaded_before_the_stop
     assert_matches_sql(totals, portfolio_rebuild, tiny_dir)
     assert_matches_sql(stored("reports/warning_report").read(), load_warning_report, tiny_dir)
-    summary = status_summary(spark.table("book.client_records"), spark.table("book.disbursements"))
+    register = spark.table("book.client_records").select(CLIENTS.columns)
+    summary = status_summary(register, spark.table("book.disbursements"))
     assert bag(stored("reports/status_summary").read()) == bag(summary)
     first_content = database_content()
 
-    spark.range(1).write.saveAsTable("book.leftover")
+    assert_an_update_reaches_sql_and_writes_nothing_twice(spark, tiny_dir, output)
+    assert_inquiries_are_answered_from_the_stored_tables(spark, tiny_dir, output, tmp_path)
+
+    spark.range(1).write.saveAsTable("book.leftover", path=str(tmp_path / "leftover"))
+    spark.range(1).write.saveAsTable("book.saved_by_a_user")
     cli.main(["rebuild", sources, output, "--database", "book", "--run-id", "second"])
     assert "with_tax_id" in capsys.readouterr().out
     assert not spark.catalog.tableExists("book.leftover")
+    assert "the%20output/database" in spark.table("book.saved_by_a_user").inputFiles()[0]
     assert database_content() == first_content
     exports = [file.read_text() for file in tmp_path.glob("*/exports/*/surname_uptake.csv")]
     assert len(exports) == 2 and exports[0] == exports[1]
+    assert_an_update_reaches_sql_and_writes_nothing_twice(spark, tiny_dir, output)
+
+
+def assert_an_update_reaches_sql_and_writes_nothing_twice(spark, data_dir, output):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("part-*.parquet"))
+
+    cli.main(["update", data_dir, output, "--database", "book"])
+    fed = tuples(spark.sql("SELECT count(feed_id) FROM book.disbursements"))
+    assert fed == tuples(run_sql("SELECT count(DISTINCT feed_id) FROM disbursement_feed", data_dir))
+    written = rows_on_disk()
+    update_portfolio(spark, data_dir, output, "book")
+    assert rows_on_disk() == written
+
+
+def assert_inquiries_are_answered_from_the_stored_tables(spark, data_dir, output, tmp_path):
+    answers = inquire(spark, output, USUAL_REQUESTS, ["status_summary", "status_matrix"])
+    assert_matches_sql(answers["lookups"], portfolio_inquiry, data_dir)
+    assert "EqualTo(first_name_key,JUAN)" in plan_of(answers["lookups"])
+    saved_search = queries.search_clients_exact(spark, output)
+    assert "EqualTo(paternal_key,LOPEZ)" in plan_of(saved_search)
+    for answer in (answers["lookups"], answers["status_summary"], saved_search):
+        assert not [file for file in answer.inputFiles() if "tables/disbursements" in file]
+    for report in (queries.status_summary, queries.status_matrix):
+        assert tuples(answers[report.__name__]) == tuples(report(spark, output))
+
+    wanted = ["--equals", "paternal=lópez", "--report", "highest_loss_surnames", "-k", "3"]
+    cli.main(["inquire", output, *wanted, "--output", str(tmp_path / "answers")])
+    in_sql = spark.table("book.clients_by_surname").where("paternal_key = 'LOPEZ'")
+    found = spark.read.parquet(str(tmp_path / "answers" / "lookups"))
+    assert found.count() and bag(found.select("client_id")) == bag(in_sql.select("client_id"))
+    assert spark.read.parquet(str(tmp_path / "answers" / "highest_loss_surnames")).count() == 3

@@ -6,14 +6,26 @@ from decimal import Decimal
 import pytest
 
 from advancebook.functions.credit import FeeSchedule
+from advancebook.identity.register import screen_incoming_clients
 from advancebook.operators.enrichment import enrich_disbursements, with_status
 from advancebook.operators.grouping import distinct_texts
 from advancebook.operators.search import contains, equals, find_all, find_words, starts_with
 from advancebook.quality.bookings import match_reversals
+from advancebook.quality.notices import unmatched_notices
 from advancebook.quality.profile import control_counts
 from advancebook.reports import borrowers, companies, losses, status, surnames
-from advancebook.schemas import CLIENT_TEXTS, CLIENTS, COMPANIES, DISBURSEMENTS
-from tests.support import advance, bag, client, frame, tuples
+from advancebook.reports.closes import restatements
+from advancebook.schemas import (
+    CLIENT_FEED,
+    CLIENT_TEXTS,
+    CLIENTS,
+    COMPANIES,
+    DISBURSEMENT_FEED,
+    DISBURSEMENTS,
+    WRITEOFF_NOTICES,
+)
+from advancebook.sources.folder import DataFolder
+from tests.support import advance, bag, client, frame, moment, tuples
 
 THIRD = Decimal("33.333333")
 
@@ -83,8 +95,8 @@ def test_only_a_lost_amount_blocks_a_client(clients, paid):
 def test_a_loss_without_a_percentage_is_lowest_but_not_highest(clients, paid):
     lowest = losses.lowest_loss_disbursements(paid, k=2).select("person_id", "loss_pct")
     assert tuples(lowest) == [(5, None), (1, 25)]
-    assert tuples(losses.highest_loss_disbursements(paid, clients, k=3)) == [
-        ("RUIZ", 100, 300, THIRD),
+    assert tuples(losses.highest_loss_disbursements(paid, clients, k=4)) == [
+        *[("RUIZ", 100, 300, THIRD)] * 2,
         ("Martínez", 250, 1000, 25),
         ("Belmarán", 10, 0, None),
     ]
@@ -196,6 +208,115 @@ def test_a_reversal_undoes_the_latest_advance_up_to_its_day(spark):
     ]
 
 
+def test_undated_payouts_and_reversals_count(spark):
+    bookings = [("", 100), ("2/1/2021", -100), ("1/1/2021", 70), ("?", -70), ("", -30)]
+    rows = [advance(opened=day, amount=amount) for day, amount in bookings]
+    found = match_reversals(frame(spark, DISBURSEMENTS, rows)).orderBy("amount")
+    assert tuples(found.select("amount", "reversed_date", "paid_date", "over_reversed")) == [
+        (30, None, None, True),
+        (70, None, date(2021, 1, 1), False),
+        (100, date(2021, 1, 2), None, False),
+    ]
+
+
+def test_the_reversals_add_up_to_all_negative_rows(spark, awkward_dir):
+    paid = DataFolder(spark, awkward_dir).disbursements
+    (matched,) = match_reversals(paid).groupBy().sum("reversals").first()
+    assert matched == paid.where("amount < 0").count()
+
+
+def test_vintage_curves_count_dated_losses_from_their_age_on(paid):
+    may = losses.vintage_loss_curves(paid, 4).where("vintage = DATE '2021-05-01'")
+    assert tuples(may.select("age_months", "amount", "writeoff_amount")) == [
+        (age, 2200, 250 if age >= 3 else 0) for age in range(5)
+    ]
+
+
+def test_the_city_rollup_counts_each_id_once(paid, clients):
+    rows = {row[:3]: row[3:7] for row in tuples(losses.city_loss_rollup(paid, clients))}
+    assert rows["city", "LEON", None] == (2, 4, 2200, 250)
+    assert rows["city_status", "NUEVO LEON", "BLOQUEADO"] == (1, 1, 300, 100)
+    assert rows["status", None, "INACTIVO"] == (1, 0, 0, 0)
+    assert rows["total", None, None] == (5, 6, 2500, 360)
+
+
+def test_the_fee_change_splits_each_companys_advances_at_its_day(paid):
+    assert sorted(tuples(companies.fee_change_impact(paid))) == [
+        ("G1", 1, 2, 1, 1, 100),
+        ("G2", 1, 0, 1, 0, -50),
+        ("G4", 0, 1, 0, 0, 75),
+        ("G9", 0, 1, 0, 0, 75),
+    ]
+
+
+def test_concentration_bands_go_from_the_largest_borrower_down(paid):
+    assert sorted(tuples(borrowers.borrower_concentration(paid, bands=2))) == [
+        (1, 2, 2200, 250, Decimal("81.481481")),
+        (2, 3, 500, 110, 100),
+    ]
+
+
+def test_retention_and_sequences_follow_each_persons_months(spark):
+    visits = [(1, "1/1/2021"), (1, "1/2/2021"), (1, "5/3/2021"), (2, "9/1/2021"), (3, "2/2/2021")]
+    paid = frame(spark, DISBURSEMENTS, [advance(person=n, opened=day) for n, day in visits])
+    january, february = date(2021, 1, 1), date(2021, 2, 1)
+    assert sorted(tuples(borrowers.borrower_retention(paid))) == [
+        (january, 0, 2, 2, 200),
+        (january, 1, 2, 1, 100),
+        (january, 2, 2, 1, 100),
+        (february, 0, 1, 1, 100),
+    ]
+    assert sorted(tuples(borrowers.borrowing_sequences(paid).where("person_id = 1"))) == [
+        (1, january, february, 2, 200, 0),
+        (1, date(2021, 3, 5), date(2021, 3, 5), 1, 100, 0),
+    ]
+
+
+def test_each_unmatched_notice_gets_its_reason(spark):
+    def records(spec, *rows):
+        return frame(spark, spec, [(n, moment("2022-04-01"), *row) for n, row in enumerate(rows)])
+
+    named = [advance("g1"), advance(person=2), advance(amount=99), advance(person=3)]
+    found = unmatched_notices(
+        records(WRITEOFF_NOTICES, *named),
+        frame(spark, DISBURSEMENTS, [advance()]),
+        records(DISBURSEMENT_FEED, advance(person=2)),
+    )
+    reasons = dict(tuples(found.select("notice_id", "reason")))
+    assert reasons == {1: "in_feed", 2: "other_amount", 3: "no_such_advance"}
+
+
+def test_screening_counts_the_other_ids_of_a_name(spark, clients, paid):
+    ana = ("ana", "", "Ruiz", "GONZALEZ", "Nuevo León")
+    rows = enumerate([(3, *ana), (70, *ana), client(71)])
+    feed = frame(spark, CLIENT_FEED, [(n, moment("2022-04-01"), *row) for n, row in rows])
+    screened = screen_incoming_clients(feed, clients, paid)
+    assert sorted(tuples(screened)) == [(0, 3, 0, 0), (1, 70, 1, 1), (2, 71, 0, 0)]
+
+
+def test_a_close_knows_only_what_was_booked_by_the_end_of_its_day(spark):
+    april, may, june = closes = [date(2022, 4, 30), date(2022, 5, 31), date(2022, 6, 30)]
+    late = (1, moment("2022-05-01"), *advance(opened="undated", amount=30))
+    notices = [
+        (1, moment("2022-04-30T23:59:59"), *advance(lost=40)),
+        (2, moment("2022-06-01"), *advance(lost=None)),
+    ]
+    result = restatements(
+        frame(spark, DISBURSEMENTS, [advance(lost=5)]),
+        frame(spark, DISBURSEMENT_FEED, [late, late]),
+        frame(spark, WRITEOFF_NOTICES, notices),
+        closes,
+    )
+    march = date(2021, 3, 1)
+    assert set(tuples(result)) == {
+        (april, march, 1, 100, 40, None, None),
+        (may, march, 1, 100, 40, 0, 0),
+        (may, None, 1, 30, 0, 30, 0),
+        (june, march, 1, 100, 0, 0, -40),
+        (june, None, 1, 30, 0, 0, 0),
+    }
+
+
 def test_the_rolling_window_holds_30_days(spark):
     days = ["1/1/2021", "30/1/2021", "31/1/2021", "31/01/2021"]
     paid = frame(spark, DISBURSEMENTS, [advance(opened=day) for day in days])

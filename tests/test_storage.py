@@ -72,10 +72,20 @@ def test_an_unwritten_table_reads_as_empty_only_with_declared_columns(spark, tmp
 def test_partition_columns_keep_their_place_and_type(spark, tmp_path):
     months = [(date(1, 1, 1), 1), (None, 2), (date(2021, 5, 1), 3)]
     rows = frame(spark, "month date, id int", months)
-    written = StoredTable(spark, str(tmp_path), partition_by=["month"]).replace(rows)
+    written = StoredTable(spark, str(tmp_path), partition_by="month").replace(rows)
     assert written.dtypes == rows.dtypes and bag(written) == bag(rows)
 
 
+def test_a_partition_in_many_pieces_is_folded_and_others_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPSERT_PIECES", 3)
+    table = StoredTable(spark, str(tmp_path), partition_by="day")
+    rows = [(date(2022, 1, 1), -1), *((None, step) for step in range(5))]
+    for step, row in enumerate(rows):
+        assert tuples(table.append(frame(spark, "day date, id int", [row]), step)) == [row]
+        assert len(table.folders()) <= 4 and table.folders()[0].endswith("=1/day=2022-01-01")
+    assert set(tuples(table.read())) == set(rows) and table.read_partitions([None]).count() == 5
+
+
 def test_backfills_change_nothing_when_run_again(spark, tiny_dir):
     data = DataFolder(spark, tiny_dir)
     for rows, backfill in (
@@ -120,7 +130,7 @@ def test_a_default_fills_existing_rows_and_later_inserts(spark):
 
 
 def test_resetting_a_database_drops_its_tables_but_keeps_registered_files(spark, tmp_path):
-    database, table = catalog.working_database(spark), StoredTable(spark, str(tmp_path))
+    database, table = catalog.working_database(spark, "reset"), StoredTable(spark, str(tmp_path))
     table.replace(pairs(spark, (1, "a")))
     catalog.register_table(table, f"{database}.kept")
     catalog.recreate_table(pairs(spark, (2, "b")), f"{database}.managed")
@@ -140,4 +150,17 @@ def test_managed_data_from_elsewhere_is_never_dropped(spark, tmp_path):
         catalog.reset_database(spark, "someone_elses")
     with pytest.raises(PermissionError):
         catalog.drop_table(spark, "someone_elses.precious")
+    with pytest.raises(PermissionError):
+        catalog.recreate_table(pairs(spark, (2, "b")), "someone_elses.precious")
     assert spark.table("someone_elses.precious").count() == 1
+
+
+def test_a_table_in_an_ordinary_database_can_be_loaded_again(spark, monkeypatch):
+    def load(text):
+        assert tuples(catalog.recreate_table(pairs(spark, (1, text)), "reloaded")) == [(1, text)]
+        return Path(catalog.table_location(spark, "reloaded").removeprefix("file:"))
+
+    first, second = load("first"), load("second")
+    assert not first.exists()
+    monkeypatch.setattr(catalog, "_table_folders", {})
+    assert load("as if by a later run") != second and second.exists()
