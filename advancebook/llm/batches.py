@@ -56,3 +56,12 @@ def starts_run(values: np.ndarray) -> np.ndarray:
 def hash_all(tokens: list[bytes] | list[str]) -> np.ndarray:
     """A 64-bit hash of every token."""
     return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """One hash for every run of ``width`` consecutive token hashes."""
+    count = max(len(hashes) - width + 1, 0)
+    windows = hashes[:count]
+    for offset in range(1, width):
+        windows = windows * np.uint64(0x9E3779B97F4A7C15) + hashes[offset : offset + count]
+    return windows

@@ -8,13 +8,13 @@ is then checked against the markup.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from advancebook.llm.batches import as_bytes, hash_all
+from advancebook.llm.batches import as_bytes, hash_all, window_hashes
 from advancebook.llm.corpus import lookup_table
 from advancebook.llm.expressions import or_empty
-from advancebook.llm.markup import Block, read_page
+from advancebook.llm.markup import Block, Page, read_page
 from advancebook.llm.suffix_arrays import sharing_streams
 
 # Text on so many pages, and on this share of them, is template even among an article's paragraphs.
@@ -25,6 +25,9 @@ DECLARED_WEIGHT = 100
 # What a page costs a task besides its markup.
 PAGE_OVERHEAD_BYTES = 256
 
+_SHARD = ["host", "shard"]
+_NO_HASHES = np.empty(0, np.uint64)
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL, with or without a scheme; empty if there is none."""
@@ -47,7 +50,8 @@ def extract_main_text(
     Args:
         min_repeat_tokens: The least length of a shared substring, in tags and words.
         shard_bytes: A larger host is dealt evenly into shards of about this size, each with a
-            suffix array of its own. A template recurs in all of them.
+            suffix array of its own. They first exchange hashes of all substrings outside declared
+            articles, so such a repeat is also found if its pages lie in different shards.
         trust_markup: Whether elements and class names that mark page furniture are dropped too.
 
     Returns:
@@ -65,11 +69,15 @@ def extract_main_text(
         hosted.withColumn("ticket", ticket)
         .join(lookup_table(large_hosts), "host", "left")
         .withColumn("shard", F.pmod("ticket", F.coalesce("shards", F.lit(1))))
+        .drop("ticket")
+        .repartition(*_SHARD)
     )
+    elsewhere = _shared_across_shards(sharded, min_repeat_tokens, trust_markup)
 
-    def extract(shard: pa.Table) -> pa.Table:
-        markup = [html.decode(errors="replace") for html in shard["html"].to_pylist()]
-        texts, repeated, marked = zip(*main_texts(markup, min_repeat_tokens, trust_markup))
+    def extract(shard: pa.Table, shared: pa.Table) -> pa.Table:
+        known = shared["substring"].to_numpy().view(np.uint64)
+        results = main_texts(_markup_of(shard), min_repeat_tokens, trust_markup, known)
+        texts, repeated, marked = zip(*results)
         return (
             shard.select(["page_id", "url"])
             .append_column("text", pa.array(texts, pa.string()))
@@ -79,17 +87,24 @@ def extract_main_text(
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
     schema = schema.add("n_repeated_blocks", "long").add("n_marked_blocks", "long")
-    return sharded.drop("ticket", "shards").groupBy("host", "shard").applyInArrow(extract, schema)
+    return sharded.groupBy(_SHARD).cogroup(elsewhere.groupBy(_SHARD)).applyInArrow(extract, schema)
 
 
 def main_texts(
-    markup: list[str], min_repeat_tokens: int = 8, trust_markup: bool = True
+    markup: list[str],
+    min_repeat_tokens: int = 8,
+    trust_markup: bool = True,
+    elsewhere: np.ndarray = _NO_HASHES,
 ) -> list[tuple[str, int, int]]:
-    """For each page of one host: its text, and the blocks dropped as repeats and by markup."""
+    """For each page of one host: its text, and the blocks dropped as repeats and by markup.
+
+    ``elsewhere`` holds the hashes of substrings that further pages of the host are known to have.
+    """
     pages = [read_page(html) for html in markup]
     streams = [hash_all(page.tokens) for page in pages]
     distinct = {stream.tobytes(): stream for stream in streams}
-    sharing = dict(zip(distinct, sharing_streams(list(distinct.values()), min_repeat_tokens)))
+    counts = sharing_streams(list(distinct.values()), min_repeat_tokens, elsewhere)
+    sharing = dict(zip(distinct, counts))
     sitewide = max(SITEWIDE_PAGES, SITEWIDE_SHARE * len(distinct))
     return [
         _article(page.blocks, sharing[stream.tobytes()], sitewide, trust_markup)
@@ -97,6 +112,53 @@ def main_texts(
     ]
 
 
+def _markup_of(shard: pa.Table) -> list[str]:
+    return [html.decode(errors="replace") for html in shard["html"].to_pylist()]
+
+
+def _shared_across_shards(sharded: DataFrame, length: int, trust_markup: bool) -> DataFrame:
+    """Per shard of a split host, each ``substring`` that only pages of other shards repeat."""
+
+    def substrings(shard: pa.Table) -> pa.Table:
+        is_split = shard["shards"][0].is_valid
+        pages = map(read_page, _markup_of(shard) if is_split else [])
+        found = {hash_all([" ".join(page.tokens)])[0]: page for page in pages}
+        hashes = [_removable_substrings(page, length, trust_markup) for page in found.values()]
+        owners = np.repeat(np.array(list(found), np.uint64), list(map(len, hashes)))
+        unique, first, counts = np.unique(
+            np.concatenate([_NO_HASHES, *hashes]), return_index=True, return_counts=True
+        )
+        only_page = np.where(counts == 1, owners[first], 0)
+        keys = shard.select(_SHARD).take(np.zeros(len(unique), np.int64))
+        return keys.append_column("substring", [unique.view(np.int64)]).append_column(
+            "only_page", [only_page.view(np.int64)]
+        )
+
+    # A substring has at most one row per shard.
+    everywhere = Window.partitionBy("host", "substring")
+    has_other_page = F.min("only_page").over(everywhere) != F.max("only_page").over(everywhere)
+    return (
+        sharded.groupBy(*_SHARD)
+        .applyInArrow(substrings, "host string, shard long, substring long, only_page long")
+        .withColumn("is_news", has_other_page & (F.col("only_page") != 0))
+        .where("is_news")
+        .select(*_SHARD, "substring")
+    )
+
+
+def _removable_substrings(page: Page, length: int, trust_markup: bool) -> np.ndarray:
+    """The distinct hashes of the substrings that reach into a block which a repeat can remove."""
+    stretches: list[tuple[int, int]] = []
+    for block in page.blocks:
+        if not (trust_markup and block.setting.is_content_frame):
+            start = max(block.start - length + 1, 0)
+            if stretches and start < stretches[-1][1]:
+                start = stretches.pop()[0]
+            stretches.append((start, block.start + len(block.words) + length - 1))
+    hashes = (window_hashes(hash_all(page.tokens[start:end]), length) for start, end in stretches)
+    return np.unique(np.concatenate([_NO_HASHES, *hashes]))
+
+
 def _article(
     blocks: list[Block], sharing: np.ndarray, sitewide: float, trust_markup: bool
 ) -> tuple[str, int, int]:

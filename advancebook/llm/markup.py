@@ -36,6 +36,9 @@ LAYOUT_NAMES = re.compile(
 # How firmly markup declares text to be the main content.
 UNDECLARED, IN_MAIN, IN_ARTICLE = range(3)
 
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
+_TELLING_TAGS = (BLOCK_TAGS - PROSE_TAGS) | FURNITURE_TAGS | INVISIBLE_TAGS
 _DIGITS = re.compile(r"\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -107,7 +110,8 @@ class _PageReader(HTMLParser):
             self._in_link = True
         self.page.tokens.append(f"<{tag}>")
         if tag not in VOID_TAGS:
-            setting = _entered(self._open[-1], tag, dict(attrs))
+            telling = {name: value for name, value in attrs if name in _TELLING_ATTRIBUTES}
+            setting = _entered(self._open[-1], tag, telling)
             if tag in BLOCK_TAGS or setting.is_invisible:
                 self._open.append(setting)
                 self._open_tags[tag] += 1
@@ -153,7 +157,9 @@ class _PageReader(HTMLParser):
 
 def _entered(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Setting:
     """The setting inside an element."""
-    labels = (attributes.get(name) for name in ("class", "id", "role", "itemprop"))
+    if not attributes and tag not in _TELLING_TAGS:
+        return Setting(tag, *outer[1:])
+    labels = map(attributes.get, _NAMING_ATTRIBUTES)
     names = "" if tag in ("html", "body") else " ".join(filter(None, labels)).lower()
     is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
     is_furniture = tag in FURNITURE_TAGS or bool(names and FURNITURE_NAMES.search(names))

@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from advancebook.llm.batches import as_bytes, bounded, hash_all, runs_of, ship, starts_run
+from advancebook.llm.batches import (
+    as_bytes,
+    bounded,
+    hash_all,
+    runs_of,
+    ship,
+    starts_run,
+    window_hashes,
+)
 from advancebook.llm.corpus import row_key
 from advancebook.session import shuffle_partitions
 
@@ -39,11 +47,7 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
     A text of fewer than ``width`` words is one shingle, and one without words has none.
     """
     words = hash_all(text.lower().split())
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    hashes = words[:count]
-    for offset in range(1, width):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[offset : offset + count]
+    hashes = window_hashes(words, min(width, len(words)))
     ordered = np.sort(hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
     return ordered[starts_run(ordered)]
 

@@ -1,8 +1,10 @@
 """Substrings that several token streams have in common, found with a suffix array."""
 
+from collections.abc import Collection
+
 import numpy as np
 
-from advancebook.llm.batches import starts_run
+from advancebook.llm.batches import starts_run, window_hashes
 
 
 def sorted_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -21,11 +23,14 @@ def sorted_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
     return order, ranks
 
 
-def sharing_streams(streams: list[np.ndarray], min_length: int) -> list[np.ndarray]:
+def sharing_streams(
+    streams: list[np.ndarray], min_length: int, elsewhere: Collection[int] = ()
+) -> list[np.ndarray]:
     """For every token, the most streams that share a substring of ``min_length`` around it.
 
     That is 1 for a token that no such repeat covers. Longer repeats need no search of their own,
-    because they consist of repeats of the least length.
+    because they consist of repeats of the least length. A substring whose ``window_hashes`` value
+    is in ``elsewhere`` counts as shared even if only one of these streams has it.
     """
     sizes = np.array([len(stream) + 1 for stream in streams])
     # Each stream ends in a token of its own, so that no repeat runs on into the next.
@@ -40,6 +45,9 @@ def sharing_streams(streams: list[np.ndarray], min_length: int) -> list[np.ndarr
     sightings = np.sort(ranks[repeated] * len(streams) + owners[repeated])
     distinct = sightings[starts_run(sightings)] // len(streams)
     from_here = np.bincount(distinct, minlength=len(tokens) + 1)[ranks]
+    if len(elsewhere):
+        known = np.flatnonzero(np.isin(window_hashes(tokens, min_length), elsewhere))
+        from_here[known] = np.maximum(from_here[known], 2)
 
     sharing = np.maximum(from_here, 1)
     for offset in range(1, min_length):

@@ -14,7 +14,7 @@ from advancebook.llm.extraction import extract_main_text, host_of, main_texts
 from advancebook.llm.queries import page_texts
 from advancebook.llm.suffix_arrays import sharing_streams, sorted_suffixes
 from tests.llm.samples import LONG_TEXT, prose, with_clashing_columns
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, plan_of, tuples
 
 PAGES = "page_id bigint, url string, html string"
 QUICKLY = settings(deadline=None, database=None, derandomize=True)
@@ -63,6 +63,18 @@ def test_repetition_alone_removes_the_template_also_of_a_split_host(spark, shard
     assert sorted(tuples(result.select("page_id", "text", "n_repeated_blocks"))) == expected
 
 
+def test_a_repeat_is_found_although_its_two_pages_lie_in_different_shards(spark):
+    def page(number):
+        return f"<div class=m><p>{prose(number, 80)}</div><div>{prose(f'ad {number // 2}', 12)}"
+
+    rows = [(number, "https://site.example/", page(number)) for number in range(1, 60)]
+    copies = [(100 + number, "https://site.example/", page(1)) for number in range(5)]
+    result = extract_main_text(frame(spark, PAGES, rows + copies), shard_bytes=2_000)
+    texts = dict(tuples(result.select("page_id", "text")))
+    assert all(texts[number] == prose(number, 80) for number in range(2, 60))
+    assert {texts[1], texts[100]} == {f"{prose(1, 80)} {prose('ad 0', 12)}"}
+
+
 def test_markup_removes_what_a_single_page_cannot_show_by_repetition():
     page = """<!DOCTYPE html><title>Tab</title><style>p {}</style><script>x = "</p>"</script>
         <body class="has-sidebar"><header>Site</header><nav><li><a>Home</a><li><a>About</a></nav>
@@ -121,3 +133,10 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_dir):
     texts = [(page_id, url, inside_article(markup)) for page_id, url, markup in pages]
     result = page_texts(spark, sample_dir).select("page_id", "url", "text", "n_chars")
     assert sorted(tuples(result)) == [(*row, len(row[-1])) for row in sorted(texts)]
+
+
+def test_splitting_hosts_changes_no_text_and_shuffles_the_pages_once(spark, sample_dir):
+    pages = CorpusFolder(spark, sample_dir).pages
+    split = extract_main_text(pages, shard_bytes=10_000).select("page_id", "text")
+    assert bag(split) == bag(extract_main_text(pages).select("page_id", "text"))
+    assert "ReusedExchange" in plan_of(split)
