@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from advancebook.functions.text import normalize
 from advancebook.identity.candidates import NAME_FIELDS, candidate_pairs, full_name
 from advancebook.operators.components import connected_components
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.schemas import CLIENT_TEXTS
 from advancebook.sources.scratch import materialize
 
@@ -56,9 +56,10 @@ def link_client_records(
     accepted = scored.where(F.col("probability") >= accept_from).select("record_a", "record_b")
     entities = connected_components(accepted)
     shown = scored.where(F.col("probability") >= min_probability)
+    hot = hot_keys(shown, "record_a", "record_b")
     for side in "ab":
         record, entity = f"record_{side}", f"entity_{side}"
-        shown = spread_join(shown, entities.toDF(record, entity), record, "left", keys_like=links)
+        shown = spread_join(shown, entities.toDF(record, entity), record, "left", hot=hot)
         shown = shown.withColumn(entity, F.coalesce(entity, record)).drop(record)
     return shown.drop("evidence")
 
@@ -117,10 +118,10 @@ def _compare(candidates: DataFrame, records: DataFrame) -> DataFrame:
     """The records ``a`` and ``b`` of each pair, and a column per field with its outcome."""
     ids = candidates.select(F.explode(F.array("a_id", "b_id")).alias("record_id")).distinct()
     described = materialize(_describe(records, ids))
-    pairs = candidates
+    pairs, hot = candidates, hot_keys(candidates, "a_id", "b_id")
     for side in "ab":
         key = f"{side}_id"
-        pairs = spread_join(pairs, described.toDF(key, side), key, keys_like=candidates)
+        pairs = spread_join(pairs, described.toDF(key, side), key, hot=hot)
 
     def outcome(a: Column, b: Column) -> Column:
         return (

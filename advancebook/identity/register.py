@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.money import or_zero
 from advancebook.functions.text import fold, normalize
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.operators.rollups import blocked_clients
 from advancebook.operators.sizing import for_reuse
 from advancebook.operators.typos import one_edit_pairs
@@ -67,8 +67,10 @@ def screen_incoming_clients(
         F.col("blocked").cast("int").alias("own_block"),
     )
     delivered = incoming.select("change_id", "client_id", *_screened())
-    records = spread_join(delivered.distinct(), counts, SCREENED_FIELDS, "left", delivered)
-    records = spread_join(records, own_parts, ["client_id", *SCREENED_FIELDS], "left", delivered)
+    own_key = ["client_id", *SCREENED_FIELDS]
+    hot = hot_keys(delivered, SCREENED_FIELDS, own_key)
+    records = spread_join(delivered.distinct(), counts, SCREENED_FIELDS, "left", hot=hot)
+    records = spread_join(records, own_parts, own_key, "left", hot=hot)
     return records.select(
         "change_id",
         "client_id",

@@ -19,7 +19,7 @@ from advancebook.functions.credit import group_key
 from advancebook.functions.money import or_zero
 from advancebook.functions.statistics import log_size, shrunk_mean
 from advancebook.operators.enrichment import ensure_opened_date
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.sources.scratch import materialize
 
 DEPARTURES = ("person_amount", "company_amount", "burst", "isolation", "calendar")
@@ -60,11 +60,13 @@ def score_disbursements(disbursements: DataFrame) -> DataFrame:
     book_days = materialize(_moments(rows, "day"))
     book = _book_habits(book_days)
     judged = rows.join(_book_calendar(book_days, book), "day", "left")
-    for habits, keys in (
-        (_company_habits(rows), ["group_key", "weekday"]),
-        (_person_habits(rows), ["person_id", "day"]),
-    ):
-        judged = spread_join(judged, habits, keys, "left", keys_like=rows)
+    habits_by_key = {
+        ("group_key", "weekday"): _company_habits(rows),
+        ("person_id", "day"): _person_habits(rows),
+    }
+    hot = hot_keys(rows, *habits_by_key)
+    for key, habits in habits_by_key.items():
+        judged = spread_join(judged, habits, key, "left", hot=hot)
 
     company_mean, company_variance = _others("company", F.lit(book.mean), F.lit(book.variance))
     person_mean, person_variance = _others("person", company_mean, company_variance)

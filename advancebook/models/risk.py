@@ -18,7 +18,7 @@ from advancebook.functions.credit import group_key, lost_flag
 from advancebook.functions.money import or_zero
 from advancebook.functions.statistics import log_size, shrunk_mean
 from advancebook.operators.enrichment import only_dated
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.sources.scratch import materialize
 
 # The share of the training rows, in date order, that only provides track records for the fit.
@@ -72,13 +72,13 @@ class TrackRecords:
         book_rate = (book.writeoffs + 1) / (book.advances + 2)
         book_size = book.sizes / max(book.advances, 1)
 
-        joined = rows
+        joined, hot = rows, hot_keys(rows, "group_key", "person_id")
         for records, key, name in (
             (self.companies, "group_key", "company"),
             (self.persons, "person_id", "person"),
         ):
             packed = records.select(key, F.struct(*_SUMS).alias(name))
-            joined = spread_join(joined, packed, key, "left", keys_like=rows)
+            joined = spread_join(joined, packed, key, "left", hot=hot)
 
         company, person = F.col("company"), F.col("person")
         company_rate = shrunk_mean(

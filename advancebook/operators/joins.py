@@ -48,7 +48,7 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _columns_of(on)
     sampled = rows if keys_like is None else keys_like
     if reads_little(sampled) or is_broadcast(other):
         return rows.join(other, keys, how)
@@ -63,11 +63,11 @@ def spread_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> dict[int, int]:
-    """The hot values of several key columns, from a single pass, for ``spread_join``."""
+def hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> dict[int, int]:
+    """The hot values of several join keys, from a single pass, for ``spread_join``."""
     if reads_little(rows):
         return {}
-    hashes = F.explode(F.array(*map(F.xxhash64, keys)))
+    hashes = F.explode(F.array(*(F.xxhash64(*_columns_of(key)) for key in keys)))
     return hot_values(rows, hashes, len(keys) * shuffle_partitions(rows.sparkSession))
 
 
@@ -155,3 +155,7 @@ def scatter(rows: DataFrame) -> Column:
     order within the partition. A task that is run again thus sends every row to the same place.
     """
     return F.hash(F.spark_partition_id(), *rows.columns)
+
+
+def _columns_of(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from advancebook.functions.credit import group_key
 from advancebook.operators.grouping import union_all
-from advancebook.operators.joins import spread_join
+from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.operators.sizing import for_reuse
 from advancebook.schemas import ADVANCE_KEY
 
@@ -29,9 +29,9 @@ def unmatched_notices(notices: DataFrame, disbursements: DataFrame, feed: DataFr
     advances = for_reuse(named.groupBy(*ADVANCE_KEY).agg(F.max("is_stored").alias("is_stored")))
     occasions = advances.groupBy(_OCCASION).agg(F.count("*").alias("amounts"))
 
-    judged = delivered.distinct()
+    judged, hot = delivered.distinct(), hot_keys(delivered, ADVANCE_KEY, _OCCASION)
     for known, key in ((advances, ADVANCE_KEY), (occasions, _OCCASION)):
-        judged = spread_join(judged, known, key, "left", keys_like=delivered)
+        judged = spread_join(judged, known, key, "left", hot=hot)
     reason = (
         F.when(F.col("is_stored").isNotNull(), "in_feed")
         .when(F.col("amounts").isNotNull(), "other_amount")

@@ -34,7 +34,11 @@ class Location:
         """Names of this folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+        # Joined in the JVM, because a call for every entry is slow in a folder with thousands.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listed = jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listed.split("\0") if path]
 
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
