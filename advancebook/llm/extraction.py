@@ -6,6 +6,9 @@ stay. What repetition cannot reveal, such as reader comments or the menu of a ho
 is then checked against the markup.
 """
 
+from collections import Counter
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -37,7 +40,7 @@ def host_of(url: Column) -> Column:
 def extract_main_text(
     pages: DataFrame,
     min_repeat_tokens: int = 8,
-    shard_bytes: int = 4 * 1024**2,
+    shard_bytes: int = 2 * 1024**2,
     trust_markup: bool = True,
 ) -> DataFrame:
     """The article of every page: its blocks in page order, joined by single spaces.
@@ -107,7 +110,7 @@ def main_texts(
     sharing = dict(zip(distinct, counts))
     sitewide = max(SITEWIDE_PAGES, SITEWIDE_SHARE * len(distinct))
     return [
-        _article(page.blocks, sharing[stream.tobytes()], sitewide, trust_markup)
+        _article(_weighed(page.blocks, sharing[stream.tobytes()], sitewide, trust_markup))
         for page, stream in zip(pages, streams)
     ]
 
@@ -159,39 +162,64 @@ def _removable_substrings(page: Page, length: int, trust_markup: bool) -> np.nda
     return np.unique(np.concatenate([_NO_HASHES, *hashes]))
 
 
-def _article(
+class _Weighed(NamedTuple):
+    """A block, with what repetition and trusted markup say about it."""
+
+    block: Block
+    is_repeated: bool
+    is_sitewide: bool
+    own_words: float
+    is_furniture: bool = False
+    declared: int = 0
+    is_content_frame: bool = False
+
+
+def _weighed(
     blocks: list[Block], sharing: np.ndarray, sitewide: float, trust_markup: bool
-) -> tuple[str, int, int]:
-    """Choose a page's blocks, given for each of its tokens the number of pages that share it."""
-    starts = np.array([block.start for block in blocks], np.int64)
-    sizes = np.array([len(block.words) for block in blocks], np.int64)
-
-    def per_block(values: np.ndarray) -> np.ndarray:
-        totals = np.concatenate([[0], np.cumsum(values)])
-        return totals[starts + sizes] - totals[starts]
-
-    is_repeated = 2 * per_block(sharing > 1) > sizes
-    is_sitewide = 2 * per_block(sharing >= sitewide) > sizes
-    settings = [block.setting for block in blocks]
-    is_marked = np.array([trust_markup and (s.is_furniture or s.is_layout) for s in settings], bool)
-    declared = np.array([s.declared * trust_markup for s in settings], np.int64)
-
-    # The article lies in the frame with the most text of the page's own.
-    own_words = per_block(1 / sharing) * DECLARED_WEIGHT**declared * ~is_marked
-    is_prose = np.zeros(len(blocks), bool)
-    if own_words.any():
-        frames = np.array([s.frame for s in settings], np.uint64)
-        numbers = np.unique(frames, return_inverse=True)[1]
-        in_frame = numbers == np.bincount(numbers, own_words).argmax()
-        is_marked |= declared < declared[in_frame].max()
-        is_prose = in_frame | np.array([trust_markup and s.is_content_frame for s in settings])
-        is_prose &= ~is_marked
+) -> list[_Weighed]:
+    """A page's blocks, given for each of its tokens the number of pages that share it."""
+    bounds = [edge for block in blocks for edge in (block.start, block.start + len(block.words))]
+    pages = np.append(sharing, 1)
+    per_token = np.array([pages > 1, pages >= sitewide, 1 / pages])
+    per_block = np.add.reduceat(per_token, bounds or [0], axis=1)[:, ::2].T.tolist()
+    weighed = []
+    for block, (repeated, everywhere, own) in zip(blocks, per_block):
+        setting, half = block.setting, len(block.words) / 2
+        is_furniture = setting.is_furniture or setting.is_layout
+        trusted = (is_furniture, setting.declared, setting.is_content_frame) if trust_markup else ()
+        weighed.append(_Weighed(block, repeated > half, everywhere > half, own, *trusted))
+    return weighed
+
+
+def _article(blocks: list[_Weighed]) -> tuple[str, int, int]:
+    """The article lies in the frame with the most text of the page's own."""
+    weights = Counter()
+    for entry in blocks:
+        if not entry.is_furniture:
+            place = entry.block.setting.frame, entry.declared
+            weights[place] += entry.own_words * DECLARED_WEIGHT**entry.declared
+    frame, declared = max(weights, key=weights.get, default=(None, 0))
+
+    def is_marked(entry: _Weighed) -> bool:
+        return entry.is_furniture or entry.declared < declared
+
+    def is_prose(entry: _Weighed) -> bool:
+        in_frame = entry.is_content_frame or entry.block.setting.frame == frame
+        return in_frame and not is_marked(entry)
+
+    prose_words = Counter()
+    for entry in filter(is_prose, blocks):
+        prose_words[entry.is_sitewide] += len(entry.block.words)
     # If most of a declared article is sitewide, the host is full of copies rather than of notices.
-    is_mostly_sitewide = 2 * sizes[is_prose & is_sitewide].sum() > sizes[is_prose].sum()
-    is_copy = is_mostly_sitewide and declared[is_prose].any()
-
-    is_template = np.where(is_prose, is_sitewide & (not is_copy), is_repeated)
-    is_marked |= ~is_prose & np.array([block.is_mostly_links for block in blocks], bool)
-    kept = [block for block, drop in zip(blocks, is_template | is_marked) if not drop]
-    text = " ".join(" ".join(block.words) for block in kept)
-    return text, int(is_template.sum()), int((is_marked & ~is_template).sum())
+    is_copy = declared and prose_words[True] > prose_words[False]
+
+    kept, repeated, marked = [], 0, 0
+    for entry in blocks:
+        prose = is_prose(entry)
+        if (entry.is_sitewide and not is_copy) if prose else entry.is_repeated:
+            repeated += 1
+        elif not prose and (is_marked(entry) or entry.block.is_mostly_links):
+            marked += 1
+        else:
+            kept += entry.block.words
+    return " ".join(kept), repeated, marked

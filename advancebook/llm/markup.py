@@ -1,15 +1,15 @@
 """A web page as a stream of tag and word tokens, and the blocks of text in it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
 # HTML elements by what they mean for the text.
-INVISIBLE_TAGS = set("script style title template noscript iframe svg object canvas".split())
+INVISIBLE_TAGS = set("template noscript iframe svg object canvas".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 PROSE_TAGS = set(
     """p h1 h2 h3 h4 h5 h6 hgroup section blockquote pre ul ol li dl dt dd
@@ -20,7 +20,7 @@ BLOCK_TAGS = PROSE_TAGS | set(
     header footer nav menu aside form fieldset dialog""".split()
 )
 SELF_ENDING_TAGS = set("li dt dd tr th td".split())
-FURNITURE_TAGS = set("nav menu aside footer dialog button select textarea label".split())
+FURNITURE_TAGS = set("nav menu aside footer dialog button select label".split())
 
 # Words in a class, id or role that mark something other than the article. Those of the layout can
 # also stand on a wrapper around the article, which then overrides them.
@@ -36,8 +36,17 @@ LAYOUT_NAMES = re.compile(
 # How firmly markup declares text to be the main content.
 UNDECLARED, IN_MAIN, IN_ARTICLE = range(3)
 
+# A comment, an element of raw text, a tag or a declaration. One that is not closed runs to the end.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?
+           | [!?/][^>]*>? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-_TELLING_ATTRIBUTES = {*_NAMING_ATTRIBUTES, "hidden", "style"}
+_TELLING_ATTRIBUTES = re.compile("|".join([*_NAMING_ATTRIBUTES, "hidden", "style"]))
 _TELLING_TAGS = (BLOCK_TAGS - PROSE_TAGS) | FURNITURE_TAGS | INVISIBLE_TAGS
 _DIGITS = re.compile(r"\d+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -81,72 +90,76 @@ class Page:
 def read_page(html: str) -> Page:
     """Parse a page leniently: any text is accepted, and elements need not be closed."""
     reader = _PageReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html))
-    reader.close()
+    parts = _MARKUP.split(html)
+    reader.text(parts[0])
+    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
+        if tag:
+            reader.tag(tag.lower(), attributes.lower())
+        if text:
+            reader.text(text)
     reader.end_block()
     return reader.page
 
 
-class _PageReader(HTMLParser):
+class _PageReader:
     def __init__(self):
-        super().__init__()
         self.page = Page()
         self._open = [Setting()]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._pieces: list[str] = []
         self._linked_characters = 0
         self._in_link = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS:
+    def tag(self, tag: str, attributes: str) -> None:
+        """Take a start tag, or an end tag with its slash."""
+        name = tag.removeprefix("/")
+        if name in BLOCK_TAGS:
             self.end_block()
-            if self._open_tags["p"] and self._open[-1].tag not in INVISIBLE_TAGS:
-                self._close("p")
-            if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
-                self._close(tag)
-        elif tag == "br":
-            self._pieces.append(" ")
-        elif tag == "a":
-            self._in_link = True
+        elif name == "br":
+            self.text(" ")
         self.page.tokens.append(f"<{tag}>")
-        if tag not in VOID_TAGS:
-            telling = {name: value for name, value in attrs if name in _TELLING_ATTRIBUTES}
-            setting = _entered(self._open[-1], tag, telling)
-            if tag in BLOCK_TAGS or setting.is_invisible:
-                self._open.append(setting)
-                self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
-            self.end_block()
-        if tag == "a" or tag in BLOCK_TAGS:
+        if name == tag:
+            self._enter(name, attributes)
+            return
+        if name == "a" or name in BLOCK_TAGS:
             self._in_link = False
-        self.page.tokens.append(f"</{tag}>")
-        if self._open_tags[tag]:
-            self._close(tag)
+        if self._open_tags[name]:
+            self._close(name)
 
-    def handle_data(self, data: str) -> None:
+    def text(self, text: str) -> None:
+        """Take the text between two tags."""
         if not self._open[-1].is_invisible:
-            self._pieces.append(data)
-            self._linked_characters += len(data.strip()) * self._in_link
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` like a comment, as browsers do, where the base class would raise."""
-        return self.parse_bogus_comment(i, report)
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._pieces.append(text)
+            if self._in_link:
+                self._linked_characters += len(text.strip())
 
     def end_block(self) -> None:
         """Close the current stretch of text."""
-        text = "".join(self._pieces).strip()
-        if text:
+        if not self._pieces:
+            return
+        if text := "".join(self._pieces).strip():
             words, tokens = text.split(), self.page.tokens
+            setting = next(setting for setting in reversed(self._open) if not setting.is_invisible)
             is_mostly_links = 2 * self._linked_characters > len(text)
-            self.page.blocks.append(Block(self._visible(), len(tokens), words, is_mostly_links))
+            self.page.blocks.append(Block(setting, len(tokens), words, is_mostly_links))
             tokens.extend(words)
         self._pieces.clear()
         self._linked_characters = 0
 
-    def _visible(self) -> Setting:
-        return next(setting for setting in reversed(self._open) if not setting.is_invisible)
+    def _enter(self, tag: str, attributes: str) -> None:
+        if tag in BLOCK_TAGS and self._open_tags["p"] and self._open[-1].tag not in INVISIBLE_TAGS:
+            self._close("p")
+        if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
+            self._close(tag)
+        self._in_link |= tag == "a"
+        if tag in VOID_TAGS or (tag not in BLOCK_TAGS and attributes.endswith("/")):
+            return
+        setting = _entered(self._open[-1], tag, attributes)
+        if tag in BLOCK_TAGS or setting.is_invisible:
+            self._open.append(setting)
+            self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -155,17 +168,18 @@ class _PageReader(HTMLParser):
             self._open_tags[closed] -= 1
 
 
-def _entered(outer: Setting, tag: str, attributes: dict[str, str | None]) -> Setting:
+def _entered(outer: Setting, tag: str, attribute_text: str) -> Setting:
     """The setting inside an element."""
-    if not attributes and tag not in _TELLING_TAGS:
+    if tag not in _TELLING_TAGS and not _TELLING_ATTRIBUTES.search(attribute_text):
         return Setting(tag, *outer[1:])
+    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
     labels = map(attributes.get, _NAMING_ATTRIBUTES)
-    names = "" if tag in ("html", "body") else " ".join(filter(None, labels)).lower()
+    names = "" if tag in ("html", "body") else " ".join(filter(None, labels))
     is_heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
     is_furniture = tag in FURNITURE_TAGS or bool(names and FURNITURE_NAMES.search(names))
     is_page_header = (tag == "header" or "header" in names) and outer.declared != IN_ARTICLE
     is_layout = tag == "form" or is_page_header or bool(names and LAYOUT_NAMES.search(names))
-    style = (attributes.get("style") or "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
     # Furniture within a line of text, such as a button, has no block of its own to drop.
     is_inline_furniture = tag not in BLOCK_TAGS and (is_furniture or is_layout)
