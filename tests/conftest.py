@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # On a local disk, listing partitions is faster than starting a job to do it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "4g",
