@@ -1,6 +1,7 @@
 """Token ids for whole documents, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -14,12 +15,12 @@ from tokenizers import Tokenizer
 from advancebook.llm.batches import as_bytes, bounded, ship
 
 ID_TYPE = np.dtype("<u4")
-TEXT_BYTES_PER_BATCH = 6 * 1024**2
-MAX_REMEMBERED_WORDS = 800_000
-WORDS_PER_CALL = 2_000
+TEXT_BYTES_PER_BATCH = 4 * 1024**2
+MAX_REMEMBERED_WORDS = 900_000
+WORDS_PER_CALL = 200
 
-# If a tokenizer gives this the ids of its words one by one, it ignores white space.
-_SPACING_PROBE = b" A word,\ttwo  words \n\n 3 4 it 's\r\n\x0b\x0c. "
+# A tokenizer is taken to work word by word if it gives this text the ids of its words.
+_PROBE = b" A word,\ttwo  words!? \n\n 3 4 it's a-b(c)\r\n\x0b\x0c. end.\nNext "
 
 
 def default_tokenizer() -> str:
@@ -28,7 +29,7 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """A tokenizer that, if it ignores white space, remembers the ids of the words it has seen.
+    """A tokenizer that, if it works word by word, remembers the ids of the words it has seen.
 
     Most words of a text have been seen before, so that is about ten times faster.
     """
@@ -39,7 +40,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian 32-bit numbers, without special tokens."""
-        if self._ignores_spacing:
+        if self._works_by_words:
             return self._encode_by_words(texts)
         return [self._encode_whole(text) for text in texts.to_pylist()]
 
@@ -51,9 +52,19 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        by_words = self._encode_by_words(pa.array([_SPACING_PROBE]))
-        return by_words == [self._encode_whole(_SPACING_PROBE)]
+    def _works_by_words(self) -> bool:
+        return self._encode_by_words(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
+
+    @cached_property
+    def _byte_classes(self) -> bytes:
+        """A table for ``bytes.translate``: s for white space, l for letters, p for punctuation."""
+        reserved = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        classes = {
+            **dict.fromkeys(string.whitespace, "s"),
+            **dict.fromkeys(string.ascii_letters, "l"),
+            **dict.fromkeys(set(string.punctuation) - set(reserved), "p"),
+        }
+        return "".join(classes.get(chr(byte), "-") for byte in range(256)).encode()
 
     def _encode_whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
@@ -61,27 +72,44 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> list[bytes]:
         if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._words = self._word_ids = pa.array([], pa.binary())
+            # Common words turn up early, so the later half is the one to forget.
+            half = MAX_REMEMBERED_WORDS // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         known = len(self._words)
-        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = self._split(texts)
         # A dictionary lists words as they first appear, so the new ones follow the known ones.
-        coded = pa.concat_arrays([self._words, words.values.view(pa.binary())]).dictionary_encode()
+        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         self._words = coded.dictionary
         learned = [
-            self._encode_words(self._words[first : first + WORDS_PER_CALL].to_pylist())
+            self._encode_words(self._words[first : first + WORDS_PER_CALL])
             for first in range(known, len(self._words), WORDS_PER_CALL)
         ]
         self._word_ids = pa.concat_arrays([self._word_ids, *learned])
         ids = pa.ListArray.from_arrays(words.offsets, self._word_ids.take(coded.indices[known:]))
         return pc.binary_join(ids, pa.scalar(b"")).to_pylist()
 
-    def _encode_words(self, words: list[bytes]) -> pa.Array:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
+    def _split(self, texts: pa.Array) -> pa.ListArray:
+        """Cut the texts before the last of a run of spaces, and between letter and punctuation."""
+        joined = b"".join(texts.to_pylist())
+        text_starts = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy()))
+        classes = np.frombuffer(joined.translate(self._byte_classes), np.uint8)
+        is_cut = np.zeros(len(joined) + 1, bool)
+        is_cut[:-2] = (classes[:-1] == ord("s")) & (classes[1:] != ord("s"))
+        is_cut[1:-1] |= (classes[:-1] == ord("l")) & (classes[1:] == ord("p"))
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), _slices(joined, cuts))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         starts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        offsets = pa.py_buffer((starts * ID_TYPE.itemsize).astype(np.int32))
-        ids = pa.py_buffer(np.array(encoding.ids, ID_TYPE))
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, offsets, ids])
+        return _slices(np.array(encoding.ids, ID_TYPE).tobytes(), starts * ID_TYPE.itemsize)
+
+
+def _slices(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 
 
 def cut_into_pieces(
@@ -108,6 +136,8 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, TEXT_BYTES_PER_BATCH):
             encoded = [ids + end for ids in encoder.value.encode(batch["text"])]
+            # The worker lives on beside the executor, and Arrow would keep its peak memory.
+            pa.default_memory_pool().release_unused()
             rows, numbers, pieces = zip(
                 *(
                     (row, first // step, ids[first : first + step])

@@ -22,7 +22,7 @@ from advancebook.sources.scratch import materialize
 from tests.llm.samples import ODD_ROWS, documents_of, with_clashing_columns
 from tests.support import bag, tuples
 
-TRICKY_PARTS = [*" \t\n\x0b\x1c\x85 ́ΣσİeA1'.😀\x00", "'s", "<|endoftext|>", "word"]
+TRICKY_PARTS = [*" \t\n\x0b\x1c\x85 ́ΣσİeA1'.😀\x00", "'s", "<|endoftext|>", "a-b!"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
