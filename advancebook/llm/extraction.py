@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from advancebook.llm.batches import as_bytes, hash_all, window_hashes
@@ -19,6 +19,7 @@ from advancebook.llm.corpus import lookup_table
 from advancebook.llm.expressions import or_empty
 from advancebook.llm.markup import Block, Page, read_page
 from advancebook.llm.suffix_arrays import sharing_streams
+from advancebook.session import shuffle_partitions
 
 # Text on so many pages, and on this share of them, is template even among an article's paragraphs.
 SITEWIDE_PAGES = 5
@@ -68,12 +69,11 @@ def extract_main_text(
     )
     # Copies of one row are spread by their partition, which is the same when a task is run again.
     ticket = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
-    sharded = (
+    sharded = _by_shard(
         hosted.withColumn("ticket", ticket)
         .join(lookup_table(large_hosts), "host", "left")
         .withColumn("shard", F.pmod("ticket", F.coalesce("shards", F.lit(1))))
         .drop("ticket")
-        .repartition(*_SHARD)
     )
     elsewhere = _shared_across_shards(sharded, min_repeat_tokens, trust_markup)
 
@@ -90,7 +90,7 @@ def extract_main_text(
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
     schema = schema.add("n_repeated_blocks", "long").add("n_marked_blocks", "long")
-    return sharded.groupBy(_SHARD).cogroup(elsewhere.groupBy(_SHARD)).applyInArrow(extract, schema)
+    return sharded.cogroup(_by_shard(elsewhere)).applyInArrow(extract, schema)
 
 
 def main_texts(
@@ -115,11 +115,18 @@ def main_texts(
     ]
 
 
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """The rows grouped by shard. A host's shards go to consecutive tasks, so none gets many."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash("host") + F.col("shard"), F.lit(tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *_SHARD)
+
+
 def _markup_of(shard: pa.Table) -> list[str]:
     return [html.decode(errors="replace") for html in shard["html"].to_pylist()]
 
 
-def _shared_across_shards(sharded: DataFrame, length: int, trust_markup: bool) -> DataFrame:
+def _shared_across_shards(sharded: GroupedData, length: int, trust_markup: bool) -> DataFrame:
     """Per shard of a split host, each ``substring`` that only pages of other shards repeat."""
 
     def substrings(shard: pa.Table) -> pa.Table:
@@ -141,8 +148,7 @@ def _shared_across_shards(sharded: DataFrame, length: int, trust_markup: bool) -
     everywhere = Window.partitionBy("host", "substring")
     has_other_page = F.min("only_page").over(everywhere) != F.max("only_page").over(everywhere)
     return (
-        sharded.groupBy(*_SHARD)
-        .applyInArrow(substrings, "host string, shard long, substring long, only_page long")
+        sharded.applyInArrow(substrings, "host string, shard long, substring long, only_page long")
         .withColumn("is_news", has_other_page & (F.col("only_page") != 0))
         .where("is_news")
         .select(*_SHARD, "substring")
