@@ -38,6 +38,8 @@ _SHORTHAND = re.compile(r"\$(\w+)(?:\(([^()]*)\))?")
 def crosscheck_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / "sql" / f"{query.__name__}.sql"
     return expand(file.read_text(encoding="utf-8")) if file.is_file() else None
 
