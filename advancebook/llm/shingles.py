@@ -31,7 +31,7 @@ from advancebook.session import shuffle_partitions
 HASH_BITS = 58
 MAX_FREQUENCY_CLASS = 31
 
-TEXT_BYTES_PER_BLOCK = 6 * 1024**2
+TEXT_BYTES_PER_BLOCK = 2 * 1024**2
 POSTINGS_PER_BUCKET = 500_000
 
 # One document in so many is sampled to find the shingles that would overfill their bucket. The
