@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from advancebook.llm.sieve import KeySieve
 from advancebook.operators.sizing import input_bytes, small_bytes
 from advancebook.sources.scratch import materialize
 
@@ -60,12 +61,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Beyond the bounds, or if the session has broadcasts switched off, a join with them shuffles.
     """
     stored = materialize(rows)
-    fits = (
-        small_bytes(rows.sparkSession) >= 0
-        and input_bytes(stored) <= MAX_BROADCAST_STORED_BYTES
-        and stored.count() <= MAX_BROADCAST_ROWS
-    )
-    return F.broadcast(stored) if fits else stored
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
 def with_lookup(rows: DataFrame, name: str, key: Column, table: DataFrame) -> DataFrame:
@@ -74,9 +70,52 @@ def with_lookup(rows: DataFrame, name: str, key: Column, table: DataFrame) -> Da
     ``table`` has one row per value of its column ``key``. Its other column names cannot clash with
     those of ``rows``. The key is computed first, so that a shuffle carries no text just for it.
     """
-    keyed = rows.withColumn(name, key)
-    entries = lookup_table(table).select(F.struct("*").alias(name))
-    return keyed.join(entries, keyed[name] == entries[name]["key"], "left").drop(keyed[name])
+    return _with_entry(rows.withColumn(name, key), name, lookup_table(table))
+
+
+def with_rare_lookup(rows: DataFrame, name: str, key: Column, table: DataFrame) -> DataFrame:
+    """``with_lookup`` for a table that has an entry for only a small share of the rows.
+
+    If it is too large to broadcast, just the rows that pass a sieve of its keys are shuffled.
+    ``rows`` are then computed twice, so they must come out the same each time.
+    """
+    keyed, stored = rows.withColumn(name, key), materialize(table)
+    if _fits_broadcast(stored):
+        return _with_entry(keyed, name, F.broadcast(stored))
+    likely, others = _sifted(keyed, name, KeySieve.of(stored, "key"))
+    without_entry = others.drop(name).withColumn(name, F.lit(None))
+    return _with_entry(likely, name, stored).union(without_entry)
+
+
+def join_rare(rows: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+    """The inner join with a table in which only a small share of the rows have a partner.
+
+    If it is too large to broadcast, just the rows that pass a sieve of the first key are shuffled.
+    """
+    stored = materialize(table)
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), on)
+    likely, _ = _sifted(rows, on[0], KeySieve.of(stored, on[0]))
+    return likely.join(stored, on)
+
+
+def without_listed(rows: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is null or not in that column of ``listed``.
+
+    A list too large to broadcast travels as a sieve, along with the few keys of ``rows`` that pass
+    it by mistake. Together they are exact. The rows are shuffled only if the mistakes are many too.
+    """
+    stored = materialize(listed.select(key).dropna())
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), rows[key] == stored[key], "left_anti")
+    sieve = KeySieve.of(stored, key)
+    likely, _ = _sifted(rows.select(key), key, sieve)
+    passes, mistake = unused_name(rows, "passes"), unused_name(rows, "mistake")
+    marked = with_lookup(
+        sieve.mark(rows, key, passes), mistake, F.col(key), likely.subtract(stored).toDF("key")
+    )
+    is_listed = F.col(passes) & F.col(mistake).isNull() & F.col(key).isNotNull()
+    return marked.where(~is_listed).drop(passes, mistake)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -91,3 +130,24 @@ def with_text(documents: DataFrame, text: Column) -> DataFrame:
     if "n_chars" not in documents.columns:
         return changed
     return changed.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    return (
+        small_bytes(stored.sparkSession) >= 0
+        and input_bytes(stored) <= MAX_BROADCAST_STORED_BYTES
+        and stored.count() <= MAX_BROADCAST_ROWS
+    )
+
+
+def _with_entry(keyed: DataFrame, name: str, table: DataFrame) -> DataFrame:
+    """Replace the key in the column ``name`` by its row of ``table``, as the last column."""
+    entries = table.select(F.struct("*").alias(name))
+    return keyed.join(entries, keyed[name] == entries[name]["key"], "left").drop(keyed[name])
+
+
+def _sifted(rows: DataFrame, key: str, sieve: KeySieve) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the sieve, and the others."""
+    passes = unused_name(rows, "passes")
+    marked = sieve.mark(rows, key, passes)
+    return marked.where(F.col(passes)).drop(passes), marked.where(~F.col(passes)).drop(passes)

@@ -1,0 +1,61 @@
+"""A Bloom filter kept as a broadcast table, so that rows without a partner can skip a shuffle.
+
+Every key sets one bit in each word of one block, so a test takes a single hash-join probe. See
+Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters" (2007). Only Spark's built-in
+functions are used.
+"""
+
+import operator
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from advancebook.sources.scratch import materialize
+
+# Four bytes per key, at which about one other key in 50,000 passes.
+WORDS_PER_BLOCK = 8
+KEYS_PER_BLOCK = 16
+# The bound on the broadcast: 128 MiB of bits. Beyond 33 million keys, more of the others pass.
+MAX_BLOCKS = 2**21
+
+
+@dataclass(frozen=True)
+class KeySieve:
+    """A set of keys of bounded size, which all its own keys and a few others pass."""
+
+    key_type: DataType
+    block_count: int
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> "KeySieve":
+        """The sieve of the column ``key``. The table is read twice, so it should be stored."""
+        block_count = min(table.count() // KEYS_PER_BLOCK + 1, MAX_BLOCKS)
+        hashed = F.xxhash64(key)
+        bits = [F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in _places(hashed)]
+        blocks = table.groupBy(_block(hashed, block_count).alias("block")).agg(
+            F.array(*map(F.bit_or, bits)).alias("words")
+        )
+        return cls(table.schema[key].dataType, block_count, materialize(blocks))
+
+    def mark(self, rows: DataFrame, key: str, output: str) -> DataFrame:
+        """Add the Boolean column ``output``, false only where ``key`` is surely not in the set."""
+        hashed = F.xxhash64(F.col(key).try_cast(self.key_type))
+        entry = F.col(output)
+        are_set = [F.getbit(entry["words"][n], p) == 1 for n, p in enumerate(_places(hashed))]
+        entries = F.broadcast(self.blocks.select(F.struct("*").alias(output)))
+        probed = rows.join(entries, _block(hashed, self.block_count) == entry["block"], "left")
+        return probed.withColumn(output, F.coalesce(reduce(operator.and_, are_set), F.lit(False)))
+
+
+def _block(hashed: Column, block_count: int) -> Column:
+    return F.pmod(F.xxhash64(hashed), F.lit(block_count))
+
+
+def _places(hashed: Column) -> list[Column]:
+    """The key's bit in each word of its block, from six bits of the hash apiece."""
+    shifted = (F.shiftright(hashed, 6 * word) for word in range(WORDS_PER_BLOCK))
+    return [bits.bitwiseAND(63).cast("int") for bits in shifted]
