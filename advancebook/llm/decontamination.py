@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancebook.llm.corpus import lookup_table, row_key, unused_name, with_lookup
+from advancebook.llm.corpus import join_rare, row_key, unused_name, with_rare_lookup
 from advancebook.llm.expressions import indices, let, or_empty
+from advancebook.sources.scratch import materialize
 
 # Numbers and words; punctuation, symbols and white space play no part.
 TOKEN = r"[\p{L}\p{M}]+|\d++(?:[.,]\d++)*+"
@@ -64,13 +65,11 @@ def find_leaks(
         window: The length in tokens of the template windows that are joined.
         min_tokens: Consistent windows must cover so many tokens of one item, or all of it.
     """
-    item_windows = lookup_table(_item_windows(benchmark, window))
+    item_windows = materialize(_item_windows(benchmark, window))
     keyed = documents.select(row_key("text").alias("key"), or_empty("text").alias("text"))
-    suspects = _suspects(keyed, item_windows, window)
-    windows = keyed.join(suspects, "key", "left_semi").select(
-        "key", F.inline(_windows(F.col("text"), window))
-    )
-    matches = windows.join(item_windows, ["template_hash", "values_hash"])
+    suspects = join_rare(keyed, _suspects(keyed, item_windows, window), ["key"])
+    windows = suspects.select("key", F.inline(_windows(F.col("text"), window)))
+    matches = join_rare(windows, item_windows, ["template_hash", "values_hash"])
     leaks = (
         _item_coverage(matches)
         .where(F.col("covered") >= F.least("item.tokens", F.lit(min_tokens)))
@@ -83,7 +82,7 @@ def find_leaks(
     )
     found = F.col(output)
     defaults = {"item_ids": F.array(), "matched_tokens": F.lit(0), "reparameterised": F.lit(False)}
-    return with_lookup(documents, output, row_key("text"), leaks).withColumn(
+    return with_rare_lookup(documents, output, row_key("text"), leaks).withColumn(
         output,
         F.struct(
             found.isNotNull().alias("contaminated"),
@@ -175,8 +174,8 @@ def _suspects(keyed: DataFrame, item_windows: DataFrame, width: int) -> DataFram
     windows = keyed.select(
         "key", F.explode(_with_template(F.col("text"), hashes)).alias("template_hash")
     )
-    known = lookup_table(item_windows.select("template_hash").distinct())
-    return lookup_table(windows.join(known, "template_hash", "left_semi").select("key").distinct())
+    known = item_windows.select("template_hash").distinct()
+    return join_rare(windows, known, ["template_hash"]).select("key").distinct()
 
 
 def _item_coverage(matches: DataFrame) -> DataFrame:
