@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.columns import evaluated_once
-from advancebook.llm.corpus import row_key, unused_name, with_lookup, with_text
+from advancebook.llm.corpus import row_key, unused_name, with_rare_lookup, with_text
 from advancebook.llm.expressions import let, or_empty, running_maxima, running_totals
 from advancebook.llm.trigram_queries import ANY_TEXT, TrigramQuery, trigram_query
 
@@ -123,7 +123,7 @@ def find_secrets(
         return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
 
     found = F.transform(F.sort_array(F.concat(*map(verified, range(len(rules))))), named)
-    marked = with_lookup(documents, output, row_key("text"), candidates)
+    marked = with_rare_lookup(documents, output, row_key("text"), candidates)
     return marked.withColumn(output, evaluated_once(found))
 
 
