@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancebook.llm.corpus import lookup_table, row_key, with_lookup
+from advancebook.llm.corpus import row_key, with_lookup, without_listed
 from advancebook.llm.shingles import HotShingles, describe_sets, shared_ranks
 from advancebook.operators.components import connected_components
 from advancebook.operators.joins import spread_join
@@ -60,7 +60,7 @@ class JaccardJoin:
 
         redundant = rows.select("key").join(distinct_sets.select("key"), "key", "left_anti")
         ranks = shared_ranks(
-            texts.join(lookup_table(redundant), row_key("text") == F.col("key"), "left_anti"),
+            without_listed(texts.withColumn("key", row_key("text")), "key", redundant),
             shingle_words,
             distinct_sets.agg(F.sum("n_shingles")).first()[0] or 0,
             HotShingles.among(distinct_sets),
@@ -157,7 +157,7 @@ def drop_near_copies(documents: DataFrame, shingle_words: int = 5, percent: int
     join = JaccardJoin.of(documents, shingle_words, percent)
     copies = join.components().where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     wrapped = _identified(documents.select(F.struct("*").alias("row"), "doc_id", "text"))
-    kept = wrapped.join(lookup_table(copies), "doc_id", "left_anti")
+    kept = without_listed(wrapped, "doc_id", copies)
     marked = with_lookup(kept, "surplus", row_key("text"), join.surplus)
     repeated = first_per_group(marked.where("surplus.is_chosen"), ["doc_id"], [F.to_json("row")])
     return marked.where(F.col("surplus").isNull()).union(repeated).select("row.*")
