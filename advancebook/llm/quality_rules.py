@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.columns import evaluated_once
-from advancebook.llm.corpus import lookup_table, row_key, unused_name, with_lookup, with_text
+from advancebook.llm.corpus import (
+    lookup_table,
+    row_key,
+    unused_name,
+    with_lookup,
+    with_rare_lookup,
+    with_text,
+)
 from advancebook.llm.expressions import WORD, indices, let, or_empty, total_of, words_of
 from advancebook.operators.joins import spread_join
 from advancebook.sources.scratch import materialize
@@ -60,22 +67,33 @@ def assess_quality(
     three-word windows that occur more than once) and ``base_failed``. Then follow
     ``n_removed_lines``, ``n_removed_words`` and ``kept``: neither failed nor depleted.
     """
-    key = row_key(host, "text")
+    key, removal = row_key(host, "text"), unused_name(documents, "removal")
     removals = _removals(materialize(_line_postings(documents, key, host)), limits)
-    counts = evaluated_once(_text_counts(or_empty("text"), limits))
-    removal = unused_name(documents, "removal")
-    marked = with_lookup(documents.withColumn(output, counts), removal, key, removals)
-    lines = F.coalesce(F.col(removal)["lines"], F.array())
-    judged = marked.withColumn(output, _verdict(F.col(output), lines["words"], limits))
-    return with_text(judged, _without_lines(F.col("text"), lines["number"])).drop(removal)
+    # Counting comes first, so that no text is shuffled for a caller who reads only the struct.
+    counted = documents.withColumn(output, _text_counts(or_empty("text"), limits))
+    return _judged(with_lookup(counted, removal, key, removals), output, removal, limits)
 
 
 def keep_good_documents(
     documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
 ) -> DataFrame:
-    """The documents that ``assess_quality`` keeps, without their frequent lines."""
-    output = unused_name(documents, "assessment")
-    return assess_quality(documents, host, limits, output).where(F.col(output)["kept"]).drop(output)
+    """The documents that ``assess_quality`` keeps, without their frequent lines.
+
+    If the removals are too many to broadcast, a sieve keeps the other texts out of the shuffle.
+    """
+    key = row_key(host, "text")
+    output, removal = unused_name(documents, "assessment"), unused_name(documents, "removal")
+    removals = _removals(materialize(_line_postings(documents, key, host)), limits)
+    marked = with_rare_lookup(documents, removal, key, removals)
+    counted = marked.withColumn(output, _text_counts(or_empty("text"), limits))
+    return _judged(counted, output, removal, limits).where(F.col(output)["kept"]).drop(output)
+
+
+def _judged(rows: DataFrame, counts: str, removal: str, limits: QualityLimits) -> DataFrame:
+    """Remove the lines that the column ``removal`` lists, and add the verdict to ``counts``."""
+    lines = F.coalesce(F.col(removal)["lines"], F.array())
+    judged = rows.withColumn(counts, _verdict(F.col(counts), lines["words"], limits))
+    return with_text(judged, _without_lines(F.col("text"), lines["number"])).drop(removal)
 
 
 def _line_postings(documents: DataFrame, key: Column, host: str) -> DataFrame:
@@ -134,7 +152,7 @@ def _text_counts(text: Column, limits: QualityLimits) -> Column:
         failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
         return counts.withField("base_failed", failed)
 
-    return let(let(words_of(text), measured), judged)
+    return evaluated_once(let(let(words_of(text), measured), judged))
 
 
 def _verdict(counts: Column, removed_line_words: Column, limits: QualityLimits) -> Column:
