@@ -87,6 +87,25 @@ class JaccardJoin:
         pairs = _meetings(self.probes, self.probes).where(F.col("doc_id") < F.col("partner_id"))
         return self._linked(pairs.select("doc_id", "partner_id").distinct())
 
+    def link_counts(self) -> DataFrame:
+        """Per document: ``doc_id`` and ``n_links``, the number of other documents it links to.
+
+        Equal sets are counted by their number and never paired; otherwise it costs what ``links``
+        costs.
+        """
+        copies = materialize(self.members.groupBy("representative").count())
+        ends = F.array("doc_id", "partner_id")
+        directed = self.links().select(F.explode(F.array(ends, F.reverse(ends))).alias("ends"))
+        partners = materialize(
+            directed.select(F.col("ends")[0].alias("own"), F.col("ends")[1].alias("representative"))
+        )
+        totals = (
+            copies.union(spread_join(partners, copies, "representative").select("own", "count"))
+            .groupBy("representative")
+            .agg((F.sum("count") - 1).alias("n_links"))
+        )
+        return spread_join(self.members, totals, "representative").select("doc_id", "n_links")
+
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches.
 

@@ -1,6 +1,7 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,6 +59,9 @@ def test_links_and_components_equal_those_of_all_pairs(
     similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in expected]
     assert sorted(tuples(join.links())) == sorted(similarities)
 
+    degrees = Counter(doc_id for pair in brute_force.linked_pairs(sets, percent) for doc_id in pair)
+    assert sorted(tuples(join.link_counts())) == [(doc_id, degrees[doc_id]) for doc_id in texts]
+
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     compared, count_overlaps = [], JaccardJoin._linked
