@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from advancebook.llm.expressions import or_empty
+from advancebook.session import shuffle_partitions
 
 # Pieces are dealt evenly into lots of about this many, which are packed side by side. Every lot
 # has the same mix of lengths, and wastes less than one sequence at its end.
@@ -58,7 +59,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, expected: int | None =
 
     columns = pieces.columns
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.withColumn("sequence_id", lot)
+    # Lots go to the tasks in turn; a hash would give some tasks several and others none.
+    tasks = min(lots, shuffle_partitions(pieces.sparkSession))
+    dealt = pieces.withColumn("sequence_id", lot.cast("int")).repartitionById(tasks, "sequence_id")
     return dealt.groupBy("sequence_id").applyInArrow(pack_lot, schema)
 
 
