@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from advancebook.llm.batches import as_bytes, hash_all, window_hashes
+from advancebook.llm.batches import as_bytes, hash_all, starts_run, window_hashes
 from advancebook.llm.corpus import lookup_table
 from advancebook.llm.expressions import or_empty
-from advancebook.llm.markup import Block, Page, read_page
-from advancebook.llm.suffix_arrays import sharing_streams
+from advancebook.llm.markup import Block, read_page
+from advancebook.llm.suffix_arrays import Totals, sharing_streams
 from advancebook.session import shuffle_partitions
 
 # Text on so many pages, and on this share of them, is template even among an article's paragraphs.
@@ -30,7 +31,9 @@ DECLARED_WEIGHT = 100
 PAGE_OVERHEAD_BYTES = 256
 
 _SHARD = ["host", "shard"]
-_NO_HASHES = np.empty(0, np.uint64)
+_PARCELS = "host string, shard long, sender long, hashes binary, counts binary"
+# Every page has the empty substring, so its total is the number of the host's pages.
+_EMPTY_SUBSTRING = np.zeros(1, np.uint64)
 
 
 def host_of(url: Column) -> Column:
@@ -54,8 +57,8 @@ def extract_main_text(
     Args:
         min_repeat_tokens: The least length of a shared substring, in tags and words.
         shard_bytes: A larger host is dealt evenly into shards of about this size, each with a
-            suffix array of its own. They first exchange hashes of all substrings outside declared
-            articles, so such a repeat is also found if its pages lie in different shards.
+            suffix array of its own. They first sum up how many of the host's pages have each
+            substring, so the result does not depend on how the pages are dealt.
         trust_markup: Whether elements and class names that mark page furniture are dropped too.
 
     Returns:
@@ -75,11 +78,13 @@ def extract_main_text(
         .withColumn("shard", F.pmod("ticket", F.coalesce("shards", F.lit(1))))
         .drop("ticket")
     )
-    elsewhere = _shared_across_shards(sharded, min_repeat_tokens, trust_markup)
+    host_totals = _host_totals(sharded, min_repeat_tokens)
 
-    def extract(shard: pa.Table, shared: pa.Table) -> pa.Table:
-        known = shared["substring"].to_numpy().view(np.uint64)
-        results = main_texts(_markup_of(shard), min_repeat_tokens, trust_markup, known)
+    def extract(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+        hashes, counts, _ = _unpacked(parcels)
+        order = np.argsort(hashes)
+        totals = Totals(hashes[order], counts[order])
+        results = main_texts(_markup_of(shard), min_repeat_tokens, trust_markup, totals)
         texts, repeated, marked = zip(*results)
         return (
             shard.select(["page_id", "url"])
@@ -90,25 +95,26 @@ def extract_main_text(
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
     schema = schema.add("n_repeated_blocks", "long").add("n_marked_blocks", "long")
-    return sharded.cogroup(_by_shard(elsewhere)).applyInArrow(extract, schema)
+    return sharded.cogroup(_by_shard(host_totals)).applyInArrow(extract, schema)
 
 
 def main_texts(
     markup: list[str],
     min_repeat_tokens: int = 8,
     trust_markup: bool = True,
-    elsewhere: np.ndarray = _NO_HASHES,
+    totals: Totals = Totals(),
 ) -> list[tuple[str, int, int]]:
     """For each page of one host: its text, and the blocks dropped as repeats and by markup.
 
-    ``elsewhere`` holds the hashes of substrings that further pages of the host are known to have.
+    ``totals`` holds the whole host's page counts of the substrings that further pages have too.
     """
     pages = [read_page(html) for html in markup]
     streams = [hash_all(page.tokens) for page in pages]
     distinct = {stream.tobytes(): stream for stream in streams}
-    counts = sharing_streams(list(distinct.values()), min_repeat_tokens, elsewhere)
+    counts = sharing_streams(list(distinct.values()), min_repeat_tokens, totals)
     sharing = dict(zip(distinct, counts))
-    sitewide = max(SITEWIDE_PAGES, SITEWIDE_SHARE * len(distinct))
+    host_pages = max(len(distinct), totals.of(_EMPTY_SUBSTRING)[0])
+    sitewide = max(SITEWIDE_PAGES, SITEWIDE_SHARE * host_pages)
     return [
         _article(_weighed(page.blocks, sharing[stream.tobytes()], sitewide, trust_markup))
         for page, stream in zip(pages, streams)
@@ -126,46 +132,88 @@ def _markup_of(shard: pa.Table) -> list[str]:
     return [html.decode(errors="replace") for html in shard["html"].to_pylist()]
 
 
-def _shared_across_shards(sharded: GroupedData, length: int, trust_markup: bool) -> DataFrame:
-    """Per shard of a split host, each ``substring`` that only pages of other shards repeat."""
+def _split_streams(shard: pa.Table) -> dict[int, np.ndarray]:
+    """A shard's distinct token streams by their signed hash; none if it holds its whole host."""
+    markup = set(_markup_of(shard)) if shard["shards"][0].is_valid else ()
+    streams = (hash_all(read_page(html).tokens) for html in markup)
+    return {xxh3_64_intdigest(stream.tobytes()) - 2**63: stream for stream in streams}
 
-    def substrings(shard: pa.Table) -> pa.Table:
-        is_split = shard["shards"][0].is_valid
-        pages = map(read_page, _markup_of(shard) if is_split else [])
-        found = {hash_all([" ".join(page.tokens)])[0]: page for page in pages}
-        hashes = [_removable_substrings(page, length, trust_markup) for page in found.values()]
-        owners = np.repeat(np.array(list(found), np.uint64), list(map(len, hashes)))
-        unique, first, counts = np.unique(
-            np.concatenate([_NO_HASHES, *hashes]), return_index=True, return_counts=True
-        )
-        only_page = np.where(counts == 1, owners[first], 0)
-        keys = shard.select(_SHARD).take(np.zeros(len(unique), np.int64))
-        return keys.append_column("substring", [unique.view(np.int64)]).append_column(
-            "only_page", [only_page.view(np.int64)]
-        )
 
-    # A substring has at most one row per shard.
-    everywhere = Window.partitionBy("host", "substring")
-    has_other_page = F.min("only_page").over(everywhere) != F.max("only_page").over(everywhere)
+def _counted_elsewhere(sharded: GroupedData) -> DataFrame:
+    """Per shard, the hash of each ``page`` of which an earlier shard has a copy."""
+
+    def page_hashes(shard: pa.Table) -> pa.Table:
+        hashes = pa.array(list(_split_streams(shard)), pa.int64())
+        return shard.select(_SHARD).slice(0, len(hashes)).append_column("page", hashes)
+
+    # A page has at most one row per shard.
+    first_shard = F.min("shard").over(Window.partitionBy("host", "page"))
     return (
-        sharded.applyInArrow(substrings, "host string, shard long, substring long, only_page long")
-        .withColumn("is_news", has_other_page & (F.col("only_page") != 0))
-        .where("is_news")
-        .select(*_SHARD, "substring")
+        sharded.applyInArrow(page_hashes, "host string, shard long, page long")
+        .withColumn("is_copy", F.col("shard") > first_shard)
+        .where("is_copy")
+        .select(*_SHARD, "page")
+    )
+
+
+def _host_totals(sharded: GroupedData, length: int) -> DataFrame:
+    """Per shard of a split host, how many distinct pages of the host have each of its substrings.
+
+    Every shard sums up a part of the hashes. It answers only where the sender cannot know the sum.
+    """
+
+    def count(shard: pa.Table, copies: pa.Table) -> pa.Table:
+        counted_elsewhere = set(copies["page"].to_pylist())
+        found, weights = [np.empty(0, np.uint64)], [np.empty(0, bool)]
+        for page, stream in _split_streams(shard).items():
+            substrings = np.sort(np.append(_EMPTY_SUBSTRING, window_hashes(stream, length)))
+            found.append(substrings[starts_run(substrings)])
+            weights.append(np.full(len(found[-1]), page not in counted_elsewhere))
+        hashes, places = np.unique(np.concatenate(found), return_inverse=True)
+        counts = np.bincount(places, np.concatenate(weights)).astype(np.int64)
+        adders = hashes % np.uint64(shard["shards"][0].as_py() or 1)
+        return _packed(shard, adders.astype(np.int64), hashes, counts)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        hashes, counts, senders = _unpacked(parcels)
+        _, places = np.unique(hashes, return_inverse=True)
+        totals = np.bincount(places, counts).astype(np.int64)[places]
+        is_news = totals > np.maximum(counts, 1)
+        return _packed(parcels, senders[is_news], hashes[is_news], totals[is_news])
+
+    counted = sharded.cogroup(_by_shard(_counted_elsewhere(sharded))).applyInArrow(count, _PARCELS)
+    return _by_shard(counted).applyInArrow(add_up, _PARCELS)
+
+
+def _packed(
+    sender: pa.Table, receivers: np.ndarray, hashes: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row for each receiving shard, with its hashes and their counts in the narrowest type."""
+    order = np.argsort(receivers)
+    starts = np.flatnonzero(starts_run(receivers[order]))
+    parts = np.split(order, starts)[1:]
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    origin = sender.select(_SHARD).take(np.zeros(len(parts), np.int64))
+    return pa.table(
+        {
+            "host": origin["host"],
+            "shard": receivers[order[starts]],
+            "sender": origin["shard"],
+            "hashes": pa.array([hashes[part].tobytes() for part in parts], pa.binary()),
+            "counts": pa.array([narrow[part].tobytes() for part in parts], pa.binary()),
+        }
     )
 
 
-def _removable_substrings(page: Page, length: int, trust_markup: bool) -> np.ndarray:
-    """The distinct hashes of the substrings that reach into a block which a repeat can remove."""
-    stretches: list[tuple[int, int]] = []
-    for block in page.blocks:
-        if not (trust_markup and block.setting.is_content_frame):
-            start = max(block.start - length + 1, 0)
-            if stretches and start < stretches[-1][1]:
-                start = stretches.pop()[0]
-            stretches.append((start, block.start + len(block.words) + length - 1))
-    hashes = (window_hashes(hash_all(page.tokens[start:end]), length) for start, end in stretches)
-    return np.unique(np.concatenate([_NO_HASHES, *hashes]))
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes in rows of ``_packed``, with the count and the sender of each."""
+    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for parcel in parcels.select(["hashes", "counts"]).to_pylist():
+        hashes.append(np.frombuffer(parcel["hashes"], np.uint64))
+        width = len(parcel["counts"]) // len(hashes[-1])
+        counts.append(np.frombuffer(parcel["counts"], f"u{width}").astype(np.int64))
+    senders = np.repeat(parcels["sender"].to_numpy(), list(map(len, hashes[1:])))
+    return np.concatenate(hashes), np.concatenate(counts), senders
 
 
 class _Weighed(NamedTuple):

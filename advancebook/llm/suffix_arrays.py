@@ -1,12 +1,26 @@
 """Substrings that several token streams have in common, found with a suffix array."""
 
-from collections.abc import Collection
+from typing import NamedTuple
 
 import numpy as np
 
 from advancebook.llm.batches import starts_run, window_hashes
 
 
+class Totals(NamedTuple):
+    """Sorted hashes of substrings, and for each the number of streams that have it."""
+
+    hashes: np.ndarray = np.empty(0, np.uint64)
+    counts: np.ndarray = np.empty(0, np.int64)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each hash, or 0 if it is not listed."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64)
+        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[places] == hashes, self.counts[places], 0)
+
+
 def sorted_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array to ``depth`` tokens, by prefix doubling, and the rank of every suffix.
 
@@ -24,13 +38,13 @@ def sorted_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndar
 
 
 def sharing_streams(
-    streams: list[np.ndarray], min_length: int, elsewhere: Collection[int] = ()
+    streams: list[np.ndarray], min_length: int, totals: Totals = Totals()
 ) -> list[np.ndarray]:
     """For every token, the most streams that share a substring of ``min_length`` around it.
 
     That is 1 for a token that no such repeat covers. Longer repeats need no search of their own,
     because they consist of repeats of the least length. A substring whose ``window_hashes`` value
-    is in ``elsewhere`` counts as shared even if only one of these streams has it.
+    is in ``totals``, which count further streams besides these, takes its number from there.
     """
     sizes = np.array([len(stream) + 1 for stream in streams])
     # Each stream ends in a token of its own, so that no repeat runs on into the next.
@@ -45,9 +59,9 @@ def sharing_streams(
     sightings = np.sort(ranks[repeated] * len(streams) + owners[repeated])
     distinct = sightings[starts_run(sightings)] // len(streams)
     from_here = np.bincount(distinct, minlength=len(tokens) + 1)[ranks]
-    if len(elsewhere):
-        known = np.flatnonzero(np.isin(window_hashes(tokens, min_length), elsewhere))
-        from_here[known] = np.maximum(from_here[known], 2)
+    if len(totals.hashes):
+        known = totals.of(window_hashes(tokens, min_length))
+        from_here[: len(known)] = np.maximum(from_here[: len(known)], known)
 
     sharing = np.maximum(from_here, 1)
     for offset in range(1, min_length):

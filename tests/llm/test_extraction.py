@@ -75,6 +75,23 @@ def test_a_repeat_is_found_although_its_two_pages_lie_in_different_shards(spark)
     assert {texts[1], texts[100]} == {f"{prose(1, 80)} {prose('ad 0', 12)}"}
 
 
+@pytest.mark.parametrize(("shard_bytes", "partitions"), [(2_000, 1), (12_000, 7)])
+def test_the_sitewide_share_is_that_of_the_whole_host(spark, shard_bytes, partitions):
+    def paragraphs(number):
+        return [prose(number, 80), *[prose("quote", 20)] * (number % 10 < 7)]
+
+    def page(number, copy):
+        blocks = [*[prose("notice", 20)] * (number < 85), *paragraphs(number)]
+        return f"<!-- {copy} --><article><p>{'<p>'.join(blocks)}</article>"
+
+    # Counted more than once, the copies of the last page would push the notice below the share.
+    numbers = [*range(100), *[99] * 30]
+    rows = [(n, "https://site.example/", page(n, copy)) for copy, n in enumerate(numbers)]
+    pages = frame(spark, PAGES, rows).repartition(partitions)
+    result = extract_main_text(pages, shard_bytes=shard_bytes).select("page_id", "text")
+    assert sorted(tuples(result)) == [(n, " ".join(paragraphs(n))) for n in numbers]
+
+
 def test_markup_removes_what_a_single_page_cannot_show_by_repetition():
     page = """<!DOCTYPE html><title>Tab</title><style>p {}</style><script>x = "</p>"</script>
         <body class="has-sidebar"><header>Site</header><nav><li><a>Home</a><li><a>About</a></nav>
