@@ -37,6 +37,10 @@ class QualityLimits:
         max_repeat_percent: So does one with a larger share of its words in repeated windows.
         max_line_documents: A line is removed if more documents of its host than this have it,
         max_line_percent: and also more than this share of them.
+        max_line_originals: Whatever the host's size, it is removed if more documents than this
+            have it, where near copies count once and so are left to deduplication.
+        min_copy_percent: Documents are near copies if recurring lines hold this share of their
+            words, or so many that losing them would deplete them, and the longest is the same.
         min_words_left: A document that lost lines is depleted with fewer words left than this,
         min_percent_left: or with less than this share of its words.
     """
@@ -47,6 +51,8 @@ class QualityLimits:
     max_line_percent: float = 1.0
     min_words_left: int = 20
     min_percent_left: int = 20
+    max_line_originals: int = 10
+    min_copy_percent: int = 75
 
 
 def assess_quality(
@@ -116,23 +122,51 @@ def _line_postings(documents: DataFrame, key: Column, host: str) -> DataFrame:
 def _removals(postings: DataFrame, limits: QualityLimits) -> DataFrame:
     """``key`` and the ``lines`` to remove, for the documents that lose any."""
     content = F.col("key")["content"]
-    lines = postings.select("key", "host", F.inline("lines")).where(F.col("words") > 0)
+    sized = postings.withColumn("n_words", evaluated_once(total_of(F.col("lines")["words"])))
+    lines = sized.select("key", "host", "n_words", F.inline("lines")).where(F.col("words") > 0)
     host_sizes = postings.groupBy("host").agg(F.count_distinct(content).alias("host_documents"))
     recurring = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct(content).alias("documents"))
         .where(F.col("documents") > limits.max_line_documents)
     )
-    frequent = spread_join(recurring, host_sizes, "host", keys_like=postings).where(
-        100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
+    has_share = 100 * F.col("documents") > limits.max_line_percent * F.col("host_documents")
+    rated = spread_join(recurring, host_sizes, "host", keys_like=postings).select(
+        "host", "line", has_share.alias("has_share")
+    )
+    shared = materialize(
+        lines.join(lookup_table(rated), ["host", "line"])
+        .groupBy("key", "host", "n_words")
+        .agg(F.collect_set(F.struct("words", "number", "line", "has_share")).alias("lines"))
+        .withColumn("original", _original(content, F.col("lines"), F.col("n_words"), limits))
+    ).select("key", "host", "original", F.inline("lines"))
+    frequent = (
+        shared.groupBy("host", "line", "has_share")
+        .agg(F.count_distinct("original").alias("originals"))
+        .where(F.col("has_share") | (F.col("originals") > limits.max_line_originals))
     )
     return (
-        lines.join(lookup_table(frequent.select("host", "line")), ["host", "line"], "left_semi")
+        shared.join(lookup_table(frequent.select("host", "line")), ["host", "line"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set(F.struct("number", "words")).alias("lines"))
     )
 
 
+def _original(content: Column, recurring: Column, words: Column, limits: QualityLimits) -> Column:
+    """What a document counts as: its content or, if it has little else, its longest shared line."""
+    shared = total_of(recurring["words"])
+    is_mostly_shared = 100 * shared >= limits.min_copy_percent * words
+    is_copy = is_mostly_shared | _is_depleted(words, shared, limits)
+    return F.when(is_copy, F.array_max(recurring)["line"]).otherwise(content)
+
+
+def _is_depleted(words: Column, removed: Column, limits: QualityLimits) -> Column:
+    left = words - removed
+    return (removed > 0) & (
+        (left < limits.min_words_left) | (100 * left < limits.min_percent_left * words)
+    )
+
+
 def _text_counts(text: Column, limits: QualityLimits) -> Column:
     """The part of the assessment that needs nothing but the text."""
 
@@ -157,10 +191,7 @@ def _text_counts(text: Column, limits: QualityLimits) -> Column:
 
 def _verdict(counts: Column, removed_line_words: Column, limits: QualityLimits) -> Column:
     removed = total_of(removed_line_words)
-    left = counts["n_words"] - removed
-    is_depleted = (removed > 0) & (
-        (left < limits.min_words_left) | (100 * left < limits.min_percent_left * counts["n_words"])
-    )
+    is_depleted = _is_depleted(counts["n_words"], removed, limits)
     return (
         counts.withField("n_removed_lines", F.size(removed_line_words).cast("long"))
         .withField("n_removed_words", removed)

@@ -4,19 +4,33 @@ WITH texts AS (
     FROM documents
 ),
 lines AS (
-    SELECT doc_id, source, md5(body) AS content, line,
+    SELECT doc_id, source, md5(body) AS content, line, number, len(words) AS text_words,
            len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
            trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'),
                                '[0-9]+', '0', 'g'), ' ') AS normal
-    FROM (SELECT *, unnest(string_split(body, chr(10))) AS line FROM texts)
+    FROM (SELECT *, unnest(string_split(body, chr(10))) AS line,
+                 generate_subscripts(string_split(body, chr(10)), 1) AS number FROM texts)
     WHERE line_words > 0
 ),
 hosts AS (SELECT source, count(DISTINCT [original]) AS host_documents FROM texts GROUP BY source),
+counted_lines AS (
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS line_documents
+    FROM lines
+),
+originals AS (
+    SELECT source, content,
+           CASE WHEN 100 * sum(line_words) >= 75 * text_words OR text_words - sum(line_words) < 20
+                THEN first(normal ORDER BY line_words DESC, number DESC) ELSE content END AS origin
+    FROM (SELECT DISTINCT * EXCLUDE (doc_id) FROM counted_lines WHERE line_documents > 5)
+    GROUP BY source, content, text_words
+),
 marked_lines AS (
     SELECT doc_id, line, line_words,
-           count(DISTINCT content) OVER (PARTITION BY lines.source, normal)
-               > greatest(5, host_documents / 100) AS is_frequent
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+           line_documents > greatest(5, host_documents / 100)
+               OR count(DISTINCT origin) OVER (PARTITION BY l.source, normal) > 10 AS is_frequent
+    FROM counted_lines l
+    JOIN hosts ON l.source IS NOT DISTINCT FROM hosts.source
+    LEFT JOIN originals o ON l.source IS NOT DISTINCT FROM o.source AND l.content = o.content
 ),
 line_counts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS duplicates,

@@ -57,6 +57,19 @@ def test_a_line_must_also_be_in_a_share_of_its_host(spark):
     assert first.first().text == f"{prose(0, 50)}\nrare"
 
 
+def test_a_large_host_loses_its_notices_but_not_its_near_copies(spark, tmp_path):
+    notice = prose("notice", 55)
+    story = "\n".join(prose(f"story {n}", 15) for n in range(8))
+    texts = [prose(n, 50) for n in range(3000)] + [f"{story}\n{prose(n, 3)}" for n in range(25)]
+    signed = {*range(11), *range(3000, 3025)}
+    rows = [(n, text + f"\n{notice}" * (n in signed)) for n, text in enumerate(texts)]
+    documents = documents_of(spark, [*rows, (-1, notice)])
+    kept = keep_good_documents(documents).select("doc_id", "text")
+    assert sorted(tuples(kept)) == list(enumerate(texts))
+    documents.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_matches_corpus_sql(spark, quality_verdicts, str(tmp_path))
+
+
 def test_the_sample_equals_its_sql(spark, sample_dir):
     assert_native(quality_verdicts(spark, sample_dir))
     assert_matches_corpus_sql(spark, quality_verdicts, sample_dir)
