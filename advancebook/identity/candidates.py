@@ -4,12 +4,11 @@ Every value is first replaced by its typo key: the commonest spelling within one
 it. Records then meet in a block for each choice of three or more of their five fields, so they are
 compared despite typos and up to two further differences, such as an omitted name and a move.
 
-Values that very many records share tell nobody apart. Such a block is not compared but split, into
-the blocks on further fields. The records that agree in all five are each compared with one of
-them, which joins them in one entity if that agreement is evidence enough. The number of pairs thus
-stays in proportion to the number of records.
+The records of one id form a block too. Small blocks are gathered and give all their pairs at once.
+Large ones are joined with themselves in pieces, so that many tasks share their pairs.
 """
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +20,18 @@ from advancebook.operators.joins import spread_join
 from advancebook.operators.ranking import top_per_group
 from advancebook.operators.typos import one_edit_pairs
 from advancebook.schemas import CLIENT_TEXTS
+from advancebook.session import shuffle_partitions
 from advancebook.sources.scratch import materialize
 
 NAME_FIELDS = ("first_name", "middle_name", "paternal", "maternal")
 MIN_SHARED_FIELDS = 3
-# With more records than this, a block is mostly namesakes and is split.
-MAX_BLOCK_RECORDS = 12
+# A block with more records than this is not gathered, but compared in pieces of about so many.
+SMALL_BLOCK_RECORDS = 12
+PIECE_RECORDS = 256
+
+# A set of fields is the sum of their bits. The block of an id has the empty set.
+FIELD_BITS = {field: 1 << place for place, field in enumerate(CLIENT_TEXTS)}
+ON_ID = 0
 
 
 def full_name() -> Column:
@@ -34,12 +39,17 @@ def full_name() -> Column:
     return F.concat_ws("|", *NAME_FIELDS)
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Pairs ``a_id`` and ``b_id`` of a ``record_id`` each, every pair once.
+def has_field(fields: str, field: str) -> Column:
+    """Whether the set in the column ``fields`` holds ``field``."""
+    return F.col(fields).bitwiseAND(FIELD_BITS[field]) != 0
+
 
-    Besides the blocks on fields, the records of one ``client_id`` form a block.
+def training_pairs(records: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Pairs ``a_id`` and ``b_id`` of a ``record_id`` each to fit a model on, every pair once.
+
+    These are all pairs of the small blocks, and one pair per record of a larger group with one id
+    or equal fields. A pooled id thus weighs by its records, and not by their square.
     """
-    keyed = materialize(_typo_keys(records))
     exact = records.select("record_id", "client_id", F.xxhash64("name", "city").alias("texts"))
     pairs = [
         _pairs_in_small_blocks(keyed),
@@ -55,36 +65,105 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def _typo_keys(records: DataFrame) -> DataFrame:
-    """``record_id``, ``client_id`` and, under each field's name, the hash of its typo key."""
+def typo_keys(records: DataFrame) -> DataFrame:
+    """``record_id``, ``client_id`` and, under each field's name, the hash of its typo key.
+
+    ``ambiguous`` is the set of fields whose value is one typing error from one with another key.
+    """
     values = records.unpivot(["record_id", "client_id"], list(CLIENT_TEXTS), "field", "value")
     spellings = values.where(F.col("value") != "").groupBy("field", "value").count()
     typos = one_edit_pairs(spellings.select("count", "value", "field"), "value", within=["field"])
-    rarer, commoner = F.least("a", "b"), F.greatest("a", "b")
-    corrections = materialize(
-        typos.groupBy(rarer["field"].alias("field"), rarer["value"].alias("value")).agg(
-            F.max(commoner)["value"].alias("usual")
-        )
-    )
+    corrections = materialize(_corrections(materialize(typos)))
     key = F.xxhash64("field", F.coalesce("usual", "value"))
-    return (
+    keys = [F.max(F.when(F.col("field") == name, key)).alias(name) for name in CLIENT_TEXTS]
+    ambiguous = _fields_where(lambda name: (F.col("field") == name) & F.col("is_ambiguous"))
+    return materialize(
         spread_join(values, corrections, ["field", "value"], "left")
         .groupBy("record_id", "client_id")
-        .agg(*(F.max(F.when(F.col("field") == name, key)).alias(name) for name in CLIENT_TEXTS))
+        .agg(*keys, F.bit_or(ambiguous).alias("ambiguous"))
     )
 
 
-def _pairs_in_small_blocks(keyed: DataFrame) -> DataFrame:
+def large_blocks(keyed: DataFrame) -> DataFrame:
+    """A row per record and large ``block``, with its ``keys`` and the block's ``fields``."""
+    members = _members(keyed)
+    large = members.groupBy("block").count().where(F.col("count") > SMALL_BLOCK_RECORDS)
+    return spread_join(members, materialize(large.select("block")), "block")
+
+
+def alike_pairs(members: DataFrame) -> DataFrame:
+    """Among rows of ``large_blocks``, each ``record`` ``a`` and ``b`` that share enough fields.
+
+    A pair comes once: from the block of its id, or else from that of all the fields it agrees in.
+    """
+    agreeing = _fields_where(lambda name: F.col("a_keys")[name] == F.col("b_keys")[name])
+    home = F.when(F.col("a.client_id") == F.col("b.client_id"), ON_ID).otherwise(agreeing)
+    is_alike = F.bit_count(agreeing) >= MIN_SHARED_FIELDS
+    return _pairs_in_pieces(members, is_alike & (home == F.col("fields")))
+
+
+def unconnected_pairs(members: DataFrame, entities: DataFrame) -> DataFrame:
+    """Among rows of ``large_blocks``, each ``record`` ``a`` and ``b`` of different ``entities``."""
+    labelled = members.join(entities.toDF("record_id", "entity"), "record_id", "left")
+    keyed = labelled.withColumn("keys", F.coalesce("entity", "record_id"))
+    return _pairs_in_pieces(keyed, F.col("a_keys") != F.col("b_keys"))
+
+
+def _pairs_in_pieces(members: DataFrame, is_wanted: Column) -> DataFrame:
+    sizes = members.groupBy("block").agg(F.ceil(F.count("*") / PIECE_RECORDS).alias("pieces"))
+    sized = spread_join(members, materialize(sizes), "block")
+    tile = ["block", "fields", "a_piece", "b_piece"]
+
+    def side(own: str, other: str) -> DataFrame:
+        return sized.select(
+            "block",
+            "fields",
+            F.pmod("record_id", "pieces").alias(f"{own}_piece"),
+            F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias(f"{other}_piece"),
+            F.col("keys").alias(f"{own}_keys"),
+            F.col("record").alias(own),
+        ).repartition(shuffle_partitions(members.sparkSession), *tile)
+
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), tile)
+    return pairs.where(is_wanted & (F.col("a") < F.col("b"))).select("a", "b")
+
+
+def _fields_where(holds: Callable[[str], Column]) -> Column:
+    return sum(F.when(holds(field), bit).otherwise(0) for field, bit in FIELD_BITS.items())
+
+
+def _corrections(typos: DataFrame) -> DataFrame:
+    """Per ``field`` and ``value`` with a typo: its ``usual`` spelling, and ``is_ambiguous``."""
+    neighbours = typos.union(typos.select("b", "a"))
+    usual = neighbours.groupBy("a").agg(F.max(F.greatest("a", "b"))["value"].alias("usual"))
+    return (
+        neighbours.join(usual.toDF("b", "other_usual"), "b")
+        .join(usual, "a")
+        .groupBy(F.col("a.field").alias("field"), F.col("a.value").alias("value"), "usual")
+        .agg(F.max(F.col("usual") != F.col("other_usual")).alias("is_ambiguous"))
+    )
+
+
+def _members(keyed: DataFrame) -> DataFrame:
+    def block(fields: int, *values: Column | str) -> Column:
+        return F.struct(F.xxhash64(*values).alias("block"), F.lit(fields).alias("fields"))
+
     sizes = range(MIN_SHARED_FIELDS, len(CLIENT_TEXTS) + 1)
-    on_fields = (F.xxhash64(*names) for size in sizes for names in combinations(CLIENT_TEXTS, size))
-    on_id = F.xxhash64(F.coalesce("client_id", "record_id"))
-    members = keyed.select("record_id", F.explode(F.array(on_id, *on_fields)).alias("block"))
+    choices = (names for size in sizes for names in combinations(CLIENT_TEXTS, size))
+    on_fields = (block(sum(map(FIELD_BITS.get, names)), *names) for names in choices)
+    on_id = block(ON_ID, F.coalesce("client_id", "record_id"))
+    keys = F.struct(*CLIENT_TEXTS).alias("keys")
+    return keyed.select("record_id", keys, "ambiguous", F.inline(F.array(on_id, *on_fields)))
+
+
+def _pairs_in_small_blocks(keyed: DataFrame) -> DataFrame:
+    members = _members(keyed).select("record_id", "block")
     # One record beyond the bound shows that a block is large, without gathering all of it.
     blocks = (
-        top_per_group(members, ["block"], ["record_id"], MAX_BLOCK_RECORDS + 1)
+        top_per_group(members, ["block"], ["record_id"], SMALL_BLOCK_RECORDS + 1)
         .groupBy("block")
         .agg(F.collect_list("record_id").alias("ids"))
-        .where(F.size("ids").between(2, MAX_BLOCK_RECORDS))
+        .where(F.size("ids").between(2, SMALL_BLOCK_RECORDS))
     )
     pairs = blocks.select("ids", F.explode("ids").alias("one")).select("one", F.explode("ids"))
     return pairs.where(F.col("one") < F.col("col"))

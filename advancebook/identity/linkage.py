@@ -13,7 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.text import normalize
-from advancebook.identity.candidates import NAME_FIELDS, candidate_pairs, full_name
+from advancebook.identity.candidates import (
+    NAME_FIELDS,
+    ON_ID,
+    alike_pairs,
+    full_name,
+    has_field,
+    large_blocks,
+    training_pairs,
+    typo_keys,
+    unconnected_pairs,
+)
 from advancebook.operators.components import connected_components
 from advancebook.operators.joins import hot_keys, spread_join
 from advancebook.schemas import CLIENT_TEXTS
@@ -29,6 +39,8 @@ TYPOS_PER_CHARACTER = 52
 # Evidence is binned at this step, in natural log units, for estimating the prior.
 EVIDENCE_STEP = 0.1
 PRIOR_ITERATIONS = 100
+# Added to a bound on the evidence, so that rounding cannot put it below the evidence itself.
+ROUNDING_MARGIN = 1e-9
 
 _COUNTED = ("name", *CLIENT_TEXTS)
 
@@ -39,22 +51,15 @@ def link_client_records(
     """Links between the distinct records among client rows, each with its ``probability``.
 
     A record is a client id, a name (its four parts joined by ``|``) and a city, all normalized.
-    Of the pairs that ``candidate_pairs`` proposes, those that reach ``min_probability`` are
-    returned. ``differences`` says what differs between the two records. ``entity_a`` and
+    All pairs that share their id or the typo keys of three fields, and reach ``min_probability``,
+    are returned. ``differences`` says what differs between the two records. ``entity_a`` and
     ``entity_b`` identify their persons: all records that a chain of links of at least
     ``accept_from`` connects have the same entity.
+
+    An id with many records does not list the pairs that have only the id in common and that other
+    links already put in one entity. They change no entity, and a pooled id has very many.
     """
-    records = _records(rows)
-    persons, repeated = records.agg(
-        F.greatest(F.count_distinct("person"), F.lit(1)), F.count_if(F.col("count") > 1)
-    ).first()
-    pairs = _compare(materialize(candidate_pairs(records)), records)
-    evidence = _evidence(_outcome_rates(pairs, repeated), persons)
-    links = materialize(pairs.select(*_link_columns(), evidence.alias("evidence")))
-    prior = F.when(F.col("same_id"), SAME_ID_ODDS).otherwise(_new_id_odds(links, persons))
-    scored = links.withColumn("probability", 1 / (1 + F.exp(-F.col("evidence")) / prior))
-    accepted = scored.where(F.col("probability") >= accept_from).select("record_a", "record_b")
-    entities = connected_components(accepted)
+    scored, entities = _linked(_records(rows), min(min_probability, accept_from), accept_from)
     shown = scored.where(F.col("probability") >= min_probability)
     hot = hot_keys(shown, "record_a", "record_b")
     for side in "ab":
@@ -64,6 +69,48 @@ def link_client_records(
     return shown.drop("evidence")
 
 
+def _linked(records: DataFrame, floor: float, accept_from: float) -> tuple[DataFrame, DataFrame]:
+    """The links with a ``probability`` from ``floor`` on, and the components of the accepted ones.
+
+    A record leaves a large block only if its values prove that none of its pairs there can.
+    """
+    persons, repeated = records.agg(
+        F.greatest(F.count_distinct("person"), F.lit(1)), F.count_if(F.col("count") > 1)
+    ).first()
+    keyed = typo_keys(records)
+    training, members = materialize(training_pairs(records, keyed)), large_blocks(keyed)
+    ids = members.select("record_id").union(training.select(F.explode(F.array("a_id", "b_id"))))
+    described = materialize(_describe(records, ids.distinct()))
+
+    pairs = _compare(training, described)
+    rates = _outcome_rates(pairs, repeated)
+    columns = [*_link_columns(), _evidence(rates, persons).alias("evidence")]
+    links = materialize(pairs.select(columns))
+    new_id_odds = _new_id_odds(links, persons)
+
+    def probability(evidence: Column, same_id: Column) -> Column:
+        return 1 / (1 + F.exp(-evidence) / F.when(same_id, SAME_ID_ODDS).otherwise(new_id_odds))
+
+    def with_pairs(known: DataFrame, further: DataFrame) -> tuple[DataFrame, DataFrame]:
+        scored = materialize(
+            known.select(links.columns)
+            .union(_with_outcomes(further).select(columns))
+            .withColumn("probability", probability(F.col("evidence"), F.col("same_id")))
+            .where(F.col("probability") >= floor)
+            .distinct()
+        )
+        accepted = scored.where(F.col("probability") >= accept_from)
+        return scored, connected_components(accepted.select("record_a", "record_b"))
+
+    on_id = F.col("fields") == ON_ID
+    best = probability(_best_evidence(rates, persons, _blank_bearers(records)), F.lit(False))
+    hopeful = materialize(members.join(described, "record_id").where(on_id | (best >= floor)))
+    scored, entities = with_pairs(links, alike_pairs(hopeful))
+    if hopeful.where(on_id).isEmpty():
+        return scored, entities
+    return with_pairs(scored, unconnected_pairs(hopeful.where(on_id), entities))
+
+
 def _link_columns() -> list[Column]:
     """How a compared pair is shown."""
     sides = [
@@ -114,15 +161,24 @@ def _describe(records: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _compare(candidates: DataFrame, records: DataFrame) -> DataFrame:
+def _blank_bearers(records: DataFrame) -> dict[str, int]:
+    """For each field that is ever blank, the number of persons with such a record."""
+    values = records.unpivot("person", list(CLIENT_TEXTS), "field", "value")
+    blanks = values.where(F.col("value") == "").groupBy("field").agg(F.count_distinct("person"))
+    return dict(blanks.collect())
+
+
+def _compare(candidates: DataFrame, described: DataFrame) -> DataFrame:
     """The records ``a`` and ``b`` of each pair, and a column per field with its outcome."""
-    ids = candidates.select(F.explode(F.array("a_id", "b_id")).alias("record_id")).distinct()
-    described = materialize(_describe(records, ids))
     pairs, hot = candidates, hot_keys(candidates, "a_id", "b_id")
     for side in "ab":
         key = f"{side}_id"
         pairs = spread_join(pairs, described.toDF(key, side), key, hot=hot)
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialize(_with_outcomes(ordered))
+
 
+def _with_outcomes(pairs: DataFrame) -> DataFrame:
     def outcome(a: Column, b: Column) -> Column:
         return (
             F.when(a == b, "equal")
@@ -133,8 +189,7 @@ def _compare(candidates: DataFrame, records: DataFrame) -> DataFrame:
 
     same_id = F.coalesce(F.col("a.client_id") == F.col("b.client_id"), F.lit(False))
     outcomes = {field: outcome(F.col("a")[field], F.col("b")[field]) for field in CLIENT_TEXTS}
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.withColumns({"same_id": same_id, **outcomes}))
+    return pairs.withColumns({"same_id": same_id, **outcomes})
 
 
 def _outcome_rates(pairs: DataFrame, repeated: int) -> dict[str, dict[str, float]]:
@@ -164,9 +219,34 @@ def _evidence(rates: dict[str, dict[str, float]], persons: int) -> Column:
     little, however rare its parts make it look.
     """
     chances = {field: _coincidence(field, rates[field], persons) for field in CLIENT_TEXTS}
+    return _combined(chances, F.greatest("a.bearers.name", "b.bearers.name"), persons)
+
+
+def _best_evidence(
+    rates: dict[str, dict[str, float]], persons: int, blanks: dict[str, int]
+) -> Column:
+    """The most evidence for a ``record`` and any other whose keys agree in just its ``fields``.
+
+    No equal or mistyped value is a rarer coincidence than its share of the persons. A field with
+    another key is changed or missing, or else mistyped if it is ``ambiguous``.
+    """
+    bearers, chances = F.col("record.bearers"), {}
+    for field in CLIENT_TEXTS:
+        missing = blanks.get(field, math.inf) * 2 / persons / rates[field]["missing"]
+        differing = F.lit(min(missing, 1 / rates[field]["changed"]))
+        share = bearers[field] / persons
+        chances[field] = (
+            F.when(has_field("fields", field), share)
+            .when(has_field("ambiguous", field), F.least(share, differing))
+            .otherwise(differing)
+        )
+    return _combined(chances, bearers["name"], persons) + ROUNDING_MARGIN
+
+
+def _combined(chances: dict[str, Column], name_bearers: Column, persons: int) -> Column:
+    """The evidence that follows from each field's coincidence and the bearers of the name."""
     by_parts = math.prod(chances[field] for field in NAME_FIELDS)
-    bearers = F.greatest("a.bearers.name", "b.bearers.name", F.lit(PLAUSIBLE_IDS))
-    as_namesakes = (bearers - PLAUSIBLE_IDS) * (1 / persons)
+    as_namesakes = (F.greatest(name_bearers, F.lit(PLAUSIBLE_IDS)) - PLAUSIBLE_IDS) * (1 / persons)
     return -F.log((by_parts + as_namesakes) * chances["city"])
 
 

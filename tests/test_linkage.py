@@ -5,6 +5,7 @@ import string
 
 import pytest
 
+from advancebook.identity import candidates
 from advancebook.identity.linkage import link_client_records
 from advancebook.identity.queries import client_record_linkage
 from advancebook.schemas import CLIENT_FEED, CLIENTS
@@ -34,8 +35,8 @@ CHANGES = {
 
 
 @pytest.fixture(scope="module")
-def links(spark):
-    """Links among persons of whom 800 come back under their id, and 800 others under a new one."""
+def register(spark):
+    """Rows of persons of whom 800 come back under their id, and 800 others under a new one."""
     source = random.Random(8)
 
     def values(count):
@@ -49,7 +50,12 @@ def links(spark):
         change = list(CHANGES.values())[number % len(CHANGES)]
         rows.append((number + NEW_ID * (number >= 800), *change(row)))
     rows += [(-number, *MOVER, city) for number, city in enumerate(["TULA", "LEON", "TEPIC"], 1)]
-    return link_client_records(frame(spark, CLIENTS, rows), min_probability=0).toPandas()
+    return frame(spark, CLIENTS, rows)
+
+
+@pytest.fixture(scope="module")
+def links(register):
+    return link_client_records(register, min_probability=0).toPandas()
 
 
 def test_returning_persons_are_found_under_their_new_ids(links):
@@ -72,12 +78,33 @@ def test_a_person_in_three_cities_has_all_three_links_and_one_entity(links):
     assert len(own) == 3 and len({*own.entity_a, *own.entity_b}) == 1
 
 
-def test_namesakes_with_a_common_name_are_neither_linked_nor_all_compared(links):
+def test_namesakes_with_a_common_name_are_all_scored_but_not_linked(links):
     namesakes = links[links.name_a == "JUAN||LOPEZ|PEREZ"]
-    assert 0 < len(namesakes) < 3 * 300
+    assert len(namesakes) == 300 * 299 // 2
     assert (namesakes[namesakes.city_a != namesakes.city_b].probability < 0.5).all()
 
 
+def test_no_likely_link_is_lost_by_skipping_records_or_by_pieces(register, links, monkeypatch):
+    monkeypatch.setattr(candidates, "PIECE_RECORDS", 5)
+    found = link_client_records(register).toPandas()
+    expected = links[links.probability >= 0.01]
+    assert sorted(found.values.tolist()) == sorted(expected.values.tolist())
+
+
+def test_a_person_with_many_records_is_linked_to_a_new_id_in_a_new_city(spark, register):
+    name = ("YARETZI", "CITLALI", "XOCHIHUA", "URRUTIA")
+    rows = [(-10, *name, f"TOWN {letter * 3}") for letter in string.ascii_uppercase[:15]]
+    rows.append((-11, *name, "FARAWAY"))
+    # Somebody else under the same id, whose two records agree in only two fields.
+    rows += [(-10, "BRUNO", "", "WOLF", "", "ULM"), (-10, "BRUNO", "KAI", "WOLF", "LANG", "JENA")]
+    found = link_client_records(register.union(frame(spark, CLIENTS, rows))).toPandas()
+    own = found[found.name_a == "|".join(name)]
+    assert (own.same_id.sum(), (~own.same_id).sum()) == (15 * 14 // 2, 15)
+    assert len({*own.entity_a, *own.entity_b}) == 1
+    other = found[found.name_a.str.startswith("BRUNO") & found.name_b.str.startswith("BRUNO")]
+    assert (other.entity_a == other.entity_b).tolist() == [True]
+
+
 def test_odd_rows_give_distinct_links_with_probabilities(spark, awkward_dir, as_if_large):
     links = client_record_linkage(spark, awkward_dir).toPandas()
     assert 0 < len(links) < 10 * len(awkward_portfolio()[CLIENTS.name])
