@@ -69,9 +69,10 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
 def _with_segment(lines: DataFrame, max_turns: int) -> DataFrame:
     block = F.call_function("div", F.coalesce("turn", F.lit(0)), F.lit(max_turns))
     blocked = lines.withColumn("block", block)
+    distinct_rows = F.count_distinct(F.struct("turn", F.xxhash64("speaker", "text")))
     crowded = materialize(
         blocked.groupBy("dialogue", "block")
-        .agg(F.ceil(F.count("*") / max_turns).alias("parts"))
+        .agg(F.ceil(distinct_rows / max_turns).alias("parts"))
         .where(F.col("parts") > 2)
     )
     part = F.pmod(F.xxhash64("speaker", "text"), F.coalesce("parts", F.lit(1))).cast("int")

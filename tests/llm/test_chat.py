@@ -76,6 +76,11 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert rotate_perspectives(turns.limit(0)).isEmpty()
 
 
+def test_repeated_rows_do_not_split_a_short_dialogue(spark):
+    rows = [(1, n, "ab"[n % 2], f"turn {n}") for n in range(8)] * 130
+    assert views_of(rotate_perspectives(frame(spark, TURNS, rows))) == plainly_rendered(rows)
+
+
 def test_long_and_crowded_dialogues_come_whole_in_bounded_segments(spark, as_if_large):
     long = [(1, n, "ab"[n % 2], f"turn {n}") for n in range(95)] + [(1, 95, "c", "late")]
     crowded = [(2, None, "a", f"tie {n}") for n in range(200)]
