@@ -20,6 +20,9 @@ TOKEN = r"[\p{L}\p{M}]+|\d++(?:[.,]\d++)*+"
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
+# The share of a short item that a document must hold.
+MIN_ITEM_PERCENT = 90
+
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
@@ -54,25 +57,33 @@ def find_leaks(
     Its fields are ``contaminated``, the sorted ``item_ids``, ``matched_tokens`` (the most of any
     one item) and ``reparameterised`` (whether a slot of a matched item has another value).
 
-    A null or empty text matches nothing, and neither does an item shorter than a window. Items
-    with the same tokens count once, under their smallest id; a null id is not listed. Every row is
-    checked, also with a null or repeated id. Other columns pass through, but one named like the
-    output is replaced.
+    An item shorter than a window matches where its tokens stand unchanged. From ten tokens on, an
+    item is also found with any one ordinary word replaced.
+
+    A null or empty text matches nothing. Items with the same tokens count once, under their
+    smallest id; a null id is not listed. Every row is checked, also with a null or repeated id.
+    Other columns pass through, but one named like the output is replaced.
 
     Args:
         documents: ``doc_id`` and ``text``.
         benchmark: ``item_id`` and ``text``.
         window: The length in tokens of the template windows that are joined.
-        min_tokens: Consistent windows must cover so many tokens of one item, or all of it.
+        min_tokens: Consistent windows must cover so many tokens of one item, or 90% of it.
     """
-    item_windows = materialize(_item_windows(benchmark, window))
+    spellings = materialize(_spellings(benchmark))
+    item_windows = materialize(_item_windows(spellings, window))
+    anchors = materialize(_anchors(spellings, window, min_tokens))
+    shapes = {(window, False), *map(tuple, anchors.select("width", "literal").distinct().collect())}
+    known = item_windows.select("template_hash").union(anchors.select("template_hash"))
     keyed = documents.select(row_key("text").alias("key"), or_empty("text").alias("text"))
-    suspects = join_rare(keyed, _suspects(keyed, item_windows, window), ["key"])
+    suspects = materialize(join_rare(keyed, _suspects(keyed, known, shapes), ["key"]))
     windows = suspects.select("key", F.inline(_windows(F.col("text"), window)))
-    matches = join_rare(windows, item_windows, ["template_hash", "values_hash"])
+    matches = join_rare(windows, item_windows, ["template_hash", "values_hash"]).unionByName(
+        _whole_matches(suspects, anchors, shapes), allowMissingColumns=True
+    )
     leaks = (
         _item_coverage(matches)
-        .where(F.col("covered") >= F.least("item.tokens", F.lit(min_tokens)))
+        .where(F.col("covered") >= _required_tokens(min_tokens))
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_set("item.id")).alias("item_ids"),
@@ -100,6 +111,18 @@ def drop_leaks(
     return checked.where(~F.col(output)["contaminated"]).drop(output)
 
 
+def _required_tokens(min_tokens: int) -> Column:
+    return F.least(F.ceil(F.col("item.tokens") * MIN_ITEM_PERCENT / 100), F.lit(min_tokens))
+
+
+def _is_slot(token: Column) -> Column:
+    return token.isin(NUMBER, NAME, UNIT)
+
+
+def _mostly_slots(template: Column) -> Column:
+    return 4 * F.size(F.filter(template, _is_slot)) > 3 * F.size(template)
+
+
 def _with_template(text: Column, body: Callable[[Column, Column], Column]) -> Column:
     """``body`` of a text's template and its lower-case tokens, two arrays of the same length."""
 
@@ -130,10 +153,9 @@ def _windows(text: Column, width: int) -> Column:
 
     def window_at(start: Column, template: Column, values: Column) -> Column:
         template, values = (F.slice(tokens, start + 1, width) for tokens in (template, values))
-        slots = F.size(F.filter(template, lambda token: token.isin(NUMBER, NAME, UNIT)))
         return F.struct(
             F.xxhash64(template).alias("template_hash"),
-            F.when(4 * slots > 3 * width, F.xxhash64(values)).otherwise(0).alias("values_hash"),
+            F.when(_mostly_slots(template), F.xxhash64(values)).otherwise(0).alias("values_hash"),
             start.alias("start"),
             template.alias("template"),
             values.alias("values"),
@@ -146,36 +168,112 @@ def _windows(text: Column, width: int) -> Column:
     return _with_template(text, all_windows)
 
 
-def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of every item, as it is written and as a copy all in one case would read."""
+def _spellings(benchmark: DataFrame) -> DataFrame:
+    """The ``text`` of every ``item``, as it is written and as a copy all in one case would read."""
     tokens = F.regexp_extract_all(or_empty("text"), F.lit(TOKEN), 0)
     items = benchmark.groupBy(tokens.alias("tokens")).agg(F.min("item_id").alias("id"))
     item = F.struct("id", F.xxhash64("tokens").alias("hash"), F.size("tokens").alias("tokens"))
     text = F.array_join("tokens", " ")
-    spellings = items.select(item.alias("item"), F.explode(F.array(text, F.lower(text))))
+    return items.select(item.alias("item"), F.explode(F.array(text, F.lower(text))).alias("text"))
+
+
+def _item_windows(spellings: DataFrame, width: int) -> DataFrame:
     return (
-        spellings.select("item", F.inline(_windows(F.col("col"), width)))
+        spellings.select("item", F.inline(_windows(F.col("text"), width)))
         .withColumnsRenamed({"start": "item_start", "values": "item_values"})
         .drop("template")
         .distinct()
     )
 
 
-def _suspects(keyed: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
-    """The keys of the documents that share a template window with the benchmark.
+def _anchors(spellings: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """Hashes by which to find the items that are too short to rely on windows.
+
+    An item shorter than a window is its own anchor. Another has one at each end, and a replaced
+    word spoils only one of them. The former, and items made mostly of slots, are ``literal``.
+    """
+    size = F.col("item.tokens")
+    width = F.when(size < window, size).otherwise(F.least(F.shiftright(size, 1), F.lit(window)))
+
+    def at_both_ends(template: Column, values: Column) -> Column:
+        literal = (size < window) | _mostly_slots(template)
+        compared = F.when(literal, values).otherwise(template)
+        return F.transform(
+            F.array(F.lit(0), size - width),
+            lambda start: F.struct(
+                F.xxhash64(F.slice(compared, start + 1, width)).alias("template_hash"),
+                start.alias("item_start"),
+                width.alias("width"),
+                literal.alias("literal"),
+                template.alias("item_template"),
+                values.alias("item_values"),
+            ),
+        )
+
+    may_differ = (_required_tokens(min_tokens) < size) & (size < min_tokens + window)
+    short = spellings.where(size.between(1, window - 1) | may_differ)
+    return short.select("item", F.inline(_with_template(F.col("text"), at_both_ends))).distinct()
+
+
+def _hashes(text: Column, shapes: set[tuple[int, bool]]) -> Column:
+    """For each shape, a width and whether it is literal, the hashes of all windows of a text."""
+
+    def hashes(tokens: Column, width: int) -> Column:
+        starts = indices(F.size(tokens) - width + 1)
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(tokens, start + 1, width)))
+
+    def of_all_shapes(template: Column, values: Column) -> Column:
+        return F.array(*(hashes(values if literal else template, w) for w, literal in shapes))
+
+    return _with_template(text, of_all_shapes)
+
+
+def _suspects(keyed: DataFrame, known: DataFrame, shapes: set[tuple[int, bool]]) -> DataFrame:
+    """The keys of the documents that share a window or an anchor with the benchmark.
 
     This is the only step that tokenises all texts, and it handles nothing but one hash per window.
     """
+    hashes = F.explode(F.flatten(_hashes(F.col("text"), shapes)))
+    windows = keyed.select("key", hashes.alias("template_hash"))
+    return join_rare(windows, known.distinct(), ["template_hash"]).select("key").distinct()
 
-    def hashes(template: Column, _: Column) -> Column:
-        starts = indices(F.size(template) - width + 1)
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(template, start + 1, width)))
 
-    windows = keyed.select(
-        "key", F.explode(_with_template(F.col("text"), hashes)).alias("template_hash")
+def _whole_matches(
+    suspects: DataFrame, anchors: DataFrame, shapes: set[tuple[int, bool]]
+) -> DataFrame:
+    """Each passage that equals a short item but for one ordinary word, as one matched window.
+
+    Its ``template`` is null at the word that differs.
+    """
+    hashed = suspects.select("key", F.explode(_hashes(F.col("text"), shapes)).alias("hashes"))
+    windows = hashed.select("key", F.posexplode("hashes").alias("start", "template_hash"))
+    start = F.col("start") - F.col("item_start")
+    place = F.struct("item", "literal", "item_template", "item_values", start.alias("start"))
+    hits = join_rare(windows, anchors, ["template_hash"]).where(start >= 0)
+    places = hits.groupBy("key").agg(F.collect_set(place).alias("places"))
+
+    def passages(template: Column, values: Column) -> Column:
+        def passage(at: Column) -> Column:
+            span = at["start"] + 1, at["item"]["tokens"]
+            with_values = at.withField("values", F.slice(values, *span))
+            return with_values.withField("template", F.slice(template, *span))
+
+        return F.transform("places", passage)
+
+    def agreeing(tokens: str) -> Column:
+        return F.zip_with(tokens, f"item_{tokens}", lambda found, wanted: found == wanted)
+
+    agrees = F.when(F.col("literal"), agreeing("values")).otherwise(agreeing("template"))
+    lost = F.filter("item_template", lambda _, i: ~F.col("agrees")[i])
+    return (
+        join_rare(suspects, places, ["key"])
+        .select("key", F.inline(_with_template(F.col("text"), passages)))
+        .where(F.size("values") == F.col("item.tokens"))
+        .withColumn("agrees", agrees)
+        .where((F.size(lost) <= 1) & ~F.exists(lost, _is_slot))
+        .withColumn("template", F.zip_with("agrees", "template", lambda a, t: F.when(a, t)))
+        .withColumns({"item_start": F.lit(0), "is_whole": F.lit(True)})
     )
-    known = item_windows.select("template_hash").distinct()
-    return join_rare(windows, known, ["template_hash"]).select("key").distinct()
 
 
 def _item_coverage(matches: DataFrame) -> DataFrame:
@@ -188,16 +286,17 @@ def _item_coverage(matches: DataFrame) -> DataFrame:
         "key",
         "item",
         "item_start",
+        "is_whole",
         (F.col("start") - F.col("item_start")).alias("distance"),
         F.posexplode(F.arrays_zip("template", "item_values", "values")).alias("place", "token"),
-    )
+    ).where(F.col("token.template").isNotNull())
     old, new = F.col("token.item_values"), F.col("token.values")
     is_name = F.col("token.template") == NAME
 
     def distinct(value: Column) -> Column:
         return F.size(F.collect_set(value))
 
-    passages = tokens.groupBy("key", "item", "distance").agg(
+    passages = tokens.groupBy("key", "item", "distance", "is_whole").agg(
         F.collect_set(F.col("item_start") + F.col("place")).alias("places"),
         F.max(old != new).alias("changed"),
         (

@@ -32,6 +32,7 @@ BENCHMARK = [
     (5, "too short"),
     (6, None),
     (None, prose("no id", 20)),
+    *((size, prose(f"item {size}", size)) for size in (10, 15, 16, 20)),
 ]
 
 
@@ -39,6 +40,11 @@ def excerpt(count):
     return " ".join(prose("passage", 50).split()[10 : 10 + count])
 
 
+def reworded(size, *places):
+    words = prose(f"item {size}", size).split()
+    return " ".join("changed" if place in places else word for place, word in enumerate(words))
+
+
 # Each text with the items that it leaks and whether their values were changed.
 CASES = {
     "literal": (QUESTION, [1], False),
@@ -54,7 +60,14 @@ CASES = {
     "the same numbers": (NUMBERS, [4], False),
     "other numbers": (" ".join(map(str, range(50, 90))), None, False),
     "item without id": (prose("no id", 20), [], False),
-    "at the very end": (f"{LONG_TEXT} too short {QUESTION}", [1], False),
+    "at the very end": (f"{LONG_TEXT} too short {QUESTION}", [1, 5], False),
+    "shorter than a window": ("Too, Short", [5], False),
+    "part of a very short item": ("too long", None, False),
+    "middle of 10 changed": (reworded(10, 4), [10], False),
+    "middle of 15 changed": (reworded(15, 7), [15], False),
+    "middle of 16 changed": (reworded(16, 8), [16], False),
+    "middle of 20 changed": (reworded(20, 7), [20], False),
+    "half of 16 changed": (reworded(16, *range(8)), None, False),
 }
 
 
