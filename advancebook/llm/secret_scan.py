@@ -88,6 +88,7 @@ def find_secrets(
     rules: Sequence[SecretRule] = RULES,
     postings: DataFrame | None = None,
     output: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Set ``output``: the ``kind``, ``start`` and exclusive ``end`` of every secret in ``text``.
 
@@ -97,6 +98,8 @@ def find_secrets(
 
     Args:
         postings: A stored ``trigram_postings`` index of these documents, if there is one.
+        whole_matches: Whether a span covers all that its rule matched, such as ``token = `` ahead
+            of the value, or just the secret itself. The least length applies to the secret.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     vocabulary = set().union(*(query.trigrams() for query in queries))
@@ -113,7 +116,7 @@ def find_secrets(
     )
 
     def verified(number: int) -> Column:
-        spans = _spans(or_empty("text"), rules[number], number)
+        spans = _spans(or_empty("text"), rules[number], number, whole_matches)
         if queries[number] == ANY_TEXT:
             return spans
         return F.when(F.col(output)["may_match"][number], spans).otherwise(F.array())
@@ -161,20 +164,24 @@ def _satisfies(trigrams: Column, query: TrigramQuery | str) -> Column:
     return reduce(operator.and_ if query.needs_all else operator.or_, terms, F.lit(query.needs_all))
 
 
-def _spans(text: Column, rule: SecretRule, number: int) -> Column:
+def _spans(text: Column, rule: SecretRule, number: int, whole_matches: bool) -> Column:
     """One rule's spans. Their ends follow from the lengths of the matches and the gaps."""
     pattern = F.lit(rule.pattern)
 
-    def as_span(secret: Column, end: Column) -> Column:
-        start = end - F.length(secret)
+    def as_span(covered: Column, end: Column) -> Column:
+        start = end - F.length(covered)
         return F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
 
+    def reported(match: Column, secret: Column) -> Column:
+        span = match if whole_matches else as_span(secret, match["end"])
+        return F.when(F.length(secret) >= rule.min_length, span)
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         ends = running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, ends, as_span)
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= rule.min_length)
+        spans = F.zip_with(F.zip_with(matches, ends, as_span), secrets, reported)
+        long_enough = F.filter(spans, lambda span: span.isNotNull())
         return F.when(F.size(matches) > 0, long_enough).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, pattern, 0), located)

@@ -57,12 +57,12 @@ def generic_secrets(text):
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
-    return secrets(text, rules)
+    return secrets(text, rules, whole_matches=True)
 
 
-def secrets(text, rules):
+def secrets(text, rules, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, min_length in rules
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= min_length

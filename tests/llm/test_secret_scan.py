@@ -107,6 +107,15 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert not any(map(brute_force.generic_secrets, texts))
 
 
+def test_the_digest_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # Credentials made up for the test; the last value is too short.
+    text = f"😀 Token = '{'ab12' * 6}' secret=short"
+    documents_of(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert tuples(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, listed)]
+
+
 def test_the_sample_equals_a_full_scan(spark, sample_dir):
     def summary(text):
         spans = brute_force.generic_secrets(text)
