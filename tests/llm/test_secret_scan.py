@@ -116,6 +116,17 @@ def test_the_digest_spans_an_assignment_from_its_keyword(spark, tmp_path):
     assert tuples(secret_spans(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, listed)]
 
 
+def test_counts_and_digest_hold_beside_letters_that_only_look_alike(spark, tmp_path):
+    # Credentials made up for the test. The first keyword has a Kelvin sign in place of its k.
+    text = f"to\N{KELVIN SIGN}en=abcdefg İ apikey:AKIA{'7' * 24}"
+    documents_of(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:16:51,access:23:51,hex:27:51"
+    assert sorted(tuples(secret_spans(spark, str(tmp_path)))) == [
+        (1, 1, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_the_sample_equals_a_full_scan(spark, sample_dir):
     def summary(text):
         spans = brute_force.generic_secrets(text)
