@@ -5,7 +5,7 @@ import string
 
 import pytest
 
-from advancebook.identity import candidates
+from advancebook.identity import candidates, linkage
 from advancebook.identity.linkage import link_client_records
 from advancebook.identity.queries import client_record_linkage
 from advancebook.schemas import CLIENT_FEED, CLIENTS
@@ -105,6 +105,26 @@ def test_a_person_with_many_records_is_linked_to_a_new_id_in_a_new_city(spark, r
     assert (other.entity_a == other.entity_b).tolist() == [True]
 
 
+def test_typos_between_keys_are_found_without_comparing_a_whole_crowd(spark, monkeypatch):
+    compared = []
+
+    def counted(members):
+        pairs = candidates.alike_pairs(members)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(linkage, "alike_pairs", counted)
+    source = random.Random(3)
+    stems = ["".join(source.choices(string.ascii_uppercase, k=8)) for _ in range(50)]
+    # The key of a name in -AB ends in -AA, and that of its typo in -BB ends in -AB.
+    surnames = [stem + ending for stem in stems for ending in ("AA", "AA", "AA", "AB", "AB", "BB")]
+    rows = [(number, "JUAN", "", "LOPEZ", name, "LEON") for number, name in enumerate(surnames)]
+    found = link_client_records(frame(spark, CLIENTS, rows * 2), min_probability=0.001)
+    typos = found.where("differences = 'maternal typo'").select("client_id_a", "client_id_b")
+    assert sorted(tuples(typos)) == [(n + k, n + 5) for n in range(0, 300, 6) for k in (3, 4)]
+    assert compared == [0]
+
+
 def test_odd_rows_give_distinct_links_with_probabilities(spark, awkward_dir, as_if_large):
     links = client_record_linkage(spark, awkward_dir).toPandas()
     assert 0 < len(links) < 10 * len(awkward_portfolio()[CLIENTS.name])
