@@ -4,13 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import NumericType, StringType
 
 from advancebook.functions.money import or_zero
 from advancebook.functions.text import fold
 from advancebook.operators.grouping import union_all
 
-_COLUMN = ["table_name", "column_name"]
+_ROW_COUNTS = ("row_count", "null_count", "empty_count")
 
 
 def control_counts(disbursements: DataFrame, clients: DataFrame, companies: DataFrame) -> DataFrame:
@@ -32,35 +32,50 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty texts, distinct values and longest text of every column of the tables.
 
     Each table is scanned once and reduced to counts per column and value, so only distinct values
-    are folded and measured. Distinct counts are exact, with text compared folded.
+    are folded and measured. Distinct counts are exact, with text compared folded. All tables share
+    one shuffle, so every task holds an even part of the values, whichever table has the most.
     """
-    value, rows, is_text = F.col("value"), F.col("count"), F.col("is_text")
-    return (
-        union_all(_value_counts(name, table) for name, table in tables.items())
-        .groupBy(_COLUMN)
+    fields, cells = [], []
+    for name, table in tables.items():
+        cells.append(_cells(table, first_id=len(fields)))
+        fields += [(name, field) for field in table.schema]
+    place, value, rows = F.col("id").cast("int"), F.col("value"), F.col("count")
+
+    def is_a(kind: type) -> Column:
+        return place.isin([n for n, (_, f) in enumerate(fields) if isinstance(f.dataType, kind)])
+
+    # Different numbers never fold alike, so they are counted without being grouped again.
+    distinct = F.when(is_a(NumericType), F.sum("spellings")).otherwise(F.count("folded"))
+    totals = (
+        union_all(cells)
+        .groupBy("id", "value")
+        .count()
+        .groupBy("id", F.when(~is_a(NumericType), fold(value)).alias("folded"))
         .agg(
             F.sum(rows).alias("row_count"),
-            or_zero(F.sum(F.when(value.isNull(), rows))).alias("null_count"),
-            or_zero(F.sum(F.when(value == "", rows))).alias("empty_count"),
-            F.count_distinct(fold(value)).alias("distinct_count"),
-            F.max(F.when(is_text, F.length(value))).alias("max_length"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.sum(F.when(value == "", rows)).alias("empty_count"),
+            F.count(value).alias("spellings"),
+            F.max(F.length(value)).alias("length"),
+        )
+        .groupBy("id")
+        .agg(
+            *(F.sum(name).alias(name) for name in _ROW_COUNTS),
+            distinct.alias("distinct_count"),
+            F.max("length").alias("length"),
         )
     )
+    listed = totals.sparkSession.range(len(fields), numPartitions=1)
+    return listed.join(totals, "id", "left").select(
+        F.get(F.lit([name for name, _ in fields]), place).alias("table_name"),
+        F.get(F.lit([field.name for _, field in fields]), place).alias("column_name"),
+        *(or_zero(name).alias(name) for name in (*_ROW_COUNTS, "distinct_count")),
+        F.when(is_a(StringType), F.col("length")).alias("max_length"),
+    )
 
 
-def _value_counts(name: str, table: DataFrame) -> DataFrame:
-    """``count`` per column and ``value``, plus a count of 0 that lists even an empty column."""
+def _cells(table: DataFrame, first_id: int) -> DataFrame:
+    """Per row and column, the column's ``id`` and its ``value`` as text."""
     values = F.array(*(table[column].cast("string") for column in table.columns))
-    counts = table.select(F.posexplode(values).alias("id", "value")).groupBy("id", "value").count()
-    listed = table.sparkSession.range(len(table.columns), numPartitions=1)
-
-    def describe(field: StructField) -> Column:
-        is_text = isinstance(field.dataType, StringType)
-        return F.struct(F.lit(field.name).alias("column_name"), F.lit(is_text).alias("is_text"))
-
-    column = F.get(F.array(*map(describe, table.schema)), F.col("id").cast("int"))
-    return (
-        union_all([counts, listed.withColumn("count", F.lit(0))])
-        .withColumn("column", column)
-        .select(F.lit(name).alias("table_name"), "column.*", "value", "count")
-    )
+    cells = table.select(F.posexplode(values).alias("id", "value"))
+    return cells.withColumn("id", F.col("id") + first_id)
