@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from advancebook.llm.sieve import KeySieve
+from advancebook.operators.sieve import KeySieve
 from advancebook.operators.sizing import input_bytes, small_bytes
 from advancebook.sources.scratch import materialize
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from advancebook.functions.credit import BLOCKED, client_status, group_key, stored_writeoff_date
+from advancebook.functions.dates import is_one_of_dates
 from advancebook.functions.money import sum_amounts
 from advancebook.operators.enrichment import (
     enrich_disbursements,
@@ -20,6 +21,8 @@ from advancebook.operators.joins import narrow_to, spread_join
 from advancebook.operators.ledger import LEDGER_DAY, append_unseen, dates_in, unseen_records
 from advancebook.operators.ranking import first_per_group
 from advancebook.operators.rollups import client_ids, credit_counts, per_borrower
+from advancebook.operators.sieve import KeySieve
+from advancebook.operators.sizing import is_broadcast, reads_little
 from advancebook.schemas import (
     ADVANCE_KEY,
     CLIENT_FEED,
@@ -91,6 +94,8 @@ def merge_writeoff_notices(
     Only the opening months that the notices name are read, and only those in which a notice is
     newer than the row's ``notice_id`` and ``noticed_at`` are written. Notices that match nothing
     are kept in ``unmatched`` and tried again by the next merge, since their advance may still come.
+
+    If the notices are too many to broadcast, only the rows that they may name are shuffled.
     """
     pending = _with_earlier(notices, unmatched, WRITEOFF_NOTICES)
     pending = with_opened_month(pending).withColumn("group_key", group_key())
@@ -100,22 +105,24 @@ def merge_writeoff_notices(
     latest = materialize(pending.groupBy(*ADVANCE_KEY).agg(F.max(notice).alias("notice")))
     is_newer = _stamp("notice.noticed_at", "notice.notice_id") > _stamp("noticed_at", "notice_id")
 
-    def months_of(rows: DataFrame) -> DataFrame:
-        stored = table.read_partitions(dates_in(rows, "opened_month"))
-        return stored.withColumn("group_key", group_key())
-
-    named = narrow_to(months_of(pending), latest.select("person_id"))
+    stored = table.read_partitions(dates_in(pending, "opened_month"))
+    likely, others = _split_by_notices(stored.withColumn("group_key", group_key()), latest)
+    named = narrow_to(likely, latest.select("person_id"))
     matched = materialize(
         spread_join(named, latest, ADVANCE_KEY)
         .groupBy(*ADVANCE_KEY, "opened_month")
         .agg(F.max(is_newer).alias("is_outdated"))
     )
-    if not matched.where("is_outdated").isEmpty():
+    if months := dates_in(matched.where("is_outdated"), "opened_month"):
         replaced = {name: F.col("notice")[name] for name in latest.schema["notice"].dataType.names}
         replaced["writeoff_date"] = stored_writeoff_date("notice.writeoff_text")
         values = {key: F.when(is_newer, new).otherwise(F.col(key)) for key, new in replaced.items()}
-        joined = spread_join(months_of(matched.where("is_outdated")), latest, ADVANCE_KEY, "left")
-        table.replace_partitions(joined.withColumns(values).drop("group_key", "notice"))
+        in_months = is_one_of_dates("opened_month", months)
+        joined = spread_join(likely.where(in_months), latest, ADVANCE_KEY, "left")
+        changed = joined.withColumns(values).select(stored.columns)
+        kept = others.where(in_months).select(stored.columns)
+        rows = kept.union(changed.hint("rebalance", "opened_month"))
+        table.replace_partitions(rows, balance=False)
 
     leftover = spread_join(pending, matched.select(*ADVANCE_KEY), ADVANCE_KEY, "left_anti")
     _set_aside(unmatched, leftover.select(WRITEOFF_NOTICES.schema.names))
@@ -190,6 +197,19 @@ def _stamp(time: Column | str, record_id: Column | str) -> Column:
     return F.named_struct(F.lit("time"), time, F.lit("id"), record_id)
 
 
+def _split_by_notices(rows: DataFrame, notices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to join with the notices, and those that none names and that can skip a shuffle."""
+    if reads_little(rows) or is_broadcast(notices):
+        return rows, rows.limit(0)
+    # The company code is left to the join, since folding it would cost more than the sieve itself.
+    plain = [notices.schema[name] for name in ADVANCE_KEY if name != "group_key"]
+    advance = F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in plain)).alias("advance")
+    sieve = KeySieve.of(notices.select(advance), "advance")
+    marked = sieve.mark(rows.select("*", advance), "advance", "passes")
+    likely, others = marked.where("passes"), marked.where("NOT passes")
+    return materialize(likely.select(rows.columns)), others.select(rows.columns)
+
+
 def _with_earlier(records: DataFrame, set_aside: StoredTable, feed: FeedSpec) -> DataFrame:
     records = records.select(feed.schema.names)
     return records.unionByName(set_aside.read()) if set_aside.exists() else records

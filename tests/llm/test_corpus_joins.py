@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from advancebook.llm import sieve
 from advancebook.llm.corpus import join_rare, row_key, with_lookup, with_rare_lookup, without_listed
-from advancebook.llm.sieve import KeySieve
+from advancebook.operators import sieve
+from advancebook.operators.sieve import KeySieve
 from advancebook.sources.scratch import materialize
 from tests.llm.samples import ODD_ROWS, documents_of
 from tests.support import bag, frame

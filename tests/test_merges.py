@@ -102,6 +102,27 @@ def test_a_notice_rewrites_only_its_month_and_only_once(spark):
     assert (table.version(), unmatched.version()) == (2, 1)
 
 
+def test_only_advances_with_a_notice_are_joined_in_a_large_table(spark, as_if_large, monkeypatch):
+    joined, spread_join = [], merges.spread_join
+
+    def counted(rows, *arguments):
+        joined.append(rows.count())
+        return spread_join(rows, *arguments)
+
+    monkeypatch.setattr(merges, "spread_join", counted)
+    paid = [advance(person=number) for number in range(1000)]
+    paid += [advance(), advance("G2"), advance(opened="undated"), advance(opened="1/1/2021")]
+    table, unmatched = stored_book(frame(spark, DISBURSEMENTS, paid)), working_table(spark, "left")
+    january = table.folders()[0]
+    named = [advance("g1", lost=40), advance(opened="undated", lost=7), advance("G3", lost=1)]
+    notices = [(number, moment("2022-04-02"), *row) for number, row in enumerate(named)]
+    feed = frame(spark, WRITEOFF_NOTICES, notices)
+    merged = merges.merge_writeoff_notices(table, feed, unmatched)
+    assert bag(merged.select("writeoff_amount")) == {(None,): 1001, (40,): 2, (7,): 1}
+    assert tuples(unmatched.read()) == notices[2:] and january in table.folders()
+    assert max(joined) == 4
+
+
 def test_an_append_reads_only_the_ledger_days_of_its_records(spark):
     table = stored_book(frame(spark, DISBURSEMENTS, [advance()]))
     records = [(day, moment(f"2022-04-0{day}"), *advance()) for day in (1, 2, 3)]
