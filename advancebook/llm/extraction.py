@@ -11,29 +11,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from advancebook.llm.batches import as_bytes, hash_all, starts_run, window_hashes
-from advancebook.llm.corpus import lookup_table
+from advancebook.llm.batches import as_bytes, hash_all
 from advancebook.llm.expressions import or_empty
+from advancebook.llm.host_shards import by_shard, markup_of, names_of, shard_pages
+from advancebook.llm.host_totals import EMPTY_SUBSTRING, ShardTotals, host_totals
 from advancebook.llm.markup import Block, read_page
-from advancebook.llm.suffix_arrays import Totals, sharing_streams
-from advancebook.session import shuffle_partitions
+from advancebook.llm.suffix_arrays import sharing_streams
 
 # Text on so many pages, and on this share of them, is template even among an article's paragraphs.
 SITEWIDE_PAGES = 5
 SITEWIDE_SHARE = 0.8
 # In choosing the article's frame, text that markup declares as content weighs so much more.
 DECLARED_WEIGHT = 100
-# What a page costs a task besides its markup.
-PAGE_OVERHEAD_BYTES = 256
-
-_SHARD = ["host", "shard"]
-_PARCELS = "host string, shard long, sender long, hashes binary, counts binary"
-# Every page has the empty substring, so its total is the number of the host's pages.
-_EMPTY_SUBSTRING = np.zeros(1, np.uint64)
 
 
 def host_of(url: Column) -> Column:
@@ -66,28 +58,15 @@ def extract_main_text(
         (``n_repeated_blocks``) and, of the others, by their markup (``n_marked_blocks``).
     """
     hosted = pages.select("page_id", "url", as_bytes("html"), host_of(F.col("url")).alias("host"))
-    size = F.sum(F.length("html") + PAGE_OVERHEAD_BYTES)
-    large_hosts = (
-        hosted.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards")).where("shards > 1")
-    )
-    # Copies of one row are spread by their partition, which is the same when a task is run again.
-    ticket = F.xxhash64("page_id", "url", "html", F.spark_partition_id())
-    sharded = _by_shard(
-        hosted.withColumn("ticket", ticket)
-        .join(lookup_table(large_hosts), "host", "left")
-        .withColumn("shard", F.pmod("ticket", F.coalesce("shards", F.lit(1))))
-        .drop("ticket")
-    )
-    host_totals = _host_totals(sharded, min_repeat_tokens)
+    sharded = shard_pages(hosted, shard_bytes)
+    totals = host_totals(sharded, _streams_of, min_repeat_tokens, shard_bytes)
 
     def extract(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-        hashes, counts, _ = _unpacked(parcels)
-        order = np.argsort(hashes)
-        totals = Totals(hashes[order], counts[order])
-        results = main_texts(_markup_of(shard), min_repeat_tokens, trust_markup, totals)
+        known = ShardTotals.of(parcels)
+        results = main_texts(markup_of(shard), min_repeat_tokens, trust_markup, known)
         texts, repeated, marked = zip(*results)
         return (
-            shard.select(["page_id", "url"])
+            names_of(shard)
             .append_column("text", pa.array(texts, pa.string()))
             .append_column("n_repeated_blocks", pa.array(repeated, pa.int64()))
             .append_column("n_marked_blocks", pa.array(marked, pa.int64()))
@@ -95,14 +74,14 @@ def extract_main_text(
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
     schema = schema.add("n_repeated_blocks", "long").add("n_marked_blocks", "long")
-    return sharded.cogroup(_by_shard(host_totals)).applyInArrow(extract, schema)
+    return sharded.cogroup(by_shard(totals)).applyInArrow(extract, schema)
 
 
 def main_texts(
     markup: list[str],
     min_repeat_tokens: int = 8,
     trust_markup: bool = True,
-    totals: Totals = Totals(),
+    totals: ShardTotals = ShardTotals(),
 ) -> list[tuple[str, int, int]]:
     """For each page of one host: its text, and the blocks dropped as repeats and by markup.
 
@@ -111,9 +90,10 @@ def main_texts(
     pages = [read_page(html) for html in markup]
     streams = [hash_all(page.tokens) for page in pages]
     distinct = {stream.tobytes(): stream for stream in streams}
-    counts = sharing_streams(list(distinct.values()), min_repeat_tokens, totals)
+    known = totals.by_hash(distinct.values(), min_repeat_tokens)
+    counts = sharing_streams(list(distinct.values()), min_repeat_tokens, known)
     sharing = dict(zip(distinct, counts))
-    host_pages = max(len(distinct), totals.of(_EMPTY_SUBSTRING)[0])
+    host_pages = max(len(distinct), known.of(EMPTY_SUBSTRING)[0])
     sitewide = max(SITEWIDE_PAGES, SITEWIDE_SHARE * host_pages)
     return [
         _article(_weighed(page.blocks, sharing[stream.tobytes()], sitewide, trust_markup))
@@ -121,99 +101,8 @@ def main_texts(
     ]
 
 
-def _by_shard(rows: DataFrame) -> GroupedData:
-    """The rows grouped by shard. A host's shards go to consecutive tasks, so none gets many."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    task = F.pmod(F.hash("host") + F.col("shard"), F.lit(tasks)).cast("int")
-    return rows.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *_SHARD)
-
-
-def _markup_of(shard: pa.Table) -> list[str]:
-    return [html.decode(errors="replace") for html in shard["html"].to_pylist()]
-
-
-def _split_streams(shard: pa.Table) -> dict[int, np.ndarray]:
-    """A shard's distinct token streams by their signed hash; none if it holds its whole host."""
-    markup = set(_markup_of(shard)) if shard["shards"][0].is_valid else ()
-    streams = (hash_all(read_page(html).tokens) for html in markup)
-    return {xxh3_64_intdigest(stream.tobytes()) - 2**63: stream for stream in streams}
-
-
-def _counted_elsewhere(sharded: GroupedData) -> DataFrame:
-    """Per shard, the hash of each ``page`` of which an earlier shard has a copy."""
-
-    def page_hashes(shard: pa.Table) -> pa.Table:
-        hashes = pa.array(list(_split_streams(shard)), pa.int64())
-        return shard.select(_SHARD).slice(0, len(hashes)).append_column("page", hashes)
-
-    # A page has at most one row per shard.
-    first_shard = F.min("shard").over(Window.partitionBy("host", "page"))
-    return (
-        sharded.applyInArrow(page_hashes, "host string, shard long, page long")
-        .withColumn("is_copy", F.col("shard") > first_shard)
-        .where("is_copy")
-        .select(*_SHARD, "page")
-    )
-
-
-def _host_totals(sharded: GroupedData, length: int) -> DataFrame:
-    """Per shard of a split host, how many distinct pages of the host have each of its substrings.
-
-    Every shard sums up a part of the hashes. It answers only where the sender cannot know the sum.
-    """
-
-    def count(shard: pa.Table, copies: pa.Table) -> pa.Table:
-        counted_elsewhere = set(copies["page"].to_pylist())
-        found, weights = [np.empty(0, np.uint64)], [np.empty(0, bool)]
-        for page, stream in _split_streams(shard).items():
-            substrings = np.sort(np.append(_EMPTY_SUBSTRING, window_hashes(stream, length)))
-            found.append(substrings[starts_run(substrings)])
-            weights.append(np.full(len(found[-1]), page not in counted_elsewhere))
-        hashes, places = np.unique(np.concatenate(found), return_inverse=True)
-        counts = np.bincount(places, np.concatenate(weights)).astype(np.int64)
-        adders = hashes % np.uint64(shard["shards"][0].as_py() or 1)
-        return _packed(shard, adders.astype(np.int64), hashes, counts)
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        hashes, counts, senders = _unpacked(parcels)
-        _, places = np.unique(hashes, return_inverse=True)
-        totals = np.bincount(places, counts).astype(np.int64)[places]
-        is_news = totals > np.maximum(counts, 1)
-        return _packed(parcels, senders[is_news], hashes[is_news], totals[is_news])
-
-    counted = sharded.cogroup(_by_shard(_counted_elsewhere(sharded))).applyInArrow(count, _PARCELS)
-    return _by_shard(counted).applyInArrow(add_up, _PARCELS)
-
-
-def _packed(
-    sender: pa.Table, receivers: np.ndarray, hashes: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """One row for each receiving shard, with its hashes and their counts in the narrowest type."""
-    order = np.argsort(receivers)
-    starts = np.flatnonzero(starts_run(receivers[order]))
-    parts = np.split(order, starts)[1:]
-    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-    origin = sender.select(_SHARD).take(np.zeros(len(parts), np.int64))
-    return pa.table(
-        {
-            "host": origin["host"],
-            "shard": receivers[order[starts]],
-            "sender": origin["shard"],
-            "hashes": pa.array([hashes[part].tobytes() for part in parts], pa.binary()),
-            "counts": pa.array([narrow[part].tobytes() for part in parts], pa.binary()),
-        }
-    )
-
-
-def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes in rows of ``_packed``, with the count and the sender of each."""
-    hashes, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for parcel in parcels.select(["hashes", "counts"]).to_pylist():
-        hashes.append(np.frombuffer(parcel["hashes"], np.uint64))
-        width = len(parcel["counts"]) // len(hashes[-1])
-        counts.append(np.frombuffer(parcel["counts"], f"u{width}").astype(np.int64))
-    senders = np.repeat(parcels["sender"].to_numpy(), list(map(len, hashes[1:])))
-    return np.concatenate(hashes), np.concatenate(counts), senders
+def _streams_of(shard: pa.Table) -> list[np.ndarray]:
+    return [hash_all(read_page(html).tokens) for html in set(markup_of(shard))]
 
 
 class _Weighed(NamedTuple):

@@ -1,6 +1,7 @@
 """Article extraction on made-up sites, and the suffix array against a search of all substrings."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from advancebook.llm.corpus import CorpusFolder
 from advancebook.llm.extraction import extract_main_text, host_of, main_texts
 from advancebook.llm.queries import page_texts
+from advancebook.llm.rice_codes import pack, pack_ascending, unpack, unpack_ascending
 from advancebook.llm.suffix_arrays import sharing_streams, sorted_suffixes
 from tests.llm.samples import LONG_TEXT, prose, with_clashing_columns
-from tests.support import bag, frame, plan_of, tuples
+from tests.support import bag, frame, plan_of, shuffled_bytes, tuples
 
 PAGES = "page_id bigint, url string, html string"
 QUICKLY = settings(deadline=None, database=None, derandomize=True)
@@ -92,6 +94,42 @@ def test_the_sitewide_share_is_that_of_the_whole_host(spark, shard_bytes, partit
     assert sorted(tuples(result)) == [(n, " ".join(paragraphs(n))) for n in numbers]
 
 
+def test_a_split_host_shuffles_less_than_its_markup(spark):
+    def page(number):
+        return f"<div>{prose('menu', 20)}</div><article><p>{prose(number, 600)}</article>"
+
+    rows = [(number, "https://site.example/", page(number)) for number in range(600)]
+    result = extract_main_text(frame(spark, PAGES, rows), shard_bytes=100_000)
+    texts = {row.page_id: row.text for row in result.collect()}
+    assert texts == {number: prose(number, 600) for number in range(600)}
+    assert 0 < shuffled_bytes(result) < sum(len(markup) for *_, markup in rows)
+
+
+@pytest.mark.parametrize("length", [1, 3, 8])
+def test_shards_find_exactly_the_repeats_of_one_suffix_array(spark, length):
+    source, words = random.Random(length), prose("pool", 3_000).split()
+
+    def block():
+        start = source.randrange(len(words))
+        excerpt = " ".join(words[start : start + source.randint(1, 14)])
+        return f"<div class={source.choice('xyz')}>{excerpt}</div>"
+
+    markup = ["".join(block() for _ in range(source.randint(0, 6))) for _ in range(150)]
+    markup += markup[:20]
+    rows = [(number, "https://site.example/", page) for number, page in enumerate(markup)]
+    result = extract_main_text(frame(spark, PAGES, rows), length, shard_bytes=2_000)
+    whole = main_texts(markup, length)
+    assert sorted(tuples(result)) == [(number, *found) for number, found in enumerate(whole)]
+
+
+@QUICKLY
+@given(st.lists(st.integers(0, 3) | st.integers(0, 2**64 - 1) | st.just(2**64 - 1)))
+def test_packed_numbers_come_back_unchanged(numbers):
+    values = np.array(numbers, np.uint64)
+    assert unpack(pack(values)).tolist() == numbers
+    assert unpack_ascending(pack_ascending(np.sort(values))).tolist() == sorted(numbers)
+
+
 def test_markup_removes_what_a_single_page_cannot_show_by_repetition():
     page = """<!DOCTYPE html><title>Tab</title><style>p {}</style><script>x = "</p>"</script>
         <body class="has-sidebar"><header>Site</header><nav><li><a>Home</a><li><a>About</a></nav>

@@ -119,6 +119,21 @@ def plan_of(result):
     return spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_bytes(result):
+    """The bytes that the shuffles of a DataFrame wrote when it was collected."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        is_shuffle, children = node.nodeName() == "Exchange", node.children()
+        own = node.metrics().apply("shuffleBytesWritten").value() if is_shuffle else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 class SimulatedStop(Exception):
     """Stands in for a job being killed."""
 
