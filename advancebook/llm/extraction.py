@@ -18,7 +18,7 @@ from advancebook.llm.batches import as_bytes, hash_all
 from advancebook.llm.expressions import or_empty
 from advancebook.llm.host_shards import by_shard, markup_of, names_of, shard_pages
 from advancebook.llm.host_totals import EMPTY_SUBSTRING, ShardTotals, host_totals
-from advancebook.llm.markup import Block, read_page
+from advancebook.llm.markup import Block, read_pages
 from advancebook.llm.suffix_arrays import sharing_streams
 
 # Text on so many pages, and on this share of them, is template even among an article's paragraphs.
@@ -87,7 +87,7 @@ def main_texts(
 
     ``totals`` holds the whole host's page counts of the substrings that further pages have too.
     """
-    pages = [read_page(html) for html in markup]
+    pages = list(read_pages(markup))
     streams = [hash_all(page.tokens) for page in pages]
     distinct = {stream.tobytes(): stream for stream in streams}
     known = totals.by_hash(distinct.values(), min_repeat_tokens)
@@ -102,7 +102,7 @@ def main_texts(
 
 
 def _streams_of(shard: pa.Table) -> list[np.ndarray]:
-    return [hash_all(read_page(html).tokens) for html in set(markup_of(shard))]
+    return [hash_all(page.tokens) for page in read_pages(set(markup_of(shard)))]
 
 
 class _Weighed(NamedTuple):

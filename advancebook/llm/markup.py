@@ -2,7 +2,9 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 from html import unescape
 from typing import NamedTuple
 
@@ -87,9 +89,16 @@ class Page:
     blocks: list[Block] = field(default_factory=list)
 
 
-def read_page(html: str) -> Page:
-    """Parse a page leniently: any text is accepted, and elements need not be closed."""
-    reader = _PageReader()
+def read_pages(markup: Iterable[str]) -> Iterator[Page]:
+    """Parse pages leniently: any text is accepted, and elements need not be closed.
+
+    The pages of a site nest the same elements again and again, so each is judged only once.
+    """
+    entered = cache(_entered)
+    return (_read(html, _PageReader(entered)) for html in markup)
+
+
+def _read(html: str, reader: "_PageReader") -> Page:
     parts = _MARKUP.split(html)
     reader.text(parts[0])
     for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
@@ -102,8 +111,9 @@ def read_page(html: str) -> Page:
 
 
 class _PageReader:
-    def __init__(self):
+    def __init__(self, entered: Callable[[Setting, str, str], Setting]):
         self.page = Page()
+        self._entered = entered
         self._open = [Setting()]
         self._open_tags = defaultdict(int)
         self._pieces: list[str] = []
@@ -156,7 +166,7 @@ class _PageReader:
         self._in_link |= tag == "a"
         if tag in VOID_TAGS or (tag not in BLOCK_TAGS and attributes.endswith("/")):
             return
-        setting = _entered(self._open[-1], tag, attributes)
+        setting = self._entered(self._open[-1], tag, attributes)
         if tag in BLOCK_TAGS or setting.is_invisible:
             self._open.append(setting)
             self._open_tags[tag] += 1
