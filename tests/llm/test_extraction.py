@@ -119,7 +119,7 @@ def test_shards_find_exactly_the_repeats_of_one_suffix_array(spark, length):
     rows = [(number, "https://site.example/", page) for number, page in enumerate(markup)]
     result = extract_main_text(frame(spark, PAGES, rows), length, shard_bytes=2_000)
     whole = main_texts(markup, length)
-    assert sorted(tuples(result)) == [(number, *found) for number, found in enumerate(whole)]
+    assert sorted(tuples(result)) == [(*row[:2], *found) for row, found in zip(rows, whole)]
 
 
 @QUICKLY
